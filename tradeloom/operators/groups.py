@@ -10,6 +10,9 @@ from tradeloom.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Sizes are estimated from about this many rows of a group at the limit, for an error of some 6 percent.
+ROWS_PER_ESTIMATE = 256
+
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the ``order`` columns of the row that is greatest by them, nulls lowest.
@@ -26,8 +29,14 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 
 
 def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """Count the groups now, and return the keys of those with more than ``max_rows`` rows, if any."""
-    crowded = rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys)
+    """Size the groups now, and return the keys of those with more than about ``max_rows`` rows, if any.
+
+    A size only chooses between two exact ways to the same result. Under a high limit it is therefore
+    estimated from a share of the rows, which spares a shuffle of every key.
+    """
+    share = min(1.0, ROWS_PER_ESTIMATE / max_rows)
+    sizes = rows.select(*keys).sample(share, seed=1).groupBy(*keys).count()
+    crowded = sizes.where(f"count > {round(max_rows * share)}").select(*keys)
     return None if crowded.isEmpty() else materialize(crowded)
 
 
@@ -37,14 +46,18 @@ def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFr
     return others, join(rows, chosen, chosen.columns, "left_semi", null_safe=True)
 
 
-def by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int, *, ordinary: Step, crowded: Step) -> DataFrame:
-    """Apply ``ordinary`` to the groups of at most ``max_rows`` rows and ``crowded`` to the others.
+def by_crowding(rows: DataFrame, large: DataFrame | None, *, ordinary: Step, crowded: Step) -> DataFrame:
+    """Apply ``crowded`` to the groups whose distinct keys are in ``large`` and ``ordinary`` to the others.
 
-    Both must compute the same thing: the first may hold a group in one task, the second may not. Without
-    a crowded group the plan is that of ``ordinary`` alone.
+    Both must compute the same thing: ``ordinary`` may hold a group in one task, ``crowded`` may not.
+    Without a crowded group the plan is that of ``ordinary`` alone.
     """
-    large = crowded_keys(rows, keys, max_rows)
     if large is None:
         return ordinary(rows)
     few, many = split_by_keys(rows, large)
     return ordinary(few).unionByName(crowded(many))
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int, *, ordinary: Step, crowded: Step) -> DataFrame:
+    """:func:`by_crowding`, where a group is crowded beyond about ``max_rows`` rows."""
+    return by_crowding(rows, crowded_keys(rows, keys, max_rows), ordinary=ordinary, crowded=crowded)

@@ -1,4 +1,4 @@
-"""Validity periods: rows that hold from ``start_dt`` up to but excluding ``end_dt``.
+"""Looking up what holds on a day. A period holds from ``start_dt`` up to but excluding ``end_dt``.
 
 A period with a null date, or one that does not end after it starts, holds on no day. Every window here
 runs over rows already reduced to one per key and day, so the calendar bounds it however hot the key is.
@@ -10,55 +10,97 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
+from tradeloom.operators.groups import by_crowding, crowded_keys
 from tradeloom.operators.joins import join, lookup, union_all
 
 HAS_DAYS = "start_dt < end_dt"
 
+# A row is compared with each period of its key only if the key has no more than this many.
+MAX_COMPARED_PERIODS = 64
 
-def _holds_on(day: str) -> str:
-    return f"start_dt <= {day} AND {day} < end_dt"
+# The calendar is cut into aligned blocks of 2 ** level days for each of these levels.
+_LEVELS = "explode(sequence(0, 31)) AS level"
 
 
-def periods_on_days(asked: DataFrame, periods: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Pair each distinct row of ``asked`` with the periods of its key that hold on its ``day``."""
-    return join(asked.distinct(), periods, keys, where=_holds_on(day))
+def busy_keys(periods: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that have too many periods to compare one by one, if any."""
+    return crowded_keys(periods.where(HAS_DAYS), keys, MAX_COMPARED_PERIODS)
 
 
 def join_valid(rows: DataFrame, periods: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Pair each row with every period of its key that holds on its ``day``.
 
-    The dates are compared once per distinct key and day; the rows themselves meet only true matches.
+    For a key with many periods, dates are compared once per distinct day and the rows meet only true matches.
     """
-    return join(rows, periods_on_days(rows.select(*keys, day), periods, keys, day), [*keys, day])
 
+    def holding(asked: DataFrame, among: DataFrame) -> DataFrame:
+        return join(asked, among, keys, where=f"start_dt <= {day} AND {day} < end_dt")
 
-def timeline(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Cut each key's overlapping periods into pieces that cover all time once.
+    return by_crowding(
+        periods.where(HAS_DAYS),
+        busy_keys(periods, keys),
+        ordinary=lambda few: holding(rows, few),
+        crowded=lambda many: join(rows, holding(rows.select(*keys, day).distinct(), many), [*keys, day]),
+    )
+
+
+def flatten(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The fewest periods without overlaps that give each covered day the smallest ``value`` that holds on it.
 
-    A piece has ``valid_from`` and ``valid_to``, null at the open ends, ``covered`` if any period holds in
-    it, and the smallest non-null ``value`` of those periods.
+    Each period offers its value to the first and the last block of every size that lie inside it, which
+    together cover it. A day then asks the one block of every size around it. No two periods are compared.
     """
     periods = periods.where(HAS_DAYS)
-    spans = periods.groupBy(*keys, "start_dt", "end_dt").agg(F.min(value).alias(value))
-    pieces = (
-        periods.selectExpr(*keys, "explode(array(NULL, start_dt, end_dt)) AS valid_from")
-        .distinct()
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from")))
+    block = ["block", "level", *keys]
+    offers = (
+        periods.selectExpr("*", _LEVELS)
+        .withColumns(
+            {
+                "first_block": F.expr("shiftright(unix_date(start_dt) - 1, level) + 1"),
+                "last_block": F.expr("shiftright(unix_date(end_dt), level) - 1"),
+            }
+        )
+        .where("first_block <= last_block")
+        .selectExpr(*keys, value, "level", "explode(array(first_block, last_block)) AS block")
+        .groupBy(*block)
+        .agg(*named(offers="count(*)", smallest=f"min({value})"))
     )
+    changes = periods.selectExpr(*keys, "explode(array(start_dt, end_dt)) AS start_dt").distinct()
+    asking = changes.selectExpr("*", _LEVELS).withColumn("block", F.expr("shiftright(unix_date(start_dt), level)"))
+    in_order = Window.partitionBy(*keys).orderBy("start_dt")
     return (
-        join(pieces, spans, keys, "left", where=_holds_on("valid_from"))
-        .groupBy(*keys, "valid_from", "valid_to")
-        .agg(*named(covered="count(start_dt) > 0", **{value: f"min({value})"}))
+        lookup(asking, offers, block, null_safe=True)
+        .groupBy(*keys, "start_dt")
+        .agg(*named(held="struct(count(offers) > 0 AS covered, min(smallest) AS smallest)"))
+        .withColumn("held_before", F.lag("held").over(in_order))
+        .where("held IS DISTINCT FROM held_before")
+        .withColumn("end_dt", F.lead("start_dt").over(in_order))
+        .where("held.covered")
+        .selectExpr(*keys, "start_dt", "end_dt", f"held.smallest AS {value}")
     )
 
 
-def lookup_timeline(rows: DataFrame, pieces: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """Add the columns of the :func:`timeline` piece around each row's ``day``.
+def bounded_periods(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Periods with the same smallest ``value`` on every day, few enough per key to travel as one array.
 
-    A row without a day gets its key's first piece, which no period covers.
+    A key keeps its periods if they are few. Otherwise they are flattened, to at most one per day.
     """
-    inside = f"(valid_from IS NULL OR valid_from <= {day}) AND coalesce({day} < valid_to, true)"
-    return lookup(rows, pieces, keys, where=inside).drop("valid_from", "valid_to")
+    return by_crowding(
+        periods.where(HAS_DAYS).select(*keys, "start_dt", "end_dt", value),
+        busy_keys(periods, keys),
+        ordinary=lambda few: few,
+        crowded=lambda many: flatten(many, keys, value),
+    )
+
+
+def schedule_of(*columns: str) -> str:
+    """SQL that aggregates a group of bounded periods into a schedule: an array of dates and ``columns``."""
+    return f"collect_list(struct(start_dt, end_dt, {', '.join(columns)}))"
+
+
+def holding_on(schedule: str, day: str) -> str:
+    """SQL for the entries of a schedule that hold on ``day``."""
+    return f"filter({schedule}, period -> period.start_dt <= {day} AND {day} < period.end_dt)"
 
 
 def values_as_of(asked: DataFrame, series: DataFrame, keys: Sequence[str], day: str, value: str) -> DataFrame:
@@ -76,40 +118,3 @@ def values_as_of(asked: DataFrame, series: DataFrame, keys: Sequence[str], day:
         .where(f"asked AND {value} IS NOT NULL")
         .drop("asked")
     )
-
-
-def disagreements(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count overlaps between periods with different values, without forming the pairs.
-
-    One row per key and ``day`` on which a period starts or ends. ``open_values`` is the number of distinct
-    values that hold from that day on, and ``new_pairs`` the number of pairs of periods with different
-    values whose overlap begins on it: all pairs that begin, less those within one value.
-    """
-
-    def sweep(changes: DataFrame, groups: Sequence[str]) -> DataFrame:
-        so_far = Window.partitionBy(*groups).orderBy("day")
-        return changes.withColumn("held", F.sum("change").over(so_far)).withColumn(
-            "begun_pairs", F.expr("opened * (held - opened) + opened * (opened - 1) DIV 2")
-        )
-
-    totals = named(opened="sum(opened)", change="sum(change)")
-    edges = periods.where(HAS_DAYS).selectExpr(
-        *keys, value, "stack(2, start_dt, 1, 1, end_dt, 0, -1) AS (day, opened, change)"
-    )
-    per_value = sweep(edges.groupBy(*keys, value, "day").agg(*totals), [*keys, value])
-    per_key = per_value.groupBy(*keys, "day").agg(
-        *totals,
-        *named(agreeing_pairs="sum(begun_pairs)", value_change="count_if(held > 0) - count_if(held - change > 0)"),
-    )
-    open_values = F.sum("value_change").over(Window.partitionBy(*keys).orderBy("day"))
-    return sweep(per_key, keys).select(
-        *keys, "day", *named(open_values=open_values, new_pairs="begun_pairs - agreeing_pairs")
-    )
-
-
-def disputed_periods(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """The periods that share a day with a period of the same key and another value."""
-    from_then_on = Window.partitionBy(*keys).orderBy(F.desc("day"))
-    next_dispute = F.expr("min(if(open_values > 1, day, NULL))").over(from_then_on)
-    days = disagreements(periods, keys, value).select(*keys, *named(start_dt="day", next_dispute=next_dispute))
-    return join(periods.where(HAS_DAYS), days, [*keys, "start_dt"], "left_semi", where="next_dispute < end_dt")

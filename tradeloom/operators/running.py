@@ -1,8 +1,9 @@
 """Running aggregates and row numbers that do not put a hot key into one window partition."""
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
@@ -10,54 +11,58 @@ from tradeloom.operators.groups import by_group_size
 from tradeloom.operators.joins import lookup, union_all
 from tradeloom.sources.scratch import materialize
 
-# A function that can combine its own results (F.sum, F.min or F.max), and the SQL expression it reads.
-Running = tuple[Callable[[str], Column], str]
+MAX_WINDOW_ROWS = 100_000
 
-MAX_WINDOW_ROWS = 250_000
+Reach = Literal["before", "up_to", "after"]
 
-# For positions in microseconds a block is 17 seconds: at most 17 million positions, and 2 million blocks a year.
-BLOCK_BITS = 24
 
+class Running(NamedTuple):
+    """An aggregate of the SQL expression ``value`` over the rows before, up to or after a row's position.
 
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    aggregates: Mapping[str, Running],
-    *,
-    inclusive: bool = False,
-    block_bits: int = BLOCK_BITS,
-) -> DataFrame:
-    """Add aggregates over the rows of the same key at smaller (if ``inclusive``, also equal) positions.
+    ``combine`` must be able to combine its own results, as ``F.sum``, ``F.min`` and ``F.max`` can.
+    """
+
+    combine: Callable[[str], Column]
+    value: str
+    reach: Reach
+
+
+def _frame(groups: Sequence[str], position: str, reach: Reach) -> WindowSpec:
+    order = F.desc_nulls_first(position) if reach == "after" else F.asc_nulls_first(position)
+    last = Window.currentRow if reach == "up_to" else -1
+    return Window.partitionBy(*groups).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
+
+
+def with_running(rows: DataFrame, keys: Sequence[str], position: Column, aggregates: Mapping[str, Running]) -> DataFrame:
+    """Add aggregates over the rows of the same key on one side of each row's ``position``, a bigint.
 
-    ``position`` is a bigint. Rows without one count for no other row and get nulls. An ordinary key is
-    one window partition. A crowded key is reduced to one row per position and cut into blocks of
-    ``2 ** block_bits`` positions, each of which starts from the aggregate of the blocks before it.
+    Rows without a position count for no other row and get nulls. An ordinary key is one window partition.
+    Crowded keys are reduced to one row per position and sorted into ranges of equal size, and each range
+    starts from the aggregate of the ranges beside it.
     """
 
-    def combined() -> list[Column]:
-        return [function(name).alias(name) for name, (function, _) in aggregates.items()]
+    def combined(values: DataFrame, *groups: str) -> DataFrame:
+        return values.groupBy(*keys, *groups).agg(*[each.combine(name).alias(name) for name, each in aggregates.items()])
 
-    def accumulate(values: DataFrame, groups: Sequence[str], order: str, last: int) -> DataFrame:
-        frame = Window.partitionBy(*groups).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
-        return values.withColumns({name: function(name).over(frame) for name, (function, _) in aggregates.items()})
+    def along(values: DataFrame, frame: Callable[[Reach], WindowSpec]) -> DataFrame:
+        return values.withColumns({name: each.combine(name).over(frame(each.reach)) for name, each in aggregates.items()})
 
-    def in_one_window(values: DataFrame) -> DataFrame:
-        return accumulate(values, keys, "_position", 0 if inclusive else -1)
+    def in_one_window(values: DataFrame, *groups: str) -> DataFrame:
+        return along(values, lambda reach: _frame([*keys, *groups], "_position", reach))
 
-    def in_blocks(values: DataFrame) -> DataFrame:
-        block = [*keys, "_block"]
-        placed = values.where("_position IS NOT NULL").withColumn("_block", F.shiftright("_position", block_bits))
-        points = placed.groupBy(*block, "_position").agg(*combined())
-        # A block's opening row has no position, so it sorts before the block's own points.
-        openings = accumulate(points.groupBy(*block).agg(*combined()), keys, "_block", -1)
-        results = accumulate(union_all([points, openings]), block, "_position", 0 if inclusive else -1)
-        results = results.where("_position IS NOT NULL").drop("_block")
-        return lookup(values.drop(*aggregates), results, [*keys, "_position"], null_safe=True)
+    def in_ranges(values: DataFrame) -> DataFrame:
+        points = combined(values.where("_position IS NOT NULL"), "_position")
+        points = materialize(points.repartitionByRange(*keys, "_position").withColumn("_range", F.spark_partition_id()))
+        # What a range starts from is one more row without a position, which sorts first in either direction.
+        openings = along(
+            combined(points, "_range"), lambda reach: _frame(keys, "_range", "after" if reach == "after" else "before")
+        )
+        results = in_one_window(union_all([points, openings]), "_range").where("_position IS NOT NULL").drop("_range")
+        return lookup(values.drop(*aggregates), results, ["_position", *keys], null_safe=True)
 
-    inputs = {name: F.expr(f"if(_position IS NULL, NULL, {value})") for name, (_, value) in aggregates.items()}
+    inputs = {name: F.expr(f"if(_position IS NULL, NULL, {each.value})") for name, each in aggregates.items()}
     prepared = rows.withColumn("_position", position.cast("bigint")).withColumns(inputs)
-    return by_group_size(prepared, keys, MAX_WINDOW_ROWS, ordinary=in_one_window, crowded=in_blocks).drop("_position")
+    return by_group_size(prepared, keys, MAX_WINDOW_ROWS, ordinary=in_one_window, crowded=in_ranges).drop("_position")
 
 
 def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

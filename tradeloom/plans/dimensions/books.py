@@ -13,7 +13,7 @@ from tradeloom.sources import Inputs, materialize
 STRUCTURED_UNITS = "rollup_level = 7 AND management_id IN (81311, 81316)"
 ORDINARY_BOOK_PREFIX = "NAGY"
 
-BOOK_KEY = ["src_system_cd", "src_book_id"]
+BOOK_KEY = ["src_book_id", "src_system_cd"]
 
 
 def _listed(ref_data: DataFrame, ref_type: str) -> DataFrame:

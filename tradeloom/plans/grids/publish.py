@@ -11,7 +11,7 @@ from tradeloom.plans.control.admission import ADMISSION_CHECKS, LANDING_CHECK, l
 from tradeloom.plans.control.checks import with_verdict
 from tradeloom.plans.grids.resolve import ADJUSTMENT_GRIDS, RISK_CODES, RISK_GRIDS, resolve_adjustments, resolve_risk
 from tradeloom.session import run_together
-from tradeloom.sources import Inputs, Warehouse
+from tradeloom.sources import Inputs, Warehouse, materialize
 
 GRIDS = {**ADJUSTMENT_GRIDS, **RISK_GRIDS}
 GRID_TABLES = {grid: f"grid_{grid.lower()}" for grid in GRIDS}
@@ -25,13 +25,12 @@ def publish_grids(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) ->
     A system that no longer has rules in a grid loses its earlier rows there.
     """
     systems = extracts.selectExpr("source_system_code AS src_system_cd", "extract_id")
-    rules = join(inputs["rate_grid"], systems, ["src_system_cd"], "left_semi")
-    adjustments = join(resolve_adjustments(rules, inputs["product_tree"]), systems, ["src_system_cd"])
-    risk = join(resolve_risk(rules, inputs["product_tree"]), systems, ["src_system_cd"])
+    rules = materialize(join(inputs["rate_grid"], systems, ["src_system_cd"]))
+    products = inputs["product_tree"]
 
     def publish(grid: str) -> DataFrame:
-        # The filter reaches the scan of the rules, so each write resolves its own grid only.
-        rows = (risk if grid in RISK_GRIDS else adjustments).where(F.col("grid_nm") == grid)
+        resolve = resolve_risk if grid in RISK_GRIDS else resolve_adjustments
+        rows = resolve(rules.where(F.col("grid_nm") == grid), products, "extract_id")
         rows = rows.selectExpr("extract_id", *ROW_KEY, *GRIDS[grid], "multiplier")
         return warehouse[GRID_TABLES[grid]].upsert(rows, ["src_system_cd"], systems).withColumn("grid_nm", F.lit(grid))
 

@@ -1,12 +1,15 @@
 """Turns grid rules, which may be set on any product of the hierarchy, into rows per product."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import first_match
-from tradeloom.operators.joins import join, union_all
-from tradeloom.plans.products.hierarchy import ancestor_pairs, as_ancestors
+from tradeloom.operators.groups import crowded_keys
+from tradeloom.operators.joins import join, lookup
+from tradeloom.plans.grids.reach import HOLDER, held_rules, product_paths, rules_reaching
 from tradeloom.sources import Inputs
 
 # Each grid with the codes that it is keyed by besides system, product and period. PRE is before the repricing.
@@ -22,85 +25,96 @@ RISK_GRIDS = {
 }
 RISK_CODES = RISK_GRIDS["RISK_CCY_CHANNEL"]
 
-IS_DIRECT = "with_children = 'N'"
-IS_INHERITABLE = "with_children = 'Y'"
-
 # Adjustment rules compete for a product only if they agree on all of these.
-RIVALRY = ["grid_nm", "src_system_cd", "cc_code", "start_dt", "end_dt"]
-# A claim is all inheritable rules of one rivalry on one ancestor; they win or lose together.
-CLAIM = [*RIVALRY, "ancestor_id"]
+RIVALRY = ["start_dt", "end_dt", "cc_code", "grid_nm", "src_system_cd"]
+# A claim is all rules of one rivalry on one holder; they win or lose together.
+CLAIM = [*HOLDER, *RIVALRY]
+# If a claim has more rules than this, claims compete in place of their rules.
+MAX_CLAIM_RULES = 10_000
+
+# An inheritable rule is as strong as its holder is deep. A direct rule is stronger than any depth.
+DIRECT_STRENGTH = 2**31
 
 
 def _rules_of(rate_grid: DataFrame, grids: dict[str, list[str]]) -> DataFrame:
-    return rate_grid.where(F.col("grid_nm").isin(*grids)).where("src_system_cd IS NOT NULL")
+    return held_rules(rate_grid.where(F.col("grid_nm").isin(*grids)).where("src_system_cd IS NOT NULL"))
 
 
-def _inheritable(rules: DataFrame) -> DataFrame:
-    return rules.where(IS_INHERITABLE).withColumnRenamed("rss_product_id", "ancestor_id")
+def adjustment_rules(rate_grid: DataFrame) -> DataFrame:
+    """The held rules of both adjustment grids."""
+    return _rules_of(rate_grid, ADJUSTMENT_GRIDS).drop(*RISK_CODES)
 
 
-def smallest_rules(rate_grid: DataFrame) -> DataFrame:
-    """Of rules that differ only in their multiplier, the smallest: all that a lookup of the minimum needs."""
-    key = [column for column in rate_grid.columns if column != "multiplier"]
-    return rate_grid.groupBy(*key).agg(F.min("multiplier").alias("multiplier"))
+def risk_rules(rate_grid: DataFrame) -> DataFrame:
+    """The held rules of the four risk grids. A code that a grid is not keyed by is null in its rules."""
+    keyed_by = {code: [grid for grid, codes in RISK_GRIDS.items() if code in codes] for code in RISK_CODES}
+    codes = {code: F.when(F.col("grid_nm").isin(grids), F.col(code)) for code, grids in keyed_by.items()}
+    return _rules_of(rate_grid, RISK_GRIDS).withColumns(codes).drop("cc_code")
 
 
-def adjustment_claims(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
-    """The distinct claims that can be inherited: complete ones on a product that has an ``ancestor_depth``."""
-    claims = _inheritable(_rules_of(rate_grid, ADJUSTMENT_GRIDS)).select(*CLAIM).dropna().distinct()
-    depths = as_ancestors(products).select("ancestor_id", "ancestor_depth").dropna()
-    return join(claims, depths, ["ancestor_id"])
+def claims_of(rules: DataFrame) -> DataFrame:
+    """Adjustment rules reduced to one per claim, with its smallest multiplier."""
+    return rules.groupBy(*CLAIM).agg(F.min("multiplier").alias("multiplier"))
 
 
-def claim_outcomes(rate_grid: DataFrame, products: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Each claim with each product that it reaches, and its ``outcome`` there.
+def contenders(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """The adjustment rules that can compete, with their ``strength``. Null keys or an unknown depth bar a rule."""
+    depths = products.select("rss_product_id", "product_hierarchy_depth")
+    strength = f"if(inherited, product_hierarchy_depth, {DIRECT_STRENGTH}) AS strength"
+    ranked = lookup(rules.dropna(subset=CLAIM), depths, {"holder_id": "rss_product_id"})
+    return ranked.selectExpr(*rules.columns, strength).where("strength IS NOT NULL")
 
-    A direct rule on the product overrides it, a claim on a deeper ancestor shadows it, and otherwise it is
-    applied. Claims and direct rules are distinct, so a window holds at most one row per level and one
-    direct rule. ``only`` limits the reached products to a part of the hierarchy.
+
+def contest(targets: DataFrame, ranked: DataFrame, codes: Sequence[str] = ()) -> DataFrame:
+    """Pair products with the contenders that reach them, and add what the ``outcome`` is for each pair.
+
+    The strongest rules of a rivalry are 'applied'. The others are 'overridden' by a direct rule or
+    'shadowed' by that of a deeper holder. A window holds the rules of at most six claims.
     """
-    contest = [*RIVALRY, "rss_product_id"]
-    pairs = ancestor_pairs(products if only is None else only).drop("level_no")
-    reached = join(pairs, adjustment_claims(rate_grid, products), ["ancestor_id"])
-    direct = _rules_of(rate_grid, ADJUSTMENT_GRIDS).where(IS_DIRECT).select(*contest).dropna().distinct()
-    rivals = Window.partitionBy(*contest)
-    outcome = first_match({"overridden": "has_direct", "shadowed": "ancestor_depth < deepest"}, otherwise="applied")
+    strongest = F.max("strength").over(Window.partitionBy("rss_product_id", *RIVALRY))
+    outcomes = {"applied": "strength = strongest", "overridden": f"strongest = {DIRECT_STRENGTH}"}
     return (
-        union_all([reached, direct])
-        .withColumns(
-            {
-                "has_direct": F.expr("max(ancestor_id IS NULL)").over(rivals),
-                "deepest": F.max("ancestor_depth").over(rivals),
-            }
-        )
-        .where("ancestor_id IS NOT NULL")
-        .select(*CLAIM, "rss_product_id", outcome.alias("outcome"))
+        rules_reaching(targets, ranked, codes)
+        .withColumn("strongest", strongest)
+        .withColumn("outcome", first_match(outcomes, otherwise="shadowed"))
+        .drop("strength", "strongest")
     )
 
 
-def resolve_adjustments(rate_grid: DataFrame, products: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """The adjustment grids per product: direct rules as they are, and every rule of each applied claim."""
-    columns = ["grid_nm", "src_system_cd", "rss_product_id", "cc_code", "start_dt", "end_dt", "multiplier"]
-    rules = _rules_of(rate_grid, ADJUSTMENT_GRIDS)
-    applied = claim_outcomes(rate_grid, products, only).where("outcome = 'applied'")
-    inherited = join(applied, _inheritable(rules), CLAIM).selectExpr(*columns, "true AS inherited")
-    return rules.where(IS_DIRECT).selectExpr(*columns, "false AS inherited").unionByName(inherited)
+def resolve_adjustments(rate_grid: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
+    """The adjustment grids per product: direct rules as they are, and the inherited rules that are applied.
+
+    ``carried`` names further columns of the rules to keep.
+    """
+    rules = adjustment_rules(rate_grid)
+
+    def applied(entrants: DataFrame) -> DataFrame:
+        return contest(product_paths(products), contenders(entrants, products)).where("inherited AND outcome = 'applied'")
+
+    if crowded_keys(rules, CLAIM, MAX_CLAIM_RULES) is None:
+        inherited = applied(rules)
+    else:
+        inherited = join(applied(claims_of(rules)).drop("multiplier"), rules, CLAIM)
+    direct = rules.where("NOT inherited").withColumnRenamed("holder_id", "rss_product_id")
+    columns = ["grid_nm", "src_system_cd", "rss_product_id", "cc_code", "start_dt", "end_dt", "multiplier", "inherited"]
+    return direct.select(*carried, *columns).unionByName(inherited.select(*carried, *columns))
+
 
+def risk_rules_by_product(rules: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Risk rules on each product of the hierarchy that they reach, and the direct rules on any other id."""
+    direct = rules.where("NOT inherited").withColumnRenamed("holder_id", "rss_product_id").drop("inherited")
+    strays = join(direct, products.select("rss_product_id"), ["rss_product_id"], "left_anti")
+    return rules_reaching(product_paths(products), rules).drop(*HOLDER), strays
 
-def resolve_risk(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
+
+def resolve_risk(rate_grid: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
     """The risk grids per product: the distinct union of direct and inherited rules, with no overriding.
 
-    A code that a grid is not keyed by is null in its rows.
+    ``carried`` names further columns of the rules to keep.
     """
     columns = ["grid_nm", "src_system_cd", "rss_product_id", "start_dt", "end_dt", *RISK_CODES, "multiplier"]
-    keyed_by = {code: [grid for grid, codes in RISK_GRIDS.items() if code in codes] for code in RISK_CODES}
-    rules = (
-        _rules_of(rate_grid, RISK_GRIDS)
-        .withColumns({code: F.when(F.col("grid_nm").isin(grids), F.col(code)) for code, grids in keyed_by.items()})
-        .selectExpr(*columns, "with_children")
-    )
-    inherited = join(ancestor_pairs(products), _inheritable(rules).distinct(), ["ancestor_id"])
-    return rules.where(IS_DIRECT).selectExpr(*columns).unionByName(inherited.selectExpr(*columns)).distinct()
+    reached, strays = risk_rules_by_product(risk_rules(rate_grid).distinct(), products)
+    return reached.distinct().unionByName(strays).select(*carried, *columns)
 
 
 @job

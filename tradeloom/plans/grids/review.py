@@ -5,25 +5,30 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import job
 from tradeloom.functions import first_match, named
 from tradeloom.operators.joins import union_all
-from tradeloom.operators.periods import disagreements
+from tradeloom.operators.overlaps import conflict_counts
+from tradeloom.operators.periods import HAS_DAYS, busy_keys
+from tradeloom.plans.grids.reach import HOLDER, product_paths
 from tradeloom.plans.grids.resolve import (
     CLAIM,
     RISK_CODES,
-    adjustment_claims,
-    claim_outcomes,
-    resolve_adjustments,
-    resolve_risk,
-    smallest_rules,
+    adjustment_rules,
+    claims_of,
+    contenders,
+    contest,
+    risk_rules,
+    risk_rules_by_product,
 )
-from tradeloom.sources import Inputs
+from tradeloom.sources import Inputs, materialize
 
 
 def rule_reach(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
     """Per inheritable adjustment rule, the number of products it reaches, split by what becomes of it there."""
-    outcomes = claim_outcomes(rate_grid, products).select(*CLAIM, "outcome")
+    claims = contenders(claims_of(adjustment_rules(rate_grid)), products)
+    outcomes = contest(product_paths(products), claims).select(*CLAIM, "outcome")
     return (
-        union_all([outcomes, adjustment_claims(rate_grid, products).select(*CLAIM)])
-        .groupBy("grid_nm", "src_system_cd", *named(rss_product_id="ancestor_id"), "cc_code", "start_dt", "end_dt")
+        union_all([outcomes, claims.select(*CLAIM)])
+        .where("inherited")
+        .groupBy("grid_nm", "src_system_cd", *named(rss_product_id="holder_id"), "cc_code", "start_dt", "end_dt")
         .agg(
             *named(
                 reached="count(outcome)",
@@ -35,24 +40,32 @@ def rule_reach(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def risk_conflicts(resolved: DataFrame) -> DataFrame:
-    """The keys of the resolved risk grids that have different multipliers on some day."""
-    key = ["grid_nm", "src_system_cd", "rss_product_id", *RISK_CODES]
-    return (
-        disagreements(resolved.dropna(subset=["rss_product_id", "multiplier"]), key, "multiplier")
-        .where("new_pairs > 0")
-        .groupBy(*key)
-        .agg(*named(pair_count="sum(new_pairs)", first_conflict_dt="min(day)"))
+def risk_conflicts(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
+    """The keys of the resolved risk grids that have different multipliers on some day.
+
+    A resolved key draws on at most six holders, so it can have many periods only if one of these has.
+    """
+    codes = ["grid_nm", "src_system_cd", *RISK_CODES]
+    rules = risk_rules(rate_grid).where(f"holder_id IS NOT NULL AND multiplier IS NOT NULL AND {HAS_DAYS}")
+    busy = busy_keys(rules, [*HOLDER, *codes])
+    if busy is not None:
+        rules = rules.distinct()
+        busy = materialize(union_all(risk_rules_by_product(busy, products)).distinct())
+    resolved = union_all(risk_rules_by_product(rules, products))
+    return conflict_counts(resolved, ["rss_product_id", *codes], "multiplier", busy).select(
+        "grid_nm", "src_system_cd", "rss_product_id", *RISK_CODES, "pair_count", "first_conflict_dt"
     )
 
 
-def repricing_changes(resolved: DataFrame) -> DataFrame:
+def repricing_changes(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
     """The keys whose smallest multiplier differs between the two resolved adjustment grids."""
-    key = ["src_system_cd", "rss_product_id", "cc_code", "start_dt", "end_dt"]
+    claims = claims_of(adjustment_rules(rate_grid).dropna(subset=CLAIM))
+    inherited = contest(product_paths(products), contenders(claims, products)).where("inherited AND outcome = 'applied'")
+    direct = claims.where("NOT inherited").withColumnRenamed("holder_id", "rss_product_id")
     change = first_match({"added": "pre_multiplier IS NULL", "removed": "multiplier IS NULL"}, otherwise="changed")
     return (
-        resolved.dropna(subset=key)
-        .groupBy(*key)
+        union_all([direct, inherited])
+        .groupBy("src_system_cd", "rss_product_id", "cc_code", "start_dt", "end_dt")
         .agg(
             *named(
                 multiplier="min(multiplier) FILTER (WHERE grid_nm = 'ADJUSTMENT')",
@@ -75,11 +88,11 @@ def grid_rule_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find resolved risk-grid keys with different multipliers on the same day, where a lookup is ambiguous."""
     inputs = Inputs(spark, data_dir)
-    return risk_conflicts(resolve_risk(inputs["rate_grid"], inputs["product_tree"]))
+    return risk_conflicts(inputs["rate_grid"], inputs["product_tree"])
 
 
 @job
 def grid_repricing_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what the repricing added, removed or changed for each product, currency and period."""
     inputs = Inputs(spark, data_dir)
-    return repricing_changes(resolve_adjustments(smallest_rules(inputs["rate_grid"]), inputs["product_tree"]))
+    return repricing_changes(inputs["rate_grid"], inputs["product_tree"])

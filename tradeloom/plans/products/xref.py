@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.codes import IS_PRIMARY
 from tradeloom.functions import fold_ascii_case, named
-from tradeloom.operators.joins import lookup
-from tradeloom.operators.periods import disputed_periods, join_valid
+from tradeloom.operators.joins import lookup, union_all
+from tradeloom.operators.overlaps import disputed_periods
+from tradeloom.operators.periods import busy_keys, join_valid
 from tradeloom.plans.trades.normalise import primary_trades
 from tradeloom.sources import Inputs
 
@@ -24,13 +25,9 @@ COLLATIONS = {
 }
 
 
-def plain_mappings(xref: DataFrame) -> DataFrame:
-    """The mappings that always hold, one per system and code: its smallest product, null if it names none."""
-    return (
-        xref.where(IS_PLAIN)
-        .groupBy("src_system_cd", "src_sys_product_id")
-        .agg(*named(rss_product_id="min(rss_product_id)"))
-    )
+def plain_mappings(xref: DataFrame, code: str) -> DataFrame:
+    """Each system's mappings that always hold, as listed, with their code under the name ``code``."""
+    return xref.where(IS_PLAIN).selectExpr(f"src_sys_product_id AS {code}", "src_system_cd", "rss_product_id")
 
 
 def dated_mappings(xref: DataFrame) -> DataFrame:
@@ -43,11 +40,11 @@ def dated_mappings(xref: DataFrame) -> DataFrame:
 def ambiguous_codes(xref: DataFrame) -> DataFrame:
     """The codes that lead to several products on some day, with the range of the products involved."""
     mappings = xref.dropna(subset=[*CODE_KEY, "rss_product_id"])
-    rivals = mappings.where(IS_PLAIN).unionByName(
-        disputed_periods(mappings.where(IS_DATED), CODE_KEY, "rss_product_id")
-    )
+    dated = mappings.where(IS_DATED)
+    disputed = disputed_periods(dated, CODE_KEY, "rss_product_id", busy_keys(dated, CODE_KEY))
     return (
-        rivals.groupBy(*CODE_KEY)
+        union_all([mappings.where(IS_PLAIN), disputed])
+        .groupBy(*CODE_KEY)
         .agg(
             *named(
                 product_count="count(DISTINCT rss_product_id)",

@@ -12,27 +12,27 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import DEFAULT_PRODUCT_ID, IS_PRIMARY, PRIMARY_SYSTEM
-from tradeloom.functions import first_match, named, translate_code
+from tradeloom.functions import epoch_micros, first_match, named, translate_code
 from tradeloom.operators.groups import latest_rows
-from tradeloom.operators.joins import join, lookup, union_all
-from tradeloom.operators.periods import lookup_timeline, timeline
-from tradeloom.plans.dimensions.books import structured_books
+from tradeloom.operators.joins import join, keep_matching, lookup, union_all
+from tradeloom.operators.periods import bounded_periods, holding_on, schedule_of
+from tradeloom.plans.dimensions.books import BOOK_KEY, structured_books
 from tradeloom.plans.dimensions.members import fallback_id
 from tradeloom.plans.products.xref import dated_mappings, plain_mappings
-from tradeloom.plans.trades.normalise import normalised_trades
-from tradeloom.sources import Inputs
+from tradeloom.plans.trades.normalise import INTENDED_BOOK, normalised_trades
+from tradeloom.session import run_together
+from tradeloom.sources import Inputs, materialize
 
 # The exception that names the issue code of a trade in a new issue.
 NEW_ISSUE = "NEW ISSUE ZERO"
 # How the stage records that a rule other than a cross-reference of the book chose the product.
 MAPPING_TYPES = {"structured": "BDR", "note": "NOTE"}
 
-BOOK_KEY = ["src_system_cd", "src_book_id"]
-TRADE_KEY = ["src_system_cd", "src_trade_id"]
+TRADE_KEY = ["src_trade_id", "src_system_cd"]
 
 
 class ProductRules(NamedTuple):
-    """The mapping rules as a timeline per system and book, and as one row per system and trade."""
+    """The mapping rules as two written tables, with one row per book and system, and per trade and system."""
 
     by_book: DataFrame
     by_trade: DataFrame
@@ -50,56 +50,63 @@ def latest_notes(exceptions: DataFrame) -> DataFrame:
 
 
 def product_rules(inputs: Inputs, trades: DataFrame | None = None) -> ProductRules:
-    """The rules for the primary system, or for the systems of the given trades.
+    """The rules for the primary system, or for the systems of the given landed trades.
 
     Plain mappings are each system's own. The other rules are shared, and are copied only to the systems
     that trade the book or use the trade number, never to all systems.
     """
-
-    def per_system(shared: DataFrame, key: str) -> DataFrame:
-        if trades is None:
-            return shared.withColumn("src_system_cd", F.lit(PRIMARY_SYSTEM))
-        return join(trades.select("src_system_cd", key).distinct(), shared, [key])
-
-    xref = inputs["product_xref"]
-    plain = plain_mappings(xref.where(IS_PRIMARY) if trades is None else xref)
-    structured = structured_books(inputs["ref_data"]).withColumn(
-        "structured_product", fallback_id(inputs["product_tree"], "structured_product")
+    xref = inputs["product_xref"] if trades is not None else inputs["product_xref"].where(IS_PRIMARY)
+    by_book, by_trade = run_together(
+        inputs.spark,
+        lambda: materialize(_book_rules(_shared_book_rules(inputs, trades), xref)),
+        lambda: materialize(_note_rules(_shared_notes(inputs["trade_exception"], trades), xref)),
     )
-    dated = timeline(dated_mappings(xref), ["src_book_id"], "rss_product_id")
-    notes = latest_notes(inputs["trade_exception"]).drop("src_last_update_dt").distinct()
-    return ProductRules(
-        by_book=_book_rules(per_system(structured, "src_book_id"), per_system(dated, "src_book_id"), plain),
-        by_trade=_note_rules(per_system(notes, "src_trade_id"), plain),
+    return ProductRules(by_book, by_trade)
+
+
+def _shared_book_rules(inputs: Inputs, trades: DataFrame | None) -> DataFrame:
+    product = fallback_id(inputs["product_tree"], "structured_product")
+    structured = structured_books(inputs["ref_data"]).withColumn("rss_product_id", product)
+    dated = bounded_periods(dated_mappings(inputs["product_xref"]), ["src_book_id"], "rss_product_id")
+    rules = union_all([structured.withColumn("rule", F.lit("structured")), dated.withColumn("rule", F.lit("dated"))])
+    if trades is None:
+        return rules.withColumn("src_system_cd", F.lit(PRIMARY_SYSTEM))
+    traded = trades.selectExpr(f"explode(array(src_book_id, {INTENDED_BOOK})) AS src_book_id", "src_system_cd")
+    return join(traded.distinct(), rules, ["src_book_id"])
+
+
+def _shared_notes(exceptions: DataFrame, trades: DataFrame | None) -> DataFrame:
+    if trades is None:
+        return new_issue_notes(exceptions).dropna().withColumn("src_system_cd", F.lit(PRIMARY_SYSTEM))
+    noted = keep_matching(trades.select(*TRADE_KEY), new_issue_notes(exceptions), ["src_trade_id"])
+    return join(noted.distinct(), latest_notes(exceptions).distinct(), ["src_trade_id"])
+
+
+def _book_rules(shared: DataFrame, xref: DataFrame) -> DataFrame:
+    """A rule that always holds is a struct that is null where it does not apply, as it may name a null product."""
+    plain = plain_mappings(xref, "src_book_id").withColumn("rule", F.lit("plain"))
+    undated = {
+        rule: f"if(any(rule = '{rule}'), struct(min(if(rule = '{rule}', rss_product_id, NULL)) AS product), NULL)"
+        for rule in ("structured", "plain")
+    }
+    dated = f"{schedule_of('rss_product_id')} FILTER (WHERE rule = 'dated')"
+    return union_all([shared, plain]).groupBy(*BOOK_KEY).agg(*named(**undated, schedule=dated))
+
+
+def _note_rules(notes: DataFrame, xref: DataFrame) -> DataFrame:
+    """One aggregate picks each trade's best note: the latest, then a mapped one, then the smallest product."""
+    code = ["note", "src_system_cd"]
+    issues = plain_mappings(xref, "note").groupBy(*code).agg(*named(listings="count(*)", product="min(rss_product_id)"))
+    best = "min(struct(age, listings IS NULL AS unmapped, product IS NULL AS unnamed, product, note AS code))"
+    return (
+        lookup(notes.withColumn("age", -epoch_micros("src_last_update_dt")), issues, code)
+        .groupBy(*TRADE_KEY)
+        .agg(*named(best=best))
+        .where("NOT best.unmapped")
+        .selectExpr(*TRADE_KEY, "struct(best.product, best.code) AS note")
     )
 
 
-def _book_rules(structured: DataFrame, dated: DataFrame, plain: DataFrame) -> DataFrame:
-    """Each rule is a struct that is null where it does not apply, since a rule may name a null product."""
-    undated = union_all(
-        [
-            structured.selectExpr(*BOOK_KEY, "true AS is_structured", "structured_product"),
-            plain.selectExpr("src_system_cd", "src_sys_product_id AS src_book_id", "true AS is_plain", "rss_product_id"),
-        ]
-    )
-    always = undated.groupBy(*BOOK_KEY).agg(
-        *named(
-            structured="if(any(is_structured), struct(min(structured_product) AS product), NULL)",
-            plain="if(any(is_plain), struct(min(rss_product_id) AS product), NULL)",
-        )
-    )
-    pieces = dated.selectExpr(
-        *BOOK_KEY, "valid_from", "valid_to", "if(covered, struct(rss_product_id AS product), NULL) AS dated"
-    )
-    return always.join(pieces, BOOK_KEY, "full")
-
-
-def _note_rules(notes: DataFrame, plain: DataFrame) -> DataFrame:
-    mapped = join(notes, plain, {"src_system_cd": "src_system_cd", "note": "src_sys_product_id"})
-    nulls_last = "struct(rss_product_id IS NULL AS unnamed, rss_product_id AS product, note AS code)"
-    return mapped.groupBy(*TRADE_KEY).agg(*named(note=f"min({nulls_last})"))
-
-
 def map_products(trades: DataFrame, rules: ProductRules) -> DataFrame:
     """Add ``rss_product_id``, ``mapping_type`` and the deciding ``mapping_rule``. Also works on a stream.
 
@@ -108,14 +115,20 @@ def map_products(trades: DataFrame, rules: ProductRules) -> DataFrame:
     """
     precedence = ("structured", "note", "dated", "plain")
     chosen = " ".join(f"WHEN {rule} IS NOT NULL THEN {rule}.product" for rule in precedence)
-    matched = lookup(lookup_timeline(trades, rules.by_book, BOOK_KEY, "src_trade_dt"), rules.by_trade, TRADE_KEY)
     deciding = first_match({rule: f"{rule} IS NOT NULL" for rule in precedence}, otherwise="default")
-    return matched.withColumn("mapping_rule", deciding).withColumns(
-        {
-            "src_product_id": F.expr("if(mapping_rule = 'note', note.code, src_product_id)"),
-            "mapping_type": translate_code("mapping_rule", MAPPING_TYPES),
-            "rss_product_id": F.expr(f"CASE {chosen} ELSE {DEFAULT_PRODUCT_ID} END"),
-        }
+    return (
+        lookup(lookup(trades, rules.by_trade, TRADE_KEY), rules.by_book, BOOK_KEY)
+        .withColumn("dated", F.expr(f"{holding_on('schedule', 'src_trade_dt')}.rss_product_id"))
+        .withColumn("dated", F.expr("if(size(dated) > 0, struct(array_min(dated) AS product), NULL)"))
+        .withColumn("mapping_rule", deciding)
+        .withColumns(
+            {
+                "src_product_id": F.expr("if(mapping_rule = 'note', note.code, src_product_id)"),
+                "mapping_type": translate_code("mapping_rule", MAPPING_TYPES),
+                "rss_product_id": F.expr(f"CASE {chosen} ELSE {DEFAULT_PRODUCT_ID} END"),
+            }
+        )
+        .drop("schedule")
     )
 
 

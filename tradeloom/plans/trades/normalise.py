@@ -11,6 +11,7 @@ from tradeloom.sources import Inputs
 
 # Books that only pass trades through; the real book is written in the third long note.
 IS_PASS_THROUGH = "src_book_id IN ('HKNONCRE', 'KFICCRRA', 'HFICTAIW', 'KFICTAIW', 'KT', 'HKCORPS1', 'NCREASA2')"
+INTENDED_BOOK = f"if({IS_PASS_THROUGH}, src_longnote_3, src_book_id)"
 
 # A comment that starts with this marks a voice trade, and it becomes the trade's channel indicator.
 VOICE_MARK = "VOIX"
@@ -40,9 +41,8 @@ def redirect_books(trades: DataFrame, books: DataFrame) -> DataFrame:
 
     Adds ``redirected``, and ``src_product_id``, which keeps the book as it landed.
     """
-    intended = f"if({IS_PASS_THROUGH}, src_longnote_3, src_book_id)"
     return (
-        flag_matching(trades, books, {intended: "src_book_id"}, "listed")
+        flag_matching(trades, books, {INTENDED_BOOK: "src_book_id"}, "listed")
         .withColumn("redirected", F.expr(f"listed AND {IS_PASS_THROUGH}"))
         .withColumns(
             {

@@ -2,37 +2,59 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
-    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution measures lookups before it broadcasts them and splits hot join keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where every partition of a lookup is measured to be small, hash it instead of sorting the trades.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM only interprets longer methods, and a stage over whole landed rows can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Source systems write the year 1 for "since always", which Spark otherwise refuses to store.
+    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+}
+# These can only be given as Spark starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression dominates the planning time of wide rows.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates several times the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    conf.setIfMissing("spark.app.name", "tradeloom")
+    """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies its own.
+
+    ``DEFAULTS`` apply only where neither ``settings`` nor the cluster's configuration gives a value.
+    """
+    conf = SparkConf().setAll(list({**START_SETTINGS, **(settings or {})}.items()))
     if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        conf.setMaster(master).setAppName("tradeloom")
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent actions as concurrent Spark jobs, and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Run independent actions as concurrent Spark jobs, and return their results in order.
+
+    All of them have ended by the time that this returns or raises the first one's error.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

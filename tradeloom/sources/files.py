@@ -1,10 +1,22 @@
-"""Listing and small marker files on any file system that Spark can reach."""
+"""Listings, sizes and small marker files on any file system that Spark can reach."""
 
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in the form that its methods take."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def file_size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    storage, location = locate(spark, path)
+    return storage.getFileStatus(location).getLen()
+
+
 class Folder:
     """A folder, existing or not, on the cluster's storage."""
 
@@ -17,7 +29,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
-        storage, path = self._locate(".")
+        storage, path = locate(self.spark, self.path)
         if not storage.exists(path):
             return []
         return sorted(status.getPath().getName() for status in storage.listStatus(path))
@@ -49,5 +61,4 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
     def _locate(self, name: str):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(f"{self.path}/{name}")
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return locate(self.spark, f"{self.path}/{name}")

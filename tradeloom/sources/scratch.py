@@ -1,11 +1,19 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradeloom.sources.files import Folder
+from tradeloom.sources.files import Folder, file_size, locate
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -29,4 +37,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = fresh_folder(spark, "scratch").path
     rows.write.parquet(path)
+    _made_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the scratch tables that :func:`materialize` wrote inside, and nothing else.
+
+    A DataFrame that still reads one of them must not be used afterwards. Outside any scope they are kept.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            storage, folder = locate(SparkSession.active(), path)
+            storage.delete(folder, True)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all files behind ``rows`` together are within the session's size limit for a broadcast.
+
+    This bounds the rows only if no step between the files and ``rows`` multiplies them.
+    """
+    spark = rows.sparkSession
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    sizes = (file_size(spark, unquote(path)) for path in rows.inputFiles())
+    return all(size <= limit for size in accumulate(sizes, initial=0))
