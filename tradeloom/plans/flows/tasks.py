@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions import named
 from tradeloom.operators.joins import flag_matching, join, lookup
-from tradeloom.operators.running import with_running
+from tradeloom.operators.running import Running, with_running
 from tradeloom.plans.control.run_log import DONE, DONE_WITH_WARNING
 from tradeloom.plans.flows.gates import IS_TASK, SKIP, named_steps, outcome_of, probed_systems
 from tradeloom.plans.flows.route import route_systems
@@ -22,8 +22,11 @@ def task_lists(routes: DataFrame, steps: DataFrame) -> DataFrame:
     tasks = join(routes.where("ending = 'finished'"), named_steps(steps).where(IS_TASK), STEP_KEY).selectExpr(
         "source_system_code", "extract_id", "position", *STEP_KEY, f"{chosen} AS sql_text"
     )
-    before = {"earlier_tasks": (F.sum, "1L"), "previous": (F.max, "struct(position, step_nm)")}
-    return with_running(tasks, ["source_system_code"], F.col("position"), before, block_bits=16).selectExpr(
+    before = {
+        "earlier_tasks": Running(F.sum, "1L", "before"),
+        "previous": Running(F.max, "struct(position, step_nm)", "before"),
+    }
+    return with_running(tasks, ["source_system_code"], F.col("position"), before).selectExpr(
         "source_system_code",
         "extract_id",
         "CAST(coalesce(earlier_tasks, 0) + 1 AS int) AS task_no",

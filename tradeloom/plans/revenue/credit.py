@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import TOTAL, times, translate_code
-from tradeloom.operators.joins import lookup
 from tradeloom.plans.dimensions.currency import with_reporting_rate
 from tradeloom.plans.dimensions.members import with_salesperson_id
-from tradeloom.plans.revenue.multipliers import RISK_CASE, adjustment_factors, risk_multipliers, with_factors
+from tradeloom.plans.revenue.multipliers import RISK_CASE, with_adjustment_factors, with_risk_multipliers
 from tradeloom.plans.trades.rules import GRID_RULES, IS_AXE, labelled_trades
 from tradeloom.sources import Inputs, materialize
 
@@ -49,17 +48,18 @@ def credit_figures(prefix: str) -> dict[str, Column]:
 
 def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per trade that has its product, category and grid rule, with both sets of figures."""
-    carried = ["rss_trade_sk", "src_last_update_dt", "rss_sales_person_id", "src_book_id", *RISK_CASE, "grid_info"]
+    carried = ["rss_trade_sk", "src_last_update_dt", "rss_sales_person_id", "src_book_id", *RISK_CASE]
     trades = materialize(
         with_salesperson_id(labelled, inputs["ref_data"]).selectExpr(
             *carried,
+            "src_trade_dt",
+            "grid_info",
             "coalesce(src_revenue_grid_amt, 0) AS revenue_grid_amt_orig",
             "coalesce(src_revenue_sp_markup_amt, 0) AS markup_amt",
         )
     )
     priced = with_reporting_rate(trades, inputs["fx_rates"])
-    priced = with_factors(priced, adjustment_factors(trades, inputs))
-    priced = lookup(priced, risk_multipliers(trades, inputs), RISK_CASE)
+    priced = with_risk_multipliers(with_adjustment_factors(priced, inputs, trades), inputs, trades)
     figures = credit_figures("") | credit_figures("pre_")
     for name, figure in figures.items():
         priced = priced.withColumn(name, figure)

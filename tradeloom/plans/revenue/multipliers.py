@@ -1,68 +1,80 @@
-"""Looks up trades' multipliers in the primary system's resolved grids.
+"""Looks up trades' multipliers in the primary system's grids.
 
-Grids are resolved for traded products only, and searched once per distinct combination of codes and day.
-Where several rules hold, the smallest multiplier counts, so a lookup never adds rows.
+The grids are resolved only for the combinations of product and codes that are traded, into one schedule
+of periods each. Where several rules hold on a day the smallest multiplier counts, so a lookup adds no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import IS_PRIMARY
 from tradeloom.functions import named, times, total
-from tradeloom.operators.joins import keep_matching, lookup
-from tradeloom.operators.periods import periods_on_days
-from tradeloom.plans.grids.resolve import resolve_adjustments, resolve_risk, smallest_rules
+from tradeloom.operators.joins import lookup
+from tradeloom.operators.periods import HAS_DAYS, bounded_periods, busy_keys, holding_on, schedule_of
+from tradeloom.plans.grids.reach import HOLDER, product_paths, rules_reaching
+from tradeloom.plans.grids.resolve import RISK_CODES, adjustment_rules, claims_of, contenders, contest, risk_rules
 from tradeloom.plans.trades.channels import channel_rules, classify_channels
 from tradeloom.plans.trades.mapping import mapped_trades
 from tradeloom.sources import Inputs, materialize
 
-RISK_CASE = ["rss_product_id", "src_risk_cd", "src_ccy_cd", "trade_ind_category", "src_trade_dt"]
-ADJUSTMENT_CASE = ["rss_product_id", "src_ccy_cd", "src_trade_dt"]
+RISK_CASE = ["rss_product_id", "src_risk_cd", "src_ccy_cd", "trade_ind_category"]
+ADJUSTMENT_CASE = ["rss_product_id", "src_ccy_cd"]
 
-# Each multiplier with the grid rows that it is taken from.
+# Each multiplier with the grid that it is taken from.
 RISK_MULTIPLIERS = {
-    "risk_multiplier": "grid_nm = 'RISK'",
-    "ccy_multiplier": "grid_nm = 'RISK_CCY' AND grid_ccy = src_ccy_cd",
-    "pre_ccy_multiplier": "grid_nm = 'RISK_CCY_PRE' AND grid_ccy = src_ccy_cd",
-    "channel_multiplier": "grid_nm = 'RISK_CCY_CHANNEL' AND grid_ccy = src_ccy_cd AND etrade_flag = trade_ind_category",
+    "risk_multiplier": "RISK",
+    "ccy_multiplier": "RISK_CCY",
+    "pre_ccy_multiplier": "RISK_CCY_PRE",
+    "channel_multiplier": "RISK_CCY_CHANNEL",
 }
-ADJUSTMENT_FACTORS = {
-    "factor": "grid_nm = 'ADJUSTMENT'",
-    "pre_factor": "grid_nm = 'ADJUSTMENT_PRE'",
-}
-
-
-def _rules_and_traded_products(trades: DataFrame, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
-    rules = smallest_rules(inputs["rate_grid"].where(IS_PRIMARY))
-    return rules, keep_matching(inputs["product_tree"], trades, ["rss_product_id"])
-
-
-def _smallest(candidates: DataFrame, case: list[str], sources: dict[str, str]) -> DataFrame:
-    smallest = {name: f"min(multiplier) FILTER (WHERE {rows})" for name, rows in sources.items()}
-    return candidates.groupBy(*case).agg(*named(**smallest))
-
+ADJUSTMENT_FACTORS = {"factor": "ADJUSTMENT", "pre_factor": "ADJUSTMENT_PRE"}
+
+FITS_TRADE = (
+    "(grid_nm = 'RISK' OR grid_ccy = src_ccy_cd) "
+    "AND (grid_nm <> 'RISK_CCY_CHANNEL' OR etrade_flag = trade_ind_category)"
+)
+
+
+def with_risk_multipliers(trades: DataFrame, inputs: Inputs, traded: DataFrame | None = None) -> DataFrame:
+    """Add the four risk multipliers, null where no rule gives one.
+
+    ``traded`` is a cheaper source of the trades' products and codes, if there is one.
+    """
+    rules = risk_rules(inputs["rate_grid"].where(f"{IS_PRIMARY} AND multiplier IS NOT NULL"))
+    rules = bounded_periods(rules, [*HOLDER, "grid_nm", *RISK_CODES], "multiplier")
+    cases = _traded_cases(traded or trades, RISK_CASE, inputs["product_tree"])
+    periods = rules_reaching(cases, rules.withColumnRenamed("src_ccy_cd", "grid_ccy"), ["src_risk_cd"], FITS_TRADE)
+    return _with_smallest(trades, periods, RISK_CASE, RISK_MULTIPLIERS)
+
+
+def with_adjustment_factors(trades: DataFrame, inputs: Inputs, traded: DataFrame | None = None) -> DataFrame:
+    """Add ``factor`` and ``pre_factor`` from the adjustment grids, 1 where no rule gives one.
+
+    ``traded`` is a cheaper source of the trades' products and codes, if there is one.
+    """
+    products = inputs["product_tree"]
+    claims = claims_of(adjustment_rules(inputs["rate_grid"].where(f"{IS_PRIMARY} AND {HAS_DAYS}")))
+    cases = _traded_cases(traded or trades, ADJUSTMENT_CASE, products).withColumn("cc_code", F.col("src_ccy_cd"))
+    periods = contest(cases, contenders(claims, products), ["cc_code"]).where("outcome = 'applied'")
+    # A product draws on at most six holders, so it can have many periods only if one of these has.
+    if busy_keys(claims, [*HOLDER, "grid_nm", "cc_code"]) is not None:
+        periods = bounded_periods(materialize(periods), [*ADJUSTMENT_CASE, "grid_nm"], "multiplier")
+    found = _with_smallest(trades, periods, ADJUSTMENT_CASE, ADJUSTMENT_FACTORS)
+    return found.withColumns({name: F.expr(f"coalesce({name}, 1)") for name in ADJUSTMENT_FACTORS})
 
-def risk_multipliers(trades: DataFrame, inputs: Inputs) -> DataFrame:
-    """The four risk multipliers for each ``RISK_CASE`` among the trades that some rule covers."""
-    grid = resolve_risk(*_rules_and_traded_products(trades, inputs)).withColumnRenamed("src_ccy_cd", "grid_ccy")
-    candidates = periods_on_days(trades.select(*RISK_CASE), grid, ["rss_product_id", "src_risk_cd"], "src_trade_dt")
-    return _smallest(candidates, RISK_CASE, RISK_MULTIPLIERS)
 
+def _traded_cases(trades: DataFrame, case: list[str], products: DataFrame) -> DataFrame:
+    return lookup(trades.select(*case).distinct(), product_paths(products), ["rss_product_id"])
 
-def adjustment_factors(trades: DataFrame, inputs: Inputs) -> DataFrame:
-    """``factor`` and ``pre_factor`` for each ``ADJUSTMENT_CASE`` among the trades that some rule covers."""
-    rules, traded = _rules_and_traded_products(trades, inputs)
-    grid = resolve_adjustments(rules, inputs["product_tree"], only=traded).withColumnRenamed("cc_code", "src_ccy_cd")
-    asked = trades.select(*ADJUSTMENT_CASE)
-    candidates = periods_on_days(asked, grid, ["rss_product_id", "src_ccy_cd"], "src_trade_dt")
-    return _smallest(candidates, ADJUSTMENT_CASE, ADJUSTMENT_FACTORS)
 
+def _with_smallest(trades: DataFrame, periods: DataFrame, case: list[str], grids: dict[str, str]) -> DataFrame:
+    def smallest(schedule: str) -> Column:
+        return F.expr(f"array_min({holding_on(schedule, 'src_trade_dt')}.multiplier)")
 
-def with_factors(trades: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add both adjustment factors, 1 where no rule gives one."""
-    found = lookup(trades, factors, ADJUSTMENT_CASE)
-    return found.withColumns({name: F.expr(f"coalesce({name}, 1)") for name in ADJUSTMENT_FACTORS})
+    schedules = {name: f"{schedule_of('multiplier')} FILTER (WHERE grid_nm = '{grid}')" for name, grid in grids.items()}
+    found = lookup(trades, periods.groupBy(*case).agg(*named(**schedules)), case)
+    return found.withColumns({name: smallest(name) for name in grids})
 
 
 def repricing_impact(trades: DataFrame) -> DataFrame:
@@ -87,8 +99,8 @@ def trade_risk_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up each mapped trade in the four risk grids by product, risk code, currency, channel and date."""
     inputs = Inputs(spark, data_dir)
     trades = classify_channels(mapped_trades(inputs), channel_rules(inputs["ref_data"]))
-    trades = materialize(trades.select("rss_trade_sk", "src_last_update_dt", *RISK_CASE))
-    return lookup(trades, risk_multipliers(trades, inputs), RISK_CASE).select(
+    trades = materialize(trades.select("rss_trade_sk", "src_last_update_dt", "src_trade_dt", *RISK_CASE))
+    return with_risk_multipliers(trades, inputs).select(
         "rss_trade_sk", "src_last_update_dt", "rss_product_id", *RISK_MULTIPLIERS
     )
 
@@ -97,5 +109,5 @@ def trade_risk_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def repricing_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per book and month how the repricing of the adjustment grid changes landed grid revenue."""
     inputs = Inputs(spark, data_dir)
-    trades = materialize(mapped_trades(inputs).select("src_book_id", "src_revenue_grid_amt", *ADJUSTMENT_CASE))
-    return repricing_impact(with_factors(trades, adjustment_factors(trades, inputs)))
+    columns = ["src_book_id", "src_trade_dt", "src_revenue_grid_amt", *ADJUSTMENT_CASE]
+    return repricing_impact(with_adjustment_factors(materialize(mapped_trades(inputs).select(*columns)), inputs))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import epoch_micros, named, total
-from tradeloom.operators.running import with_running
+from tradeloom.operators.running import Running, with_running
 from tradeloom.plans.store.purge import STORED_TRADE
 from tradeloom.sources import Inputs
 
@@ -17,7 +17,8 @@ FIRST_QUARTER, LAST_QUARTER = date(2019, 4, 1), date(2021, 1, 1)
 
 def with_next_start(versions: DataFrame) -> DataFrame:
     """Add ``next_start_dt``, the trade's smallest start after the row's own; null if either is lacking."""
-    return with_running(versions, STORED_TRADE, -epoch_micros("start_dt"), {"next_start_dt": (F.min, "start_dt")})
+    following = {"next_start_dt": Running(F.min, "start_dt", "after")}
+    return with_running(versions, STORED_TRADE, epoch_micros("start_dt"), following)
 
 
 def history_faults(store: DataFrame) -> DataFrame:

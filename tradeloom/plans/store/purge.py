@@ -11,7 +11,7 @@ from tradeloom.catalog import job
 from tradeloom.codes import IS_PRIMARY
 from tradeloom.functions import epoch_micros, named
 from tradeloom.operators.joins import join, union_all
-from tradeloom.operators.running import with_running
+from tradeloom.operators.running import Running, with_running
 from tradeloom.plans.trades.normalise import primary_trades
 from tradeloom.sources import Inputs, Warehouse
 
@@ -62,12 +62,12 @@ def superseded_with_causes(store: DataFrame, landed: DataFrame) -> DataFrame:
     stored = store.where(f"{IS_PRIMARY} AND rss_trade_id IS NOT NULL AND start_dt IS NOT NULL")
     causes = superseding_rows(landed).selectExpr(*STORED_TRADE, "start_dt", "start_dt AS cause_dt")
     so_far = {
-        "cause_rows": (F.sum, "if(cause_dt IS NULL, 0L, 1L)"),
-        "first_cause_dt": (F.min, "cause_dt"),
-        "last_cause_dt": (F.max, "cause_dt"),
+        "cause_rows": Running(F.sum, "if(cause_dt IS NULL, 0L, 1L)", "up_to"),
+        "first_cause_dt": Running(F.min, "cause_dt", "up_to"),
+        "last_cause_dt": Running(F.max, "cause_dt", "up_to"),
     }
     return (
-        with_running(union_all([stored, causes]), ["rss_trade_id"], epoch_micros("start_dt"), so_far, inclusive=True)
+        with_running(union_all([stored, causes]), ["rss_trade_id"], epoch_micros("start_dt"), so_far)
         .where("cause_dt IS NULL AND cause_rows > 0")
         .selectExpr(
             *store.columns,
