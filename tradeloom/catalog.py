@@ -4,24 +4,30 @@ import importlib
 import pkgutil
 import re
 from collections.abc import Callable
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
-from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tradeloom.session import tuned
 
 Job = Callable[..., DataFrame]
-AnyJob = TypeVar("AnyJob", bound=Job)
 
 _PACKAGE = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _jobs: dict[str, Job] = {}
 
 
-def job(function: AnyJob) -> AnyJob:
-    """Mark ``function(spark, data_dir, ...)`` as an entry point that the command line offers."""
-    _jobs[function.__name__] = function
-    return function
+def job(function: Job) -> Job:
+    """Make ``function(spark, data_dir, ...)`` an entry point: the command line offers it, and it runs tuned."""
+
+    @wraps(function)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with tuned(spark):
+            return function(spark, *args, **kwargs)
+
+    _jobs[function.__name__] = run
+    return run
 
 
 def all_jobs() -> dict[str, Job]:

@@ -10,13 +10,10 @@ TOTAL = "decimal(30,6)"
 def times(amount: str, factor: str) -> Column:
     """``amount`` (up to TOTAL) times ``factor`` (AMOUNT), to six decimals with halves away from zero.
 
-    The plain product needs more than 38 digits, so Spark would drop decimals from it first and the
-    result would be rounded twice. The whole and the fractional part of the factor have the same sign,
-    and the amount times the fraction is exact, so rounding that part alone gives the right answer.
+    Spark fits a product into 38 digits by rounding it. Two AMOUNTs would keep nine decimals and so be
+    rounded twice; with the wider type the product keeps exactly six.
     """
-    fraction = f"CAST({factor} % 1 AS decimal(6,6))"
-    whole = f"CAST({factor} DIV 1 AS decimal(14,0))"
-    return F.expr(f"CAST({amount} * {whole} + round({amount} * {fraction}, 6) AS {TOTAL})")
+    return F.expr(f"CAST(CAST({amount} AS {TOTAL}) * CAST({factor} AS {AMOUNT}) AS {TOTAL})")
 
 
 def total(amount: str) -> Column:

@@ -1,15 +1,13 @@
 """Choosing rows per group, and telling ordinary groups from those too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import join
+from tradeloom.operators.joins import Step, join
 from tradeloom.sources.scratch import materialize
 
-Step = Callable[[DataFrame], DataFrame]
-
 # Sizes are estimated from about this many rows of a group at the limit, for an error of some 6 percent.
 ROWS_PER_ESTIMATE = 256
 

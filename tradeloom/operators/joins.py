@@ -1,10 +1,10 @@
 """Equi-joins whose hot keys adaptive execution can split.
 
-Nothing here asks for a broadcast. Spark broadcasts a side that it finds below its size threshold and
+No join here asks for a broadcast. Spark broadcasts a side that it finds below its size threshold and
 shuffles both sides otherwise.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 # Column names that both sides share, or a mapping from a SQL expression on the left to a column on the right.
 Keys = Sequence[str] | Mapping[str, str]
+Step = Callable[[DataFrame], DataFrame]
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the tables that ``rows`` come from are together within the session's limit for a broadcast.
+
+    This bounds the rows only if no step on the way multiplies them. A source of unknown size never fits.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(number).stats().sizeInBytes() for number in range(sources.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _paired(keys: Keys) -> Mapping[str, str]:
@@ -53,18 +64,18 @@ def lookup(
 
 def flag_matching(rows: DataFrame, other: DataFrame, keys: Keys, name: str) -> DataFrame:
     """Add the boolean ``name``: whether any row of ``other`` has the row's key. Nulls match nothing."""
-    members = _distinct_keys(other, keys).withColumn(name, F.lit(True))
+    members = other.select(*_paired(keys).values()).distinct().withColumn(name, F.lit(True))
     return lookup(rows, members, keys).withColumn(name, F.expr(f"{name} IS NOT NULL"))
 
 
 def keep_matching(rows: DataFrame, other: DataFrame, keys: Keys, *, null_safe: bool = False) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return join(rows, _distinct_keys(other, keys), keys, "left_semi", null_safe=null_safe)
+    return join(rows, _members(other, keys), keys, "left_semi", null_safe=null_safe)
 
 
 def drop_matching(rows: DataFrame, other: DataFrame, keys: Keys, *, null_safe: bool = False) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return join(rows, _distinct_keys(other, keys), keys, "left_anti", null_safe=null_safe)
+    return join(rows, _members(other, keys), keys, "left_anti", null_safe=null_safe)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -72,6 +83,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def _distinct_keys(other: DataFrame, keys: Keys) -> DataFrame:
-    """Only the left side of these joins can be split, so the right is reduced before its shuffle."""
-    return other.select(*_paired(keys).values()).distinct()
+def via_distinct_keys(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
+    """Apply ``step``, a series of lookups that reads only ``keys``, while shuffling wide rows just once.
+
+    The step runs on the distinct keys and may change or drop them. The rows then fetch its answers.
+    """
+    asked = {key: f"_asked_{key}" for key in keys}
+    answers = step(rows.select(*keys).distinct().withColumns({name: F.col(key) for key, name in asked.items()}))
+    return join(rows.withColumnsRenamed(asked), answers, list(asked.values()), null_safe=True).drop(*asked.values())
+
+
+def _members(other: DataFrame, keys: Keys) -> DataFrame:
+    """Only the left side of a semi or anti join can be split, so the right is reduced before any shuffle."""
+    members = other.select(*_paired(keys).values())
+    return members if fits_broadcast(members) else members.distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
-from tradeloom.operators.groups import by_group_size
+from tradeloom.operators.groups import by_crowding, crowded_keys
 from tradeloom.operators.joins import lookup, union_all
 from tradeloom.sources.scratch import materialize
 
@@ -33,19 +33,27 @@ def _frame(groups: Sequence[str], position: str, reach: Reach) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], position: Column, aggregates: Mapping[str, Running]) -> DataFrame:
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: Column,
+    aggregates: Mapping[str, Running],
+    sized_by: DataFrame | None = None,
+) -> DataFrame:
     """Add aggregates over the rows of the same key on one side of each row's ``position``, a bigint.
 
     Rows without a position count for no other row and get nulls. An ordinary key is one window partition.
     Crowded keys are reduced to one row per position and sorted into ranges of equal size, and each range
-    starts from the aggregate of the ranges beside it.
+    starts from the aggregate of the ranges beside it. ``sized_by`` has at least as many rows of each key
+    and is cheaper to read; if given, it decides which keys are crowded.
     """
+    totals = {name: each.combine(name) for name, each in aggregates.items()}
 
     def combined(values: DataFrame, *groups: str) -> DataFrame:
-        return values.groupBy(*keys, *groups).agg(*[each.combine(name).alias(name) for name, each in aggregates.items()])
+        return values.groupBy(*keys, *groups).agg(*named(**totals))
 
     def along(values: DataFrame, frame: Callable[[Reach], WindowSpec]) -> DataFrame:
-        return values.withColumns({name: each.combine(name).over(frame(each.reach)) for name, each in aggregates.items()})
+        return values.withColumns({name: totals[name].over(frame(each.reach)) for name, each in aggregates.items()})
 
     def in_one_window(values: DataFrame, *groups: str) -> DataFrame:
         return along(values, lambda reach: _frame([*keys, *groups], "_position", reach))
@@ -62,7 +70,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], position: Column, aggrega
 
     inputs = {name: F.expr(f"if(_position IS NULL, NULL, {each.value})") for name, each in aggregates.items()}
     prepared = rows.withColumn("_position", position.cast("bigint")).withColumns(inputs)
-    return by_group_size(prepared, keys, MAX_WINDOW_ROWS, ordinary=in_one_window, crowded=in_ranges).drop("_position")
+    large = crowded_keys(rows if sized_by is None else sized_by, keys, MAX_WINDOW_ROWS)
+    return by_crowding(prepared, large, ordinary=in_one_window, crowded=in_ranges).drop("_position")
 
 
 def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -9,6 +9,8 @@ from tradeloom.operators.mutations import replace_by_key
 from tradeloom.plans.control.admission import admit
 from tradeloom.sources import Inputs, Warehouse
 
+LOG_TABLE = "etl_log"
+
 # Values of log_type.
 DONE, ERROR, DONE_WITH_WARNING = 0, 1, 2
 
@@ -22,10 +24,10 @@ def with_placeholders(log: DataFrame, extracts: DataFrame) -> DataFrame:
     return replace_by_key(log, placeholders, ["extract_id"])
 
 
-def mark_begun(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
+def mark_begun(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) -> None:
     """Put the extracts' placeholders into the table ``etl_log``, which starts as a copy of the input."""
-    log = warehouse["etl_log"]
-    return log.replace(with_placeholders(log.read(default=inputs["etl_log"]), extracts))
+    begun = extracts.select("extract_id")
+    warehouse[LOG_TABLE].revise(begun, lambda log: with_placeholders(log, begun), initial=inputs["etl_log"])
 
 
 def with_duration(log: DataFrame) -> DataFrame:
@@ -58,8 +60,9 @@ def control_log_reset(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The result is the table ``etl_log`` after the change. Running again changes nothing.
     """
-    inputs = Inputs(spark, data_dir)
-    return mark_begun(inputs, Warehouse(spark, out_dir), admit(inputs["etl_control"]).where("may_load"))
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    mark_begun(inputs, warehouse, admit(inputs["etl_control"]).where("may_load"))
+    return warehouse[LOG_TABLE].read()
 
 
 @job

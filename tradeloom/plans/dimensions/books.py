@@ -26,7 +26,7 @@ def primary_books(ref_data: DataFrame) -> DataFrame:
 
 
 def structured_books(ref_data: DataFrame) -> DataFrame:
-    """The books whose transit belongs to a direct child of a structured-rates unit."""
+    """The distinct books whose transit belongs to a direct child of a structured-rates unit."""
     units = _listed(ref_data, "MANAGEMENT").where(STRUCTURED_UNITS)
     children = keep_matching(_listed(ref_data, "TREE"), units, {"parent_management_id": "management_id"})
     transits = keep_matching(_listed(ref_data, "TRANSIT"), children, ["management_id"])

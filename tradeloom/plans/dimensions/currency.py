@@ -12,7 +12,7 @@ from tradeloom.operators.joins import lookup
 from tradeloom.operators.periods import values_as_of
 from tradeloom.plans.dimensions.members import ROLES, fallback_id
 from tradeloom.plans.trades.normalise import with_default_codes
-from tradeloom.sources import Inputs, Warehouse, materialize
+from tradeloom.sources import Inputs, Warehouse, sized_lookup
 
 REPORTING_CURRENCY = "CAD"
 
@@ -54,7 +54,7 @@ def with_reporting_rate(trades: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``fx_rate_id`` and ``fx_rate``: the latest good rate into CAD on or before the trade date.
 
     Without one the id is that of the unknown rate and the rate is null. Rates are found once per distinct
-    currency and day, and written down so that the planner knows whether they fit a broadcast.
+    currency and day, which are usually few enough to broadcast.
     """
     quotes = rates.where(f"{IS_GOOD} AND to_currency_code = '{REPORTING_CURRENCY}' AND fx_rate IS NOT NULL").selectExpr(
         "from_currency_code AS src_ccy_cd", "fx_rate_date AS src_trade_dt", "struct(fx_rate_id, fx_rate) AS quote"
@@ -64,7 +64,7 @@ def with_reporting_rate(trades: DataFrame, rates: DataFrame) -> DataFrame:
     identity_id = fallback_id(with_identity_rates(rates), IDENTITY_RATES[REPORTING_CURRENCY])
     found_id = F.coalesce("quote.fx_rate_id", fallback_id(rates, "rate"))
     return (
-        lookup(trades, materialize(daily), RATE_KEY)
+        lookup(trades, sized_lookup(daily), RATE_KEY)
         .withColumns(
             {
                 "fx_rate_id": F.when(at_home, identity_id).otherwise(found_id),

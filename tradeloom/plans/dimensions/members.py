@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD
-from tradeloom.functions import named
+from tradeloom.functions import all_matches, named
 from tradeloom.operators.joins import lookup, union_all
 from tradeloom.sources import Inputs
 
@@ -16,7 +16,6 @@ class Role(NamedTuple):
     """Where the member with a fixed role is found."""
 
     table: str
-    id_column: str
     condition: str
 
 
@@ -26,30 +25,33 @@ def _self_rate(currency: str) -> str:
 
 # The names and codes by which the warehouse marks its fixed members.
 ROLES = {
-    "security": Role("ref_data", "member_id", "ref_type = 'SECURITY' AND member_nm = 'UNKNOWN'"),
-    "salesperson": Role("ref_data", "member_id", "ref_type = 'SALESPERSON' AND member_nm = 'UNKNOWN'"),
-    "structured_product": Role("product_tree", "rss_product_id", "product_nm = 'Structured Rates'"),
-    "product": Role("product_tree", "rss_product_id", "contains(upper(product_nm), 'UNKNOWN')"),
-    "rate": Role("fx_rates", "fx_rate_id", f"{_self_rate('RSS')} AND fx_rate_date = DATE '1900-01-01'"),
-    "rate_cad": Role("fx_rates", "fx_rate_id", _self_rate("CAD")),
-    "rate_usd": Role("fx_rates", "fx_rate_id", _self_rate("USD")),
+    "security": Role("ref_data", "ref_type = 'SECURITY' AND member_nm = 'UNKNOWN'"),
+    "salesperson": Role("ref_data", "ref_type = 'SALESPERSON' AND member_nm = 'UNKNOWN'"),
+    "structured_product": Role("product_tree", "product_nm = 'Structured Rates'"),
+    "product": Role("product_tree", "product_nm RLIKE '(?i)UNKNOWN'"),
+    "rate": Role("fx_rates", f"{_self_rate('RSS')} AND fx_rate_date = DATE '1900-01-01'"),
+    "rate_cad": Role("fx_rates", _self_rate("CAD")),
+    "rate_usd": Role("fx_rates", _self_rate("USD")),
 }
+ID_COLUMNS = {"ref_data": "member_id", "product_tree": "rss_product_id", "fx_rates": "fx_rate_id"}
 
 
 def fallback_id(table: DataFrame, role: str) -> Column:
     """The smallest id in ``table`` that has the role, as a scalar subquery; null if none has."""
-    return table.where(ROLES[role].condition).agg(F.min(ROLES[role].id_column)).scalar()
+    return table.where(ROLES[role].condition).agg(F.min(ID_COLUMNS[ROLES[role].table])).scalar()
 
 
 def fallback_members(inputs: Inputs) -> DataFrame:
     """One row per role, with its smallest id and the number of ids that claim it."""
-    unclaimed = inputs.spark.range(1).select(F.explode(F.lit(list(ROLES))).alias("member_role"))
-    claims = [
-        inputs[role.table].where(role.condition).selectExpr(f"'{name}' AS member_role", f"{role.id_column} AS claimant")
-        for name, role in ROLES.items()
-    ]
+
+    def claims(table: str) -> DataFrame:
+        roles = {name: role.condition for name, role in ROLES.items() if role.table == table}
+        claimants = inputs[table].where(" OR ".join(roles.values()))
+        return claimants.select(*named(member_role=F.explode(all_matches(roles)), claimant=ID_COLUMNS[table]))
+
+    unclaimed = inputs.spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(ROLES))).alias("member_role"))
     return (
-        union_all([*claims, unclaimed])
+        union_all([*map(claims, ID_COLUMNS), unclaimed])
         .groupBy("member_role")
         .agg(*named(member_id="min(claimant)", match_count="count(DISTINCT claimant)"))
     )

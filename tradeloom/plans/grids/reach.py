@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import join
+from tradeloom.operators.joins import fits_broadcast, join
 from tradeloom.plans.products.hierarchy import LEVELS, PATH
 from tradeloom.session import shuffle_partitions
-from tradeloom.sources import fits_broadcast
 
 HOLDER = ["holder_id", "inherited"]
 

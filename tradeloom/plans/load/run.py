@@ -1,6 +1,7 @@
 """The trade load: admit, mark the log, publish grids, purge the store, seed rates and stage the trades."""
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,18 +11,20 @@ from tradeloom.functions import AMOUNT, named
 from tradeloom.operators.joins import union_all
 from tradeloom.plans.control.admission import of_system
 from tradeloom.plans.control.preconditions import VERDICT_TABLE, load_verdicts
-from tradeloom.plans.control.run_log import mark_begun
+from tradeloom.plans.control.run_log import LOG_TABLE, mark_begun
 from tradeloom.plans.dimensions.currency import seed_identity_rates
 from tradeloom.plans.grids.publish import GRID_TABLES, publish_grids
 from tradeloom.plans.landing.feeds import conformed_rows
 from tradeloom.plans.store.purge import STORE_TABLE, purge_store
 from tradeloom.plans.trades.stage import stage_trades
+from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse
 from tradeloom.sources.schemas import no_rows
 
 STAGE_TABLE = "stage"
 
 # What a load does once its systems are admitted. The placeholders come first, so every stop leaves them behind.
+# The other steps write separate tables and run side by side.
 STEPS = ("placeholders", "grids", "purge", "rates", "stage")
 
 # What a load returns of the rows that it staged.
@@ -54,7 +57,7 @@ def run_load(
     stopped anywhere is therefore restarted by running it again: the verdicts, grids and stage rows that
     it left are replaced, and its changes to the log, the store and the rates are found already made.
     """
-    steps = STEPS[: STEPS.index(stop_after) + 1]
+    first, *others = STEPS[: STEPS.index(stop_after) + 1]
     inputs.check(*FEED_TABLES.values())
     verdicts = warehouse[VERDICT_TABLE].upsert(load_verdicts(inputs, system, provider), ["source_system_code"])
     extracts = verdicts.where("may_load")
@@ -67,12 +70,16 @@ def run_load(
         "rates": lambda: seed_identity_rates(inputs, warehouse),
         "stage": lambda: _stage(inputs, warehouse, extracts, system),
     }
-    results = {}
-    for step in steps:
+
+    def run_step(step: str) -> DataFrame | None:
         started = time.monotonic()
-        results[step] = actions[step]()
-        warehouse.report("trade_load", {"step": step, "elapsed_ms": int((time.monotonic() - started) * 1000)})
-    return results.get("stage")
+        written = actions[step]()
+        warehouse.report(f"trade_load/{step}", {"elapsed_ms": int((time.monotonic() - started) * 1000)})
+        return written
+
+    run_step(first)
+    written = dict(zip(others, run_together(inputs.spark, *[partial(run_step, step) for step in others])))
+    return written.get("stage")
 
 
 def _purge_primary(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) -> None:
@@ -94,7 +101,7 @@ def _summary(spark: SparkSession, staged: DataFrame | None) -> DataFrame:
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each table that a load of the primary system changes, the grids taken together."""
-    tables = {name: warehouse[name].read() for name in (STAGE_TABLE, STORE_TABLE, "etl_log", "fx_rates")}
+    tables = {name: warehouse[name].read() for name in (STAGE_TABLE, STORE_TABLE, LOG_TABLE, "fx_rates")}
     tables["grids"] = union_all(warehouse[name].read().select("rss_product_id") for name in GRID_TABLES.values())
     return union_all(rows.agg(*named(table_nm=f"'{name}'", row_count="count(*)")) for name, rows in tables.items())
 

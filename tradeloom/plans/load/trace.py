@@ -18,7 +18,7 @@ STEP_ROWS = {
     "book_remap": "redirected",
     "voice_comment": HAS_VOICE_COMMENT,
     "map_book": "mapping_rule = 'structured'",
-    "map_note": "mapping_rule = 'note'",
+    "map_note": "mapping_rule = 'noted'",
     "map_plain": "mapping_type IS NULL AND plain IS NOT NULL",
     "map_dated": "mapping_rule = 'dated'",
     "channel_voice": "meets_voice",

@@ -19,7 +19,13 @@ from tradeloom.catalog import job
 from tradeloom.functions import TOTAL, times, translate_code
 from tradeloom.plans.dimensions.currency import with_reporting_rate
 from tradeloom.plans.dimensions.members import with_salesperson_id
-from tradeloom.plans.revenue.multipliers import RISK_CASE, with_adjustment_factors, with_risk_multipliers
+from tradeloom.plans.revenue.multipliers import (
+    RISK_CASE,
+    adjustment_schedules,
+    risk_schedules,
+    with_adjustment_factors,
+    with_risk_multipliers,
+)
 from tradeloom.plans.trades.rules import GRID_RULES, IS_AXE, labelled_trades
 from tradeloom.sources import Inputs, materialize
 
@@ -59,7 +65,8 @@ def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
         )
     )
     priced = with_reporting_rate(trades, inputs["fx_rates"])
-    priced = with_risk_multipliers(with_adjustment_factors(priced, inputs, trades), inputs, trades)
+    priced = with_adjustment_factors(priced, adjustment_schedules(trades, inputs))
+    priced = with_risk_multipliers(priced, risk_schedules(trades, inputs))
     figures = credit_figures("") | credit_figures("pre_")
     for name, figure in figures.items():
         priced = priced.withColumn(name, figure)

@@ -36,45 +36,49 @@ FITS_TRADE = (
 )
 
 
-def with_risk_multipliers(trades: DataFrame, inputs: Inputs, traded: DataFrame | None = None) -> DataFrame:
-    """Add the four risk multipliers, null where no rule gives one.
-
-    ``traded`` is a cheaper source of the trades' products and codes, if there is one.
-    """
+def risk_schedules(trades: DataFrame, inputs: Inputs) -> DataFrame:
+    """For each traded ``RISK_CASE`` that has rules, one schedule per risk multiplier."""
     rules = risk_rules(inputs["rate_grid"].where(f"{IS_PRIMARY} AND multiplier IS NOT NULL"))
     rules = bounded_periods(rules, [*HOLDER, "grid_nm", *RISK_CODES], "multiplier")
-    cases = _traded_cases(traded or trades, RISK_CASE, inputs["product_tree"])
+    cases = _traded_cases(trades, RISK_CASE, inputs["product_tree"])
     periods = rules_reaching(cases, rules.withColumnRenamed("src_ccy_cd", "grid_ccy"), ["src_risk_cd"], FITS_TRADE)
-    return _with_smallest(trades, periods, RISK_CASE, RISK_MULTIPLIERS)
-
+    return _schedules(periods, RISK_CASE, RISK_MULTIPLIERS)
 
-def with_adjustment_factors(trades: DataFrame, inputs: Inputs, traded: DataFrame | None = None) -> DataFrame:
-    """Add ``factor`` and ``pre_factor`` from the adjustment grids, 1 where no rule gives one.
 
-    ``traded`` is a cheaper source of the trades' products and codes, if there is one.
-    """
+def adjustment_schedules(trades: DataFrame, inputs: Inputs) -> DataFrame:
+    """For each traded ``ADJUSTMENT_CASE`` that has rules, one schedule per adjustment factor."""
     products = inputs["product_tree"]
     claims = claims_of(adjustment_rules(inputs["rate_grid"].where(f"{IS_PRIMARY} AND {HAS_DAYS}")))
-    cases = _traded_cases(traded or trades, ADJUSTMENT_CASE, products).withColumn("cc_code", F.col("src_ccy_cd"))
+    cases = _traded_cases(trades, ADJUSTMENT_CASE, products).withColumn("cc_code", F.col("src_ccy_cd"))
     periods = contest(cases, contenders(claims, products), ["cc_code"]).where("outcome = 'applied'")
     # A product draws on at most six holders, so it can have many periods only if one of these has.
     if busy_keys(claims, [*HOLDER, "grid_nm", "cc_code"]) is not None:
         periods = bounded_periods(materialize(periods), [*ADJUSTMENT_CASE, "grid_nm"], "multiplier")
-    found = _with_smallest(trades, periods, ADJUSTMENT_CASE, ADJUSTMENT_FACTORS)
-    return found.withColumns({name: F.expr(f"coalesce({name}, 1)") for name in ADJUSTMENT_FACTORS})
+    return _schedules(periods, ADJUSTMENT_CASE, ADJUSTMENT_FACTORS)
 
 
 def _traded_cases(trades: DataFrame, case: list[str], products: DataFrame) -> DataFrame:
     return lookup(trades.select(*case).distinct(), product_paths(products), ["rss_product_id"])
 
 
-def _with_smallest(trades: DataFrame, periods: DataFrame, case: list[str], grids: dict[str, str]) -> DataFrame:
-    def smallest(schedule: str) -> Column:
-        return F.expr(f"array_min({holding_on(schedule, 'src_trade_dt')}.multiplier)")
-
+def _schedules(periods: DataFrame, case: list[str], grids: dict[str, str]) -> DataFrame:
     schedules = {name: f"{schedule_of('multiplier')} FILTER (WHERE grid_nm = '{grid}')" for name, grid in grids.items()}
-    found = lookup(trades, periods.groupBy(*case).agg(*named(**schedules)), case)
-    return found.withColumns({name: smallest(name) for name in grids})
+    return periods.groupBy(*case).agg(*named(**schedules))
+
+
+def _on_trade_date(schedule: str) -> Column:
+    return F.expr(f"array_min({holding_on(schedule, 'src_trade_dt')}.multiplier)")
+
+
+def with_risk_multipliers(trades: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Add the four risk multipliers, null where no rule gives one."""
+    return lookup(trades, schedules, RISK_CASE).withColumns({name: _on_trade_date(name) for name in RISK_MULTIPLIERS})
+
+
+def with_adjustment_factors(trades: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Add both adjustment factors, 1 where no rule gives one."""
+    factors = {name: F.coalesce(_on_trade_date(name), F.lit(1)) for name in ADJUSTMENT_FACTORS}
+    return lookup(trades, schedules, ADJUSTMENT_CASE).withColumns(factors)
 
 
 def repricing_impact(trades: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def trade_risk_multipliers(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     trades = classify_channels(mapped_trades(inputs), channel_rules(inputs["ref_data"]))
     trades = materialize(trades.select("rss_trade_sk", "src_last_update_dt", "src_trade_dt", *RISK_CASE))
-    return with_risk_multipliers(trades, inputs).select(
+    return with_risk_multipliers(trades, risk_schedules(trades, inputs)).select(
         "rss_trade_sk", "src_last_update_dt", "rss_product_id", *RISK_MULTIPLIERS
     )
 
@@ -110,4 +114,5 @@ def repricing_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per book and month how the repricing of the adjustment grid changes landed grid revenue."""
     inputs = Inputs(spark, data_dir)
     columns = ["src_book_id", "src_trade_dt", "src_revenue_grid_amt", *ADJUSTMENT_CASE]
-    return repricing_impact(with_adjustment_factors(materialize(mapped_trades(inputs).select(*columns)), inputs))
+    trades = materialize(mapped_trades(inputs).select(*columns))
+    return repricing_impact(with_adjustment_factors(trades, adjustment_schedules(trades, inputs)))

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD
-from tradeloom.functions import first_match, named
+from tradeloom.functions import epoch_micros, first_match, named
 from tradeloom.operators.groups import greatest_row
-from tradeloom.operators.joins import join, lookup, union_all
+from tradeloom.operators.joins import lookup, union_all
+from tradeloom.operators.running import Running, with_running
 from tradeloom.plans.landing.feeds import VERSION_KEY
-from tradeloom.plans.store.history import with_next_start
-from tradeloom.plans.store.purge import IS_SUPERSEDED, STORE_TABLE, STORED_TRADE, superseding_rows
-from tradeloom.sources import Inputs, Warehouse, materialize
+from tradeloom.plans.store.purge import IS_PRIMARY_VERSION, STORE_TABLE, STORED_TRADE, superseding_rows
+from tradeloom.sources import Inputs, Warehouse
 
 # Of several landed rows for one version, the greatest by these columns is stored.
 CORRECTION_ORDER = ["extract_dt", "src_trade_qty", "src_trade_dt", "src_book_id"]
@@ -21,17 +21,27 @@ def merge_versions(store: DataFrame, landed: DataFrame) -> DataFrame:
     """The store with superseded versions replaced by the landed ones.
 
     In each trade that receives a version, end times and current flags are derived anew from the starts.
-    Rows of other trades, and rows without a start, pass through as they are.
+    Rows of other trades, and rows without a start, pass through as they are. Stored and landed versions
+    form one sequence per trade, so that the purge and the relinking share a shuffle and nothing is joined.
     """
-    incoming = greatest_row(superseding_rows(landed), [*STORED_TRADE, "start_dt"], CORRECTION_ORDER)
-    incoming = materialize(incoming.drop("extract_dt"))
-    changed = incoming.groupBy(*STORED_TRADE).agg(*named(cutoff_dt="min(start_dt)"))
-    untouched = join(store, changed, STORED_TRADE, "left_anti", where="start_dt IS NOT NULL")
-    earlier = join(store, changed, STORED_TRADE, "left_semi", where=f"NOT {IS_SUPERSEDED}")
-    relinked = with_next_start(union_all([earlier, incoming])).withColumns(
-        {"end_dt": F.col("next_start_dt"), "is_current_ind": F.expr("if(next_start_dt IS NULL, 'Y', 'N')")}
+    stored, arriving = store.where(IS_PRIMARY_VERSION), superseding_rows(landed)
+    incoming = greatest_row(arriving, [*STORED_TRADE, "start_dt"], CORRECTION_ORDER)
+    versions = union_all([stored, incoming.drop("extract_dt").withColumn("landed_dt", F.col("start_dt"))])
+    around = {
+        "cutoff_dt": Running(F.min, "landed_dt", "up_to"),
+        "next_landed_dt": Running(F.min, "landed_dt", "after"),
+        "next_start_dt": Running(F.min, "start_dt", "after"),
+    }
+    # A stored row that survives lies before every landed one, so its successor survives too.
+    end_dt = "CASE WHEN landed_dt IS NOT NULL THEN next_landed_dt WHEN has_newer THEN next_start_dt ELSE end_dt END"
+    current = "CASE WHEN has_newer THEN 'N' WHEN landed_dt IS NOT NULL THEN 'Y' ELSE is_current_ind END"
+    relinked = (
+        with_running(versions, ["rss_trade_id"], epoch_micros("start_dt"), around, union_all([stored, arriving]))
+        .where("landed_dt IS NOT NULL OR cutoff_dt IS NULL")
+        .withColumn("has_newer", F.expr("next_landed_dt IS NOT NULL"))
+        .withColumns({"end_dt": F.expr(end_dt), "is_current_ind": F.expr(current)})
     )
-    return untouched.unionByName(relinked.drop("next_start_dt"))
+    return store.where(f"({IS_PRIMARY_VERSION}) IS NOT TRUE").unionByName(relinked.select(*store.columns))
 
 
 def change_types(landed: DataFrame, store: DataFrame) -> DataFrame:
@@ -64,8 +74,10 @@ def trade_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     merging the same rows again changes nothing.
     """
     inputs = Inputs(spark, data_dir)
-    table = Warehouse(spark, out_dir)[STORE_TABLE]
-    return table.replace(merge_versions(table.read(default=inputs["trade_store"]), inputs["landing_lake"]))
+    landed, table = inputs["landing_lake"], Warehouse(spark, out_dir)[STORE_TABLE]
+    touched = superseding_rows(landed).select(*STORED_TRADE)
+    table.revise(touched, lambda store: merge_versions(store, landed), initial=inputs["trade_store"])
+    return table.read()
 
 
 @job

@@ -20,7 +20,8 @@ PASSIVE_PROVIDER = "POTS"
 
 STORE_TABLE = "trade_store"
 STORED_TRADE = ["src_system_cd", "rss_trade_id"]
-IS_SUPERSEDED = "start_dt >= cutoff_dt"
+# Only such stored rows can be superseded or relinked.
+IS_PRIMARY_VERSION = f"{IS_PRIMARY} AND rss_trade_id IS NOT NULL AND start_dt IS NOT NULL"
 
 
 def superseding_rows(landed: DataFrame) -> DataFrame:
@@ -33,24 +34,20 @@ def superseding_rows(landed: DataFrame) -> DataFrame:
     )
 
 
-def cutoffs(landed: DataFrame) -> DataFrame:
-    """Per trade, the ``cutoff_dt`` from which its stored versions are superseded."""
-    return superseding_rows(landed).groupBy(*STORED_TRADE).agg(*named(cutoff_dt="min(start_dt)"))
-
-
 def without_superseded(store: DataFrame, landed: DataFrame) -> DataFrame:
     """The stored rows that the landed rows leave standing."""
-    return join(store, cutoffs(landed), STORED_TRADE, "left_anti", where=IS_SUPERSEDED)
+    cutoffs = superseding_rows(landed).groupBy(*STORED_TRADE).agg(*named(cutoff_dt="min(start_dt)"))
+    return join(store, cutoffs, STORED_TRADE, "left_anti", where="start_dt >= cutoff_dt")
 
 
-def purge_store(inputs: Inputs, warehouse: Warehouse, landed: DataFrame) -> DataFrame:
+def purge_store(inputs: Inputs, warehouse: Warehouse, landed: DataFrame) -> None:
     """Purge the table ``trade_store``, which starts as a copy of the input, and report how many rows went."""
-    table = warehouse[STORE_TABLE]
-    before = table.read(default=inputs["trade_store"])
-    after = table.replace(without_superseded(before, landed))
-    kept = after.count()
-    warehouse.report("store_purge", {"deleted_rows": before.count() - kept, "kept_rows": kept})
-    return after
+    before, after = warehouse[STORE_TABLE].revise(
+        superseding_rows(landed).select(*STORED_TRADE),
+        lambda store: without_superseded(store, landed),
+        initial=inputs["trade_store"],
+    )
+    warehouse.report("store_purge", {"deleted_rows": before.count() - after.count()})
 
 
 def superseded_with_causes(store: DataFrame, landed: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def superseded_with_causes(store: DataFrame, landed: DataFrame) -> DataFrame:
     Stored and landed rows are merged into one sequence per trade and the landed ones are counted along
     it. Joining them instead would pair every version of a trade with every other.
     """
-    stored = store.where(f"{IS_PRIMARY} AND rss_trade_id IS NOT NULL AND start_dt IS NOT NULL")
+    stored = store.where(IS_PRIMARY_VERSION)
     causes = superseding_rows(landed).selectExpr(*STORED_TRADE, "start_dt", "start_dt AS cause_dt")
     so_far = {
         "cause_rows": Running(F.sum, "if(cause_dt IS NULL, 0L, 1L)", "up_to"),
@@ -84,8 +81,9 @@ def superseded_trades_delete(spark: SparkSession, data_dir: str, out_dir: str |
 
     The result is the table ``trade_store`` afterwards. Running again deletes nothing more.
     """
-    inputs = Inputs(spark, data_dir)
-    return purge_store(inputs, Warehouse(spark, out_dir), inputs["landing_lake"])
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    purge_store(inputs, warehouse, inputs["landing_lake"])
+    return warehouse[STORE_TABLE].read()
 
 
 @job

@@ -8,7 +8,7 @@ from tradeloom.codes import IS_PRIMARY
 from tradeloom.functions import first_match, named
 from tradeloom.operators.joins import lookup
 from tradeloom.plans.trades.normalise import VOICE_MARK, primary_trades, with_default_codes
-from tradeloom.sources import Inputs, materialize
+from tradeloom.sources import Inputs, sized_lookup
 
 # Values of trade_ind_category.
 ELECTRONIC, VOICE, UNCLASSIFIED = "E", "V", " "
@@ -54,8 +54,7 @@ def classify_channels(trades: DataFrame, rules: DataFrame) -> DataFrame:
 
 def classified_trades(inputs: Inputs) -> DataFrame:
     """The primary system's good rows of the lake feed with their channel category."""
-    # On its own the short list is seen to fit a broadcast, so the trades are not shuffled at all.
-    rules = materialize(channel_rules(inputs["ref_data"]))
+    rules = sized_lookup(channel_rules(inputs["ref_data"]))
     return classify_channels(with_default_codes(primary_trades(inputs["landing_lake"])), rules)
 
 

@@ -3,39 +3,44 @@
 The first of these that applies decides: a structured book, an exception note that is a mapped issue code,
 a dated mapping of the book, a plain mapping of the book, the default product. Within a rule the smallest
 product wins. The rules are folded into two lookups, so that the trades are joined only twice.
+
+A rule's answer is a ``product`` struct. It is null where the rule does not apply, which differs from a rule
+that names a null product, and it sorts such a null product last.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import DEFAULT_PRODUCT_ID, IS_PRIMARY, PRIMARY_SYSTEM
 from tradeloom.functions import epoch_micros, first_match, named, translate_code
 from tradeloom.operators.groups import latest_rows
-from tradeloom.operators.joins import join, keep_matching, lookup, union_all
+from tradeloom.operators.joins import Step, join, lookup, union_all
 from tradeloom.operators.periods import bounded_periods, holding_on, schedule_of
 from tradeloom.plans.dimensions.books import BOOK_KEY, structured_books
 from tradeloom.plans.dimensions.members import fallback_id
 from tradeloom.plans.products.xref import dated_mappings, plain_mappings
-from tradeloom.plans.trades.normalise import INTENDED_BOOK, normalised_trades
+from tradeloom.plans.trades.normalise import IS_PASS_THROUGH, normalised_trades
 from tradeloom.session import run_together
-from tradeloom.sources import Inputs, materialize
+from tradeloom.sources import Inputs, sized_lookup
 
 # The exception that names the issue code of a trade in a new issue.
 NEW_ISSUE = "NEW ISSUE ZERO"
 # How the stage records that a rule other than a cross-reference of the book chose the product.
-MAPPING_TYPES = {"structured": "BDR", "note": "NOTE"}
+MAPPING_TYPES = {"structured": "BDR", "noted": "NOTE"}
 
+PRECEDENCE = ("structured", "noted", "dated", "plain")
 TRADE_KEY = ["src_trade_id", "src_system_cd"]
 
 
 class ProductRules(NamedTuple):
-    """The mapping rules as two written tables, with one row per book and system, and per trade and system."""
+    """The mapping rules with one row per book and system, and per trade and system, and the default product."""
 
     by_book: DataFrame
     by_trade: DataFrame
+    default: Column
 
 
 def new_issue_notes(exceptions: DataFrame) -> DataFrame:
@@ -49,19 +54,40 @@ def latest_notes(exceptions: DataFrame) -> DataFrame:
     return latest_rows(new_issue_notes(exceptions), ["src_trade_id"], "src_last_update_dt")
 
 
-def product_rules(inputs: Inputs, trades: DataFrame | None = None) -> ProductRules:
-    """The rules for the primary system, or for the systems of the given landed trades.
+def product_rules(
+    inputs: Inputs, *, trades: DataFrame | None = None, flags: DataFrame | None = None, prepare: Step = sized_lookup
+) -> ProductRules:
+    """The rules for the primary system, or for the systems of the given landed ``trades``.
 
     Plain mappings are each system's own. The other rules are shared, and are copied only to the systems
-    that trade the book or use the trade number, never to all systems.
+    that trade the book or use the trade number. ``flags`` holds boolean columns by ``rss_product_id``; they
+    travel with each answer, which spares the trades a third join. ``prepare`` is applied to both lookups.
     """
     xref = inputs["product_xref"] if trades is not None else inputs["product_xref"].where(IS_PRIMARY)
-    by_book, by_trade = run_together(
-        inputs.spark,
-        lambda: materialize(_book_rules(_shared_book_rules(inputs, trades), xref)),
-        lambda: materialize(_note_rules(_shared_notes(inputs["trade_exception"], trades), xref)),
-    )
-    return ProductRules(by_book, by_trade)
+
+    def by_book() -> DataFrame:
+        plain = plain_mappings(xref, "src_book_id").withColumn("rule", F.lit("plain"))
+        return prepare(_book_rules(_with_product(union_all([_shared_book_rules(inputs, trades), plain]), flags)))
+
+    def by_trade() -> DataFrame:
+        issues = _with_product(plain_mappings(xref, "note"), flags)
+        return prepare(_note_rules(_shared_notes(inputs["trade_exception"], trades), issues))
+
+    return ProductRules(*run_together(inputs.spark, by_book, by_trade, lambda: _default_product(flags)))
+
+
+def _with_product(rules: DataFrame, flags: DataFrame | None) -> DataFrame:
+    fields = ["rss_product_id"] if flags is None else flags.columns
+    flagged = rules if flags is None else lookup(rules, flags, ["rss_product_id"])
+    return flagged.withColumn("product", F.expr(f"struct(rss_product_id IS NULL AS unnamed, {', '.join(fields)})"))
+
+
+def _default_product(flags: DataFrame | None) -> Column:
+    fields = {"unnamed": "false", "rss_product_id": f"{DEFAULT_PRODUCT_ID}L"}
+    if flags is not None:
+        own = flags.where(f"rss_product_id = {DEFAULT_PRODUCT_ID}").first()
+        fields |= {flag: F.lit(bool(own and own[flag])) for flag in flags.columns[1:]}
+    return F.struct(*named(**fields))
 
 
 def _shared_book_rules(inputs: Inputs, trades: DataFrame | None) -> DataFrame:
@@ -71,70 +97,65 @@ def _shared_book_rules(inputs: Inputs, trades: DataFrame | None) -> DataFrame:
     rules = union_all([structured.withColumn("rule", F.lit("structured")), dated.withColumn("rule", F.lit("dated"))])
     if trades is None:
         return rules.withColumn("src_system_cd", F.lit(PRIMARY_SYSTEM))
-    traded = trades.selectExpr(f"explode(array(src_book_id, {INTENDED_BOOK})) AS src_book_id", "src_system_cd")
+    books = f"if({IS_PASS_THROUGH}, array(src_book_id, src_longnote_3), array(src_book_id))"
+    traded = trades.selectExpr(f"explode({books}) AS src_book_id", "src_system_cd")
     return join(traded.distinct(), rules, ["src_book_id"])
 
 
 def _shared_notes(exceptions: DataFrame, trades: DataFrame | None) -> DataFrame:
     if trades is None:
         return new_issue_notes(exceptions).dropna().withColumn("src_system_cd", F.lit(PRIMARY_SYSTEM))
-    noted = keep_matching(trades.select(*TRADE_KEY), new_issue_notes(exceptions), ["src_trade_id"])
-    return join(noted.distinct(), latest_notes(exceptions).distinct(), ["src_trade_id"])
+    return join(trades.select(*TRADE_KEY).distinct(), latest_notes(exceptions).distinct(), ["src_trade_id"])
 
 
-def _book_rules(shared: DataFrame, xref: DataFrame) -> DataFrame:
-    """A rule that always holds is a struct that is null where it does not apply, as it may name a null product."""
-    plain = plain_mappings(xref, "src_book_id").withColumn("rule", F.lit("plain"))
-    undated = {
-        rule: f"if(any(rule = '{rule}'), struct(min(if(rule = '{rule}', rss_product_id, NULL)) AS product), NULL)"
-        for rule in ("structured", "plain")
-    }
-    dated = f"{schedule_of('rss_product_id')} FILTER (WHERE rule = 'dated')"
-    return union_all([shared, plain]).groupBy(*BOOK_KEY).agg(*named(**undated, schedule=dated))
+def _book_rules(rules: DataFrame) -> DataFrame:
+    return rules.groupBy(*BOOK_KEY).agg(
+        *named(
+            structured="min(product) FILTER (WHERE rule = 'structured')",
+            dated=f"{schedule_of('product')} FILTER (WHERE rule = 'dated')",
+            plain="min(product) FILTER (WHERE rule = 'plain')",
+        )
+    )
 
 
-def _note_rules(notes: DataFrame, xref: DataFrame) -> DataFrame:
+def _note_rules(notes: DataFrame, issues: DataFrame) -> DataFrame:
     """One aggregate picks each trade's best note: the latest, then a mapped one, then the smallest product."""
     code = ["note", "src_system_cd"]
-    issues = plain_mappings(xref, "note").groupBy(*code).agg(*named(listings="count(*)", product="min(rss_product_id)"))
-    best = "min(struct(age, listings IS NULL AS unmapped, product IS NULL AS unnamed, product, note AS code))"
+    products = issues.groupBy(*code).agg(*named(product="min(product)"))
     return (
-        lookup(notes.withColumn("age", -epoch_micros("src_last_update_dt")), issues, code)
+        lookup(notes.withColumn("age", -epoch_micros("src_last_update_dt")), products, code)
         .groupBy(*TRADE_KEY)
-        .agg(*named(best=best))
+        .agg(*named(best="min(struct(age, product IS NULL AS unmapped, product, note))"))
         .where("NOT best.unmapped")
-        .selectExpr(*TRADE_KEY, "struct(best.product, best.code) AS note")
+        .selectExpr(*TRADE_KEY, "best.product AS noted", "best.note")
     )
 
 
 def map_products(trades: DataFrame, rules: ProductRules) -> DataFrame:
-    """Add ``rss_product_id``, ``mapping_type`` and the deciding ``mapping_rule``. Also works on a stream.
+    """Add ``rss_product_id`` with its flags, ``mapping_type`` and the deciding ``mapping_rule``.
 
-    The matches ``structured``, ``note``, ``dated`` and ``plain`` stay on the rows; each is null where its
-    rule does not apply. A deciding note replaces ``src_product_id``.
+    The answer of each rule stays on the rows under the rule's name, and a deciding note replaces
+    ``src_product_id``. Also works on a stream.
     """
-    precedence = ("structured", "note", "dated", "plain")
-    chosen = " ".join(f"WHEN {rule} IS NOT NULL THEN {rule}.product" for rule in precedence)
-    deciding = first_match({rule: f"{rule} IS NOT NULL" for rule in precedence}, otherwise="default")
+    deciding = first_match({rule: f"{rule} IS NOT NULL" for rule in PRECEDENCE}, otherwise="default")
     return (
         lookup(lookup(trades, rules.by_trade, TRADE_KEY), rules.by_book, BOOK_KEY)
-        .withColumn("dated", F.expr(f"{holding_on('schedule', 'src_trade_dt')}.rss_product_id"))
-        .withColumn("dated", F.expr("if(size(dated) > 0, struct(array_min(dated) AS product), NULL)"))
+        .withColumn("dated", F.expr(f"array_min({holding_on('dated', 'src_trade_dt')}.product)"))
         .withColumn("mapping_rule", deciding)
         .withColumns(
             {
-                "src_product_id": F.expr("if(mapping_rule = 'note', note.code, src_product_id)"),
+                "src_product_id": F.expr("if(mapping_rule = 'noted', note, src_product_id)"),
                 "mapping_type": translate_code("mapping_rule", MAPPING_TYPES),
-                "rss_product_id": F.expr(f"CASE {chosen} ELSE {DEFAULT_PRODUCT_ID} END"),
+                "product": F.coalesce(*PRECEDENCE, rules.default),
             }
         )
-        .drop("schedule")
+        .selectExpr("* EXCEPT (note, product)", "product.* EXCEPT (unnamed)")
     )
 
 
-def mapped_trades(inputs: Inputs) -> DataFrame:
-    """The primary system's good rows of the lake feed with clean codes and their product."""
-    return map_products(normalised_trades(inputs), product_rules(inputs))
+def mapped_trades(inputs: Inputs, flags: DataFrame | None = None) -> DataFrame:
+    """The primary system's good rows of the lake feed with clean codes, their product and its ``flags``."""
+    return map_products(normalised_trades(inputs), product_rules(inputs, flags=flags))
 
 
 @job

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD, IS_PRIMARY
-from tradeloom.operators.joins import flag_matching
+from tradeloom.operators.joins import fits_broadcast, flag_matching, union_all
 from tradeloom.plans.dimensions.books import primary_books
 from tradeloom.sources import Inputs
 
 # Books that only pass trades through; the real book is written in the third long note.
 IS_PASS_THROUGH = "src_book_id IN ('HKNONCRE', 'KFICCRRA', 'HFICTAIW', 'KFICTAIW', 'KT', 'HKCORPS1', 'NCREASA2')"
-INTENDED_BOOK = f"if({IS_PASS_THROUGH}, src_longnote_3, src_book_id)"
 
 # A comment that starts with this marks a voice trade, and it becomes the trade's channel indicator.
 VOICE_MARK = "VOIX"
@@ -39,11 +38,19 @@ def with_default_codes(trades: DataFrame) -> DataFrame:
 def redirect_books(trades: DataFrame, books: DataFrame) -> DataFrame:
     """Move trades from a pass-through book to the book in their note, if ``books`` lists it.
 
-    Adds ``redirected``, and ``src_product_id``, which keeps the book as it landed.
+    Adds ``redirected``, and ``src_product_id``, which keeps the book as it landed. If the list is too long
+    to broadcast, only the few pass-through trades are shuffled to meet it.
     """
+
+    def checked(rows: DataFrame) -> DataFrame:
+        return flag_matching(rows, books, {"src_longnote_3": "src_book_id"}, "listed")
+
+    if fits_broadcast(books):
+        trades = checked(trades)
+    else:
+        trades = union_all([checked(trades.where(IS_PASS_THROUGH)), trades.where(f"({IS_PASS_THROUGH}) IS NOT TRUE")])
     return (
-        flag_matching(trades, books, {INTENDED_BOOK: "src_book_id"}, "listed")
-        .withColumn("redirected", F.expr(f"listed AND {IS_PASS_THROUGH}"))
+        trades.withColumn("redirected", F.expr(f"(listed AND {IS_PASS_THROUGH}) IS TRUE"))
         .withColumns(
             {
                 "src_book_id": F.expr("if(redirected, src_longnote_3, src_book_id)"),

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD
 from tradeloom.functions import named
-from tradeloom.operators.joins import drop_matching
 from tradeloom.operators.paths import chain_roots
 from tradeloom.sources import Inputs, materialize
 
@@ -17,10 +16,9 @@ def first_bookings(trades: DataFrame) -> DataFrame:
     """
     trade = ["src_system_cd", "node"]
     rows = trades.selectExpr("src_system_cd", "src_trade_id AS node", "src_trade_id_orig").dropna(subset=trade)
-    rebookings = rows.where("src_trade_id_orig <> node")
-    links = materialize(rebookings.groupBy(*trade).agg(*named(target="min(src_trade_id_orig)")))
-    originals = drop_matching(rows.select(*trade), links, trade).distinct().selectExpr("*", "node AS root", "0L AS hops")
-    return originals.unionByName(chain_roots(links, ["src_system_cd"])).selectExpr(
+    links = materialize(rows.groupBy(*trade).agg(*named(target="min(nullif(src_trade_id_orig, node))")))
+    originals = links.where("target IS NULL").selectExpr(*trade, "node AS root", "0L AS hops")
+    return originals.unionByName(chain_roots(links.where("target IS NOT NULL"), ["src_system_cd"])).selectExpr(
         "src_system_cd", "node AS src_trade_id", "root AS root_trade_id", "CAST(hops AS int) AS hops"
     )
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import first_match
-from tradeloom.operators.joins import lookup
 from tradeloom.plans.products.hierarchy import family_flags
 from tradeloom.plans.trades.channels import VOICE, channel_rules, classify_channels
 from tradeloom.plans.trades.mapping import mapped_trades
@@ -88,8 +87,8 @@ def with_overrides(trades: DataFrame) -> DataFrame:
 
 def labelled_trades(inputs: Inputs) -> DataFrame:
     """The primary system's good rows of the lake feed with product, channel category and grid rule."""
-    trades = classify_channels(mapped_trades(inputs), channel_rules(inputs["ref_data"]))
-    return with_grid_info(lookup(trades, product_families(inputs["product_tree"]), ["rss_product_id"]))
+    mapped = mapped_trades(inputs, product_families(inputs["product_tree"]))
+    return with_grid_info(classify_channels(mapped, channel_rules(inputs["ref_data"])))
 
 
 @job

@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import AMOUNT
-from tradeloom.operators.joins import join, lookup
+from tradeloom.operators.joins import fits_broadcast, join, via_distinct_keys
 from tradeloom.operators.running import with_row_numbers
 from tradeloom.plans.dimensions.books import primary_books
 from tradeloom.plans.trades.channels import channel_rules, classify_channels
 from tradeloom.plans.trades.mapping import map_products, product_rules
 from tradeloom.plans.trades.normalise import primary_trades, redirect_books, with_default_codes
 from tradeloom.plans.trades.rules import product_families, with_grid_info, with_overrides
+from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse, materialize
 from tradeloom.sources.schemas import LANDING_LAKE
 
 # The landed columns that decide a trade's book and product.
-MAPPING_KEY = ["src_trade_id", "src_system_cd", "landed_book_id", "src_longnote_3", "src_trade_dt"]
+MAPPING_KEY = ["src_trade_id", "src_system_cd", "src_book_id", "src_longnote_3", "src_trade_dt"]
 STAGE_ORDER = ["rss_trade_sk", "src_last_update_dt", "extract_dt"]
 
 # Landed columns that live on in another column of the stage.
@@ -60,30 +61,34 @@ STAGE_COLUMNS = [
 ]
 
 
-def as_stage_rows(mapped: DataFrame, channels: DataFrame, *leading: str) -> DataFrame:
-    """Finish trades that have their book, product and family flags. Also works on a stream."""
-    labelled = with_grid_info(classify_channels(with_default_codes(mapped), channels))
-    return with_overrides(labelled).selectExpr(*leading, *STAGE_COLUMNS)
-
-
 def stage_trades(trades: DataFrame, inputs: Inputs, extracts: DataFrame | None = None) -> DataFrame:
-    """Enrich good landed rows of any systems into stage rows.
+    """Enrich the primary system's good landed rows into stage rows. Also works on a stream.
 
-    With ``extracts``, only rows of an extract's system and ``feed`` are staged, under its ``extract_id``.
-    Every lookup that may outgrow a broadcast runs on the distinct mapping keys, five narrow columns, so
-    that the wide rows are shuffled just once: by trade number, to receive the answers.
+    With ``extracts``, the rows of each extract's system and ``feed`` are staged, under its ``extract_id``.
+    The lookups are built now, once. If all can be broadcast the wide rows are not shuffled at all.
     """
-    key = MAPPING_KEY if extracts is None else [*MAPPING_KEY, "feed"]
-    trades = trades.withColumnRenamed("src_book_id", "landed_book_id")
-    cases = trades.select(*key).distinct().withColumn("src_book_id", F.col("landed_book_id"))
+    flags, systems_of = product_families(inputs["product_tree"]), None if extracts is None else trades
+    books, channels, rules = run_together(
+        inputs.spark,
+        lambda: materialize(primary_books(inputs["ref_data"]).select("src_book_id")),
+        lambda: materialize(channel_rules(inputs["ref_data"])),
+        lambda: product_rules(inputs, trades=systems_of, flags=flags, prepare=materialize),
+    )
+    lookups, key, columns = [books, rules.by_book, rules.by_trade], MAPPING_KEY, STAGE_COLUMNS
     if extracts is not None:
-        loads = extracts.select("source_system_code", "feed", "extract_id")
-        cases = join(cases, loads, {"src_system_cd": "source_system_code", "feed": "feed"})
-    cases = materialize(redirect_books(cases, primary_books(inputs["ref_data"])))
-    answers = map_products(cases, product_rules(inputs, cases))
-    answers = lookup(answers, product_families(inputs["product_tree"]), ["rss_product_id"])
-    mapped = join(trades, answers, key, null_safe=True)
-    return as_stage_rows(mapped, channel_rules(inputs["ref_data"]), *([] if extracts is None else ["extract_id"]))
+        extracts = extracts.selectExpr("source_system_code AS src_system_cd", "feed", "extract_id")
+        lookups, key, columns = [*lookups, extracts], [*key, "feed"], ["extract_id", *columns]
+
+    def with_product(rows: DataFrame) -> DataFrame:
+        admitted = rows if extracts is None else join(rows, extracts, ["src_system_cd", "feed"])
+        return map_products(redirect_books(admitted, books), rules)
+
+    if trades.isStreaming or all(map(fits_broadcast, lookups)):
+        mapped = with_product(trades)
+    else:
+        mapped = via_distinct_keys(trades, key, with_product)
+    labelled = with_grid_info(classify_channels(with_default_codes(mapped), channels))
+    return with_overrides(labelled).selectExpr(*columns)
 
 
 def with_stage_ids(trades: DataFrame) -> DataFrame:

@@ -1,24 +1,25 @@
 """Starting a Spark session, and sharing one between jobs. Every job also runs on the caller's own session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution measures lookups before it broadcasts them and splits hot join keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# What the jobs run fastest with. No result depends on these, and a value that the session has is kept.
+TUNING = {
     # Where every partition of a lookup is measured to be small, hash it instead of sorting the trades.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM only interprets longer methods, and a stage over whole landed rows can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Source systems write the year 1 for "since always", which Spark otherwise refuses to store.
-    "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
+    # The state of a stream grows with its keys, so it is kept off the heap and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # These can only be given as Spark starts.
 START_SETTINGS = {
@@ -31,20 +32,33 @@ START_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies its own.
-
-    ``DEFAULTS`` apply only where neither ``settings`` nor the cluster's configuration gives a value.
-    """
+    """Start or reuse a session, with ``TUNING``. Leave ``master`` out under ``spark-submit``, which has its own."""
     conf = SparkConf().setAll(list({**START_SETTINGS, **(settings or {})}.items()))
     if master:
         conf.setMaster(master).setAppName("tradeloom")
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for key, value in DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _tune(spark)
     return spark
 
 
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply ``TUNING`` to a caller's session, and give the session back as it was."""
+    applied = _tune(spark)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _tune(spark: SparkSession) -> list[str]:
+    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, TUNING[key])
+    return unset
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

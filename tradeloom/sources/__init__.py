@@ -1,7 +1,7 @@
 """Where rows come from and go to: declared inputs, the output warehouse and scratch tables."""
 
 from tradeloom.sources.inputs import Inputs, SchemaMismatch
-from tradeloom.sources.scratch import fits_broadcast, materialize, scratch_scope
+from tradeloom.sources.scratch import materialize, scratch_scope, sized_lookup
 from tradeloom.sources.warehouse import Table, Warehouse
 
-__all__ = ["Inputs", "SchemaMismatch", "Table", "Warehouse", "fits_broadcast", "materialize", "scratch_scope"]
+__all__ = ["Inputs", "SchemaMismatch", "Table", "Warehouse", "materialize", "scratch_scope", "sized_lookup"]

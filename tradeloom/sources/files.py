@@ -1,4 +1,4 @@
-"""Listings, sizes and small marker files on any file system that Spark can reach."""
+"""Listings and small marker files on any file system that Spark can reach."""
 
 import uuid
 
@@ -11,12 +11,6 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
-    storage, location = locate(spark, path)
-    return storage.getFileStatus(location).getLen()
-
-
 class Folder:
     """A folder, existing or not, on the cluster's storage."""
 

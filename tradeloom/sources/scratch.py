@@ -1,19 +1,18 @@
 """Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tradeloom.sources.files import Folder, file_size, locate
+from tradeloom.operators.joins import fits_broadcast
+from tradeloom.sources.files import Folder, locate
 
-_made_in_scope: ContextVar[list[str]] = ContextVar("scratch_tables")
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_tables")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -34,11 +33,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, a written
     table also tells the planner its true size and lets later steps read only the columns they need.
     """
-    spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch").path
-    rows.write.parquet(path)
-    _made_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder.path)
+    _made_in_scope.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+def sized_lookup(rows: DataFrame) -> DataFrame:
+    """A lookup table, no larger than its sources, in a form whose size the planner knows beforehand.
+
+    Spark cannot estimate what joins and aggregates leave, and would start to shuffle the large side in
+    the meantime. Rows from provably small sources are broadcast; any others are written and so measured.
+    """
+    return F.broadcast(rows) if fits_broadcast(rows) else materialize(rows)
 
 
 @contextmanager
@@ -47,25 +54,12 @@ def scratch_scope() -> Iterator[None]:
 
     A DataFrame that still reads one of them must not be used afterwards. Outside any scope they are kept.
     """
-    made: list[str] = []
+    made: list[Folder] = []
     outer = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(outer)
-        for path in made:
-            storage, folder = locate(SparkSession.active(), path)
-            storage.delete(folder, True)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` together are within the session's size limit for a broadcast.
-
-    This bounds the rows only if no step between the files and ``rows`` multiplies them.
-    """
-    spark = rows.sparkSession
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    limit = int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-    sizes = (file_size(spark, unquote(path)) for path in rows.inputFiles())
-    return all(size <= limit for size in accumulate(sizes, initial=0))
+        for folder in made:
+            storage, path = locate(folder.spark, folder.path)
+            storage.delete(path, True)

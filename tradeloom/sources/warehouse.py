@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.operators.joins import lookup, union_all
+from tradeloom.operators.joins import Step, keep_matching, lookup, union_all
 from tradeloom.sources.files import Folder
-from tradeloom.sources.scratch import fresh_folder
+from tradeloom.sources.scratch import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +102,18 @@ class Table:
             self.replace(self.read())
         return written
 
+    def revise(self, touched: DataFrame, change: Step, *, initial: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Apply ``change``, which alters only rows whose key is in ``touched``; return the rows before and after.
+
+        A table that does not exist yet is written whole from ``initial``. From then on only the rows of
+        the touched keys pass through ``change`` and are written, and the two results hold only these.
+        """
+        if not self.exists():
+            return initial, self.replace(change(initial))
+        touched = materialize(touched.distinct())
+        before = materialize(keep_matching(self.read(), touched, touched.columns, null_safe=True))
+        return before, self.upsert(change(before), touched.columns, replaced=touched)
+
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the site's retention job to remove."""
         writes = self._writes_in_force()

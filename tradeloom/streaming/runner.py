@@ -1,22 +1,14 @@
 """Starts a stream with its checkpoint beside its table, so that starting it again resumes it."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradeloom.sources import Warehouse
+from tradeloom.sources import Warehouse, scratch_scope
 from tradeloom.sources.schemas import no_rows
 
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,7 +43,12 @@ def apply_batches(
     rows: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame], object], pace: Pace
 ) -> None:
     """Call ``apply`` with each micro-batch. After a stop one may come twice, which must change nothing."""
-    _run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), warehouse, name, pace)
+
+    def apply_and_tidy(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
+    _run(rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy), warehouse, name, pace)
 
 
 def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
@@ -60,22 +57,8 @@ def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace)
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.poll_seconds} seconds")
-    with _state_defaults(warehouse.spark):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the settings as it starts, so the caller's session can have its own back at once."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD
 from tradeloom.operators.groups import greatest_row
-from tradeloom.operators.joins import join, keep_matching
 from tradeloom.plans.landing.feeds import VERSION_KEY
-from tradeloom.plans.store.purge import IS_SUPERSEDED, STORE_TABLE, STORED_TRADE, cutoffs
-from tradeloom.sources import Inputs, Table, Warehouse, materialize
+from tradeloom.plans.store.purge import STORE_TABLE, purge_store
+from tradeloom.sources import Inputs, Warehouse
 from tradeloom.streaming.runner import CATCH_UP, Pace, apply_batches, upsert_into
 
 LANDED_TRADE = ["src_system_cd", "rss_trade_sk"]
@@ -21,15 +20,6 @@ def current_versions(landed: DataFrame) -> DataFrame:
     return greatest_row(landed.where(IS_GOOD).dropna(subset=VERSION_KEY), LANDED_TRADE, RECENCY)
 
 
-def purge_batch(store: Table, landed: DataFrame) -> None:
-    """Apply one micro-batch's deletes. Only the trades that lose a version are written again."""
-    touched = materialize(join(store.read(), cutoffs(landed), STORED_TRADE))
-    losing = touched.where(IS_SUPERSEDED).select(*STORED_TRADE)
-    if not losing.isEmpty():
-        left = keep_matching(touched.where(f"({IS_SUPERSEDED}) IS NOT TRUE"), losing, STORED_TRADE)
-        store.upsert(left.drop("cutoff_dt"), STORED_TRADE, replaced=losing)
-
-
 @job
 def stream_current_trade_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
@@ -45,9 +35,6 @@ def stream_superseded_delete(
 ) -> DataFrame:
     """Purge superseded versions from ``trade_store``, which starts as a copy of the input, as rows land."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    store = warehouse[STORE_TABLE]
-    if not store.exists():
-        store.replace(inputs["trade_store"])
     landed = inputs.stream("landing_lake", pace.files_per_batch).select(*VERSION_KEY, "error_cd", "src_provider")
-    apply_batches(landed, warehouse, "store_purge", lambda batch: purge_batch(store, batch), pace)
-    return store.read()
+    apply_batches(landed, warehouse, "store_purge", lambda batch: purge_store(inputs, warehouse, batch), pace)
+    return warehouse[STORE_TABLE].read(default=inputs["trade_store"])

@@ -1,20 +1,13 @@
 """Passing landed trades on: once each, enriched, and matched with their exceptions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.operators.joins import lookup
-from tradeloom.plans.dimensions.books import primary_books
-from tradeloom.plans.trades.channels import channel_rules
-from tradeloom.plans.trades.mapping import ProductRules, map_products, new_issue_notes, product_rules
-from tradeloom.plans.trades.normalise import primary_trades, redirect_books
-from tradeloom.plans.trades.rules import product_families
-from tradeloom.plans.trades.stage import as_stage_rows
-from tradeloom.session import run_together
-from tradeloom.sources import Inputs, Warehouse, materialize
+from tradeloom.plans.trades.mapping import new_issue_notes
+from tradeloom.plans.trades.normalise import primary_trades
+from tradeloom.plans.trades.stage import stage_trades
+from tradeloom.sources import Inputs, Warehouse
 from tradeloom.streaming.runner import CATCH_UP, Pace, append_to
 
 DELIVERY_KEY = ["message_id", "src_system_cd", "rss_trade_sk", "src_last_update_dt", "extract_dt"]
@@ -22,19 +15,6 @@ DELIVERY_KEY = ["message_id", "src_system_cd", "rss_trade_sk", "src_last_update_
 MATCH_DAYS = 7
 
 
-def enrich_stream(landed: DataFrame, inputs: Inputs) -> DataFrame:
-    """Stage rows for a stream of landed rows. The lookups are built now, not once per micro-batch."""
-    lookups = [
-        primary_books(inputs["ref_data"]).select("src_book_id"),
-        channel_rules(inputs["ref_data"]),
-        product_families(inputs["product_tree"]),
-        *product_rules(inputs),
-    ]
-    books, channels, families, *rules = run_together(inputs.spark, *[partial(materialize, rows) for rows in lookups])
-    mapped = map_products(redirect_books(primary_trades(landed), books), ProductRules(*rules))
-    return as_stage_rows(lookup(mapped, families, ["rss_product_id"]), channels)
-
-
 def match_notes(landed: DataFrame, exceptions: DataFrame) -> DataFrame:
     """Pair good trades with the new-issue notes raised on them within a week either side of their update.
 
@@ -76,7 +56,7 @@ def stream_trade_enrich(
 ) -> DataFrame:
     """Enrich the primary system's trades as they land, and append them to ``streamed_stage`` exactly once."""
     inputs = Inputs(spark, data_dir)
-    staged = enrich_stream(inputs.stream("landing_lake", pace.files_per_batch), inputs)
+    staged = stage_trades(primary_trades(inputs.stream("landing_lake", pace.files_per_batch)), inputs)
     return append_to(staged, Warehouse(spark, out_dir), "streamed_stage", pace).select(
         "rss_trade_sk",
         "src_last_update_dt",
