@@ -83,16 +83,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def via_distinct_keys(rows: DataFrame, keys: Sequence[str], step: Step) -> DataFrame:
-    """Apply ``step``, a series of lookups that reads only ``keys``, while shuffling wide rows just once.
-
-    The step runs on the distinct keys and may change or drop them. The rows then fetch its answers.
-    """
-    asked = {key: f"_asked_{key}" for key in keys}
-    answers = step(rows.select(*keys).distinct().withColumns({name: F.col(key) for key, name in asked.items()}))
-    return join(rows.withColumnsRenamed(asked), answers, list(asked.values()), null_safe=True).drop(*asked.values())
-
-
 def _members(other: DataFrame, keys: Keys) -> DataFrame:
     """Only the left side of a semi or anti join can be split, so the right is reduced before any shuffle."""
     members = other.select(*_paired(keys).values())

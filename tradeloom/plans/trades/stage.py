@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import AMOUNT
-from tradeloom.operators.joins import fits_broadcast, join, via_distinct_keys
+from tradeloom.operators.joins import fits_broadcast, join
 from tradeloom.operators.running import with_row_numbers
+from tradeloom.operators.wide import via_distinct_keys, with_rest_packed
 from tradeloom.plans.dimensions.books import primary_books
 from tradeloom.plans.trades.channels import channel_rules, classify_channels
 from tradeloom.plans.trades.mapping import map_products, product_rules
@@ -16,8 +17,17 @@ from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse, materialize
 from tradeloom.sources.schemas import LANDING_LAKE
 
-# The landed columns that decide a trade's book and product.
+# The landed columns that decide a trade's book and product, and the others that its channel and grid rule read.
 MAPPING_KEY = ["src_trade_id", "src_system_cd", "src_book_id", "src_longnote_3", "src_trade_dt"]
+RULE_COLUMNS = [
+    "src_risk_cd",
+    "src_ccy_cd",
+    "src_instrument_ccy",
+    "src_comment",
+    "src_e_trade_ind",
+    "is_processed_trade",
+    "src_num_dealers",
+]
 STAGE_ORDER = ["rss_trade_sk", "src_last_update_dt", "extract_dt"]
 
 # Landed columns that live on in another column of the stage.
@@ -83,12 +93,12 @@ def stage_trades(trades: DataFrame, inputs: Inputs, extracts: DataFrame | None =
         admitted = rows if extracts is None else join(rows, extracts, ["src_system_cd", "feed"])
         return map_products(redirect_books(admitted, books), rules)
 
-    if trades.isStreaming or all(map(fits_broadcast, lookups)):
-        mapped = with_product(trades)
-    else:
-        mapped = via_distinct_keys(trades, key, with_product)
-    labelled = with_grid_info(classify_channels(with_default_codes(mapped), channels))
-    return with_overrides(labelled).selectExpr(*columns)
+    def labelled(rows: DataFrame) -> DataFrame:
+        directly = rows.isStreaming or all(map(fits_broadcast, lookups))
+        mapped = with_product(rows) if directly else via_distinct_keys(rows, key, with_product)
+        return with_grid_info(classify_channels(with_default_codes(mapped), channels))
+
+    return with_overrides(with_rest_packed(trades, [*key, *RULE_COLUMNS], labelled)).selectExpr(*columns)
 
 
 def with_stage_ids(trades: DataFrame) -> DataFrame:

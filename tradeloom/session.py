@@ -13,8 +13,6 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Where every partition of a lookup is measured to be small, hash it instead of sorting the trades.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM only interprets longer methods, and a stage over whole landed rows can generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The state of a stream grows with its keys, so it is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
