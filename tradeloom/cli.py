@@ -10,7 +10,7 @@ from tradeloom.catalog import Job, all_jobs
 from tradeloom.codes import PROVIDER_FEEDS
 from tradeloom.plans.load.run import STEPS
 from tradeloom.session import build_session
-from tradeloom.sources import Warehouse
+from tradeloom.sources import Warehouse, scratch_scope
 from tradeloom.streaming.runner import Pace
 
 # How each optional parameter of a job is offered.
@@ -19,6 +19,7 @@ OPTIONS = {
     "provider": {"choices": list(PROVIDER_FEEDS), "help": "provider whose landing table to read"},
     "stop_after": {"choices": STEPS, "help": "step after which the first run stops"},
     "documents_dir": {"help": "folder of step documents to read"},
+    "step_file": {"help": "hand-written YAML flow to run"},
     "first_day": {"type": date.fromisoformat, "help": "earliest day to report"},
     "last_day": {"type": date.fromisoformat, "help": "latest day to report"},
 }
@@ -56,8 +57,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     given["spark"] = build_session(given["master"])
     given["pace"] = Pace(given.get("files_per_batch"), given.get("poll_seconds"))
     arguments = {name: given[name] for name in inspect.signature(job).parameters}
-    result = job(**arguments)
-    if given["out_dir"] is None:
-        result.show()
-    elif "out_dir" not in arguments:
-        Warehouse(given["spark"], given["out_dir"])[given["job"]].replace(result)
+    with scratch_scope():
+        result = job(**arguments)
+        if given["out_dir"] is None:
+            result.show()
+        elif "out_dir" not in arguments:
+            Warehouse(given["spark"], given["out_dir"])[given["job"]].replace(result)

@@ -10,30 +10,19 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import PRIMARY_SYSTEM
-from tradeloom.plans.flows.tasks import current_routes, task_lists
-from tradeloom.sources import Inputs, Table, Warehouse
+from tradeloom.plans.flows.gates import probed_systems
+from tradeloom.plans.flows.queries import NotReadOnly, read_only_query, step_session
+from tradeloom.plans.flows.route import route_systems
+from tradeloom.plans.flows.step_files import FILE_FLOW_ID, read_step_file, with_gates_decided
+from tradeloom.plans.flows.tasks import task_lists
+from tradeloom.sources import Inputs, Table, Warehouse, materialize
 
 log = logging.getLogger(__name__)
 
-QUERYABLE_TABLES = (
-    "flow_step",
-    "etl_control",
-    "landing_lake",
-    "landing_direct",
-    "trade_store",
-    "rate_grid",
-    "product_tree",
-    "product_xref",
-    "ref_data",
-    "trade_exception",
-)
-
-# The parts of Spark SQL through which a query can start a program or call Java, and so change files.
-SIDE_EFFECTS = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
-
 TASK_LOG = pa.schema(
     {
         "source_system_code": pa.string(),
@@ -49,35 +38,6 @@ TASK_LOG = pa.schema(
 )
 
 
-class NotReadOnly(ValueError):
-    """A step's query could change something."""
-
-
-def step_session(spark: SparkSession, data_dir: str) -> SparkSession:
-    """A session with the caller's settings whose only views are the input tables that steps may query."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and session.conf.isModifiable(key):
-            session.conf.set(key, value)
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    inputs = Inputs(session, data_dir)
-    for table in QUERYABLE_TABLES:
-        inputs[table].createTempView(table)
-    return session
-
-
-def read_only_query(session: SparkSession, text: str, system: str) -> DataFrame:
-    """The rows of one query with ``:system`` bound to the system's code. Any other statement raises."""
-    arguments = {"system": system}
-    # Spark carries out a command as soon as it is submitted. DESCRIBE QUERY takes a single query and runs nothing.
-    session.sql(f"DESCRIBE QUERY {text}", args=arguments)
-    rows = session.sql(text, args=arguments)
-    if found := SIDE_EFFECTS.search(rows._jdf.queryExecution().analyzed().toJSON()):
-        raise NotReadOnly(f"A step may not use {found.group(1)}")
-    return rows
-
-
 def step_table(warehouse: Warehouse, system: str, step: str) -> Table:
     """The table that holds the rows of a system's step."""
     return warehouse[f"flow_results/{_folder_name(system)}/{_folder_name(step)}"]
@@ -123,15 +83,24 @@ def run_tasks(tasks: DataFrame, session: SparkSession, warehouse: Warehouse) ->
 
 @job
 def flow_execute(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, system: str = PRIMARY_SYSTEM
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    system: str = PRIMARY_SYSTEM,
+    step_file: str | None = None,
 ) -> DataFrame:
     """Run one system's flow: decide its path, then run each chosen query in order and keep the rows.
 
+    The flow is that of the system's latest extract, or the hand-written YAML file ``step_file``.
     Each result replaces the table ``flow_results/<system>/<step>``. Tasks after a failed one are not run.
     The table ``flow_task_log`` holds state, rows, times and any error of each task of the system's last run.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    routes = current_routes(inputs, system)
-    entries = run_tasks(task_lists(routes, inputs["flow_step"]), step_session(spark, data_dir), warehouse)
+    inputs, warehouse, session = Inputs(spark, data_dir), Warehouse(spark, out_dir), step_session(spark, data_dir)
+    probed, steps = probed_systems(inputs, system), inputs["flow_step"]
+    if step_file is not None:
+        probed = probed.withColumn("flow_id", F.lit(FILE_FLOW_ID))
+        steps = with_gates_decided(read_step_file(spark, step_file), session, system)
+    routes = materialize(route_systems(probed, steps))
+    entries = run_tasks(task_lists(routes, steps), session, warehouse)
     logged = warehouse["flow_task_log"].upsert(entries, ["source_system_code"], replaced=routes)
     return logged.select("task_no", "step_nm", "state", "row_count")

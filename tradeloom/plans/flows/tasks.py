@@ -26,7 +26,7 @@ def task_lists(routes: DataFrame, steps: DataFrame) -> DataFrame:
         "earlier_tasks": Running(F.sum, "1L", "before"),
         "previous": Running(F.max, "struct(position, step_nm)", "before"),
     }
-    return with_running(tasks, ["source_system_code"], F.col("position"), before).selectExpr(
+    return with_running(tasks, ["source_system_code"], F.col("position"), before, sized_by=routes).selectExpr(
         "source_system_code",
         "extract_id",
         "CAST(coalesce(earlier_tasks, 0) + 1 AS int) AS task_no",
@@ -44,16 +44,28 @@ def unfinished_walks(routes: DataFrame) -> DataFrame:
 
 
 def system_selections(routes: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per system whose walk finishes: its task steps as one list, and a name that equal selections share."""
+    """Per system whose walk finishes: its task ``steps`` in order, and a name that equal selections share."""
     walks = lookup(routes.where("ending = 'finished'"), named_steps(steps).select(*STEP_KEY, "skip_cd"), STEP_KEY)
     return (
         walks.groupBy("source_system_code", "flow_id")
-        .agg(*named(tasks=f"sort_array(collect_list(struct(position, step_nm)) FILTER (WHERE {IS_TASK}))"))
-        .selectExpr("* EXCEPT (tasks)", "array_join(tasks.step_nm, ',') AS step_list", "size(tasks) AS task_count")
+        .agg(*named(steps=f"sort_array(collect_list(struct(position, step_nm)) FILTER (WHERE {IS_TASK})).step_nm"))
+        .selectExpr("*", "array_join(steps, ',') AS step_list", "size(steps) AS task_count")
         .withColumn("selector_nm", F.expr("concat_ws('-', 'flow', flow_id, task_count, md5(step_list))"))
     )
 
 
+def distinct_selectors(selections: DataFrame) -> DataFrame:
+    """Each selection once, with its systems and a JSON ``definition`` that selects its models by name."""
+    models = "transform(min(steps), step -> struct('fqn' AS method, step AS value))"
+    return selections.groupBy("selector_nm", "flow_id", "step_list", "task_count").agg(
+        *named(
+            system_count="count(*)",
+            first_system="min(source_system_code)",
+            definition=f"to_json(named_struct('union', {models}))",
+        )
+    )
+
+
 def remaining_tasks(tasks: DataFrame, log: DataFrame) -> DataFrame:
     """Each system's running tasks from the first that the log of its extract does not show as finished."""
     finished = log.where(f"log_type IN ({DONE}, {DONE_WITH_WARNING}) AND ended_at IS NOT NULL")
@@ -63,9 +75,9 @@ def remaining_tasks(tasks: DataFrame, log: DataFrame) -> DataFrame:
     return join(marked, restarts, ["source_system_code"], "left_semi", where="task_no >= restart_no")
 
 
-def current_routes(inputs: Inputs, system: str | None = None) -> DataFrame:
-    """The walks of all systems, or of one, decided now on the current tables and kept for repeated use."""
-    return materialize(route_systems(probed_systems(inputs, system), inputs["flow_step"]))
+def current_routes(inputs: Inputs) -> DataFrame:
+    """The walks of all systems, decided now on the current tables and kept for repeated use."""
+    return materialize(route_systems(probed_systems(inputs), inputs["flow_step"]))
 
 
 @job
@@ -95,10 +107,7 @@ def flow_selectors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     routes = route_systems(probed_systems(inputs), inputs["flow_step"])
     assignments = warehouse["flow_selector_assignments"].replace(system_selections(routes, inputs["flow_step"]))
-    selectors = assignments.groupBy("selector_nm", "flow_id", "step_list", "task_count").agg(
-        *named(system_count="count(*)", first_system="min(source_system_code)")
-    )
-    return warehouse["flow_selectors"].replace(selectors).drop("selector_nm")
+    return warehouse["flow_selectors"].replace(distinct_selectors(assignments)).drop("selector_nm", "definition")
 
 
 @job

@@ -27,6 +27,10 @@ class Inputs:
             self._tables[table] = self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table))
         return self._tables[table]
 
+    def has(self, table: str) -> bool:
+        """Whether the table exists."""
+        return f"{table}.parquet" in self._folder.names()
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(ddl(TABLES[table]))
