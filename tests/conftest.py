@@ -11,8 +11,13 @@ from tradeloom.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     # A zone with daylight saving shows up any arithmetic that passes plain timestamps through the zone.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Toronto"}
-    session = build_session("local[*]", {**settings, "spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.session.timeZone": "America/Toronto",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from tradeloom.catalog import definition_sql
@@ -25,6 +26,15 @@ ARROW_TYPES = {
     ),
 }
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_LIMITS = {
+    "operators.periods.MAX_COMPARED_PERIODS": 2,
+    "operators.running.MAX_WINDOW_ROWS": 3,
+    "plans.flows.documents.MAX_DOCUMENT_STEPS": 18,
+    "plans.flows.route.MAX_PACKED_STEPS": 6,
+    "plans.grids.resolve.MAX_CLAIM_RULES": 1,
+}
+
 
 def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     """Rows of an input table; a column that a row leaves out is null."""
@@ -84,7 +94,8 @@ def assert_same_rows(actual, expected) -> None:
 def assert_as_defined(result: DataFrame, data_dir: str, name: str) -> None:
     """The result has the columns, types and rows of the SQL definition ``name``."""
     actual, expected = result.toArrow(), defined_result(data_dir, name)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 
@@ -103,6 +114,15 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def as_if_large(spark):
+    """Let nothing fit a broadcast and most groups count as crowded, so that jobs take their large-scale paths."""
+    with pytest.MonkeyPatch.context() as patch, settings(spark, NO_BROADCAST):
+        for limit, value in SMALL_LIMITS.items():
+            patch.setattr(f"tradeloom.{limit}", value)
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended with."""
     result.collect()

@@ -1,18 +1,40 @@
 """Every job that has a SQL definition returns exactly what the definition states."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
-from tests.support import assert_as_defined, defined_result
+from tests.support import as_if_large, assert_as_defined, defined_result
 from tradeloom.catalog import all_jobs, has_definition
 
 JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
+SITUATIONS = {
+    "sample": ("sample_dir", nullcontext),
+    "dirty": ("dirty_dir", nullcontext),
+    "empty": ("empty_dir", nullcontext),
+    "large": ("dirty_dir", as_if_large),
+}
 
-@pytest.mark.parametrize("tables", ["sample_dir", "dirty_dir", "empty_dir"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_equals_its_definition(spark, request, name, tables):
+
+@pytest.fixture(scope="module", params=SITUATIONS)
+def comparisons(request, spark):
+    """The finished comparison of each selected job. They run side by side, as most of their time is planning."""
+    tables, circumstances = SITUATIONS[request.param]
     data_dir = request.getfixturevalue(tables)
-    assert_as_defined(JOBS[name](spark, data_dir), data_dir, name)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(name: str) -> None:
+        assert_as_defined(JOBS[name](spark, data_dir), data_dir, name)
+
+    with circumstances(spark), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_equals_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", JOBS)
