@@ -1,7 +1,10 @@
 """Building input tables from plain rows, and comparing results as bags of rows."""
 
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
+from datetime import timedelta
 from pathlib import Path
 
 import duckdb
@@ -43,13 +46,13 @@ def arrow_table(table: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({name: ARROW_TYPES[kind] for name, kind in declared.items()}))
 
 
-def deliver(folder: Path | str, table: str, rows: list[dict]) -> Path:
-    """Add one file of rows to an input table."""
+def deliver(folder: Path | str, table: str, rows: list[dict], age: timedelta = timedelta(0)) -> None:
+    """Add one file of rows to an input table, stamped as written ``age`` ago."""
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(exist_ok=True)
     path = target / f"part-{len(list(target.iterdir())):04d}.parquet"
     pq.write_table(arrow_table(table, rows), path)
-    return path
+    os.utime(path, (time.time() - age.total_seconds(),) * 2)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

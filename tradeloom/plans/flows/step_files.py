@@ -61,9 +61,8 @@ def _gate_columns(gate: str, is_fixed: str) -> list[str]:
         return f"struct('{test}' AS test, {condition}.text AS probe, 1L AS min_rows, {condition}.`true` AS outcome)"
 
     kinds = f"step.{gate}.conditions"
-    single = " ".join(
-        f"WHEN {kinds}.{test} IS NOT NULL THEN array({branch(test, f'{kinds}.{test}')})" for test in ("bool", "notexist")
-    )
+    given = {test: f"{kinds}.{test}" for test in ("bool", "notexist")}
+    single = " ".join(f"WHEN {it} IS NOT NULL THEN array({branch(test, it)})" for test, it in given.items())
     tree = f"transform({kinds}.tree, entry -> {branch('bool', 'entry.treedict')})"
     otherwise = f"coalesce({kinds}.bool.`false`, {kinds}.notexist.`false`, {kinds}.catchall.text)"
     return [

@@ -81,20 +81,21 @@ def contest(targets: DataFrame, ranked: DataFrame, codes: Sequence[str] = ()) ->
     )
 
 
+def inherited_rules(rules: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product with the adjustment rules that it inherits and that are applied."""
+    return contest(product_paths(products), contenders(rules, products)).where("inherited AND outcome = 'applied'")
+
+
 def resolve_adjustments(rate_grid: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
     """The adjustment grids per product: direct rules as they are, and the inherited rules that are applied.
 
     ``carried`` names further columns of the rules to keep.
     """
     rules = adjustment_rules(rate_grid)
-
-    def applied(entrants: DataFrame) -> DataFrame:
-        return contest(product_paths(products), contenders(entrants, products)).where("inherited AND outcome = 'applied'")
-
     if crowded_keys(rules, CLAIM, MAX_CLAIM_RULES) is None:
-        inherited = applied(rules)
+        inherited = inherited_rules(rules, products)
     else:
-        inherited = join(applied(claims_of(rules)).drop("multiplier"), rules, CLAIM)
+        inherited = join(inherited_rules(claims_of(rules), products).drop("multiplier"), rules, CLAIM)
     direct = rules.where("NOT inherited").withColumnRenamed("holder_id", "rss_product_id")
     columns = ["grid_nm", "src_system_cd", "rss_product_id", "cc_code", "start_dt", "end_dt", "multiplier", "inherited"]
     return direct.select(*carried, *columns).unionByName(inherited.select(*carried, *columns))

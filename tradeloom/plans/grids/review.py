@@ -15,6 +15,7 @@ from tradeloom.plans.grids.resolve import (
     claims_of,
     contenders,
     contest,
+    inherited_rules,
     risk_rules,
     risk_rules_by_product,
 )
@@ -60,7 +61,7 @@ def risk_conflicts(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
 def repricing_changes(rate_grid: DataFrame, products: DataFrame) -> DataFrame:
     """The keys whose smallest multiplier differs between the two resolved adjustment grids."""
     claims = claims_of(adjustment_rules(rate_grid).dropna(subset=CLAIM))
-    inherited = contest(product_paths(products), contenders(claims, products)).where("inherited AND outcome = 'applied'")
+    inherited = inherited_rules(claims, products)
     direct = claims.where("NOT inherited").withColumnRenamed("holder_id", "rss_product_id")
     change = first_match({"added": "pre_multiplier IS NULL", "removed": "multiplier IS NULL"}, otherwise="changed")
     return (

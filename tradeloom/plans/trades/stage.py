@@ -1,7 +1,6 @@
 """Whole landed rows as rows of the stage, from which sales credit is computed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.functions import AMOUNT

@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from tradeloom.operators.joins import fits_broadcast
 from tradeloom.sources.files import Folder, locate
 
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("scratch_tables")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> Folder:
     """An unused folder that every executor can reach and that outlives any of them."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
         if context.master != "local" and not context.master.startswith("local["):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder on storage that the whole cluster shares")
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder on storage that the whole cluster shares")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tradeloom-"))
         shared = context.getCheckpointDir()
     return Folder(spark, shared) / f"tradeloom-{context.applicationId}" / f"{purpose}-{uuid.uuid4().hex}"
