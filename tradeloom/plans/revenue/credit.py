@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.functions import TOTAL, times, translate_code
+from tradeloom.functions import TOTAL, named, times, total, translate_code
+from tradeloom.operators.groups import greatest_row
 from tradeloom.plans.dimensions.currency import with_reporting_rate
 from tradeloom.plans.dimensions.members import with_salesperson_id
 from tradeloom.plans.revenue.multipliers import (
@@ -29,6 +30,9 @@ from tradeloom.plans.revenue.multipliers import (
 from tradeloom.plans.trades.rules import GRID_RULES, IS_AXE, labelled_trades
 from tradeloom.sources import Inputs, materialize
 
+# The columns that tell a trade's versions apart; the greatest by them is the latest.
+VERSION = ["src_last_update_dt", "extract_dt", "src_trade_status_cd"]
+
 
 def _fixed_by_rule(multiplier: str) -> Column:
     values = {rule.label: rule.fixes[multiplier] for rule in GRID_RULES if multiplier in rule.fixes}
@@ -54,7 +58,7 @@ def credit_figures(prefix: str) -> dict[str, Column]:
 
 def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
     """One row per trade that has its product, category and grid rule, with both sets of figures."""
-    carried = ["rss_trade_sk", "src_last_update_dt", "rss_sales_person_id", "src_book_id", *RISK_CASE]
+    carried = ["rss_trade_sk", *VERSION, "rss_sales_person_id", "src_book_id", *RISK_CASE]
     trades = materialize(
         with_salesperson_id(labelled, inputs["ref_data"]).selectExpr(
             *carried,
@@ -73,6 +77,24 @@ def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
     return priced.selectExpr(*trades.columns, "fx_rate", *figures)
 
 
+def monthly_statements(credits: DataFrame) -> DataFrame:
+    """Per salesperson and month, the credit of the standing trades and how many of them lack a rate into CAD."""
+    stated = ["src_trade_dt", "rss_sales_person_id", "sales_credit_cad", "pre_sales_credit_cad"]
+    return (
+        greatest_row(credits.where("rss_trade_sk IS NOT NULL"), ["rss_trade_sk"], [*VERSION, *stated])
+        .where("src_trade_status_cd IS DISTINCT FROM 'CANCEL'")
+        .groupBy("rss_sales_person_id", *named(trade_month="trunc(src_trade_dt, 'month')"))
+        .agg(
+            *named(
+                trade_count="count(*)",
+                unconverted_count="count_if(sales_credit_cad IS NULL)",
+                credit_cad=total("sales_credit_cad"),
+                pre_credit_cad=total("pre_sales_credit_cad"),
+            )
+        )
+    )
+
+
 @job
 def trade_sales_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry good trades through grid rules, haircuts and position multipliers to their sales credit.
@@ -81,3 +103,12 @@ def trade_sales_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     return sales_credit(labelled_trades(inputs), inputs)
+
+
+@job
+def sales_credit_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State each salesperson's monthly credit in CAD, and what it would have been before the repricing.
+
+    A trade counts once, in its latest version, and not at all if that version cancels it.
+    """
+    return monthly_statements(trade_sales_credit(spark, data_dir))

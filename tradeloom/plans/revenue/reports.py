@@ -1,4 +1,4 @@
-"""Control totals of mapped trades. The trades are summed first, so only totals meet the hierarchy."""
+"""Control totals of mapped trades, and of those that the rules miss. Only totals meet the hierarchy."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,8 +7,10 @@ from tradeloom.functions import named, total
 from tradeloom.operators.joins import flag_matching, lookup
 from tradeloom.plans.dimensions.books import primary_books
 from tradeloom.plans.products.hierarchy import LEVELS
+from tradeloom.plans.revenue.multipliers import RISK_CASE, risk_schedules, with_risk_multipliers
 from tradeloom.plans.trades.mapping import mapped_trades
-from tradeloom.sources import Inputs
+from tradeloom.plans.trades.rules import labelled_trades
+from tradeloom.sources import Inputs, materialize
 
 
 def totals_by_node(trades: DataFrame, products: DataFrame) -> DataFrame:
@@ -35,20 +37,21 @@ def totals_by_node(trades: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def unmapped_by_book(trades: DataFrame, books: DataFrame) -> DataFrame:
-    """Totals per book of the trades that no mapping rule claims, and whether ``books`` lists the book."""
-    unmapped = (
-        trades.where("mapping_rule = 'default'")
-        .groupBy("src_book_id")
-        .agg(
-            *named(
-                row_count="count(*)",
-                revenue=total("src_revenue_grid_amt"),
-                first_trade_dt="min(src_trade_dt)",
-                last_trade_dt="max(src_trade_dt)",
-            )
+def revenue_at_stake(trades: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the number of rows, their landed revenue and the range of their trade dates."""
+    return trades.groupBy(*keys).agg(
+        *named(
+            row_count="count(*)",
+            revenue=total("src_revenue_grid_amt"),
+            first_trade_dt="min(src_trade_dt)",
+            last_trade_dt="max(src_trade_dt)",
         )
     )
+
+
+def unmapped_by_book(trades: DataFrame, books: DataFrame) -> DataFrame:
+    """Totals per book of the trades that no mapping rule claims, and whether ``books`` lists the book."""
+    unmapped = revenue_at_stake(trades.where("mapping_rule = 'default'"), "src_book_id")
     return flag_matching(unmapped, books, ["src_book_id"], "known_book")
 
 
@@ -64,3 +67,17 @@ def unmapped_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the books whose trades fall through every rule to the default product, with the revenue at stake."""
     inputs = Inputs(spark, data_dir)
     return unmapped_by_book(mapped_trades(inputs), primary_books(inputs["ref_data"]))
+
+
+@job
+def grid_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the products and codes that are traded without a risk multiplier, with the revenue at stake.
+
+    Neither a grid rule nor a current risk grid covers these trades, so they are credited in full.
+    """
+    inputs = Inputs(spark, data_dir)
+    trades = labelled_trades(inputs).where("src_risk_cd <> '' AND grid_info IS NULL")
+    trades = materialize(trades.select(*RISK_CASE, "src_trade_dt", "src_revenue_grid_amt"))
+    priced = with_risk_multipliers(trades, risk_schedules(trades, inputs))
+    uncovered = priced.where("coalesce(risk_multiplier, ccy_multiplier, channel_multiplier) IS NULL")
+    return revenue_at_stake(uncovered, "rss_product_id", "src_risk_cd", "src_ccy_cd")

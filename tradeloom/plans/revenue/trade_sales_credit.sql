@@ -9,8 +9,8 @@ WITH trades AS (
     FROM priced_trades
     LEFT JOIN reporting_rates ON ccy = src_ccy_cd AND trade_dt = src_trade_dt
 )
-SELECT rss_trade_sk, src_last_update_dt, rss_sales_person_id, src_book_id, rss_product_id,
-       src_risk_cd, src_ccy_cd, trade_ind_category, src_trade_dt, grid_info,
+SELECT rss_trade_sk, src_last_update_dt, extract_dt, src_trade_status_cd, rss_sales_person_id, src_book_id,
+       rss_product_id, src_risk_cd, src_ccy_cd, trade_ind_category, src_trade_dt, grid_info,
        coalesce(src_revenue_grid_amt, 0) AS revenue_grid_amt_orig,
        coalesce(src_revenue_sp_markup_amt, 0) AS markup_amt,
        fx_rate,
