@@ -21,7 +21,9 @@ def frame(spark):
 
 
 @pytest.fixture
-def table(spark, out_dir, frame):
+def table(spark, out_dir, frame, monkeypatch):
+    # With so few rows every change would count as large.
+    monkeypatch.setattr("tradeloom.sources.warehouse.MAX_UPSERT_SHARE", 10)
     written = Warehouse(spark, out_dir)["amounts"]
     written.replace(frame(*FIRST_ROWS))
     return written
@@ -61,10 +63,17 @@ def test_many_upserts_are_folded_into_one_write(table, frame, monkeypatch):
     table.upsert(frame(("a", 5)), ["key"])
     assert table.obsolete_folders() == []
     table.upsert(frame(("b", 6)), ["key"])
-    assert len(table.obsolete_folders()) == 3
+    assert table.obsolete_folders() == [f"{table.folder.path}/{name}" for name in ("00000001", "00000002")]
     assert_same_rows(table.read(), [("a", 5), ("b", 6), (None, 4)])
 
 
+def test_a_large_upsert_leaves_readers_nothing_to_skip(spark, table, frame):
+    many = spark.range(20_000).selectExpr("'a' AS key", "hash(id) AS amount")
+    assert_same_rows(table.upsert(many, ["key"], replaced=frame(("a", 0), (None, 0))), many)
+    assert table.obsolete_folders() == [f"{table.folder.path}/00000001"]
+    assert_same_rows(table.read(), many.union(frame(("b", 3))))
+
+
 def test_a_revision_copies_the_table_once_and_then_handles_only_touched_keys(spark, out_dir, frame):
     def doubled(rows):
         return rows.withColumn("amount", F.expr("if(key = 'b', amount * 2, amount)"))

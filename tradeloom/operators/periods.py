@@ -50,7 +50,7 @@ def flatten(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     Each period offers its value to the first and the last block of every size that lie inside it, which
     together cover it. A day then asks the one block of every size around it. No two periods are compared.
     """
-    periods = periods.where(HAS_DAYS)
+    periods = periods.where(HAS_DAYS).groupBy(*keys, "start_dt", "end_dt").agg(F.min(value).alias(value))
     block = ["block", "level", *keys]
     offers = (
         periods.selectExpr("*", _LEVELS)

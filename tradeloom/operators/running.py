@@ -59,6 +59,7 @@ def with_running(
         return along(values, lambda reach: _frame([*keys, *groups], "_position", reach))
 
     def in_ranges(values: DataFrame) -> DataFrame:
+        values = materialize(values)
         points = combined(values.where("_position IS NOT NULL"), "_position")
         points = materialize(points.repartitionByRange(*keys, "_position").withColumn("_range", F.spark_partition_id()))
         # What a range starts from is one more row without a position, which sorts first in either direction.

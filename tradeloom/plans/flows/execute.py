@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import PRIMARY_SYSTEM
+from tradeloom.plans.control.admission import latest_extracts, of_system
 from tradeloom.plans.flows.gates import probed_systems
 from tradeloom.plans.flows.queries import NotReadOnly, read_only_query, step_session
 from tradeloom.plans.flows.route import route_systems
@@ -96,8 +97,11 @@ def flow_execute(
     The table ``flow_task_log`` holds state, rows, times and any error of each task of the system's last run.
     """
     inputs, warehouse, session = Inputs(spark, data_dir), Warehouse(spark, out_dir), step_session(spark, data_dir)
-    probed, steps = probed_systems(inputs, system), inputs["flow_step"]
-    if step_file is not None:
+    probed = probed_systems(inputs, system)
+    if step_file is None:
+        latest = latest_extracts(inputs["etl_control"].where(of_system(system))).first()
+        steps = inputs["flow_step"].where(F.col("flow_id") == (latest and latest.flow_id))
+    else:
         probed = probed.withColumn("flow_id", F.lit(FILE_FLOW_ID))
         steps = with_gates_decided(read_step_file(spark, step_file), session, system)
     routes = materialize(route_systems(probed, steps))

@@ -20,8 +20,9 @@ def route_systems(systems: DataFrame, steps: DataFrame) -> DataFrame:
     The last row holds the name that ends the walk, and its ``state`` tells how: 'finished', 'missing' for a
     name without a step, or 'cycle'. All rows repeat this as ``ending``; the earlier ones are 'visited'.
     """
+    has_long_file = crowded_keys(steps, ["flow_id"], MAX_PACKED_STEPS) is not None
     steps = named_steps(steps).select("flow_id", "step_nm", "next_branches", "next_else")
-    long_flows = crowded_keys(steps, ["flow_id"], MAX_PACKED_STEPS)
+    long_flows = crowded_keys(steps, ["flow_id"], MAX_PACKED_STEPS) if has_long_file else None
     if long_flows is None:
         walks = _walk_in_one_row(systems, steps)
     else:

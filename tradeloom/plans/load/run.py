@@ -4,6 +4,7 @@ import time
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import FEED_TABLES, IS_GOOD, PRIMARY_SYSTEM
@@ -61,14 +62,15 @@ def run_load(
     inputs.check(*FEED_TABLES.values())
     verdicts = warehouse[VERDICT_TABLE].upsert(load_verdicts(inputs, system, provider), ["source_system_code"])
     extracts = verdicts.where("may_load")
-    if extracts.isEmpty():
+    primary_feeds = [row.feed for row in extracts.where(of_system(PRIMARY_SYSTEM)).select("feed").take(1)]
+    if not primary_feeds and extracts.isEmpty():
         return None
     actions = {
         "placeholders": lambda: mark_begun(inputs, warehouse, extracts),
         "grids": lambda: publish_grids(inputs, warehouse, extracts),
-        "purge": lambda: _purge_primary(inputs, warehouse, extracts),
+        "purge": lambda: _purge(inputs, warehouse, primary_feeds),
         "rates": lambda: seed_identity_rates(inputs, warehouse),
-        "stage": lambda: _stage(inputs, warehouse, extracts, system),
+        "stage": lambda: _stage(inputs, warehouse, extracts, _candidates(inputs, system, primary_feeds)),
     }
 
     def run_step(step: str) -> DataFrame | None:
@@ -82,15 +84,19 @@ def run_load(
     return written.get("stage")
 
 
-def _purge_primary(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) -> None:
-    if primary := extracts.where(of_system(PRIMARY_SYSTEM)).select("feed").first():
-        purge_store(inputs, warehouse, inputs[FEED_TABLES[primary.feed]])
+def _purge(inputs: Inputs, warehouse: Warehouse, primary_feeds: list[str]) -> None:
+    for feed in primary_feeds:
+        purge_store(inputs, warehouse, inputs[FEED_TABLES[feed]])
 
 
-def _stage(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame, system: str | None) -> DataFrame:
+def _candidates(inputs: Inputs, system: str | None, primary_feeds: list[str]) -> DataFrame:
+    """Most landed rows are the primary system's, so those that it does not load are left out at the scan."""
     trades = conformed_rows(inputs).where(IS_GOOD)
-    if system is not None:
-        trades = trades.where(trades["src_system_cd"] == system)
+    trades = trades.where((F.col("src_system_cd") != PRIMARY_SYSTEM) | F.col("feed").isin(primary_feeds))
+    return trades if system is None else trades.where(F.col("src_system_cd") == system)
+
+
+def _stage(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame, trades: DataFrame) -> DataFrame:
     systems = extracts.selectExpr("source_system_code AS src_system_cd")
     return warehouse[STAGE_TABLE].upsert(stage_trades(trades, inputs, extracts), ["src_system_cd"], systems)
 

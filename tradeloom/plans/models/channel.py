@@ -11,7 +11,7 @@ from tradeloom.catalog import job
 from tradeloom.functions import first_match, named
 from tradeloom.plans.models.holdout import accuracy, is_held_out
 from tradeloom.plans.trades.channels import ELECTRONIC, UNCLASSIFIED, VOICE, classified_trades
-from tradeloom.sources import Inputs, Warehouse
+from tradeloom.sources import Inputs, Warehouse, materialize
 
 # All features are categories. The indicator and the comment define the label, so they are not among them.
 FEATURES = {
@@ -32,8 +32,9 @@ def fit_channel_model(trades: DataFrame) -> PipelineModel | None:
     Trades with equal features and label become one weighted row first, so the trades are read once and
     the solver iterates over a small table.
     """
-    examples = trades.groupBy(*named(label=f"CAST(trade_ind_category = '{ELECTRONIC}' AS double)", **FEATURES)).count()
-    if trades.isEmpty():
+    label = f"CAST(trade_ind_category = '{ELECTRONIC}' AS double)"
+    examples = materialize(trades.groupBy(*named(label=label, **FEATURES)).count())
+    if examples.isEmpty():
         return None
     hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=MODEL_WEIGHTS)
     regression = LogisticRegression(weightCol="count", family="binomial", regParam=0.001, tol=1e-4)

@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Where every partition of a lookup is measured to be small, hash it instead of sorting the trades.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The rows of a hot key are alike and compress well, so their bytes understate their work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The state of a stream grows with its keys, so it is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

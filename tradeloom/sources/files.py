@@ -1,4 +1,4 @@
-"""Listings and small marker files on any file system that Spark can reach."""
+"""Listings, sizes and small marker files on any file system that Spark can reach."""
 
 import uuid
 
@@ -28,6 +28,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in storage.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in all files beneath the folder."""
+        storage, path = locate(self.spark, self.path)
+        return storage.getContentSummary(path).getLength()
+
     def has_file(self, name: str) -> bool:
         """Whether the entry ``name`` exists and is a file."""
         storage, path = self._locate(name)

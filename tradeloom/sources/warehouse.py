@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.operators.joins import Step, keep_matching, lookup, union_all
+from tradeloom.operators.joins import Step, drop_matching, keep_matching, lookup, union_all
 from tradeloom.sources.files import Folder
 from tradeloom.sources.scratch import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
 
 COMMIT_FILE = "commit.json"
+
+# Readers skip replaced rows only while the upserts are few, and each is small against what came before it.
 MAX_UPSERTS = 16
+MAX_UPSERT_SHARE = 0.5
 
 
 def _numbered(folder: Folder) -> list[str]:
@@ -29,21 +32,38 @@ def _next_numbered(folder: Folder) -> Folder:
 
 @dataclass(frozen=True)
 class _Write:
-    """One finished write. ``keys`` is empty if it holds the whole table."""
+    """A numbered folder with the new ``rows`` of one write. ``keys`` is empty if it holds the whole table.
+
+    Its further ``parts`` may be the ``replaced`` keys of an upsert, or the earlier rows that it has ``kept``.
+    """
 
     folder: Folder
     schema: dict
-    keys: list[str]
-    lists_replaced: bool
+    keys: Sequence[str] = ()
+    parts: Sequence[str] = ()
+
+    @classmethod
+    def begin(cls, table: Folder, rows: DataFrame) -> "_Write":
+        folder = _next_numbered(table)
+        rows.write.parquet((folder / "rows").path)
+        return cls(folder, rows.schema.jsonValue())
+
+    def commit(self, keys: Sequence[str] = (), **parts: DataFrame) -> DataFrame:
+        for name, rows in parts.items():
+            rows.write.parquet((self.folder / name).path)
+        self.folder.create_text(COMMIT_FILE, json.dumps({"schema": self.schema, "keys": keys, "parts": list(parts)}))
+        log.info("Wrote %s", self.folder.path)
+        return self.read("rows")
 
     def rows(self) -> DataFrame:
-        return self._read("rows")
+        return self.read("rows", "kept") if "kept" in self.parts else self.read("rows")
 
     def replaced_keys(self) -> DataFrame:
-        return self._read("replaced" if self.lists_replaced else "rows").select(*self.keys)
+        return self.read("replaced" if "replaced" in self.parts else "rows").select(*self.keys)
 
-    def _read(self, part: str) -> DataFrame:
-        return self.folder.spark.read.schema(StructType.fromJson(self.schema)).parquet((self.folder / part).path)
+    def read(self, *parts: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(StructType.fromJson(self.schema))
+        return reader.parquet(*((self.folder / part).path for part in parts))
 
 
 class Table:
@@ -83,24 +103,26 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(rows, [], None)
+        return _Write.begin(self.folder, rows).commit()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
         """Replace all rows of some keys by ``rows``, and return those as read back.
 
         The keys are the ones in ``replaced``, which must cover those of ``rows`` and may name more to
-        clear them; by default they are those of ``rows``. Only the change is written. After
-        ``MAX_UPSERTS`` changes the table is written whole again, which keeps reads to one join.
+        clear them; by default they are those of ``rows``. Usually only the change is written. A large
+        change, or one of too many, takes the surviving rows along and so holds the whole table again.
         """
         writes = self._writes_in_force()
         if not writes:
             return self.replace(rows)
         if writes[-1].keys not in ([], list(keys)):
             raise ValueError(f"{self.folder.path} is keyed by {writes[-1].keys}, not by {list(keys)}")
-        written = self._write(rows, list(keys), replaced)
-        if len(writes) >= MAX_UPSERTS:
-            self.replace(self.read())
-        return written
+        write = _Write.begin(self.folder, rows)
+        is_large = write.folder.size() > MAX_UPSERT_SHARE * sum(earlier.folder.size() for earlier in writes)
+        if is_large or len(writes) >= MAX_UPSERTS:
+            gone = write.rows() if replaced is None else replaced
+            return write.commit(kept=drop_matching(self.read(), gone, keys, null_safe=True))
+        return write.commit(keys) if replaced is None else write.commit(keys, replaced=replaced.select(*keys))
 
     def revise(self, touched: DataFrame, change: Step, *, initial: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply ``change``, which alters only rows whose key is in ``touched``; return the rows before and after.
@@ -120,16 +142,6 @@ class Table:
         paths = [(self.folder / name).path for name in _numbered(self.folder)]
         return [path for path in paths if writes and path < writes[0].folder.path]
 
-    def _write(self, rows: DataFrame, keys: list[str], replaced: DataFrame | None) -> DataFrame:
-        folder = _next_numbered(self.folder)
-        rows.write.parquet((folder / "rows").path)
-        if replaced is not None:
-            replaced.select(*keys).write.parquet((folder / "replaced").path)
-        commit = {"schema": rows.schema.jsonValue(), "keys": keys, "lists_replaced": replaced is not None}
-        folder.create_text(COMMIT_FILE, json.dumps(commit))
-        log.info("Wrote %s", folder.path)
-        return _Write(folder, **commit).rows()
-
     def _writes_in_force(self) -> list[_Write]:
         """The latest whole write and the upserts after it, oldest first."""
         writes: list[_Write] = []
