@@ -25,6 +25,11 @@ def primary_books(ref_data: DataFrame) -> DataFrame:
     return _listed(ref_data, "BOOK").where(IS_PRIMARY)
 
 
+def listed_books(ref_data: DataFrame) -> DataFrame:
+    """Only the ids on the primary system's book list."""
+    return primary_books(ref_data).select("src_book_id")
+
+
 def structured_books(ref_data: DataFrame) -> DataFrame:
     """The distinct books whose transit belongs to a direct child of a structured-rates unit."""
     units = _listed(ref_data, "MANAGEMENT").where(STRUCTURED_UNITS)

@@ -42,11 +42,11 @@ def rules_reaching(
     """
     keys = [*HOLDER, *codes]
     tasks = shuffle_partitions(targets.sparkSession)
+    holders = _with_holders(targets.repartition(tasks, "rss_product_id"))
     if fits_broadcast(rules):
-        holders = _with_holders(targets.repartition(tasks, "rss_product_id"))
         return join(holders, F.broadcast(rules), keys, where=where).drop("place")
     salt = f"if(place BETWEEN 1 AND {WIDE_LEVELS}, pmod(xxhash64(rss_product_id), {tasks}), 0)"
-    holders = _with_holders(targets).withColumn("salt", F.expr(salt))
+    holders = holders.withColumn("salt", F.expr(salt))
     copies = join(holders.select(*HOLDER, "salt").distinct(), rules, HOLDER)
     return join(holders, copies, [*keys, "salt"], where=where).drop("place", "salt")
 

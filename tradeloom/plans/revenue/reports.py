@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import job
 from tradeloom.functions import named, total
 from tradeloom.operators.joins import flag_matching, lookup
-from tradeloom.plans.dimensions.books import primary_books
+from tradeloom.plans.dimensions.books import listed_books
 from tradeloom.plans.products.hierarchy import LEVELS
 from tradeloom.plans.revenue.multipliers import RISK_CASE, risk_schedules, with_risk_multipliers
 from tradeloom.plans.trades.mapping import mapped_trades
@@ -66,7 +66,7 @@ def product_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the books whose trades fall through every rule to the default product, with the revenue at stake."""
     inputs = Inputs(spark, data_dir)
-    return unmapped_by_book(mapped_trades(inputs), primary_books(inputs["ref_data"]))
+    return unmapped_by_book(mapped_trades(inputs), listed_books(inputs["ref_data"]))
 
 
 @job

@@ -155,7 +155,8 @@ def map_products(trades: DataFrame, rules: ProductRules) -> DataFrame:
 
 def mapped_trades(inputs: Inputs, flags: DataFrame | None = None) -> DataFrame:
     """The primary system's good rows of the lake feed with clean codes, their product and its ``flags``."""
-    return map_products(normalised_trades(inputs), product_rules(inputs, flags=flags))
+    both = run_together(inputs.spark, lambda: normalised_trades(inputs), lambda: product_rules(inputs, flags=flags))
+    return map_products(*both)
 
 
 @job

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD, IS_PRIMARY
 from tradeloom.operators.joins import fits_broadcast, flag_matching, union_all
-from tradeloom.plans.dimensions.books import primary_books
-from tradeloom.sources import Inputs
+from tradeloom.plans.dimensions.books import listed_books
+from tradeloom.sources import Inputs, sized_lookup
 
 # Books that only pass trades through; the real book is written in the third long note.
 IS_PASS_THROUGH = "src_book_id IN ('HKNONCRE', 'KFICCRRA', 'HFICTAIW', 'KFICTAIW', 'KT', 'HKCORPS1', 'NCREASA2')"
@@ -64,7 +64,7 @@ def redirect_books(trades: DataFrame, books: DataFrame) -> DataFrame:
 def normalised_trades(inputs: Inputs) -> DataFrame:
     """The primary system's good rows of the lake feed with clean codes."""
     trades = with_default_codes(primary_trades(inputs["landing_lake"]))
-    return redirect_books(trades, primary_books(inputs["ref_data"]))
+    return redirect_books(trades, sized_lookup(listed_books(inputs["ref_data"])))
 
 
 @job

@@ -7,7 +7,7 @@ from tradeloom.functions import AMOUNT
 from tradeloom.operators.joins import fits_broadcast, join
 from tradeloom.operators.running import with_row_numbers
 from tradeloom.operators.wide import via_distinct_keys, with_rest_packed
-from tradeloom.plans.dimensions.books import primary_books
+from tradeloom.plans.dimensions.books import listed_books
 from tradeloom.plans.trades.channels import channel_rules, classify_channels
 from tradeloom.plans.trades.mapping import map_products, product_rules
 from tradeloom.plans.trades.normalise import primary_trades, redirect_books, with_default_codes
@@ -79,7 +79,7 @@ def stage_trades(trades: DataFrame, inputs: Inputs, extracts: DataFrame | None =
     flags, systems_of = product_families(inputs["product_tree"]), None if extracts is None else trades
     books, channels, rules = run_together(
         inputs.spark,
-        lambda: materialize(primary_books(inputs["ref_data"]).select("src_book_id")),
+        lambda: materialize(listed_books(inputs["ref_data"])),
         lambda: materialize(channel_rules(inputs["ref_data"])),
         lambda: product_rules(inputs, trades=systems_of, flags=flags, prepare=materialize),
     )
