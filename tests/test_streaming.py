@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.dirty_tables import TICK, dirty_tables
-from tests.support import assert_as_defined, deliver
-from tradeloom.sources import Table
+from tests.support import assert_as_defined, assert_same_rows, bag, deliver
+from tradeloom.sources import Inputs, Table
+from tradeloom.streaming.copies import thin_copies
 from tradeloom.streaming.monitors import stream_batch_admission, stream_feed_daily_counts
 from tradeloom.streaming.runner import Pace
 from tradeloom.streaming.store import stream_current_trade_upsert, stream_superseded_delete
@@ -53,6 +54,19 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, make_i
     assert_as_defined(job(spark, data_dir, out_dir, FILE_BY_FILE), data_dir, job.__name__)
 
 
+def test_a_flood_of_copies_is_thinned_before_any_shuffle_and_no_key_is_lost(spark):
+    # Neighbouring numbers of this size are equal as floating-point values.
+    rows = spark.range(0, 3000, numPartitions=2).selectExpr(f"if(id % 3 = 0, NULL, {2**60} + id) AS key")
+    assert_same_rows(thin_copies(rows, ["key"]), [*bag(rows), (None,)])
+
+
+def test_first_deliveries_are_kept_whole(spark, dirty_dir, out_dir):
+    keys = stream_landing_dedup(spark, dirty_dir, out_dir)
+    landed = Inputs(spark, dirty_dir)["landing_lake"]
+    kept = bag(spark.read.parquet(f"{out_dir}/first_deliveries").select(*landed.columns))
+    assert kept.total() == keys.count() and kept <= bag(landed)
+
+
 def test_a_note_matches_up_to_exactly_a_week_away_on_every_day_of_a_span(spark, make_inputs):
     week, trades, notes = timedelta(days=7), [], []
     for day in range(15):

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.operators.wide import with_rest_packed
 from tradeloom.plans.trades.mapping import new_issue_notes
 from tradeloom.plans.trades.normalise import primary_trades
 from tradeloom.plans.trades.stage import stage_trades
 from tradeloom.sources import Inputs, Warehouse
+from tradeloom.streaming.copies import first_per_key
 from tradeloom.streaming.runner import CATCH_UP, Pace, append_to
 
 DELIVERY_KEY = ["message_id", "src_system_cd", "rss_trade_sk", "src_last_update_dt", "extract_dt"]
@@ -46,7 +48,8 @@ def stream_landing_dedup(
 
     The table holds whole rows; the result lists the columns that identify a delivery.
     """
-    firsts = Inputs(spark, data_dir).stream("landing_lake", pace.files_per_batch).dropDuplicates(DELIVERY_KEY)
+    landed = Inputs(spark, data_dir).stream("landing_lake", pace.files_per_batch)
+    firsts = with_rest_packed(landed, DELIVERY_KEY, lambda rows: first_per_key(rows, DELIVERY_KEY))
     return append_to(firsts, Warehouse(spark, out_dir), "first_deliveries", pace).select(*DELIVERY_KEY)
 
 
