@@ -7,11 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, defined_result, rows_of, run_sql
+from tests.support import assert_as_defined, assert_same_rows, defined_result, rows_of, run_sql
 from tradeloom.plans.flows.documents import flow_file_load
 from tradeloom.plans.flows.execute import flow_execute, step_table
 from tradeloom.plans.flows.export import flow_job_export
 from tradeloom.plans.flows.queries import NotReadOnly, condition_holds, read_only_query, step_session
+from tradeloom.plans.flows.route import flow_route
 from tradeloom.plans.flows.tasks import flow_selectors, flow_task_plan
 from tradeloom.sources import Warehouse
 
@@ -93,6 +94,20 @@ def test_one_flow_gives_each_system_the_tasks_that_its_data_calls_for(spark, mak
     assert_same_rows(counts, [("idle", 1), ("empty", 5), ("full", 12)])
 
 
+def test_a_flow_of_many_hundred_steps_is_walked_to_its_end_or_around_its_loop(spark, make_inputs):
+    steps = straight_flow({f"step{number}": "SELECT 1" for number in range(700)})
+    steps[-2]["next_branches"] = [{"test": "notexist", "probe": "ready", "outcome": "step3"}]
+    data_dir = make_inputs(flow_step=steps, etl_control=[extract("ready"), extract("idle", 2, "P")])
+    assert_as_defined(flow_route(spark, data_dir), data_dir, "flow_route")
+
+
+@pytest.mark.parametrize("single_steps", [1, 6])
+def test_walks_that_are_followed_step_by_step_at_first_come_out_the_same(spark, dirty_dir, monkeypatch, single_steps):
+    monkeypatch.setattr("tradeloom.plans.flows.route.MAX_DECIDED_STEPS", 0)
+    monkeypatch.setattr("tradeloom.plans.flows.route.MAX_PACKED_STEPS", single_steps)
+    assert_as_defined(flow_route(spark, dirty_dir), dirty_dir, "flow_route")
+
+
 def test_every_system_has_a_selection_or_is_reported_as_unfinished(spark, dirty_dir, out_dir):
     flow_task_plan(spark, dirty_dir, out_dir)
     flow_selectors(spark, dirty_dir, out_dir)

@@ -12,6 +12,11 @@ from tradeloom.plans.flows.gates import END, PROBE_COLUMNS, START, named_steps,
 from tradeloom.sources import Inputs, materialize
 
 MAX_PACKED_STEPS = 256
+# If deciding every step of the long flows for every case gives more rows, walks are followed step by step first.
+MAX_DECIDED_STEPS = 2_000_000
+
+# Systems that agree in all of these take the same walk.
+CASE = ["flow_id", *PROBE_COLUMNS.values()]
 
 
 def route_systems(systems: DataFrame, steps: DataFrame) -> DataFrame:
@@ -58,26 +63,36 @@ def _walk_in_one_row(systems: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _walk_by_joins(systems: DataFrame, steps: DataFrame) -> DataFrame:
-    """A long flow stays spread over rows, and is walked once for all systems with the same counts."""
-    case = ["flow_id", *PROBE_COLUMNS.values()]
-    cases = systems.select(*case).distinct()
-    links = materialize(
-        join(cases, steps, ["flow_id"]).selectExpr(
-            *case, "step_nm AS node", f"{outcome_of('next_branches', 'next_else')} AS target"
-        )
-    )
-    visits = visit_order(cases.withColumn("node", F.lit(START)), links, case)
+    """A long flow stays spread over rows, and is walked once for all systems of a case."""
+    cases = systems.select(*CASE).distinct()
+    links = _decided_links(cases, materialize(steps.withColumnRenamed("step_nm", "node")))
+    visits = visit_order(cases.withColumn("node", F.lit(START)), links, CASE)
     names = union_all(
         [
-            cases.selectExpr(*case, "1 AS position", f"'{START}' AS step_nm"),
-            join(visits, links, [*case, "node"]).selectExpr(*case, "position + 1 AS position", "target AS step_nm"),
+            cases.selectExpr(*CASE, "1 AS position", f"'{START}' AS step_nm"),
+            join(visits, links, [*CASE, "node"]).selectExpr(*CASE, "position + 1 AS position", "target AS step_nm"),
         ]
     )
-    last = greatest_row(names, case, ["position", "step_nm"]).selectExpr(*case, "position AS length", "step_nm AS node")
-    endings = flag_matching(last, links, [*case, "node"], "is_step").select(
-        *case, "length", _ending("node", "is_step").alias("ending")
+    last = greatest_row(names, CASE, ["position", "step_nm"]).selectExpr(*CASE, "position AS length", "step_nm AS node")
+    endings = flag_matching(last, links, [*CASE, "node"], "is_step").select(
+        *CASE, "length", _ending("node", "is_step").alias("ending")
     )
-    return join(join(systems, endings, case), names, case)
+    return join(join(systems, endings, CASE), names, CASE)
+
+
+def _decided_links(cases: DataFrame, steps: DataFrame) -> DataFrame:
+    """For each case, the ``target`` of at least every ``node`` on its walk."""
+    target = F.expr(outcome_of("next_branches", "next_else"))
+    (rows,) = join(cases, steps.groupBy("flow_id").count(), ["flow_id"]).selectExpr("coalesce(sum(count), 0)").first()
+    taken, walking = [], cases.selectExpr("*", f"'{START}' AS node", f"array('{START}') AS path")
+    while rows > MAX_DECIDED_STEPS and len(taken) < MAX_PACKED_STEPS and not walking.isEmpty():
+        arrived = join(walking, steps, ["flow_id", "node"])
+        taken.append(materialize(arrived.select(*walking.columns, target.alias("target"))))
+        onward = taken[-1].where("NOT array_contains(path, target)")
+        walking = onward.selectExpr(*CASE, "target AS node", "array_append(path, target) AS path")
+    unfinished = join(walking.select(*CASE), steps, ["flow_id"]).withColumn("target", target)
+    links = union_all(part.select(*CASE, "node", "target") for part in [unfinished, *taken])
+    return materialize(links.distinct() if taken else links)
 
 
 @job
