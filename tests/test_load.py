@@ -61,14 +61,18 @@ def test_a_load_that_fails_in_one_step_after_another_ends_like_an_unbroken_one(s
         raise OSError("lost the cluster")
 
     warehouse = Warehouse(spark, out_dir)
-    for step in ("stage_trades", "publish_grids"):
+    for step in ("stage_trades", "publish_grids", "purge_store"):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
             patch.setattr(run, step, fail)
             trade_load_all_systems(spark, dirty_dir, out_dir)
         assert_same_rows(warehouse["etl_log"].read(), loaded["etl_log"].read())
         assert warehouse["stage"].exists() == (step != "stage_trades")
+        assert not warehouse["finished_loads"].exists()
     trade_load_all_systems(spark, dirty_dir, out_dir)
     assert contents(warehouse) == contents(loaded)
+    assert [report["error_code"] for report in warehouse.reports("trade_load/purge")] == [0, 0, -30, 0]
+    admitted = loaded["load_verdicts"].read().where("may_load")
+    assert_same_rows(warehouse["finished_loads"].read().select("extract_id"), admitted.select("extract_id"))
 
 
 def test_systems_loaded_one_by_one_get_the_rows_of_a_joint_load(spark, loaded, dirty_dir, out_dir):
@@ -81,6 +85,15 @@ def test_systems_loaded_one_by_one_get_the_rows_of_a_joint_load(spark, loaded, d
         assert_same_rows(warehouse[table].read(), loaded[table].read().where("src_system_cd IN ('KESTO', 'TOME')"))
 
 
+def test_the_primary_system_can_be_loaded_and_purged_from_the_direct_feed(spark, dirty_dir, make_inputs, out_dir):
+    tables = dirty_tables(seed=1)
+    as_lake = [{**row, "is_processed_trade": "N"} for row in tables["landing_direct"]]
+    twin_dir = make_inputs(**tables | {"landing_lake": as_lake})
+    staged = trade_load_one_system(spark, dirty_dir, out_dir, provider="OTIS")
+    assert_as_defined(staged, twin_dir, "trade_load_one_system")
+    assert_as_defined(Warehouse(spark, out_dir)["trade_store"].read(), twin_dir, "superseded_trades_delete")
+
+
 def test_a_missing_fallback_member_stops_every_system_before_any_change(spark, make_inputs, out_dir):
     data_dir = make_inputs(**dirty_tables(seed=2) | {"fx_rates": []})
     assert trade_load_all_systems(spark, data_dir, out_dir).isEmpty()

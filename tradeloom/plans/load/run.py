@@ -1,9 +1,10 @@
 """The trade load: admit, mark the log, publish grids, purge the store, seed rates and stage the trades."""
 
 import time
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
@@ -12,7 +13,7 @@ from tradeloom.functions import AMOUNT, named
 from tradeloom.operators.joins import union_all
 from tradeloom.plans.control.admission import of_system
 from tradeloom.plans.control.preconditions import VERDICT_TABLE, load_verdicts
-from tradeloom.plans.control.run_log import LOG_TABLE, mark_begun
+from tradeloom.plans.control.run_log import LOG_TABLE, PLACEHOLDER, mark_begun
 from tradeloom.plans.dimensions.currency import seed_identity_rates
 from tradeloom.plans.grids.publish import GRID_TABLES, publish_grids
 from tradeloom.plans.landing.feeds import conformed_rows
@@ -23,10 +24,13 @@ from tradeloom.sources import Inputs, Warehouse
 from tradeloom.sources.schemas import no_rows
 
 STAGE_TABLE = "stage"
+FINISHED_TABLE = "finished_loads"
 
 # What a load does once its systems are admitted. The placeholders come first, so every stop leaves them behind.
 # The other steps write separate tables and run side by side.
 STEPS = ("placeholders", "grids", "purge", "rates", "stage")
+# The codes that operators' alerts expect when one of these steps fails; any other has the placeholder's.
+STEP_ERROR_CODES = {"purge": -30, "rates": -70}
 
 # What a load returns of the rows that it staged.
 SUMMARY = {
@@ -57,48 +61,55 @@ def run_load(
     Each table changes in one commit, and each step gives the same tables however often it runs. A run that
     stopped anywhere is therefore restarted by running it again: the verdicts, grids and stage rows that
     it left are replaced, and its changes to the log, the store and the rates are found already made.
+    An extract that has a placeholder in the log but no row in ``finished_loads`` needs such a restart.
     """
-    first, *others = STEPS[: STEPS.index(stop_after) + 1]
     inputs.check(*FEED_TABLES.values())
     verdicts = warehouse[VERDICT_TABLE].upsert(load_verdicts(inputs, system, provider), ["source_system_code"])
     extracts = verdicts.where("may_load")
-    primary_feeds = [row.feed for row in extracts.where(of_system(PRIMARY_SYSTEM)).select("feed").take(1)]
-    if not primary_feeds and extracts.isEmpty():
+    primary = extracts.where(of_system(PRIMARY_SYSTEM)).first()
+    if primary is None and extracts.isEmpty():
         return None
     actions = {
         "placeholders": lambda: mark_begun(inputs, warehouse, extracts),
         "grids": lambda: publish_grids(inputs, warehouse, extracts),
-        "purge": lambda: _purge(inputs, warehouse, primary_feeds),
+        "purge": lambda: purge_store(inputs, warehouse, inputs[FEED_TABLES[primary.feed]]) if primary else None,
         "rates": lambda: seed_identity_rates(inputs, warehouse),
-        "stage": lambda: _stage(inputs, warehouse, extracts, _candidates(inputs, system, primary_feeds)),
+        "stage": lambda: _stage(inputs, warehouse, extracts, _candidates(inputs, system, primary)),
     }
-
-    def run_step(step: str) -> DataFrame | None:
-        started = time.monotonic()
-        written = actions[step]()
-        warehouse.report(f"trade_load/{step}", {"elapsed_ms": int((time.monotonic() - started) * 1000)})
-        return written
-
-    run_step(first)
-    written = dict(zip(others, run_together(inputs.spark, *[partial(run_step, step) for step in others])))
-    return written.get("stage")
+    first, *others = [partial(_reported, warehouse, step, actions[step]) for step in STEPS]
+    first()
+    results = run_together(inputs.spark, *others[: STEPS.index(stop_after)])
+    if stop_after != STEPS[-1]:
+        return None
+    finished = extracts.selectExpr("source_system_code", "extract_id", "current_timestamp() AS finished_at")
+    warehouse[FINISHED_TABLE].upsert(finished, ["source_system_code"])
+    return results[-1]
 
 
-def _purge(inputs: Inputs, warehouse: Warehouse, primary_feeds: list[str]) -> None:
-    for feed in primary_feeds:
-        purge_store(inputs, warehouse, inputs[FEED_TABLES[feed]])
+def _reported(warehouse: Warehouse, step: str, action: Callable[[], DataFrame | None]) -> DataFrame | None:
+    started, error_code = time.monotonic(), STEP_ERROR_CODES.get(step, PLACEHOLDER["log_code"])
+    try:
+        result = action()
+        error_code = 0
+        return result
+    finally:
+        elapsed_ms = int((time.monotonic() - started) * 1000)
+        warehouse.report(f"trade_load/{step}", {"error_code": error_code, "elapsed_ms": elapsed_ms})
 
 
-def _candidates(inputs: Inputs, system: str | None, primary_feeds: list[str]) -> DataFrame:
+def _candidates(inputs: Inputs, system: str | None, primary: Row | None) -> DataFrame:
     """Most landed rows are the primary system's, so those that it does not load are left out at the scan."""
-    trades = conformed_rows(inputs).where(IS_GOOD)
-    trades = trades.where((F.col("src_system_cd") != PRIMARY_SYSTEM) | F.col("feed").isin(primary_feeds))
-    return trades if system is None else trades.where(F.col("src_system_cd") == system)
+    wanted = F.col("src_system_cd") != PRIMARY_SYSTEM
+    if primary is not None:
+        wanted |= F.col("feed") == primary.feed
+    if system is not None:
+        wanted &= F.col("src_system_cd") == system
+    return conformed_rows(inputs).where(IS_GOOD).where(wanted)
 
 
 def _stage(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame, trades: DataFrame) -> DataFrame:
-    systems = extracts.selectExpr("source_system_code AS src_system_cd")
-    return warehouse[STAGE_TABLE].upsert(stage_trades(trades, inputs, extracts), ["src_system_cd"], systems)
+    loads = extracts.selectExpr("source_system_code AS src_system_cd", "feed", "extract_id")
+    return warehouse[STAGE_TABLE].upsert(stage_trades(trades, inputs, loads), ["src_system_cd"], replaced=loads)
 
 
 def _summary(spark: SparkSession, staged: DataFrame | None) -> DataFrame:

@@ -70,26 +70,25 @@ STAGE_COLUMNS = [
 ]
 
 
-def stage_trades(trades: DataFrame, inputs: Inputs, extracts: DataFrame | None = None) -> DataFrame:
+def stage_trades(trades: DataFrame, inputs: Inputs, loads: DataFrame | None = None) -> DataFrame:
     """Enrich the primary system's good landed rows into stage rows. Also works on a stream.
 
-    With ``extracts``, the rows of each extract's system and ``feed`` are staged, under its ``extract_id``.
+    With ``loads``, the rows of each ``src_system_cd`` and ``feed`` in it are staged, under its ``extract_id``.
     The lookups are built now, once. If all can be broadcast the wide rows are not shuffled at all.
     """
-    flags, systems_of = product_families(inputs["product_tree"]), None if extracts is None else trades
+    flags = product_families(inputs["product_tree"])
     books, channels, rules = run_together(
         inputs.spark,
         lambda: materialize(listed_books(inputs["ref_data"])),
         lambda: materialize(channel_rules(inputs["ref_data"])),
-        lambda: product_rules(inputs, trades=systems_of, flags=flags, prepare=materialize),
+        lambda: product_rules(inputs, trades=None if loads is None else trades, flags=flags, prepare=materialize),
     )
     lookups, key, columns = [books, rules.by_book, rules.by_trade], MAPPING_KEY, STAGE_COLUMNS
-    if extracts is not None:
-        extracts = extracts.selectExpr("source_system_code AS src_system_cd", "feed", "extract_id")
-        lookups, key, columns = [*lookups, extracts], [*key, "feed"], ["extract_id", *columns]
+    if loads is not None:
+        lookups, key, columns = [*lookups, loads], [*key, "feed"], ["extract_id", *columns]
 
     def with_product(rows: DataFrame) -> DataFrame:
-        admitted = rows if extracts is None else join(rows, extracts, ["src_system_cd", "feed"])
+        admitted = rows if loads is None else join(rows, loads, ["src_system_cd", "feed"])
         return map_products(redirect_books(admitted, books), rules)
 
     def labelled(rows: DataFrame) -> DataFrame:

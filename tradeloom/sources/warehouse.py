@@ -17,8 +17,8 @@ log = logging.getLogger(__name__)
 
 COMMIT_FILE = "commit.json"
 
-# Readers skip replaced rows only while the upserts are few, and each is small against what came before it.
-MAX_UPSERTS = 16
+# Readers skip replaced rows only while the upserts are few, and together small against the last whole write.
+MAX_UPSERTS = 64
 MAX_UPSERT_SHARE = 0.5
 
 
@@ -109,8 +109,8 @@ class Table:
         """Replace all rows of some keys by ``rows``, and return those as read back.
 
         The keys are the ones in ``replaced``, which must cover those of ``rows`` and may name more to
-        clear them; by default they are those of ``rows``. Usually only the change is written. A large
-        change, or one of too many, takes the surviving rows along and so holds the whole table again.
+        clear them; by default they are those of ``rows``. Usually only the change is written. Once the
+        changes have piled up, it takes the surviving rows along and so holds the whole table again.
         """
         writes = self._writes_in_force()
         if not writes:
@@ -118,8 +118,8 @@ class Table:
         if writes[-1].keys not in ([], list(keys)):
             raise ValueError(f"{self.folder.path} is keyed by {writes[-1].keys}, not by {list(keys)}")
         write = _Write.begin(self.folder, rows)
-        is_large = write.folder.size() > MAX_UPSERT_SHARE * sum(earlier.folder.size() for earlier in writes)
-        if is_large or len(writes) >= MAX_UPSERTS:
+        whole, *changes = (each.folder.size() for each in [*writes, write])
+        if len(changes) >= MAX_UPSERTS or sum(changes) > MAX_UPSERT_SHARE * whole:
             gone = write.rows() if replaced is None else replaced
             return write.commit(kept=drop_matching(self.read(), gone, keys, null_safe=True))
         return write.commit(keys) if replaced is None else write.commit(keys, replaced=replaced.select(*keys))
