@@ -100,8 +100,13 @@ def stage_trades(trades: DataFrame, inputs: Inputs, loads: DataFrame | None = No
 
 
 def with_stage_ids(trades: DataFrame) -> DataFrame:
-    """Add ``id``, which numbers each system's rows from 1 in trade and update order."""
-    return with_row_numbers(trades, ["src_system_cd"], STAGE_ORDER, "id")
+    """Add ``id``, which numbers each system's rows from 1 in trade and update order.
+
+    Rows that tie but differ in further columns are ordered by a hash of these, so that their ids repeat too.
+    """
+    others = [column for column in trades.columns if column not in STAGE_ORDER]
+    hashed = trades.selectExpr("*", f"xxhash64({', '.join(others)}) AS content")
+    return with_row_numbers(hashed, ["src_system_cd"], [*STAGE_ORDER, "content"], "id").drop("content")
 
 
 @job
