@@ -7,10 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.dirty_tables import TICK, dirty_tables
 from tests.support import assert_as_defined, assert_same_rows, bag, deliver
-from tradeloom.sources import Inputs, Table
+from tradeloom.sources import Inputs, Table, Warehouse
 from tradeloom.streaming.copies import thin_copies
 from tradeloom.streaming.monitors import stream_batch_admission, stream_feed_daily_counts
-from tradeloom.streaming.runner import Pace
+from tradeloom.streaming.runner import Pace, state_layout
 from tradeloom.streaming.store import stream_current_trade_upsert, stream_superseded_delete
 from tradeloom.streaming.trades import stream_landing_dedup, stream_trade_enrich, stream_trade_exception_match
 
@@ -37,6 +37,21 @@ def test_rows_out_of_order_and_across_a_restart_give_the_defined_result(spark, m
     assert_as_defined(job(spark, data_dir, out_dir, FILE_BY_FILE), data_dir, job.__name__)
 
 
+@pytest.mark.parametrize("job", STREAMED_TABLES)
+def test_a_stream_may_start_before_any_file_and_be_run_again_without_a_new_one(spark, tmp_path, out_dir, job):
+    tables, data_dir = dirty_tables(seed=3), str(tmp_path)
+    for table, rows in tables.items():
+        (tmp_path / f"{table}.parquet").mkdir()
+        if table not in STREAMED_TABLES[job]:
+            deliver(data_dir, table, rows)
+    rows_at_first = len(tables["trade_store"]) if job is stream_superseded_delete else 0
+    for table in STREAMED_TABLES[job]:
+        assert job(spark, data_dir, out_dir).count() == rows_at_first
+        deliver(data_dir, table, tables[table])
+    job(spark, data_dir, out_dir)
+    assert_as_defined(job(spark, data_dir, out_dir), data_dir, job.__name__)
+
+
 @pytest.mark.parametrize("job", [stream_feed_daily_counts, stream_superseded_delete])
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, make_inputs, out_dir, job):
     tables = dirty_tables(seed=3)
@@ -67,6 +82,24 @@ def test_first_deliveries_are_kept_whole(spark, dirty_dir, out_dir):
     assert kept.total() == keys.count() and kept <= bag(landed)
 
 
+def test_hot_trades_are_salted_and_keep_their_salts_when_others_take_over(spark, make_inputs, out_dir):
+    def renamed(table: str, trade_id: str) -> list[dict]:
+        return [{**row, "src_trade_id": trade_id} for row in tables[table]]
+
+    tables = dirty_tables(seed=3)
+    data_dir = make_inputs(
+        landing_lake=tables["landing_lake"] + renamed("landing_lake", "T1"),
+        trade_exception=tables["trade_exception"] + renamed("trade_exception", "T1") + renamed("trade_exception", "T2"),
+    )
+    stream_trade_exception_match(spark, data_dir, out_dir)
+    for table, trade_id in {"landing_lake": "T2", "trade_exception": "T3"}.items():
+        deliver(data_dir, table, renamed(table, trade_id))
+        pairs = stream_trade_exception_match(spark, data_dir, out_dir)
+        assert_as_defined(pairs, data_dir, "stream_trade_exception_match")
+    salts = state_layout(Warehouse(spark, out_dir), "trade_note_matches", dict)
+    assert (salts["left"].keys(), salts["right"].keys()) == ({"T1"}, {"T1", "T2"})
+
+
 def test_a_note_matches_up_to_exactly_a_week_away_on_every_day_of_a_span(spark, make_inputs):
     week, trades, notes = timedelta(days=7), [], []
     for day in range(15):

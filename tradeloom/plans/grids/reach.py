@@ -40,8 +40,8 @@ def rules_reaching(
     tasks that each have a share of the products, and later steps by product need no shuffle. Otherwise the
     wide holders are salted by product, and their rules are copied to each salt that occurs.
     """
-    keys = [*HOLDER, *codes]
-    tasks = shuffle_partitions(targets.sparkSession)
+    keys, spark = [*HOLDER, *codes], targets.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(targets) else shuffle_partitions(spark)
     holders = _with_holders(targets.repartition(tasks, "rss_product_id"))
     if fits_broadcast(rules):
         return join(holders, F.broadcast(rules), keys, where=where).drop("place")

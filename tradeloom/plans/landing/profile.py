@@ -65,7 +65,7 @@ def lag_quantiles(landed: DataFrame) -> DataFrame:
 
 
 def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values that hold about 1 percent of the rows or more, for each text column."""
+    """The non-null values that hold about 1 percent of ``all_rows`` or more, for each text column."""
     candidates = int(2 / HEAVY_SHARE)
     sketches = {column: f"approx_top_k({column}, {candidates}, {FREQUENCY_COUNTERS})" for column in columns}
     return (
@@ -74,7 +74,6 @@ def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .unpivot("all_rows", list(columns), "column_nm", "frequent")
         .selectExpr("all_rows", "column_nm", "inline(frequent) AS (key_value, estimated_rows)")
         .where(f"key_value IS NOT NULL AND estimated_rows >= {HEAVY_SHARE} * all_rows")
-        .drop("all_rows")
     )
 
 
@@ -94,4 +93,4 @@ def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the books, trades, clients and securities that dominate the lake feed and skew its lookups."""
-    return heavy_values(Inputs(spark, data_dir)["landing_lake"], JOIN_COLUMNS)
+    return heavy_values(Inputs(spark, data_dir)["landing_lake"], JOIN_COLUMNS).drop("all_rows")

@@ -1,5 +1,6 @@
 """Starts a stream with its checkpoint beside its table, so that starting it again resumes it."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -7,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradeloom.sources import Warehouse, scratch_scope
+from tradeloom.sources.files import Folder
 from tradeloom.sources.schemas import no_rows
 
+LAYOUT_FILE = "layout.json"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -51,8 +55,20 @@ def apply_batches(
     _run(rows.writeStream.outputMode("update").foreachBatch(apply_and_tidy), warehouse, name, pace)
 
 
+def state_layout(warehouse: Warehouse, name: str, choose: Callable[[], dict]) -> dict:
+    """A choice that a stream's state depends on. It is made at the first start and kept in the checkpoint."""
+    folder = _checkpoint(warehouse, name)
+    if not folder.has_file(LAYOUT_FILE):
+        folder.create_text(LAYOUT_FILE, json.dumps(choose()))
+    return json.loads(folder.read_text(LAYOUT_FILE))
+
+
+def _checkpoint(warehouse: Warehouse, name: str) -> Folder:
+    return warehouse.folder / "checkpoints" / name
+
+
 def _run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
-    writer = writer.option("checkpointLocation", (warehouse.folder / "checkpoints" / name).path)
+    writer = writer.option("checkpointLocation", _checkpoint(warehouse, name).path)
     if pace.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

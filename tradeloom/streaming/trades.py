@@ -1,7 +1,6 @@
 """Passing landed trades on: once each, enriched, and matched with their exceptions."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.operators.wide import with_rest_packed
@@ -10,34 +9,32 @@ from tradeloom.plans.trades.normalise import primary_trades
 from tradeloom.plans.trades.stage import stage_trades
 from tradeloom.sources import Inputs, Warehouse
 from tradeloom.streaming.copies import first_per_key
-from tradeloom.streaming.runner import CATCH_UP, Pace, append_to
+from tradeloom.streaming.runner import CATCH_UP, Pace, append_to, state_layout
+from tradeloom.streaming.salting import Salts, choose_salts, salted_join
 
 DELIVERY_KEY = ["message_id", "src_system_cd", "rss_trade_sk", "src_last_update_dt", "extract_dt"]
 
 MATCH_DAYS = 7
 
 
-def match_notes(landed: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """Pair good trades with the new-issue notes raised on them within a week either side of their update.
+def match_notes(trades: DataFrame, notes: DataFrame, salts: Salts) -> DataFrame:
+    """Pair trades with the notes raised on them within a week either side of their update.
 
     Time is cut into spans of two weeks, and a note is filed under the two that its window touches. With
-    the span in the join key, a trade that is updated constantly spreads over many state partitions and is
-    compared only with notes close in time.
+    the span in the join key, a trade that is updated constantly is compared only with notes close in time.
     """
 
     def span(moment: str, days_later: int = 0) -> str:
         return f"floor((unix_date(CAST({moment} AS date)) + {days_later}) / {2 * MATCH_DAYS})"
 
-    trades = primary_trades(landed).selectExpr(
+    trades = trades.selectExpr(
         "src_trade_id", "rss_trade_sk", "src_last_update_dt", f"{span('src_last_update_dt')} AS span"
     )
-    notes = (
-        new_issue_notes(exceptions)
-        .withColumnRenamed("src_last_update_dt", "noted_dt")
-        .selectExpr("*", f"explode(array({span('noted_dt', -MATCH_DAYS)}, {span('noted_dt', MATCH_DAYS)})) AS span")
+    notes = notes.withColumnRenamed("src_last_update_dt", "noted_dt").selectExpr(
+        "*", f"explode(array({span('noted_dt', -MATCH_DAYS)}, {span('noted_dt', MATCH_DAYS)})) AS span"
     )
-    close = F.expr(f"abs(noted_dt - src_last_update_dt) <= INTERVAL {MATCH_DAYS} DAYS")
-    return trades.join(notes, ["src_trade_id", "span"]).where(close).drop("span")
+    close = f"abs(noted_dt - src_last_update_dt) <= INTERVAL {MATCH_DAYS} DAYS"
+    return salted_join(trades, notes, ["src_trade_id", "span"], salts).where(close).drop("span")
 
 
 @job
@@ -79,8 +76,12 @@ def stream_trade_exception_match(
 ) -> DataFrame:
     """Match trades with new-issue notes as either arrives, so that a note can trigger the trade's remapping.
 
-    The pairs are appended to ``trade_note_matches``.
+    The pairs are appended to ``trade_note_matches``. Trades that dominate either table at the first start
+    are spread over several partitions of the state.
     """
-    inputs = Inputs(spark, data_dir)
-    landed, exceptions = (inputs.stream(table, pace.files_per_batch) for table in ("landing_lake", "trade_exception"))
-    return append_to(match_notes(landed, exceptions), Warehouse(spark, out_dir), "trade_note_matches", pace)
+    inputs, warehouse, name = Inputs(spark, data_dir), Warehouse(spark, out_dir), "trade_note_matches"
+    backlog = primary_trades(inputs["landing_lake"]), new_issue_notes(inputs["trade_exception"])
+    salts = state_layout(warehouse, name, lambda: choose_salts(*backlog, "src_trade_id"))
+    trades = primary_trades(inputs.stream("landing_lake", pace.files_per_batch))
+    notes = new_issue_notes(inputs.stream("trade_exception", pace.files_per_batch))
+    return append_to(match_notes(trades, notes, salts), warehouse, name, pace)
