@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import Step, join
+from tradeloom.operators.joins import Step, fits_broadcast, join
+from tradeloom.session import shuffle_partitions
 from tradeloom.sources.scratch import materialize
 
 # Sizes are estimated from about this many rows of a group at the limit, for an error of some 6 percent.
@@ -26,6 +27,17 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     return join(rows, latest, [*keys, time], "left_semi")
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Divide rows among all cores ahead of a step that multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would leave many narrow rows to a single one.
+    ``key`` must be neither hot nor what the rows were just grouped by, where Spark drops the shuffle.
+    """
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(rows) else shuffle_partitions(spark)
+    return rows.repartition(tasks, key)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
     """Size the groups now, and return the keys of those with more than about ``max_rows`` rows, if any.
 

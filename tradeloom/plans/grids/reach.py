@@ -9,9 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.operators.joins import fits_broadcast, join
+from tradeloom.operators.groups import spread_by
+from tradeloom.operators.joins import fits_broadcast, join, lookup
 from tradeloom.plans.products.hierarchy import LEVELS, PATH
 from tradeloom.session import shuffle_partitions
+from tradeloom.sources import materialize
 
 HOLDER = ["holder_id", "inherited"]
 
@@ -40,15 +42,19 @@ def rules_reaching(
     tasks that each have a share of the products, and later steps by product need no shuffle. Otherwise the
     wide holders are salted by product, and their rules are copied to each salt that occurs.
     """
-    keys, spark = [*HOLDER, *codes], targets.sparkSession
-    tasks = spark.sparkContext.defaultParallelism if fits_broadcast(targets) else shuffle_partitions(spark)
-    holders = _with_holders(targets.repartition(tasks, "rss_product_id"))
+    keys = [*HOLDER, *codes]
     if fits_broadcast(rules):
+        holders = _with_holders(spread_by(targets, "rss_product_id"))
         return join(holders, F.broadcast(rules), keys, where=where).drop("place")
-    salt = f"if(place BETWEEN 1 AND {WIDE_LEVELS}, pmod(xxhash64(rss_product_id), {tasks}), 0)"
-    holders = holders.withColumn("salt", F.expr(salt))
-    copies = join(holders.select(*HOLDER, "salt").distinct(), rules, HOLDER)
-    return join(holders, copies, [*keys, "salt"], where=where).drop("place", "salt")
+    salts = shuffle_partitions(targets.sparkSession)
+    salt = f"if(place BETWEEN 1 AND {WIDE_LEVELS}, 1 + pmod(xxhash64(rss_product_id), {salts}), 0)"
+    holders = _with_holders(targets).withColumn("salt", F.expr(salt))
+    wide = holders.where("salt > 0").groupBy(*HOLDER).agg(F.collect_set("salt").alias("salts"))
+    copies = lookup(rules, materialize(wide), HOLDER).selectExpr(
+        "* EXCEPT (salts)", "explode(array_append(coalesce(salts, array()), 0L)) AS salt"
+    )
+    # Spark underestimates exploded rows. Broadcasting the products would leave each wide rule to one task.
+    return join(holders, copies.hint("merge"), [*keys, "salt"], where=where).drop("place", "salt")
 
 
 def _with_holders(targets: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from tradeloom.plans.revenue.multipliers import (
     with_risk_multipliers,
 )
 from tradeloom.plans.trades.rules import GRID_RULES, IS_AXE, labelled_trades
+from tradeloom.session import run_together
 from tradeloom.sources import Inputs, materialize
 
 # The columns that tell a trade's versions apart; the greatest by them is the latest.
@@ -68,9 +69,13 @@ def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
             "coalesce(src_revenue_sp_markup_amt, 0) AS markup_amt",
         )
     )
-    priced = with_reporting_rate(trades, inputs["fx_rates"])
-    priced = with_adjustment_factors(priced, adjustment_schedules(trades, inputs))
-    priced = with_risk_multipliers(priced, risk_schedules(trades, inputs))
+    rated, adjustments, risks = run_together(
+        inputs.spark,
+        lambda: with_reporting_rate(trades, inputs["fx_rates"]),
+        lambda: adjustment_schedules(trades, inputs),
+        lambda: risk_schedules(trades, inputs),
+    )
+    priced = with_risk_multipliers(with_adjustment_factors(rated, adjustments), risks)
     figures = credit_figures("") | credit_figures("pre_")
     for name, figure in figures.items():
         priced = priced.withColumn(name, figure)
