@@ -1,35 +1,19 @@
-"""Health figures of a delivery from one scan. Tasks exchange fixed-size sketches, never the values."""
-
-from collections.abc import Sequence
+"""Health figures of a delivery, each estimated in one scan."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.catalog import job
 from tradeloom.functions import elapsed_ms, named
+from tradeloom.operators.sketches import MAX_SCAN_TASKS, distinct_estimate, heavy_values
 from tradeloom.plans.landing.feeds import landed_rows
 from tradeloom.sources import Inputs
 
-# One task merges a group's sketches from all scan tasks, so the scan is divided among at most this many.
-MAX_SCAN_TASKS = 16_384
-
-# 2 ** 14 registers give distinct counts a standard error of 0.8 percent.
-DISTINCT_SKETCH_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 2_000
-# With this many counters a frequency is off by less than 0.2 percent of all rows.
-FREQUENCY_COUNTERS = 1_500
-# Midway between the 1 percent that must be reported and the 0.5 percent that must not.
-HEAVY_SHARE = 0.0075
 
 JOIN_COLUMNS = ("src_book_id", "src_trade_id", "src_client_id", "src_security_id")
 
 
-def _distinct_estimate(column: str) -> str:
-    """The sketch skips empty strings, so it is fed with hashes."""
-    hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-    return f"hll_sketch_estimate(hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS}))"
-
-
 def monthly_distinct_counts(landed: DataFrame) -> DataFrame:
     """Rows, and estimated distinct trades, clients and securities, per feed and month of extraction."""
     return (
@@ -38,9 +22,9 @@ def monthly_distinct_counts(landed: DataFrame) -> DataFrame:
         .agg(
             *named(
                 row_count="count(*)",
-                trade_count=_distinct_estimate("rss_trade_sk"),
-                client_count=_distinct_estimate("src_client_id"),
-                security_count=_distinct_estimate("src_security_id"),
+                trade_count=distinct_estimate("rss_trade_sk"),
+                client_count=distinct_estimate("src_client_id"),
+                security_count=distinct_estimate("src_security_id"),
             )
         )
     )
@@ -64,19 +48,6 @@ def lag_quantiles(landed: DataFrame) -> DataFrame:
     )
 
 
-def heavy_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The non-null values that hold about 1 percent of ``all_rows`` or more, for each text column."""
-    candidates = int(2 / HEAVY_SHARE)
-    sketches = {column: f"approx_top_k({column}, {candidates}, {FREQUENCY_COUNTERS})" for column in columns}
-    return (
-        rows.coalesce(MAX_SCAN_TASKS)
-        .agg(*named(all_rows="count(*)", **sketches))
-        .unpivot("all_rows", list(columns), "column_nm", "frequent")
-        .selectExpr("all_rows", "column_nm", "inline(frequent) AS (key_value, estimated_rows)")
-        .where(f"key_value IS NOT NULL AND estimated_rows >= {HEAVY_SHARE} * all_rows")
-    )
-
-
 @job
 def feed_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct trades, clients and securities per feed and month, as a cheap completeness check."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import translate_code
-from tradeloom.plans.landing.profile import heavy_values
+from tradeloom.operators.sketches import heavy_values
 from tradeloom.session import run_together, shuffle_partitions
 
 # For the 'left' and the 'right' side, the number of parts that each of its hot values is cut into.
