@@ -51,8 +51,11 @@ def deliver(folder: Path | str, table: str, rows: list[dict], age: timedelta = t
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(exist_ok=True)
     path = target / f"part-{len(list(target.iterdir())):04d}.parquet"
-    pq.write_table(arrow_table(table, rows), path)
-    os.utime(path, (time.time() - age.total_seconds(),) * 2)
+    # Spark ignores names that start with an underscore, so a running stream never sees half a file.
+    draft = path.with_name(f"_{path.name}")
+    pq.write_table(arrow_table(table, rows), draft)
+    os.utime(draft, (time.time() - age.total_seconds(),) * 2)
+    draft.rename(path)
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:

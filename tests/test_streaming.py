@@ -1,5 +1,7 @@
 """A stream's result does not depend on how its rows arrive or where it is stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -69,6 +71,24 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(spark, make_i
     assert_as_defined(job(spark, data_dir, out_dir, FILE_BY_FILE), data_dir, job.__name__)
 
 
+def test_a_polling_stream_takes_in_new_files_until_it_is_stopped(spark, make_inputs, out_dir):
+    control = dirty_tables(seed=3)["etl_control"]
+    data_dir, table = make_inputs(etl_control=control[::2]), Warehouse(spark, out_dir)["current_verdicts"]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_batch_admission, spark, data_dir, out_dir, Pace(poll_seconds=1))
+        while not (table.exists() or running.done()):
+            time.sleep(0.2)
+        (query,) = spark.streams.active
+        try:
+            deliver(data_dir, "etl_control", control[1::2])
+            # The first call may return after a look for files that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_as_defined(running.result(), data_dir, "stream_batch_admission")
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle_and_no_key_is_lost(spark):
     # Neighbouring numbers of this size are equal as floating-point values.
     rows = spark.range(0, 3000, numPartitions=2).selectExpr(f"if(id % 3 = 0, NULL, {2**60} + id) AS key")
