@@ -25,6 +25,7 @@ from tradeloom.operators.running import with_row_numbers
 from tradeloom.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 # Token ids are kept as little-endian unsigned 32-bit integers in one binary value.
 ID_BYTES = 4
 # Ranks meet the plan in about this many blocks, so that a piece is compared with few runs of slots.
