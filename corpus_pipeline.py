@@ -12,13 +12,13 @@ from tradeloom.llm.language import drop_undetermined, train_language_model
 from tradeloom.llm.near_dedup import drop_near_duplicates
 from tradeloom.llm.packing import END_OF_DOCUMENT, pack_pieces, token_pieces
 from tradeloom.llm.piece_model import PieceModel
-from tradeloom.llm.quality import drop_low_quality, language_references
+from tradeloom.llm.quality import drop_low_quality
 from tradeloom.sources.scratch import fresh_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, too short, repetitive, or unlike any language of the corpus."""
-    return drop_low_quality(docs, language_references(docs))
+    return drop_low_quality(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

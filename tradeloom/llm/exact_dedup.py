@@ -34,7 +34,7 @@ def duplicate_groups(
     prints = materialize(_normalised(docs, id_column, text_column).select("id", "sha256"))
     hashed = prints.withColumn("hash", content_hash(F.col("sha256")))
     repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
-    _, suspects = split_by_ids(docs, id_column, join(hashed, repeated, ["hash"], "left_semi").select("id"))
+    _, suspects = split_by_ids(docs, docs[id_column], join(hashed, repeated, ["hash"], "left_semi").select("id"))
 
     texts = materialize(_normalised(suspects, id_column, text_column).withColumn("hash", content_hash(F.col("sha256"))))
     groups = texts.groupBy("hash", "text").agg(*named(keep_id="min(id)", group_size="count(*)"))
@@ -55,7 +55,7 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     """The rows of ``docs``, with all their columns, that leave exactly one of each group of equal texts."""
     groups = duplicate_groups(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")), "id")
     verdicts = materialize(groups.where("group_size > 1").select("id", "text_sha256", "kept").distinct())
-    unique, suspects = split_by_ids(docs, id_column, verdicts.select("id"))
+    unique, suspects = split_by_ids(docs, docs[id_column], verdicts.select("id"))
     digest = F.sha2(single_spaced(text_or_empty(text_column)), 256)
     keyed = suspects.select(*named(row=F.struct("*"), id=F.col(id_column), text_sha256=digest))
     survivors = lookup(keyed, verdicts, ["id", "text_sha256"], null_safe=True).where("kept IS NOT FALSE")

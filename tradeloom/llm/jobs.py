@@ -14,7 +14,7 @@ from tradeloom.llm.near_dedup import near_duplicate_components
 from tradeloom.llm.packing import END_OF_DOCUMENT, SEQUENCE_TOKENS, pack_pieces, token_pieces
 from tradeloom.llm.piece_codec import encode_pieces
 from tradeloom.llm.piece_model import PieceModel
-from tradeloom.llm.quality import language_references, quality_report
+from tradeloom.llm.quality import quality_report
 from tradeloom.llm.sharding import assign_shards, content_position, stored_size
 from tradeloom.llm.token_counts import with_token_counts
 
@@ -31,8 +31,7 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its counts, its distances from the corpus's own language references, and the verdict."""
-    docs = read_table(spark, data_dir, "documents")
-    return quality_report(docs, language_references(docs))
+    return quality_report(read_table(spark, data_dir, "documents"))
 
 
 def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Picking a minority of documents by id without shuffling the texts of all the others.
 
 A list of ids may be far too long to broadcast, so it is folded into a bitmap of fixed size. Only rows
-whose bit is set go through the exact join. A crowded bitmap lets more rows through, and loses none.
+whose bits are set go through the exact join. A crowded bitmap lets more rows through, and loses none.
+Here ``ids`` is a table of one column, and a null id equals a null id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,37 +14,36 @@ from tradeloom.sources.scratch import materialize
 BITMAP_WORDS = 2**20
 
 
-def _word_and_bits(key: Column) -> tuple[Column, Column]:
-    hashed = F.xxhash64(key)
-    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), _six_bits(hashed, at)) for at in (52, 58))
-    return F.pmod(hashed, F.lit(BITMAP_WORDS)), first.bitwiseOR(second)
-
-
-def _six_bits(hashed: Column, at: int) -> Column:
-    return F.shiftright(hashed, at).bitwiseAND(63).cast("int")
-
-
-def split_by_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose id is certainly not in the only column of ``ids``, and the rows whose id may be."""
+def split_by_ids(rows: DataFrame, row_id: Column, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id is certainly not in ``ids``, and the rows whose id may be."""
     word, bits = _word_and_bits(ids[0])
     bitmap = F.broadcast(materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))))
-    word, bits = _word_and_bits(rows[id_column])
+    word, bits = _word_and_bits(row_id)
     is_set = (bitmap["word"] == word) & (bitmap["bits"].bitwiseAND(bits) == bits)
     return rows.join(bitmap, is_set, "left_anti"), rows.join(bitmap, is_set, "left_semi")
 
 
-def with_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is in ``ids``. A null id equals a null id."""
-    _, possible = split_by_ids(rows, id_column, ids)
-    return _join_ids(possible, id_column, ids, "left_semi")
+def with_ids(rows: DataFrame, row_id: Column, ids: DataFrame) -> DataFrame:
+    """The rows whose id is in ``ids``."""
+    _, possible = split_by_ids(rows, row_id, ids)
+    return _join_ids(possible, row_id, ids, "left_semi")
+
+
+def without_ids(rows: DataFrame, row_id: Column, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in ``ids``."""
+    others, possible = split_by_ids(rows, row_id, ids)
+    return others.union(_join_ids(possible, row_id, ids, "left_anti"))
+
+
+def _word_and_bits(row_id: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(row_id)
 
+    def bit(at: int) -> Column:
+        return F.call_function("shiftleft", F.expr("1L"), F.shiftright(hashed, at).bitwiseAND(63).cast("int"))
 
-def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in ``ids``. A null id equals a null id."""
-    others, possible = split_by_ids(rows, id_column, ids)
-    return others.union(_join_ids(possible, id_column, ids, "left_anti"))
+    return F.pmod(hashed, F.lit(BITMAP_WORDS)), bit(52).bitwiseOR(bit(58))
 
 
-def _join_ids(rows: DataFrame, id_column: str, ids: DataFrame, how: str) -> DataFrame:
+def _join_ids(rows: DataFrame, row_id: Column, ids: DataFrame, how: str) -> DataFrame:
     listed = ids.toDF("listed_id")
-    return rows.join(listed, rows[id_column].eqNullSafe(listed["listed_id"]), how)
+    return rows.join(listed, row_id.eqNullSafe(listed["listed_id"]), how)

@@ -45,7 +45,7 @@ def near_duplicate_components(
     )
     members = _bucket_members(distinct_sets)
     shingle = batch_function(docs.sparkSession, similarity.shingle_sets, "array<bigint>")
-    candidates = with_ids(texts, "id", members.select("id").distinct())
+    candidates = with_ids(texts, texts["id"], members.select("id").distinct())
     sets = materialize(candidates.select("id", shingle(F.col("text")).alias("shingles")))
 
     labels = _connect(members, sets, similarity.percent)
@@ -62,7 +62,7 @@ def drop_near_duplicates(
     """The rows of ``docs``, with all their columns, that :func:`near_duplicate_components` keeps."""
     texts = docs.select(*named(id=F.col(id_column), text=F.col(text_column)))
     dropped = near_duplicate_components(texts, similarity, "id").where("NOT kept").select("id")
-    return without_ids(docs, id_column, materialize(dropped))
+    return without_ids(docs, docs[id_column], materialize(dropped.distinct()))
 
 
 def _bucket_members(distinct_sets: DataFrame) -> DataFrame:

@@ -1,33 +1,40 @@
 """Quality rules: how far a document's character classes and common words are from those of its language.
 
-A reference holds two histograms of a language, counted over a whole corpus. A document is rejected if the
-Jensen-Shannon distance of either of its own histograms is more than its length can explain. Two plain rules
-come first: a document needs a minimum of words, and few of them may lie in repeated passages.
+A reference holds these two histograms for a language. A document is rejected if the Jensen-Shannon distance
+of either of its own is more than its length can explain. Two plain rules come first: a document needs a
+minimum of words, and few of them may lie in repeated passages.
+
+References are learnt from the whole corpus at hand, junk included, so they are made robust: a text counts once
+however many copies it has, and the share of a character class is the median over the documents.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
 from tradeloom.llm.columns import WHITE_SPACE, text_or_empty, with_computed, words_of
+from tradeloom.llm.membership import without_ids
+from tradeloom.sources.scratch import materialize
 
-# Characters of words that are in none of these classes are lower-case or caseless letters, the last class.
+# Classes of the characters in words. Two more follow them: all other marks, and the plain letters.
 CHARACTER_CLASSES = {
     "upper case": r"\p{Lu}\p{Lt}",
     "digits": r"\p{N}",
     "prose punctuation": r".,;:'\x22()\-\p{Pi}\p{Pf}、。，",
 }
-_PLAIN = rf"[a-z{WHITE_SPACE}\p{{Ll}}\p{{Lm}}\p{{Lo}}\p{{M}}]+"
+PLAIN_LETTERS = r"a-z\p{Ll}\p{Lm}\p{Lo}\p{M}"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
 COMMON_WORDS = 24
-# Documents of any further languages are judged by the nearest of these.
+# Only so many languages, each with at least so many distinct documents, get a reference.
 MAX_LANGUAGES = 256
+MIN_REFERENCE_DOCUMENTS = 10
 
 _REFERENCES = "array<struct<lang:string, words:array<string>, word_shares:array<double>, class_shares:array<double>>>"
 
@@ -37,9 +44,9 @@ class LanguageReference:
     """A language's most common ``words``, their shares followed by that of all others, and its character classes."""
 
     lang: str | None
-    words: list[str]
-    word_shares: list[float]
-    class_shares: list[float]
+    words: Sequence[str]
+    word_shares: Sequence[float] = ()
+    class_shares: Sequence[float] = ()
 
 
 @dataclass(frozen=True)
@@ -61,59 +68,36 @@ class DistanceLimit:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds. ``classes`` counts characters of words, and ``words`` counts words."""
+    """The thresholds. ``classes`` counts characters of words, and ``words`` counts words.
+
+    ``references`` may come from :func:`language_references` of a trusted corpus, instead of the one to judge.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
-    classes: DistanceLimit = DistanceLimit(distance=0.2, noise=8.0, min_items=30)
+    classes: DistanceLimit = DistanceLimit(distance=0.16, noise=10.0, min_items=30)
     words: DistanceLimit = DistanceLimit(distance=0.25, noise=8.0, min_items=30)
-
-
-def language_references(
-    docs: DataFrame, text_column: str = "text", lang_column: str = "lang"
-) -> list[LanguageReference]:
-    """Count the references of the largest languages over all of ``docs``. A null language is one of its own."""
-    words = docs.select(F.col(lang_column).alias("lang"), F.explode(words_of(F.col(text_column))).alias("word"))
-    counts = with_computed(words.groupBy("lang", "word").count(), marks=_marks("word"))
-    # Both sums read the same columns, so Spark counts the words only once.
-    classes = [F.sum(F.col("count") * each) for each in _class_counts(F.length("word"), F.col("marks"))]
-    totals = counts.groupBy("lang").agg(*named(n_words="sum(count)", classes=F.array(*classes)))
-    largest = totals.orderBy(F.desc("n_words"), "lang").limit(MAX_LANGUAGES)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = (
-        counts.select(F.col("lang").alias("of_lang"), rank.alias("rank"), "word", "count")
-        .where(f"rank <= {COMMON_WORDS}")
-        .groupBy("of_lang")
-        .agg(*named(common="array_sort(collect_list(struct(rank, word, count)))"))
-    )
-    references = []
-    for row in largest.join(common, F.expr("lang <=> of_lang")).orderBy("lang").collect():
-        tallies = [each["count"] for each in row.common]
-        word_shares = [count / row.n_words for count in [*tallies, row.n_words - sum(tallies)]]
-        class_shares = [count / sum(row.classes) for count in row.classes]
-        references.append(LanguageReference(row.lang, [each.word for each in row.common], word_shares, class_shares))
-    return references
+    references: Sequence[LanguageReference] | None = None
 
 
 def quality_report(
     docs: DataFrame,
-    references: Sequence[LanguageReference],
     rules: QualityRules = QualityRules(),
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
-    """One row per input row: its id, its counts, ``base_failed``, ``kept`` and both distances. No shuffle is needed.
+    """One row per input row: its id, its counts, ``base_failed``, ``kept`` and both distances. No text is shuffled.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the words in
-    five-word windows that occur twice. A null text has no words and fails. A document that is too far from its
-    stated language, or has no known one, is judged by the nearest, which ``reference_lang`` names; so a wrong
-    label rejects nothing. Without any reference only the plain rules apply. Other columns are ignored.
+    five-word windows that occur twice. A null text has no words and fails, and a null language is one of its own.
+    A document too far from its stated language is judged by the nearest, which ``reference_lang`` names, so a wrong
+    label rejects nothing. If its language has no reference, its words are not judged; if none has, only the plain
+    rules apply. Repeated rows get the same verdict. Other columns are ignored.
     """
-    judged = _judged(docs, F.col(id_column), text_column, lang_column, references, rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select(
-        F.col("carried").alias(id_column),
+    return _judged(_keyed(docs, id_column, text_column, lang_column), rules).select(
+        F.col("key.id").alias(id_column),
         *(F.col(name).cast("bigint") for name in counts),
         *("base_failed", "kept", "fit.class_distance", "fit.word_distance", "fit.reference_lang"),
     )
@@ -121,13 +105,21 @@ def quality_report(
 
 def drop_low_quality(
     docs: DataFrame,
-    references: Sequence[LanguageReference],
     rules: QualityRules = QualityRules(),
+    id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that :func:`quality_report` keeps."""
-    return _judged(docs, F.struct("*"), text_column, lang_column, references, rules).where("kept").select("carried.*")
+    rejected = _judged(_keyed(docs, id_column, text_column, lang_column), rules).where("NOT kept").select("key")
+    return without_ids(docs, _row_key(docs, id_column, text_column, lang_column), materialize(rejected.distinct()))
+
+
+def language_references(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang"
+) -> list[LanguageReference]:
+    """The references of the languages of ``docs``, to judge other corpora by."""
+    return _learn(_keyed(docs, id_column, text_column, lang_column), QualityRules())[0]
 
 
 def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
@@ -140,17 +132,71 @@ def jensen_shannon_distance(shares: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda total, term: total + term), F.lit(0.0)))
 
 
-def _judged(
-    docs: DataFrame,
-    carried: Column,
-    text_column: str,
-    lang_column: str,
-    references: Sequence[LanguageReference],
-    rules: QualityRules,
-) -> DataFrame:
-    rows = docs.select(*named(carried=carried, text=text_or_empty(text_column), lang=F.col(lang_column)))
+def _row_key(docs: DataFrame, id_column: str, text_column: str, lang_column: str) -> Column:
+    return F.struct(*named(id=docs[id_column], content=F.xxhash64(docs[lang_column], docs[text_column])))
+
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str, lang_column: str) -> DataFrame:
+    key = _row_key(docs, id_column, text_column, lang_column)
+    return docs.select(*named(key=key, text=text_or_empty(text_column), lang=docs[lang_column].cast("string")))
+
+
+def _judged(rows: DataFrame, rules: QualityRules) -> DataFrame:
+    if rules.references is None:
+        references, profiles = _learn(rows, rules)
+    else:
+        references, profiles = rules.references, _profiles(rows, rules.references, rules)
+    kept = F.expr("NOT base_failed AND coalesce(fit.used_share <= 1, true)")
+    return _with_best_fit(profiles, references, rules).withColumn("kept", kept)
+
+
+def _learn(rows: DataFrame, rules: QualityRules) -> tuple[list[LanguageReference], DataFrame]:
+    """The references, and the profiles that they are made from. The texts are read twice."""
+    common = _common_words(rows)
+    profiles = materialize(_profiles(rows, common.values(), rules))
+    sound = with_computed(profiles.where("NOT base_failed"), listed=F.get(_stated(common.values()), 0)["words"])
+    shares = sound.select("lang", "key.content", "class_shares", _word_shares(F.col("listed")).alias("word_shares"))
+    # Rounding bounds the values that an exact median has to hold.
+    medians = [F.median(F.round(F.col("class_shares")[at], 4)) for at in range(len(CHARACTER_CLASSES) + 1)]
+    means = [F.round(F.avg(F.get("word_shares", at)), 6) for at in range(COMMON_WORDS)]
+    summaries = (
+        materialize(shares)
+        .where("word_shares IS NOT NULL")
+        .distinct()
+        .groupBy("lang")
+        .agg(*named(documents="count(*)", classes=F.array(*medians), words=F.array_compact(F.array(*means))))
+        .where(f"documents >= {MIN_REFERENCE_DOCUMENTS}")
+    )
+    references = [
+        LanguageReference(row.lang, common[row.lang].words, _with_rest(row.words), _with_rest(row.classes))
+        for row in summaries.collect()
+    ]
+    return references, profiles
+
+
+def _common_words(rows: DataFrame) -> Mapping[str | None, LanguageReference]:
+    """Each task ranks its own counts first, so a language's window holds ``COMMON_WORDS`` rows per task."""
+    counts = rows.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    languages = (
+        counts.withColumn("rank", rank)
+        .where(f"rank <= {COMMON_WORDS}")
+        .groupBy("lang")
+        .agg(*named(words="sort_array(collect_list(word))", uses="sum(count)"))
+        .orderBy(F.desc("uses"), "lang")
+    )
+    return {row.lang: LanguageReference(row.lang, row.words) for row in languages.take(MAX_LANGUAGES)}
+
+
+def _with_rest(shares: Sequence[float]) -> list[float]:
+    total = max(sum(shares), 1.0)
+    return [share / total for share in (*shares, total - sum(shares))]
+
+
+def _profiles(rows: DataFrame, references: Iterable[LanguageReference], rules: QualityRules) -> DataFrame:
+    """All that the rules need to know of each text, without the text."""
+    vocabulary = sorted(set(chain.from_iterable(reference.words for reference in references)))
     rows = with_computed(rows, words=words_of(F.col("text")), marks=_marks("text"), lines=_lines_with_words("text"))
-    vocabulary = sorted({word for reference in references for word in reference.words})
     rows = with_computed(
         rows,
         n_words=F.size("words"),
@@ -161,60 +207,63 @@ def _judged(
         common=F.filter("words", lambda word: word.isin(vocabulary)),
     )
     classes = _class_counts(F.col("word_chars"), F.col("marks"))
+    uses = "struct(word, size(common) - size(array_remove(common, word)))"
     rows = with_computed(
         rows,
         n_repeat_words=_repeat_words(F.col("windows")),
         class_shares=F.array(*(count / F.greatest("word_chars", F.lit(1)) for count in classes)),
+        word_counts=f"map_from_entries(transform(array_distinct(common), word -> {uses}))",
     )
-    return (
-        _with_best_fit(rows, references, rules)
-        .withColumn(
-            "base_failed",
-            F.expr(f"n_words < {rules.min_words} OR 100L * n_repeat_words > {rules.max_repeat_percent}L * n_words"),
-        )
-        .withColumn("kept", F.expr("NOT base_failed AND coalesce(fit.used_share <= 1, true)"))
-    )
+    base_failed = f"n_words < {rules.min_words} OR 100L * n_repeat_words > {rules.max_repeat_percent}L * n_words"
+    return rows.drop("text", "words", "marks", "lines", "windows", "common").withColumn("base_failed", F.expr(base_failed))
 
 
-def _with_best_fit(rows: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
+def _with_best_fit(profiles: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
     """Add ``fit``: the distances from the stated language if they are allowed, else from the nearest language."""
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
 
     def distances(reference: Column) -> Column:
+        listed = _word_shares(reference["words"])
+        word_shares = F.array_append(listed, F.aggregate(listed, F.lit(1.0), lambda rest, share: rest - share))
         return F.struct(
             jensen_shannon_distance(F.col("class_shares"), reference["class_shares"]).alias("class_distance"),
-            jensen_shannon_distance(_word_shares(reference["words"]), reference["word_shares"]).alias("word_distance"),
+            jensen_shannon_distance(word_shares, reference["word_shares"]).alias("word_distance"),
             reference["lang"].alias("reference_lang"),
         )
 
     def weighed(fit: Column) -> Column:
-        used_share = F.greatest(
-            rules.classes.used_share(fit["class_distance"], F.col("word_chars")),
-            rules.words.used_share(fit["word_distance"], F.col("n_words")),
-        )
+        by_classes = rules.classes.used_share(fit["class_distance"], F.col("word_chars"))
+        by_words = F.when(F.size(_stated(references)) > 0, rules.words.used_share(fit["word_distance"], F.col("n_words")))
         fields = ("class_distance", "word_distance", "reference_lang")
-        return F.struct(used_share.alias("used_share"), *(fit[name].alias(name) for name in fields))
+        return F.struct(F.greatest(by_classes, by_words).alias("used_share"), *(fit[name].alias(name) for name in fields))
 
     def nearest(candidates: Column) -> Column:
         return F.array_min(F.transform(F.transform(candidates, distances), weighed))
 
-    rows = with_computed(rows, stated=nearest(F.filter(known, lambda each: each["lang"].eqNullSafe(F.col("lang")))))
-    return with_computed(rows, fit=F.when(F.expr("stated.used_share <= 1"), F.col("stated")).otherwise(nearest(known)))
+    profiles = with_computed(profiles, stated=nearest(_stated(references)))
+    best = F.when(F.expr("stated.used_share <= 1"), F.col("stated")).otherwise(nearest(_as_array(references)))
+    return with_computed(profiles, fit=best)
 
 
-def _word_shares(listed: Column) -> Column:
-    """The share of each listed word among the document's words, followed by that of all others."""
-    counts = F.transform(listed, lambda word: F.size("common") - F.size(F.array_remove("common", word)))
+def _as_array(references: Iterable[LanguageReference]) -> Column:
+    """A constant, which Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(list(map(asdict, references)))), _REFERENCES)
 
-    def with_rest(found: Column) -> Column:
-        return F.array_append(found, F.aggregate(found, F.col("n_words"), lambda left, count: left - count))
 
-    return F.transform(F.transform(F.array(counts), with_rest)[0], lambda n: n / F.greatest("n_words", F.lit(1)))
+def _stated(references: Iterable[LanguageReference]) -> Column:
+    return F.filter(_as_array(references), lambda reference: reference["lang"].eqNullSafe(F.col("lang")))
+
+
+def _word_shares(listed: Column) -> Column:
+    n_words = F.greatest("n_words", F.lit(1))
+    return F.transform(listed, lambda word: F.coalesce(F.try_element_at("word_counts", word), F.lit(0)) / n_words)
 
 
 def _marks(text: str) -> Column:
-    """What is left of a text without white space and plain letters: a few percent, and so cheap to classify."""
-    return F.regexp_replace(text, _PLAIN, "")
+    """What is left of a text without white space and plain letters: a few percent, and so cheap to classify.
+
+    Only the first digit of a number is a mark, since sound prose quotes long phone and account numbers.
+    """
+    return F.regexp_replace(text, rf"[{WHITE_SPACE}{PLAIN_LETTERS}]+|(?<=\p{{N}})[\p{{N}}a-f]+", "")
 
 
 def _class_counts(word_chars: Column, marks: Column) -> list[Column]:
