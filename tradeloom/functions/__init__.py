@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs. All of them run inside the JVM."""
 
-from tradeloom.functions.expressions import all_matches, as_column, first_match, named, translate_code
+from tradeloom.functions.expressions import all_matches, as_column, first_match, named, translate_code, with_computed
 from tradeloom.functions.money import AMOUNT, TOTAL, times, total
 from tradeloom.functions.text import fold_ascii_case
 from tradeloom.functions.timestamps import elapsed_ms, epoch_micros, millisecond_text
@@ -19,4 +19,5 @@ __all__ = [
     "times",
     "total",
     "translate_code",
+    "with_computed",
 ]
