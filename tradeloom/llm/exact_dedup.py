@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions import named
-from tradeloom.llm.columns import single_spaced, text_or_empty, with_computed
+from tradeloom.functions import named, with_computed
+from tradeloom.llm.columns import single_spaced, text_or_empty
 from tradeloom.llm.membership import split_by_ids
 from tradeloom.operators.joins import join, lookup
 from tradeloom.sources.scratch import materialize

@@ -16,8 +16,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions import named
-from tradeloom.llm.columns import WHITE_SPACE, text_or_empty, with_computed, words_of
+from tradeloom.functions import named, with_computed
+from tradeloom.llm.columns import WHITE_SPACE, text_or_empty, words_of
 from tradeloom.llm.membership import without_ids
 from tradeloom.sources.scratch import materialize
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeloom.functions import named
-from tradeloom.llm.columns import text_or_empty, with_computed
+from tradeloom.functions import named, with_computed
+from tradeloom.llm.columns import text_or_empty
 from tradeloom.operators.joins import lookup
 from tradeloom.operators.paths import chain_roots
 from tradeloom.operators.running import Running, with_row_numbers, with_running
