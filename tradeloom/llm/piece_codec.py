@@ -18,7 +18,9 @@ from tradeloom.llm.batches import WordMemo, batch_function, bytes_of, id_lists,
 from tradeloom.llm.columns import text_or_empty
 from tradeloom.llm.piece_model import SPACE_MARKER, Algorithm, PieceKind, PieceModel
 
-_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
+# UTF-8 uses neither 0xFE nor 0xFF, so the first can stand for both and the second for a control piece.
+_CONTROL = b"\xff"
+_INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDCFF), "\N{REPLACEMENT CHARACTER}") | {0xDCFF: None}
 
 
 class ParityError(RuntimeError):
@@ -155,10 +157,10 @@ class PieceCodec:
 
         def surface(text: str, kind: PieceKind, opening: bool) -> bytes:
             if kind == PieceKind.BYTE:
-                return bytes.fromhex(text[3:5])
+                return bytes.fromhex(text[3:5]).replace(_CONTROL, b"\xfe")
             if kind == PieceKind.NORMAL:
                 return text.removeprefix(SPACE_MARKER * opening).replace(SPACE_MARKER, " ").encode()
-            return self.model.unknown_surface.encode() if kind == PieceKind.UNKNOWN else b""
+            return self.model.unknown_surface.encode() if kind == PieceKind.UNKNOWN else _CONTROL
 
         return pa.array([surface(text, kind, at) for at in (False, True) for text, _, kind in self.model.pieces])
 
