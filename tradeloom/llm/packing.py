@@ -74,10 +74,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, id_column: s
     """Add ``sequence_id`` and the gapless ``offset`` to pieces; earlier columns of these names go, others stay.
 
     Pieces of equal ``length`` take their slots in order of id and ``piece``, so a rerun gives the same result.
+    Only these keys are ranked; the rest of a piece is shuffled once, to meet its place.
     A length that is null or not between 1 and ``capacity`` raises ``ValueError``.
     """
     row = F.struct(pieces.drop("sequence_id", "offset")["*"])
-    keyed = materialize(pieces.select(*named(row=row, length="length", id=F.col(id_column), piece="piece")))
+    keys = named(row_no=F.monotonically_increasing_id(), length="length", id=F.col(id_column), piece="piece")
+    keyed = materialize(pieces.select(*keys, row.alias("row")))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(keyed.groupBy(valid).count().collect())
     if None in histogram:
@@ -88,18 +90,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, id_column: s
     plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), Slots._fields)).selectExpr(
         "*", f"explode(sequence(first_rank DIV {block_ranks}, (first_rank + pieces - 1) DIV {block_ranks})) AS block"
     )
-    ranked = with_row_numbers(keyed, ["length"], ["id", "piece"], "number")
-    return (
+    ranked = with_row_numbers(keyed.drop("row"), ["length"], ["id", "piece"], "number")
+    places = (
         ranked.withColumn("block", F.expr(f"(number - 1) DIV {block_ranks}"))
         .join(F.broadcast(plan), ["length", "block"])
         .withColumn("place", F.expr("number - 1 - first_rank"))
         .where("place >= 0 AND place < pieces")
         .selectExpr(
-            "row.*",
+            "row_no",
             "first_sequence + place DIV per_sequence AS sequence_id",
             "first_offset + place % per_sequence * length AS offset",
         )
     )
+    return keyed.select("row_no", "row").join(places, "row_no").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
