@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, assert_same_rows, settings
 from tradeloom.plans.landing.feeds import landing_conform
-from tradeloom.session import TUNING, run_together, tuned
+from tradeloom.session import SKEW_SETTINGS, TUNING, run_together, tuned
 from tradeloom.sources import SchemaMismatch, Warehouse, materialize, scratch_scope
 from tradeloom.sources.scratch import fresh_folder
 
@@ -23,7 +24,7 @@ def frame(spark):
 @pytest.fixture
 def table(spark, out_dir, frame, monkeypatch):
     # With so few rows every change would count as large.
-    monkeypatch.setattr("tradeloom.sources.warehouse.MAX_UPSERT_SHARE", 10)
+    monkeypatch.setattr("tradeloom.sources.warehouse.MERGE_SHARE", 10)
     written = Warehouse(spark, out_dir)["amounts"]
     written.replace(frame(*FIRST_ROWS))
     return written
@@ -58,13 +59,33 @@ def test_an_upsert_replaces_and_clears_keys_and_null_is_a_key(table, frame):
         table.upsert(frame(), ["amount"])
 
 
-def test_many_upserts_are_folded_into_one_write(table, frame, monkeypatch):
-    monkeypatch.setattr("tradeloom.sources.warehouse.MAX_UPSERTS", 2)
-    table.upsert(frame(("a", 5)), ["key"])
-    assert table.obsolete_folders() == []
-    table.upsert(frame(("b", 6)), ["key"])
-    assert table.obsolete_folders() == [f"{table.folder.path}/{name}" for name in ("00000001", "00000002")]
-    assert_same_rows(table.read(), [("a", 5), ("b", 6), (None, 4)])
+def test_seventy_small_changes_never_rewrite_the_table_and_leave_readers_few_writes(spark, out_dir):
+    table = Warehouse(spark, out_dir)["amounts"]
+    table.replace(spark.range(200_000).selectExpr("id AS key", "hash(id) AS amount"))
+    for number in range(70):
+        table.upsert(spark.sql(f"SELECT {number}L AS key, 0 AS amount"), ["key"])
+    first = table.folder / "00000001"
+    assert first.path not in table.obsolete_folders() and len(table.obsolete_folders()) >= 64
+    assert table.folder.size() < 1.25 * first.size()
+    assert_same_rows(table.read().selectExpr("count(*)", "count_if(amount = 0)"), [(200_000, 70)])
+
+
+@pytest.mark.parametrize("share", [0.5, 1.1])
+def test_upserts_and_cut_offs_in_any_order_equal_their_plain_application(spark, out_dir, monkeypatch, share):
+    def local(rows: list[tuple]):
+        return spark.createDataFrame(pa.table([[row[at] for row in rows] for at in (0, 1)], schema=schema)).coalesce(1)
+
+    monkeypatch.setattr("tradeloom.sources.warehouse.MERGE_SHARE", share)
+    draw, table = random.Random(share), Warehouse(spark, out_dir)["amounts"]
+    schema = pa.schema({"key": pa.int64(), "amount": pa.int64()})
+    rows = [(key, amount) for key in (None, *range(4000)) for amount in (None, 2, 5, 8)]
+    table.replace(local(rows))
+    for _ in range(10):
+        key, amount, since = draw.choice([None, 0, 1]), draw.randrange(10), draw.choice([None, "amount", "amount"])
+        table.upsert(local([(key, amount + 1)]), ["key"], local([(key, amount)]), since)
+        rows = [row for row in rows if row[0] != key or (since and (row[1] is None or row[1] < amount))]
+        rows.append((key, amount + 1))
+        assert_same_rows(table.read(), rows)
 
 
 def test_a_large_upsert_leaves_readers_nothing_to_skip(spark, table, frame):
@@ -122,9 +143,9 @@ def test_a_landing_table_of_another_shape_is_refused_before_any_write(spark, mak
     assert not Path(out_dir).exists()
 
 
-def test_tuning_respects_the_callers_settings_and_leaves_none_behind(spark):
+def test_tuning_respects_the_callers_settings_and_leaves_only_those_for_hot_keys_behind(spark):
     session, (own, *others) = spark.newSession(), TUNING
     session.conf.set(own, "1m")
     with tuned(session):
         assert [session.conf.get(key) for key in TUNING] == ["1m", *(TUNING[key] for key in others)]
-    assert [session.conf.get(key, None) for key in TUNING] == ["1m", *[None] * len(others)]
+    assert [session.conf.get(key, None) for key in TUNING] == ["1m", *map(SKEW_SETTINGS.get, others)]

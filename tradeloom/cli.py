@@ -20,6 +20,8 @@ OPTIONS = {
     "stop_after": {"choices": STEPS, "help": "step after which the first run stops"},
     "documents_dir": {"help": "folder of step documents to read"},
     "step_file": {"help": "hand-written YAML flow to run"},
+    "resume": {"action": "store_true", "help": "go on with the system's last run, keeping its finished tasks"},
+    "warehouse_dir": {"help": "folder whose written tables take the place of inputs; by default --out-dir"},
     "first_day": {"type": date.fromisoformat, "help": "earliest day to report"},
     "last_day": {"type": date.fromisoformat, "help": "latest day to report"},
 }
@@ -56,6 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     job = all_jobs()[given["job"]]
     given["spark"] = build_session(given["master"])
     given["pace"] = Pace(given.get("files_per_batch"), given.get("poll_seconds"))
+    given["warehouse_dir"] = given.get("warehouse_dir") or given["out_dir"]
     arguments = {name: given[name] for name in inspect.signature(job).parameters}
     with scratch_scope():
         result = job(**arguments)

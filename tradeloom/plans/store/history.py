@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions import epoch_micros, named, total
 from tradeloom.operators.running import Running, with_running
-from tradeloom.plans.store.purge import STORED_TRADE
-from tradeloom.sources import Inputs
+from tradeloom.plans.store.purge import STORED_TRADE, current_store
+from tradeloom.sources import Inputs, Warehouse
 
 FIRST_QUARTER, LAST_QUARTER = date(2019, 4, 1), date(2021, 1, 1)
 
@@ -69,14 +69,19 @@ def books_as_of(store: DataFrame, days: Sequence[date]) -> DataFrame:
 
 
 @job
-def trade_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_history_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find stored trades whose history has gaps, overlaps, repeated starts or not exactly one current row."""
-    return history_faults(Inputs(spark, data_dir)["trade_store"])
+    return history_faults(current_store(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir)))
 
 
 @job
 def trade_store_as_of(
-    spark: SparkSession, data_dir: str, first_day: date = FIRST_QUARTER, last_day: date = LAST_QUARTER
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date = FIRST_QUARTER,
+    last_day: date = LAST_QUARTER,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild each book's trade count and quantity as the store knew them at the start of every quarter."""
-    return books_as_of(Inputs(spark, data_dir)["trade_store"], quarter_starts(first_day, last_day))
+    store = current_store(Inputs(spark, data_dir), Warehouse(spark, warehouse_dir))
+    return books_as_of(store, quarter_starts(first_day, last_day))

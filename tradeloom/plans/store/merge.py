@@ -1,5 +1,7 @@
 """Brings landed trade versions into the store, and tells beforehand what they will do to it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,23 +12,23 @@ from tradeloom.operators.groups import greatest_row
 from tradeloom.operators.joins import lookup, union_all
 from tradeloom.operators.running import Running, with_running
 from tradeloom.plans.landing.feeds import VERSION_KEY
-from tradeloom.plans.store.purge import IS_PRIMARY_VERSION, STORE_TABLE, STORED_TRADE, superseding_rows
+from tradeloom.plans.store.purge import IS_PRIMARY_VERSION, STORE_TABLE, STORED_TRADE, current_store, superseding_rows
 from tradeloom.sources import Inputs, Warehouse
 
 # Of several landed rows for one version, the greatest by these columns is stored.
 CORRECTION_ORDER = ["extract_dt", "src_trade_qty", "src_trade_dt", "src_book_id"]
 
 
-def merge_versions(store: DataFrame, landed: DataFrame) -> DataFrame:
-    """The store with superseded versions replaced by the landed ones.
+def merge_versions(store: DataFrame, landed: DataFrame, values: Sequence[str] = CORRECTION_ORDER) -> DataFrame:
+    """The store with superseded versions replaced by the landed ones; the greatest by ``values`` stands for each.
 
     In each trade that receives a version, end times and current flags are derived anew from the starts.
     Rows of other trades, and rows without a start, pass through as they are. Stored and landed versions
     form one sequence per trade, so that the purge and the relinking share a shuffle and nothing is joined.
     """
     stored, arriving = store.where(IS_PRIMARY_VERSION), superseding_rows(landed)
-    incoming = greatest_row(arriving, [*STORED_TRADE, "start_dt"], CORRECTION_ORDER)
-    versions = union_all([stored, incoming.drop("extract_dt").withColumn("landed_dt", F.col("start_dt"))])
+    incoming = greatest_row(arriving, [*STORED_TRADE, "start_dt"], values).drop(*{*values} - {*store.columns})
+    versions = union_all([stored, incoming.withColumn("landed_dt", F.col("start_dt"))])
     around = {
         "cutoff_dt": Running(F.min, "landed_dt", "up_to"),
         "next_landed_dt": Running(F.min, "landed_dt", "after"),
@@ -44,6 +46,12 @@ def merge_versions(store: DataFrame, landed: DataFrame) -> DataFrame:
     return store.where(f"({IS_PRIMARY_VERSION}) IS NOT TRUE").unionByName(relinked.select(*store.columns))
 
 
+def merge_into_store(inputs: Inputs, warehouse: Warehouse, landed: DataFrame) -> None:
+    """Merge landed rows into the table ``trade_store``, which starts as a copy of the input, in one commit."""
+    touched = superseding_rows(landed).select(*STORED_TRADE)
+    warehouse[STORE_TABLE].revise(touched, lambda store: merge_versions(store, landed), initial=inputs[STORE_TABLE])
+
+
 def change_types(landed: DataFrame, store: DataFrame) -> DataFrame:
     """Class each distinct good landed version against the stored history of its trade."""
     starts = store.selectExpr("src_system_cd", "rss_trade_id AS rss_trade_sk", "start_dt AS src_last_update_dt")
@@ -73,15 +81,13 @@ def trade_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     The result is the table ``trade_store`` afterwards. Readers see all of the change or none of it, and
     merging the same rows again changes nothing.
     """
-    inputs = Inputs(spark, data_dir)
-    landed, table = inputs["landing_lake"], Warehouse(spark, out_dir)[STORE_TABLE]
-    touched = superseding_rows(landed).select(*STORED_TRADE)
-    table.revise(touched, lambda store: merge_versions(store, landed), initial=inputs["trade_store"])
-    return table.read()
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    merge_into_store(inputs, warehouse, inputs["landing_lake"])
+    return warehouse[STORE_TABLE].read()
 
 
 @job
-def landing_change_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_change_types(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell before a load which landed versions are new, newer, replayed or backdated against the store."""
     inputs = Inputs(spark, data_dir)
-    return change_types(inputs["landing_lake"], inputs["trade_store"])
+    return change_types(inputs["landing_lake"], current_store(inputs, Warehouse(spark, warehouse_dir)))

@@ -14,6 +14,7 @@ from tradeloom.operators.joins import join, union_all
 from tradeloom.operators.running import Running, with_running
 from tradeloom.plans.trades.normalise import primary_trades
 from tradeloom.sources import Inputs, Warehouse
+from tradeloom.sources.schemas import TABLES, no_rows
 
 # The provider whose rows never displace stored versions.
 PASSIVE_PROVIDER = "POTS"
@@ -34,20 +35,37 @@ def superseding_rows(landed: DataFrame) -> DataFrame:
     )
 
 
+def current_store(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The table ``trade_store`` as earlier jobs left it, or the input if none has changed it."""
+    return warehouse[STORE_TABLE].read() if warehouse[STORE_TABLE].exists() else inputs[STORE_TABLE]
+
+
+def cutoffs(landed: DataFrame) -> DataFrame:
+    """Per trade, the ``start_dt`` from which its stored versions are superseded."""
+    return superseding_rows(landed).groupBy(*STORED_TRADE).agg(*named(start_dt="min(start_dt)"))
+
+
 def without_superseded(store: DataFrame, landed: DataFrame) -> DataFrame:
-    """The stored rows that the landed rows leave standing."""
-    cutoffs = superseding_rows(landed).groupBy(*STORED_TRADE).agg(*named(cutoff_dt="min(start_dt)"))
-    return join(store, cutoffs, STORED_TRADE, "left_anti", where="start_dt >= cutoff_dt")
+    """The stored rows that the landed rows leave standing. Those that none can supersede pass around the join."""
+    limits = cutoffs(landed).withColumnRenamed("start_dt", "cutoff_dt")
+    standing = join(store.where(IS_PRIMARY_VERSION), limits, STORED_TRADE, "left_anti", where="start_dt >= cutoff_dt")
+    return store.where(f"({IS_PRIMARY_VERSION}) IS NOT TRUE").unionByName(standing)
 
 
 def purge_store(inputs: Inputs, warehouse: Warehouse, landed: DataFrame) -> None:
-    """Purge the table ``trade_store``, which starts as a copy of the input, and report how many rows went."""
-    before, after = warehouse[STORE_TABLE].revise(
-        superseding_rows(landed).select(*STORED_TRADE),
-        lambda store: without_superseded(store, landed),
-        initial=inputs["trade_store"],
-    )
-    warehouse.report("store_purge", {"deleted_rows": before.count() - after.count()})
+    """Purge the table ``trade_store``. The first purge copies the input; a later one only writes its cut-offs."""
+    store = warehouse[STORE_TABLE]
+    if store.exists():
+        store.upsert(no_rows(inputs.spark, TABLES[STORE_TABLE]), STORED_TRADE, cutoffs(landed), since="start_dt")
+    else:
+        store.replace(without_superseded(inputs[STORE_TABLE], landed))
+
+
+def purge_and_count(inputs: Inputs, warehouse: Warehouse, landed: DataFrame) -> None:
+    """Purge the table ``trade_store`` and report how many rows went, which takes a scan of its keys."""
+    before = current_store(inputs, warehouse)
+    purge_store(inputs, warehouse, landed)
+    warehouse.report("store_purge", {"deleted_rows": before.count() - warehouse[STORE_TABLE].read().count()})
 
 
 def superseded_with_causes(store: DataFrame, landed: DataFrame) -> DataFrame:
@@ -82,19 +100,20 @@ def superseded_trades_delete(spark: SparkSession, data_dir: str, out_dir: str |
     The result is the table ``trade_store`` afterwards. Running again deletes nothing more.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    purge_store(inputs, warehouse, inputs["landing_lake"])
+    purge_and_count(inputs, warehouse, inputs["landing_lake"])
     return warehouse[STORE_TABLE].read()
 
 
 @job
 def superseded_trades_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Preview what a purge of the input store removes, telling replayed versions from overtaken ones.
+    """Preview what a purge of the store as it stands removes, telling replayed versions from overtaken ones.
 
-    The whole rows are kept in the table ``trade_store_archive``.
+    The whole rows are kept in the table ``trade_store_archive``, under the version of the store that held them.
     """
-    inputs = Inputs(spark, data_dir)
-    superseded = superseded_with_causes(inputs["trade_store"], inputs["landing_lake"])
-    archived = Warehouse(spark, out_dir)["trade_store_archive"].upsert(superseded, [*STORED_TRADE, "start_dt"])
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    superseded = superseded_with_causes(current_store(inputs, warehouse), inputs["landing_lake"])
+    stamped = superseded.withColumn("store_version", F.lit(warehouse[STORE_TABLE].version()))
+    archived = warehouse["trade_store_archive"].upsert(stamped, ["store_version"])
     return archived.select(
         "rss_trade_id", "start_dt", "end_dt", "src_trade_dt", "is_current_ind", "reason", "cause_rows", "first_cause_dt"
     )

@@ -9,14 +9,19 @@ from typing import Any
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The rows of a hot key are alike and compress well, so their bytes understate their work.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 # What the jobs run fastest with. No result depends on these, and a value that the session has is kept.
 TUNING = {
     # Where every partition of a lookup is measured to be small, hash it instead of sorting the trades.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The rows of a hot key are alike and compress well, so their bytes understate their work.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    **SKEW_SETTINGS,
+    # A task that writes to a few folders keeps a file open in each, instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The JVM only interprets longer methods, and a stage over whole landed rows can generate one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The state of a stream grows with its keys, so it is kept off the heap and checkpointed by its changes.
@@ -49,17 +54,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply ``TUNING`` to a caller's session, and give the session back as it was."""
+    """Apply ``TUNING`` to a caller's session for a while.
+
+    Only ``SKEW_SETTINGS`` stay, because a DataFrame that a job returns runs later and must split hot keys too.
+    """
     applied = _tune(spark)
     try:
         yield
     finally:
-        for key in applied:
+        for key in applied - SKEW_SETTINGS.keys():
             spark.conf.unset(key)
 
 
-def _tune(spark: SparkSession) -> list[str]:
-    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+def _tune(spark: SparkSession) -> set[str]:
+    unset = {key for key in TUNING if spark.conf.get(key, None) is None}
     for key in unset:
         spark.conf.set(key, TUNING[key])
     return unset

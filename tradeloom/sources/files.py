@@ -21,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def names(self) -> list[str]:
         """The names of the entries, sorted; none if the folder does not exist."""
         storage, path = locate(self.spark, self.path)
@@ -59,5 +64,13 @@ class Folder:
         if storage.exists(path) or not storage.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder a path that is not yet in use. One that does not exist arrives empty."""
+        (storage, path), (_, new_path) = locate(self.spark, self.path), locate(self.spark, target.path)
+        storage.mkdirs(path)
+        storage.mkdirs(new_path.getParent())
+        if storage.exists(new_path) or not storage.rename(path, new_path):
+            raise FileExistsError(f"{target.path} was created by another writer")
+
     def _locate(self, name: str):
         return locate(self.spark, f"{self.path}/{name}")

@@ -27,6 +27,12 @@ class Inputs:
             self._tables[table] = self.spark.read.schema(ddl(TABLES[table])).parquet(self._path(table))
         return self._tables[table]
 
+    def with_tables(self, **tables: DataFrame) -> "Inputs":
+        """These inputs, with the given rows in place of some tables."""
+        changed = Inputs(self.spark, self._folder.path)
+        changed._tables = self._tables | tables
+        return changed
+
     def has(self, table: str) -> bool:
         """Whether the table exists."""
         return f"{table}.parquet" in self._folder.names()

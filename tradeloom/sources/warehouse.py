@@ -3,13 +3,13 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradeloom.operators.joins import Step, drop_matching, keep_matching, lookup, union_all
+from tradeloom.operators.joins import Step, join, keep_matching, union_all
 from tradeloom.sources.files import Folder
 from tradeloom.sources.scratch import fresh_folder, materialize
 
@@ -17,9 +17,8 @@ log = logging.getLogger(__name__)
 
 COMMIT_FILE = "commit.json"
 
-# Readers skip replaced rows only while the upserts are few, and together small against the last whole write.
-MAX_UPSERTS = 64
-MAX_UPSERT_SHARE = 0.5
+# A change takes over the rows of the write before it once it has reached this share of that write's size.
+MERGE_SHARE = 0.5
 
 
 def _numbered(folder: Folder) -> list[str]:
@@ -34,24 +33,29 @@ def _next_numbered(folder: Folder) -> Folder:
 class _Write:
     """A numbered folder with the new ``rows`` of one write. ``keys`` is empty if it holds the whole table.
 
-    Its further ``parts`` may be the ``replaced`` keys of an upsert, or the earlier rows that it has ``kept``.
+    Its further ``parts`` may be the ``replaced`` keys of an upsert. If it stands in for the writes from number
+    ``first`` on, they are also the rows ``kept`` from those, and ``all_replaced`` keys of them all.
     """
 
     folder: Folder
     schema: dict
     keys: Sequence[str] = ()
     parts: Sequence[str] = ()
+    since: str | None = None
+    first: str | None = None
 
     @classmethod
-    def begin(cls, table: Folder, rows: DataFrame) -> "_Write":
+    def begin(cls, table: Folder, rows: DataFrame, **fields) -> "_Write":
         folder = _next_numbered(table)
         rows.write.parquet((folder / "rows").path)
-        return cls(folder, rows.schema.jsonValue())
+        return cls(folder, rows.schema.jsonValue(), **fields)
 
-    def commit(self, keys: Sequence[str] = (), **parts: DataFrame) -> DataFrame:
-        for name, rows in parts.items():
-            rows.write.parquet((self.folder / name).path)
-        self.folder.create_text(COMMIT_FILE, json.dumps({"schema": self.schema, "keys": keys, "parts": list(parts)}))
+    def with_part(self, name: str, rows: DataFrame) -> "_Write":
+        rows.write.parquet((self.folder / name).path)
+        return replace(self, parts=[*self.parts, name])
+
+    def commit(self) -> DataFrame:
+        self.folder.create_text(COMMIT_FILE, json.dumps({k: v for k, v in vars(self).items() if k != "folder"}))
         log.info("Wrote %s", self.folder.path)
         return self.read("rows")
 
@@ -59,13 +63,39 @@ class _Write:
         return self.read("rows", "kept") if "kept" in self.parts else self.read("rows")
 
     def replaced_keys(self) -> DataFrame:
-        return self.read("replaced" if "replaced" in self.parts else "rows").select(*self.keys)
+        part = next((part for part in ("all_replaced", "replaced") if part in self.parts), "rows")
+        return self.read(part).select(*filter(None, [*self.keys, self.since]))
 
     def read(self, *parts: str) -> DataFrame:
         reader = self.folder.spark.read.schema(StructType.fromJson(self.schema))
         return reader.parquet(*((self.folder / part).path for part in parts))
 
 
+def _since(writes: Sequence[_Write]) -> str | None:
+    return next((write.since for write in writes if write.since), None)
+
+
+def _surviving(writes: Sequence[_Write]) -> DataFrame:
+    """The rows of all writes but the last that no later one replaces."""
+    numbered = list(enumerate(writes))
+    earlier = union_all(write.rows().withColumn("_write", F.lit(number)) for number, write in numbered[:-1])
+    later = union_all(write.replaced_keys().withColumn("_later", F.lit(number)) for number, write in numbered[1:])
+    replaces = "_write < _later"
+    if since := _since(writes[1:]):
+        later = later.withColumnRenamed(since, "_since")
+        replaces += f" AND (_since IS NULL OR {since} >= _since)"
+    return join(earlier, later.distinct(), writes[-1].keys, "left_anti", where=replaces, null_safe=True).drop("_write")
+
+
+def _merged(writes: Sequence[_Write]) -> _Write:
+    """The last write, extended to stand in for them all."""
+    first, last = writes[0], writes[-1].with_part("kept", _surviving(writes))
+    last = replace(last, keys=first.keys, since=_since(writes), first=first.first or first.folder.name)
+    if not first.keys:
+        return last
+    return last.with_part("all_replaced", union_all(write.replaced_keys() for write in writes).distinct())
+
+
 class Table:
     """A table with one writer at a time.
 
@@ -77,9 +107,13 @@ class Table:
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def version(self) -> int:
+        """A number that rises with every finished write; 0 before the first."""
+        return max((int(write.folder.name) for write in self._writes_in_force()), default=0)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes_in_force())
+        return self.version() > 0
 
     def read(self, default: DataFrame | None = None) -> DataFrame:
         """The current rows, or ``default`` if the table has never been written."""
@@ -88,41 +122,37 @@ class Table:
             if default is None:
                 raise FileNotFoundError(f"No table has been written at {self.folder.path}")
             return default
-        if len(writes) == 1:
-            return writes[0].rows()
-        keys = writes[-1].keys
-        numbered = list(enumerate(writes))
-        earlier = union_all(write.rows().withColumn("_write", F.lit(number)) for number, write in numbered[:-1])
-        replaced = (
-            union_all(write.replaced_keys().withColumn("_write", F.lit(number)) for number, write in numbered[1:])
-            .groupBy(*keys)
-            .agg(F.max("_write").alias("_last_write"))
-        )
-        kept = lookup(earlier, replaced, keys, null_safe=True).where("_write >= coalesce(_last_write, 0)")
-        return kept.drop("_write", "_last_write").unionByName(writes[-1].rows())
+        return writes[0].rows() if len(writes) == 1 else _surviving(writes).unionByName(writes[-1].rows())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         return _Write.begin(self.folder, rows).commit()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
-        """Replace all rows of some keys by ``rows``, and return those as read back.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None, since: str | None = None
+    ) -> DataFrame:
+        """Replace the rows of some keys by ``rows``, and return those as read back.
 
         The keys are the ones in ``replaced``, which must cover those of ``rows`` and may name more to
-        clear them; by default they are those of ``rows``. Usually only the change is written. Once the
-        changes have piled up, it takes the surviving rows along and so holds the whole table again.
+        clear them; by default they are those of ``rows``. If ``since`` names a further column of theirs,
+        only the rows that reach its value are replaced.
+
+        Only the change is written, and readers apply it. It is merged with earlier writes of about its own
+        size, so their sizes double towards the oldest: readers meet few, and a row is rewritten rarely.
         """
         writes = self._writes_in_force()
         if not writes:
             return self.replace(rows)
         if writes[-1].keys not in ([], list(keys)):
             raise ValueError(f"{self.folder.path} is keyed by {writes[-1].keys}, not by {list(keys)}")
-        write = _Write.begin(self.folder, rows)
-        whole, *changes = (each.folder.size() for each in [*writes, write])
-        if len(changes) >= MAX_UPSERTS or sum(changes) > MAX_UPSERT_SHARE * whole:
-            gone = write.rows() if replaced is None else replaced
-            return write.commit(kept=drop_matching(self.read(), gone, keys, null_safe=True))
-        return write.commit(keys) if replaced is None else write.commit(keys, replaced=replaced.select(*keys))
+        write = _Write.begin(self.folder, rows, keys=keys, since=since)
+        if replaced is not None:
+            write = write.with_part("replaced", replaced.select(*filter(None, [*keys, since])))
+        merging, size = [write], write.folder.size()
+        while writes and size > MERGE_SHARE * writes[-1].folder.size():
+            merging.insert(0, writes.pop())
+            size += merging[0].folder.size()
+        return (write if len(merging) == 1 else _merged(merging)).commit()
 
     def revise(self, touched: DataFrame, change: Step, *, initial: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Apply ``change``, which alters only rows whose key is in ``touched``; return the rows before and after.
@@ -138,16 +168,17 @@ class Table:
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new readers no longer need, for the site's retention job to remove."""
-        writes = self._writes_in_force()
-        paths = [(self.folder / name).path for name in _numbered(self.folder)]
-        return [path for path in paths if writes and path < writes[0].folder.path]
+        in_force = [write.folder.name for write in self._writes_in_force()]
+        unused = set(_numbered(self.folder)) - set(in_force)
+        return [(self.folder / name).path for name in sorted(unused) if in_force and name < in_force[-1]]
 
     def _writes_in_force(self) -> list[_Write]:
-        """The latest whole write and the upserts after it, oldest first."""
+        """The latest whole write and the upserts after it that no later one stands in for, oldest first."""
         writes: list[_Write] = []
         for name in reversed(_numbered(self.folder)):
             folder = self.folder / name
-            if folder.has_file(COMMIT_FILE):
+            merged = writes and writes[0].first and name >= writes[0].first
+            if not merged and folder.has_file(COMMIT_FILE):
                 writes.insert(0, _Write(folder, **json.loads(folder.read_text(COMMIT_FILE))))
                 if not writes[0].keys:
                     break
@@ -167,6 +198,15 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         return Table(self.folder / name)
 
+    def replace_several(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace the tables that ``columns`` describes in one pass over ``rows``; ``table`` names each row's."""
+        draft = _next_numbered(self.folder / "drafts")
+        rows.withColumn("table", table).write.partitionBy("table").parquet(draft.path)
+        for name, own in columns.items():
+            write = _Write(_next_numbered(self.folder / name), rows.select(*own).schema.jsonValue())
+            (draft / f"table={name}").move_to(write.folder / "rows")
+            write.commit()
+
     def new_export(self, name: str) -> str:
         """The path of a new numbered folder for files that are not a table."""
         return _next_numbered(self.folder / name).path

@@ -33,7 +33,10 @@ def stream_current_trade_upsert(
 def stream_superseded_delete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Purge superseded versions from ``trade_store``, which starts as a copy of the input, as rows land."""
+    """Purge superseded versions from ``trade_store``, which starts as a copy of the input, as rows land.
+
+    After that copy a batch writes only its cut-offs, so its cost follows the batch and not the store.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     landed = inputs.stream("landing_lake", pace.files_per_batch).select(*VERSION_KEY, "error_cd", "src_provider")
     apply_batches(landed, warehouse, "store_purge", lambda batch: purge_store(inputs, warehouse, batch), pace)
