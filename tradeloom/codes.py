@@ -13,3 +13,8 @@ DEFAULT_PRODUCT_ID = 1
 IS_PRIMARY = f"src_system_cd = '{PRIMARY_SYSTEM}'"
 IS_GOOD = "error_cd = '0'"
 IS_READY = "status = 'Y'"
+
+
+def feeds_of(provider: str | None) -> list[str]:
+    """The feeds that a load has to open: that of a known ``provider``, or else all."""
+    return [PROVIDER_FEEDS[provider]] if provider in PROVIDER_FEEDS else list(FEED_TABLES)

@@ -11,6 +11,8 @@ from tradeloom.sources.scratch import materialize
 
 # Sizes are estimated from about this many rows of a group at the limit, for an error of some 6 percent.
 ROWS_PER_ESTIMATE = 256
+# Up to this many crowded keys are fetched by the job that finds them; more are written as a table.
+MAX_FETCHED_KEYS = 10_000
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,7 +49,10 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFra
     share = min(1.0, ROWS_PER_ESTIMATE / max_rows)
     sizes = rows.select(*keys).sample(share, seed=1).groupBy(*keys).count()
     crowded = sizes.where(f"count > {round(max_rows * share)}").select(*keys)
-    return None if crowded.isEmpty() else materialize(crowded)
+    found = crowded.limit(MAX_FETCHED_KEYS + 1).toArrow()
+    if len(found) > MAX_FETCHED_KEYS:
+        return materialize(crowded)
+    return rows.sparkSession.createDataFrame(found, crowded.schema) if len(found) else None
 
 
 def split_by_keys(rows: DataFrame, chosen: DataFrame) -> tuple[DataFrame, DataFrame]:

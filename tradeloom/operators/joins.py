@@ -37,19 +37,21 @@ def join(
     *,
     where: str | None = None,
     null_safe: bool = False,
+    hot_keys: bool = True,
 ) -> DataFrame:
     """Join on ``keys`` and an optional further condition. The result lacks the key columns of ``other``.
 
     Spark splits an oversized join partition only if each side is shuffled for that join alone. It gives
     up when a side was just aggregated by the key, as nearly every lookup is, or when the next step groups
     by it. So the join gets one more key, which is always 0: no aggregate shares that partitioning, and a
-    hot key is spread over as many tasks as its size calls for.
+    hot key is spread over as many tasks as its size calls for. Without ``hot_keys`` that key is left out.
     """
     pairs = _paired(keys)
     hidden = {column: f"_key{number}" for number, column in enumerate(pairs.values())}
     equals = "<=>" if null_safe else "="
     terms = [f"({mine}) {equals} {hidden[theirs]}" for mine, theirs in pairs.items()]
-    terms.append(f"hash({next(iter(pairs))}) & 0 = hash(_key0) & 0")
+    if hot_keys:
+        terms.append(f"hash({next(iter(pairs))}) & 0 = hash(_key0) & 0")
     if where:
         terms.append(f"({where})")
     return rows.join(other.withColumnsRenamed(hidden), F.expr(" AND ".join(terms)), how).drop(*hidden.values())
@@ -62,6 +64,11 @@ def lookup(
     return join(rows, table, keys, "left", where=where, null_safe=null_safe)
 
 
+def combine_totals(totals: DataFrame, more: DataFrame, keys: Keys) -> DataFrame:
+    """:func:`lookup` for two aggregates by ``keys``. No key is hot there, so the join reuses their shuffles."""
+    return join(totals, more, keys, "left", hot_keys=False)
+
+
 def flag_matching(rows: DataFrame, other: DataFrame, keys: Keys, name: str) -> DataFrame:
     """Add the boolean ``name``: whether any row of ``other`` has the row's key. Nulls match nothing."""
     members = other.select(*_paired(keys).values()).distinct().withColumn(name, F.lit(True))

@@ -1,12 +1,14 @@
 """Decides for all source systems at once whether their latest extract may load, and from where."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import FEED_TABLES, IS_GOOD, IS_READY, PROVIDER_FEEDS
 from tradeloom.functions import first_match, named, translate_code
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import combine_totals
 from tradeloom.plans.control.checks import Check, with_verdict
 from tradeloom.plans.landing.feeds import landed_rows
 from tradeloom.sources import Inputs
@@ -60,15 +62,15 @@ def of_system(system: str) -> Column:
     return F.col("source_system_code") == system
 
 
-def with_landed_counts(extracts: DataFrame, inputs: Inputs) -> DataFrame:
+def with_landed_counts(extracts: DataFrame, inputs: Inputs, feeds: Iterable[str] = FEED_TABLES) -> DataFrame:
     """Add the ``feed`` of each extract's provider, and the system's ``row_count`` and ``good_count`` in it."""
     counts = (
-        landed_rows(inputs, "src_system_cd AS source_system_code", "error_cd")
+        landed_rows(inputs, "src_system_cd AS source_system_code", "error_cd", feeds=feeds)
         .groupBy("source_system_code", "feed")
         .agg(*named(row_count="count(*)", good_count=f"count_if({IS_GOOD})"))
     )
     with_feed = extracts.withColumn("feed", translate_code("src_provider", PROVIDER_FEEDS))
-    return lookup(with_feed, counts, ["source_system_code", "feed"]).fillna(0, ["row_count", "good_count"])
+    return combine_totals(with_feed, counts, ["source_system_code", "feed"]).fillna(0, ["row_count", "good_count"])
 
 
 @job

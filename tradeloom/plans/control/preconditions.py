@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
+from tradeloom.codes import feeds_of
 from tradeloom.plans.control.admission import (
     ADMISSION_CHECKS,
     LANDING_CHECK,
@@ -41,7 +42,8 @@ def load_verdicts(inputs: Inputs, system: str | None = None, provider: str | Non
     if provider is not None:
         extracts = extracts.withColumn("src_provider", F.lit(provider))
     missing = [row.member_role for row in fallback_members(inputs).where("member_id IS NULL").collect()]
-    systems = with_landed_counts(extracts, inputs).withColumn("missing_roles", F.lit(missing).cast("array<string>"))
+    systems = with_landed_counts(extracts, inputs, feeds_of(provider))
+    systems = systems.withColumn("missing_roles", F.lit(missing).cast("array<string>"))
     return with_verdict(systems, LOAD_CHECKS).select(
         "source_system_code", "extract_id", "feed", "may_load", "verdict", "error_code", "message", "failures"
     )

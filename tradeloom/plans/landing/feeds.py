@@ -1,5 +1,7 @@
 """Both providers' feeds in one shape."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.catalog import job
@@ -14,18 +16,20 @@ from tradeloom.sources.schemas import LANDING_LAKE
 FEED_DEFAULTS = {"is_processed_trade": "N"}
 
 VERSION_KEY = ["src_system_cd", "rss_trade_sk", "src_last_update_dt"]
+# Landed rows have no key, but their place in the files tells even exact repeats apart.
+ROW_PLACE = {"landed_file": "xxhash64(_metadata.file_path)", "landed_row": "_metadata.row_index"}
 
 
-def landed_rows(inputs: Inputs, *columns: str) -> DataFrame:
-    """Some common columns of all rows of all feeds, after the name of the ``feed``."""
-    return union_all(inputs[table].selectExpr(f"'{feed}' AS feed", *columns) for feed, table in FEED_TABLES.items())
+def landed_rows(inputs: Inputs, *columns: str, feeds: Iterable[str] = FEED_TABLES) -> DataFrame:
+    """Some common columns of all rows of the ``feeds``, after the name of the ``feed``."""
+    return union_all(inputs[FEED_TABLES[feed]].selectExpr(f"'{feed}' AS feed", *columns) for feed in feeds)
 
 
-def conformed_rows(inputs: Inputs) -> DataFrame:
-    """Whole rows of all feeds with the columns of the widest, after the name of the ``feed``."""
+def conformed_rows(inputs: Inputs, *added: str, feeds: Iterable[str] = FEED_TABLES) -> DataFrame:
+    """Whole rows of the ``feeds`` with the columns of the widest, between their ``feed`` and the ``added`` ones."""
     return union_all(
-        conform(inputs[table], LANDING_LAKE, FEED_DEFAULTS).selectExpr(f"'{feed}' AS feed", "*")
-        for feed, table in FEED_TABLES.items()
+        conform(inputs[FEED_TABLES[feed]], LANDING_LAKE, FEED_DEFAULTS).selectExpr(f"'{feed}' AS feed", "*", *added)
+        for feed in feeds
     )
 
 

@@ -5,10 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD
 from tradeloom.functions import first_match, named
-from tradeloom.operators.joins import drop_matching, lookup
+from tradeloom.operators.joins import combine_totals, drop_matching, lookup
 from tradeloom.plans.control.admission import latest_extracts
 from tradeloom.plans.landing.feeds import conformed_rows, landed_rows
-from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse, materialize
 
 SAME_SYSTEM = {"src_system_cd": "source_system_code"}
@@ -40,7 +39,7 @@ def waiting_systems(landed: DataFrame, control: DataFrame) -> DataFrame:
         .agg(*named(waiting_rows="count(*)", oldest_extract_dt="min(extract_dt)"))
     )
     return (
-        lookup(waiting, latest_extracts(control), SAME_SYSTEM)
+        combine_totals(waiting, latest_extracts(control), SAME_SYSTEM)
         .where("coalesce(ready_count, 0) = 0")
         .selectExpr("src_system_cd", "waiting_rows", "oldest_extract_dt", "ready_count IS NOT NULL AS registered")
     )
@@ -55,11 +54,12 @@ def landing_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     screened = with_reject_reason(conformed_rows(inputs), inputs["etl_control"])
-    rejected, _ = run_together(
-        spark,
-        lambda: warehouse["landing_quarantine"].replace(screened.where("reason IS NOT NULL")),
-        lambda: warehouse["landing_accepted"].replace(screened.where("reason IS NULL").drop("reason")),
+    warehouse.replace_several(
+        screened,
+        first_match({"landing_accepted": "reason IS NULL"}, otherwise="landing_quarantine"),
+        {"landing_accepted": screened.drop("reason").columns, "landing_quarantine": screened.columns},
     )
+    rejected = warehouse["landing_quarantine"].read()
     return rejected.select(
         "feed", "src_system_cd", "rss_trade_sk", "src_last_update_dt", "src_trade_id", "error_cd", "reason"
     )
