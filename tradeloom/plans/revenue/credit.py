@@ -4,7 +4,8 @@
 2. The position multiplier comes from the most specific risk grid with a rule for the trade: by channel,
    else by currency, else by risk code alone. Without a rule, either multiplier is 1.
 3. The trade's grid rule overrules the multipliers that its label names. Axe trades, those that the desk
-   wants done, take the rule's axe multiplier, and other trades its non-axe multiplier.
+   wants done, take the rule's axe multiplier, and other trades its non-axe multiplier. Risk code 'B'
+   is no axe, so its rule leaves such a trade only the markup.
 4. Grid revenue is the landed amount times both multipliers, rounded after each. The credit adds the
    salesperson's markup and is converted to CAD; it is null there if the currency has no rate.
 
@@ -27,7 +28,7 @@ from tradeloom.plans.revenue.multipliers import (
     with_adjustment_factors,
     with_risk_multipliers,
 )
-from tradeloom.plans.trades.rules import GRID_RULES, IS_AXE, labelled_trades
+from tradeloom.plans.trades.rules import GRID_RULES, IS_AXE, staged_trades
 from tradeloom.session import run_together
 from tradeloom.sources import Inputs, materialize
 
@@ -57,11 +58,11 @@ def credit_figures(prefix: str) -> dict[str, Column]:
     return {prefix + name: figure for name, figure in figures.items()}
 
 
-def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
-    """One row per trade that has its product, category and grid rule, with both sets of figures."""
-    carried = ["rss_trade_sk", *VERSION, "rss_sales_person_id", "src_book_id", *RISK_CASE]
+def sales_credit(staged: DataFrame, inputs: Inputs, *further_columns: str) -> DataFrame:
+    """One row per staged trade, with its rate into CAD and both sets of figures."""
+    carried = ["rss_trade_sk", *VERSION, "rss_sales_person_id", "src_book_id", *RISK_CASE, *further_columns]
     trades = materialize(
-        with_salesperson_id(labelled, inputs["ref_data"]).selectExpr(
+        with_salesperson_id(staged, inputs["ref_data"]).selectExpr(
             *carried,
             "src_trade_dt",
             "grid_info",
@@ -79,7 +80,7 @@ def sales_credit(labelled: DataFrame, inputs: Inputs) -> DataFrame:
     figures = credit_figures("") | credit_figures("pre_")
     for name, figure in figures.items():
         priced = priced.withColumn(name, figure)
-    return priced.selectExpr(*trades.columns, "fx_rate", *figures)
+    return priced.selectExpr(*trades.columns, "fx_rate_id", "fx_rate", *figures)
 
 
 def monthly_statements(credits: DataFrame) -> DataFrame:
@@ -102,18 +103,20 @@ def monthly_statements(credits: DataFrame) -> DataFrame:
 
 @job
 def trade_sales_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry good trades through grid rules, haircuts and position multipliers to their sales credit.
+    """Carry staged trades through grid rules, haircuts and position multipliers to their sales credit.
 
+    The trades are the primary system's good rows of the lake feed, with the risk code that the stage gives them.
     Each figure is also given under the grids from before the repricing.
     """
     inputs = Inputs(spark, data_dir)
-    return sales_credit(labelled_trades(inputs), inputs)
+    return sales_credit(staged_trades(inputs), inputs).drop("fx_rate_id")
 
 
 @job
 def sales_credit_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """State each salesperson's monthly credit in CAD, and what it would have been before the repricing.
 
-    A trade counts once, in its latest version, and not at all if that version cancels it.
+    It covers the primary system's trades in the lake feed. A trade counts once, in its latest version, and
+    not at all if that version cancels it.
     """
     return monthly_statements(trade_sales_credit(spark, data_dir))

@@ -1,7 +1,11 @@
--- The primary system's trades with everything that the six grids give for them.
--- uses: labelled_trades, grid_risk_resolve, grid_adjustment_resolve
-WITH trades AS (FROM labelled_trades WHERE is_primary),
-risk AS (
+-- The primary system's trades with everything that the six grids give for them,
+-- once with their normalised codes and once as staged.
+-- uses: staged_trades, grid_risk_resolve, grid_adjustment_resolve
+WITH trades AS (
+    SELECT *, false AS staged FROM labelled_trades WHERE is_primary
+    UNION ALL
+    SELECT * REPLACE (-row_no AS row_no), true FROM staged_trades WHERE is_primary
+), risk AS (
     SELECT row_no,
            min(multiplier) FILTER (grid_nm = 'RISK') AS risk_multiplier,
            min(multiplier) FILTER (grid_nm = 'RISK_CCY' AND grid.src_ccy_cd = trades.src_ccy_cd) AS ccy_multiplier,

@@ -9,7 +9,7 @@ from tradeloom.plans.dimensions.books import listed_books
 from tradeloom.plans.products.hierarchy import LEVELS
 from tradeloom.plans.revenue.multipliers import RISK_CASE, risk_schedules, with_risk_multipliers
 from tradeloom.plans.trades.mapping import mapped_trades
-from tradeloom.plans.trades.rules import labelled_trades
+from tradeloom.plans.trades.rules import staged_trades
 from tradeloom.sources import Inputs, materialize
 
 
@@ -73,10 +73,11 @@ def unmapped_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the products and codes that are traded without a risk multiplier, with the revenue at stake.
 
-    Neither a grid rule nor a current risk grid covers these trades, so they are credited in full.
+    Neither a grid rule nor a current risk grid covers these trades, so they are credited in full. They are the
+    primary system's staged trades of the lake feed; an empty risk code is a grid key like any other.
     """
     inputs = Inputs(spark, data_dir)
-    trades = labelled_trades(inputs).where("src_risk_cd <> '' AND grid_info IS NULL")
+    trades = staged_trades(inputs).where("grid_info IS NULL")
     trades = materialize(trades.select(*RISK_CASE, "src_trade_dt", "src_revenue_grid_amt"))
     priced = with_risk_multipliers(trades, risk_schedules(trades, inputs))
     uncovered = priced.where("coalesce(risk_multiplier, ccy_multiplier, channel_multiplier) IS NULL")

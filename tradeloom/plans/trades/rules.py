@@ -91,6 +91,11 @@ def labelled_trades(inputs: Inputs) -> DataFrame:
     return with_grid_info(classify_channels(mapped, channel_rules(inputs["ref_data"])))
 
 
+def staged_trades(inputs: Inputs) -> DataFrame:
+    """:func:`labelled_trades` with the values that the stage holds, which are the ones to price."""
+    return with_overrides(labelled_trades(inputs))
+
+
 @job
 def trade_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stage's value rules: legal entity by provider, invalid no-risk codes, zero for no quantity."""
