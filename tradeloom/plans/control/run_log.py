@@ -1,5 +1,7 @@
 """The run log: marking runs as begun, and what past runs took."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,15 @@ DONE, ERROR, DONE_WITH_WARNING = 0, 1, 2
 
 # A run starts by logging this failure, so that one which dies leaves it behind.
 PLACEHOLDER = {"log_type": ERROR, "log_code": -10000, "message": "Unexpected Error"}
+# What takes its place once the extract is published.
+COMPLETION = {"log_type": DONE, "log_code": 0, "message": "Published"}
 
 
-def with_placeholders(log: DataFrame, extracts: DataFrame) -> DataFrame:
-    """The log with all rows of the given extracts replaced by one placeholder each."""
-    placeholders = extracts.select("extract_id").withColumns({name: F.lit(v) for name, v in PLACEHOLDER.items()})
-    return replace_by_key(log, placeholders, ["extract_id"])
-
-
-def mark_begun(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Put the extracts' placeholders into the table ``etl_log``, which starts as a copy of the input."""
-    begun = extracts.select("extract_id")
-    warehouse[LOG_TABLE].revise(begun, lambda log: with_placeholders(log, begun), initial=inputs["etl_log"])
+def mark_extracts(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame, entry: Mapping[str, object]) -> None:
+    """Replace each extract's rows in the table ``etl_log``, which starts as a copy of the input, by one ``entry``."""
+    marked = extracts.select("extract_id")
+    entries = marked.withColumns({name: F.lit(value) for name, value in entry.items()})
+    warehouse[LOG_TABLE].revise(marked, lambda log: replace_by_key(log, entries, marked.columns), initial=inputs[LOG_TABLE])
 
 
 def with_duration(log: DataFrame) -> DataFrame:
@@ -61,7 +60,7 @@ def control_log_reset(spark: SparkSession, data_dir: str, out_dir: str | None =
     The result is the table ``etl_log`` after the change. Running again changes nothing.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    mark_begun(inputs, warehouse, admit(inputs["etl_control"]).where("may_load"))
+    mark_extracts(inputs, warehouse, admit(inputs["etl_control"]).where("may_load"), PLACEHOLDER)
     return warehouse[LOG_TABLE].read()
 
 

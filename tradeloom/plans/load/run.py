@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.codes import FEED_TABLES, IS_GOOD, PRIMARY_SYSTEM
+from tradeloom.codes import FEED_TABLES, IS_GOOD, PRIMARY_SYSTEM, feeds_of
 from tradeloom.functions import AMOUNT, named
 from tradeloom.operators.joins import union_all
 from tradeloom.plans.control.admission import of_system
 from tradeloom.plans.control.preconditions import VERDICT_TABLE, load_verdicts
-from tradeloom.plans.control.run_log import LOG_TABLE, PLACEHOLDER, mark_begun
+from tradeloom.plans.control.run_log import LOG_TABLE, PLACEHOLDER, mark_extracts
 from tradeloom.plans.dimensions.currency import seed_identity_rates
 from tradeloom.plans.grids.publish import GRID_TABLES, publish_grids
-from tradeloom.plans.landing.feeds import conformed_rows
-from tradeloom.plans.store.purge import STORE_TABLE, purge_store
-from tradeloom.plans.trades.stage import stage_trades
+from tradeloom.plans.landing.feeds import ROW_PLACE, conformed_rows
+from tradeloom.plans.load.staging import STAGE_TABLE, admitted_keys, write_stage
+from tradeloom.plans.store.purge import STORE_TABLE, purge_and_count
 from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse
-from tradeloom.sources.schemas import no_rows
+from tradeloom.sources.schemas import Schema, no_rows
 
-STAGE_TABLE = "stage"
 FINISHED_TABLE = "finished_loads"
 
 # What a load does once its systems are admitted. The placeholders come first, so every stop leaves them behind.
@@ -33,11 +32,13 @@ STEPS = ("placeholders", "grids", "purge", "rates", "stage")
 STEP_ERROR_CODES = {"purge": -30, "rates": -70}
 
 # What a load returns of the rows that it staged.
-SUMMARY = {
+NUMBERED_SUMMARY = {
+    "id": "bigint",
     "extract_id": "bigint",
     "src_system_cd": "string",
     "rss_trade_sk": "bigint",
     "src_last_update_dt": "timestamp_ntz",
+    "extract_dt": "timestamp_ntz",
     "src_book_id": "string",
     "src_ccy_cd": "string",
     "src_risk_cd": "string",
@@ -47,6 +48,7 @@ SUMMARY = {
     "trade_ind_category": "string",
     "grid_info": "string",
 }
+SUMMARY = {column: data_type for column, data_type in NUMBERED_SUMMARY.items() if column not in ("id", "extract_dt")}
 
 
 def run_load(
@@ -63,22 +65,23 @@ def run_load(
     it left are replaced, and its changes to the log, the store and the rates are found already made.
     An extract that has a placeholder in the log but no row in ``finished_loads`` needs such a restart.
     """
-    inputs.check(*FEED_TABLES.values())
+    inputs.check(*(FEED_TABLES[feed] for feed in feeds_of(provider)))
     verdicts = warehouse[VERDICT_TABLE].upsert(load_verdicts(inputs, system, provider), ["source_system_code"])
     extracts = verdicts.where("may_load")
     primary = extracts.where(of_system(PRIMARY_SYSTEM)).first()
     if primary is None and extracts.isEmpty():
         return None
+    landed = _candidates(inputs, system, provider, primary)
+    begin = partial(_reported, warehouse, STEPS[0], lambda: mark_extracts(inputs, warehouse, extracts, PLACEHOLDER))
+    _, keys = run_together(inputs.spark, begin, lambda: admitted_keys(landed, extracts))
     actions = {
-        "placeholders": lambda: mark_begun(inputs, warehouse, extracts),
         "grids": lambda: publish_grids(inputs, warehouse, extracts),
-        "purge": lambda: purge_store(inputs, warehouse, inputs[FEED_TABLES[primary.feed]]) if primary else None,
+        "purge": lambda: purge_and_count(inputs, warehouse, keys) if primary else None,
         "rates": lambda: seed_identity_rates(inputs, warehouse),
-        "stage": lambda: _stage(inputs, warehouse, extracts, _candidates(inputs, system, primary)),
+        "stage": lambda: write_stage(inputs, warehouse, extracts, landed, keys),
     }
-    first, *others = [partial(_reported, warehouse, step, actions[step]) for step in STEPS]
-    first()
-    results = run_together(inputs.spark, *others[: STEPS.index(stop_after)])
+    due = STEPS[1 : STEPS.index(stop_after) + 1]
+    results = run_together(inputs.spark, *(partial(_reported, warehouse, step, actions[step]) for step in due))
     if stop_after != STEPS[-1]:
         return None
     finished = extracts.selectExpr("source_system_code", "extract_id", "current_timestamp() AS finished_at")
@@ -97,23 +100,19 @@ def _reported(warehouse: Warehouse, step: str, action: Callable[[], DataFrame |
         warehouse.report(f"trade_load/{step}", {"error_code": error_code, "elapsed_ms": elapsed_ms})
 
 
-def _candidates(inputs: Inputs, system: str | None, primary: Row | None) -> DataFrame:
+def _candidates(inputs: Inputs, system: str | None, provider: str | None, primary: Row | None) -> DataFrame:
     """Most landed rows are the primary system's, so those that it does not load are left out at the scan."""
     wanted = F.col("src_system_cd") != PRIMARY_SYSTEM
     if primary is not None:
         wanted |= F.col("feed") == primary.feed
     if system is not None:
         wanted &= F.col("src_system_cd") == system
-    return conformed_rows(inputs).where(IS_GOOD).where(wanted)
+    places = (f"{place} AS {name}" for name, place in ROW_PLACE.items())
+    return conformed_rows(inputs, *places, feeds=feeds_of(provider)).where(IS_GOOD).where(wanted)
 
 
-def _stage(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame, trades: DataFrame) -> DataFrame:
-    loads = extracts.selectExpr("source_system_code AS src_system_cd", "feed", "extract_id")
-    return warehouse[STAGE_TABLE].upsert(stage_trades(trades, inputs, loads), ["src_system_cd"], replaced=loads)
-
-
-def _summary(spark: SparkSession, staged: DataFrame | None) -> DataFrame:
-    return no_rows(spark, SUMMARY) if staged is None else staged.selectExpr(*SUMMARY)
+def _summary(spark: SparkSession, staged: DataFrame | None, columns: Schema = SUMMARY) -> DataFrame:
+    return no_rows(spark, columns) if staged is None else staged.selectExpr(*columns)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -148,6 +147,19 @@ def trade_load_one_system(
     return _summary(spark, run_load(Inputs(spark, data_dir), Warehouse(spark, out_dir), system, provider))
 
 
+@job
+def trade_load_lake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, system: str = PRIMARY_SYSTEM, provider: str = "LAKE"
+) -> DataFrame:
+    """Load one source system from one provider, whichever the control table names, and list its numbered rows.
+
+    No other provider's table is opened. The reports give the deleted rows, the rows that each mapping step
+    touched, and the milliseconds of each step.
+    """
+    staged = run_load(Inputs(spark, data_dir), Warehouse(spark, out_dir), system, provider)
+    return _summary(spark, staged, NUMBERED_SUMMARY)
+
+
 @job
 def trade_load_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_after: str = "purge"

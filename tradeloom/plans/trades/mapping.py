@@ -8,6 +8,7 @@ A rule's answer is a ``product`` struct. It is null where the rule does not appl
 that names a null product, and it sorts such a null product last.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,8 +71,7 @@ def product_rules(
         return prepare(_book_rules(_with_product(union_all([_shared_book_rules(inputs, trades), plain]), flags)))
 
     def by_trade() -> DataFrame:
-        issues = _with_product(plain_mappings(xref, "note"), flags)
-        return prepare(_note_rules(_shared_notes(inputs["trade_exception"], trades), issues))
+        return prepare(_note_rules(note_offers(shared_notes(inputs["trade_exception"], trades), xref, flags)))
 
     return ProductRules(*run_together(inputs.spark, by_book, by_trade, lambda: _default_product(flags)))
 
@@ -102,7 +102,8 @@ def _shared_book_rules(inputs: Inputs, trades: DataFrame | None) -> DataFrame:
     return join(traded.distinct(), rules, ["src_book_id"])
 
 
-def _shared_notes(exceptions: DataFrame, trades: DataFrame | None) -> DataFrame:
+def shared_notes(exceptions: DataFrame, trades: DataFrame | None = None) -> DataFrame:
+    """The primary system's notes; with ``trades``, the latest for each system that uses the trade number."""
     if trades is None:
         return new_issue_notes(exceptions).dropna().withColumn("src_system_cd", F.lit(PRIMARY_SYSTEM))
     return join(trades.select(*TRADE_KEY).distinct(), latest_notes(exceptions).distinct(), ["src_trade_id"])
@@ -118,20 +119,24 @@ def _book_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _note_rules(notes: DataFrame, issues: DataFrame) -> DataFrame:
-    """One aggregate picks each trade's best note: the latest, then a mapped one, then the smallest product."""
+def note_offers(notes: DataFrame, xref: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    """Add each note's ``offer``. The least offer is that of the latest note, then a mapped one, then by product."""
     code = ["note", "src_system_cd"]
-    products = issues.groupBy(*code).agg(*named(product="min(product)"))
+    products = _with_product(plain_mappings(xref, "note"), flags).groupBy(*code).agg(*named(product="min(product)"))
+    mapped = lookup(notes.withColumn("age", -epoch_micros("src_last_update_dt")), products, code)
+    return mapped.selectExpr(*notes.columns, "struct(age, product IS NULL AS unmapped, product, note) AS offer")
+
+
+def _note_rules(offers: DataFrame) -> DataFrame:
     return (
-        lookup(notes.withColumn("age", -epoch_micros("src_last_update_dt")), products, code)
-        .groupBy(*TRADE_KEY)
-        .agg(*named(best="min(struct(age, product IS NULL AS unmapped, product, note))"))
+        offers.groupBy(*TRADE_KEY)
+        .agg(*named(best="min(offer)"))
         .where("NOT best.unmapped")
         .selectExpr(*TRADE_KEY, "best.product AS noted", "best.note")
     )
 
 
-def map_products(trades: DataFrame, rules: ProductRules) -> DataFrame:
+def map_products(trades: DataFrame, rules: ProductRules, note_key: Sequence[str] = TRADE_KEY) -> DataFrame:
     """Add ``rss_product_id`` with its flags, ``mapping_type`` and the deciding ``mapping_rule``.
 
     The answer of each rule stays on the rows under the rule's name, and a deciding note replaces
@@ -139,7 +144,7 @@ def map_products(trades: DataFrame, rules: ProductRules) -> DataFrame:
     """
     deciding = first_match({rule: f"{rule} IS NOT NULL" for rule in PRECEDENCE}, otherwise="default")
     return (
-        lookup(lookup(trades, rules.by_trade, TRADE_KEY), rules.by_book, BOOK_KEY)
+        lookup(lookup(trades, rules.by_trade, note_key), rules.by_book, BOOK_KEY)
         .withColumn("dated", F.expr(f"array_min({holding_on('dated', 'src_trade_dt')}.product)"))
         .withColumn("mapping_rule", deciding)
         .withColumns(

@@ -9,7 +9,7 @@ from tradeloom.operators.running import with_row_numbers
 from tradeloom.operators.wide import via_distinct_keys, with_rest_packed
 from tradeloom.plans.dimensions.books import listed_books
 from tradeloom.plans.trades.channels import channel_rules, classify_channels
-from tradeloom.plans.trades.mapping import map_products, product_rules
+from tradeloom.plans.trades.mapping import ProductRules, map_products, product_rules
 from tradeloom.plans.trades.normalise import primary_trades, redirect_books, with_default_codes
 from tradeloom.plans.trades.rules import product_families, with_grid_info, with_overrides
 from tradeloom.session import run_together
@@ -70,33 +70,34 @@ STAGE_COLUMNS = [
 ]
 
 
-def stage_trades(trades: DataFrame, inputs: Inputs, loads: DataFrame | None = None) -> DataFrame:
-    """Enrich the primary system's good landed rows into stage rows. Also works on a stream.
-
-    With ``loads``, the rows of each ``src_system_cd`` and ``feed`` in it are staged, under its ``extract_id``.
-    The lookups are built now, once. If all can be broadcast the wide rows are not shuffled at all.
-    """
+def stage_lookups(inputs: Inputs, trades: DataFrame | None = None) -> tuple[DataFrame, DataFrame, ProductRules]:
+    """The listed books, channel rules and product rules, built now; by default for the primary system alone."""
     flags = product_families(inputs["product_tree"])
     books, channels, rules = run_together(
         inputs.spark,
         lambda: materialize(listed_books(inputs["ref_data"])),
         lambda: materialize(channel_rules(inputs["ref_data"])),
-        lambda: product_rules(inputs, trades=None if loads is None else trades, flags=flags, prepare=materialize),
+        lambda: product_rules(inputs, trades=trades, flags=flags, prepare=materialize),
     )
-    lookups, key, columns = [books, rules.by_book, rules.by_trade], MAPPING_KEY, STAGE_COLUMNS
-    if loads is not None:
-        lookups, key, columns = [*lookups, loads], [*key, "feed"], ["extract_id", *columns]
+    return books, channels, rules
+
+
+def stage_trades(trades: DataFrame, inputs: Inputs) -> DataFrame:
+    """Enrich the primary system's good landed rows into stage rows. Also works on a stream.
+
+    If all lookups can be broadcast the wide rows are not shuffled at all.
+    """
+    books, channels, rules = stage_lookups(inputs)
 
     def with_product(rows: DataFrame) -> DataFrame:
-        admitted = rows if loads is None else join(rows, loads, ["src_system_cd", "feed"])
-        return map_products(redirect_books(admitted, books), rules)
+        return map_products(redirect_books(rows, books), rules)
 
     def labelled(rows: DataFrame) -> DataFrame:
-        directly = rows.isStreaming or all(map(fits_broadcast, lookups))
-        mapped = with_product(rows) if directly else via_distinct_keys(rows, key, with_product)
+        directly = rows.isStreaming or all(map(fits_broadcast, [books, rules.by_book, rules.by_trade]))
+        mapped = with_product(rows) if directly else via_distinct_keys(rows, MAPPING_KEY, with_product)
         return with_grid_info(classify_channels(with_default_codes(mapped), channels))
 
-    return with_overrides(with_rest_packed(trades, [*key, *RULE_COLUMNS], labelled)).selectExpr(*columns)
+    return with_overrides(with_rest_packed(trades, [*MAPPING_KEY, *RULE_COLUMNS], labelled)).selectExpr(*STAGE_COLUMNS)
 
 
 def with_stage_ids(trades: DataFrame) -> DataFrame:
