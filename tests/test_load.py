@@ -1,13 +1,17 @@
 """The tables that a load leaves: after one run, after a failure, and when later runs cover other systems."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.dirty_tables import dirty_tables
-from tests.support import assert_as_defined, assert_same_rows, bag, defined_result, run_sql
+from tests.support import assert_as_defined, assert_same_rows, bag, defined_result, deliver, run_sql
 from tradeloom.catalog import definition_sql
 from tradeloom.plans.grids.publish import GRID_TABLES, GRIDS, grid_publish
-from tradeloom.plans.load import run
-from tradeloom.plans.load.run import SUMMARY, trade_load_all_systems, trade_load_one_system
+from tradeloom.plans.load import facts, run
+from tradeloom.plans.load.run import SUMMARY, trade_load_all_systems, trade_load_lake, trade_load_one_system
+from tradeloom.plans.load.trace import STEP_ROWS
+from tradeloom.plans.trades.stage import STAGE_ORDER
 from tradeloom.sources import Inputs, Warehouse
 
 TABLES = ["load_verdicts", "etl_log", "trade_store", "fx_rates", "stage", *GRID_TABLES.values()]
@@ -61,12 +65,12 @@ def test_a_load_that_fails_in_one_step_after_another_ends_like_an_unbroken_one(s
         raise OSError("lost the cluster")
 
     warehouse = Warehouse(spark, out_dir)
-    for step in ("stage_trades", "publish_grids", "purge_store"):
+    for step in ("write_stage", "publish_grids", "purge_and_count"):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
             patch.setattr(run, step, fail)
             trade_load_all_systems(spark, dirty_dir, out_dir)
         assert_same_rows(warehouse["etl_log"].read(), loaded["etl_log"].read())
-        assert warehouse["stage"].exists() == (step != "stage_trades")
+        assert warehouse["stage"].exists() == (step != "write_stage")
         assert not warehouse["finished_loads"].exists()
     trade_load_all_systems(spark, dirty_dir, out_dir)
     assert contents(warehouse) == contents(loaded)
@@ -115,3 +119,42 @@ def test_publishing_clears_withdrawn_rules_and_leaves_a_rejected_system_its_rows
     publish({"A": "Y", "B": "Y"}, with_rules="AB")
     publish({"A": "Y", "B": "E", "C": "Y"}, with_rules="C")
     assert_same_rows(Warehouse(spark, out_dir)["grid_risk"].read().select("src_system_cd"), [("B",), ("C",)])
+
+
+def test_a_lake_load_needs_no_other_feed_numbers_its_whole_stage_and_counts_its_steps(spark, dirty_dir, tmp_path, out_dir):
+    for table, rows in dirty_tables(seed=1).items():
+        if table != "landing_direct":
+            deliver(tmp_path, table, rows)
+    listed, warehouse = trade_load_lake(spark, str(tmp_path), out_dir), Warehouse(spark, out_dir)
+    assert_as_defined(listed.drop("id"), dirty_dir, "lake_stage")
+    assert_as_defined(listed.select("id", *STAGE_ORDER), dirty_dir, "trade_identity_assign")
+    assert_as_defined(warehouse["stage"].read().drop("id", "extract_id"), dirty_dir, "stage_rows")
+    counts = warehouse["load_step_rows"].read().unpivot([], list(STEP_ROWS), "step_nm", "row_count")
+    assert_as_defined(counts, dirty_dir, "load_step_row_counts")
+    assert warehouse.reports("trade_load/step_rows") == [dict(counts.collect())]
+
+
+def test_an_extract_is_closed_only_after_facts_and_store_and_a_later_one_keeps_them(spark, dirty_dir, make_inputs, out_dir):
+    def fail(*_):
+        raise OSError("lost the cluster")
+
+    def entries(table: str, column: str) -> list:
+        closing = warehouse["load_verdicts"].read().select("extract_id")
+        return [row[column] for row in warehouse[table].read().join(closing, "extract_id").collect()]
+
+    warehouse = Warehouse(spark, out_dir)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="lost the cluster"):
+        patch.setattr(facts, "merge_into_store", fail)
+        facts.trade_fact_publish(spark, dirty_dir, out_dir)
+    assert entries("etl_log", "log_code") == [-10000] and not warehouse["etl_control"].exists()
+    assert_as_defined(facts.trade_fact_publish(spark, dirty_dir, out_dir), dirty_dir, "trade_fact_publish")
+    assert_as_defined(warehouse["trade_store"].read(), dirty_dir, "trade_store_merge")
+    assert entries("etl_log", "log_type") == [0] and entries("etl_control", "status") == ["P"]
+
+    earlier = warehouse["trade_facts"].read()
+    trade, moment = earlier.first().rss_trade_id, datetime(2030, 1, 1)
+    amended = {"src_system_cd": "TOME", "error_cd": "0", "rss_trade_sk": trade, "src_last_update_dt": moment}
+    later = facts.trade_fact_publish(spark, make_inputs(**dirty_tables(seed=1) | {"landing_lake": [amended]}), out_dir)
+    version = ["rss_trade_id", "start_dt"]
+    assert_same_rows(later.select(*version), [*bag(earlier.select(*version)), (trade, moment)])
+    assert_same_rows(later.where(f"rss_trade_id = {trade} AND is_current_ind = 'Y'").select("start_dt"), [(moment,)])

@@ -38,6 +38,12 @@ def publish_grids(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame) ->
     return published.selectExpr("extract_id", "grid_nm", *ROW_KEY, "cc_code", *RISK_CODES, "multiplier")
 
 
+def published_rules(warehouse: Warehouse) -> DataFrame:
+    """The published grids as rules of ``rate_grid``, each for its own product only."""
+    grids = union_all(warehouse[table].read().withColumn("grid_nm", F.lit(grid)) for grid, table in GRID_TABLES.items())
+    return grids.withColumn("with_children", F.lit("N")).drop("extract_id")
+
+
 @job
 def grid_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Admit each system, check its landing table, then resolve and publish its six rate grids.
