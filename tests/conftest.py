@@ -24,6 +24,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -32,6 +34,13 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    if not (data_root / "odd").is_dir():
+        pytest.skip("There is no copy of the sample tables with nulls and repeats")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def dirty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))

@@ -1,14 +1,19 @@
 """Jobs that change a table can be repeated, and account for every row."""
 
+from collections import Counter
+from datetime import date, datetime
+
 import pytest
 
 from tests.dirty_tables import dirty_tables
-from tests.support import assert_as_defined, assert_same_rows, defined_result
+from tests.support import assert_as_defined, assert_same_rows, defined_result, rows_of
 from tradeloom.plans.control.run_log import control_log_reset
 from tradeloom.plans.dimensions.currency import fx_identity_seed
 from tradeloom.plans.landing.screening import landing_quarantine
 from tradeloom.plans.load.trace import load_step_row_counts
-from tradeloom.plans.store.merge import trade_store_merge
+from tradeloom.plans.store import backlog
+from tradeloom.plans.store.history import trade_history_audit, trade_store_as_of
+from tradeloom.plans.store.merge import landing_change_types, trade_store_merge
 from tradeloom.plans.store.purge import superseded_trades_audit, superseded_trades_delete
 from tradeloom.sources import Inputs, Warehouse
 
@@ -49,3 +54,48 @@ def test_the_trace_reports_its_time_with_the_counts(spark, dirty_dir, out_dir):
     (report,) = Warehouse(spark, out_dir).reports("load_step_row_counts")
     assert report["rows"] == dict(counts.collect())
     assert report["elapsed_ms"] > 0
+
+
+def test_the_second_delivery_is_previewed_against_the_store_that_the_first_left(spark, dirty_dir, make_inputs, out_dir):
+    tables = dirty_tables(seed=1)
+    for landed in (tables["landing_lake"][:40], tables["landing_lake"][40:]):
+        data_dir = make_inputs(landing_lake=landed, trade_store=tables["trade_store"])
+        assert not superseded_trades_audit(spark, data_dir, out_dir).isEmpty()
+        kept = superseded_trades_delete(spark, data_dir, out_dir)
+    archived = Warehouse(spark, out_dir)["trade_store_archive"].read().select(*kept.columns)
+    assert_same_rows(kept.union(archived), Inputs(spark, dirty_dir)["trade_store"])
+
+
+def test_reports_on_the_store_see_the_merged_one(spark, dirty_dir, make_inputs, out_dir):
+    merged = trade_store_merge(spark, dirty_dir, out_dir).toArrow().to_pylist()
+    twin_dir = make_inputs(landing_lake=dirty_tables(seed=1)["landing_lake"], trade_store=merged)
+    for job in (landing_change_types, trade_history_audit, trade_store_as_of):
+        assert_as_defined(job(spark, dirty_dir, warehouse_dir=out_dir), twin_dir, job.__name__)
+
+
+def test_a_backlog_that_stops_after_a_merge_equals_its_deliveries_one_by_one(spark, odd_dir, make_inputs, out_dir):
+    def delivery_of(row: dict) -> int:
+        moment = row["extract_dt"] or datetime.max
+        return min(max((moment.year - 2019) * 4 + (moment.month + 2) // 3, 1), 8)
+
+    landed, store = (Inputs(spark, odd_dir)[table].toArrow().to_pylist() for table in ("landing_lake", "trade_store"))
+    expected = []
+    for number in range(1, 9):
+        before = make_inputs(landing_lake=[row for row in landed if delivery_of(row) == number], trade_store=store)
+        changes = Counter(defined_result(before, "landing_change_types")["change_type"].to_pylist())
+        deleted, stored = len(defined_result(before, "superseded_trades_audit")), len(store)
+        store = defined_result(before, "trade_store_merge").to_pylist()
+        after, closing_day = make_inputs(trade_store=store), date(2019 + number // 4, number % 4 * 3 + 1, 1)
+        closing = sum(row[-1] for row in rows_of(defined_result(after, "trade_store_as_of")) if row[0] == closing_day)
+        sizes = deleted, len(store) - stored + deleted, len(store), len(defined_result(after, "trade_history_audit"))
+        expected.append((number, *(changes[change] for change in backlog.CHANGE_TYPES), *sizes, closing))
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(backlog, "_audit", None)
+        backlog.trade_store_catch_up(spark, odd_dir, out_dir)
+    for _ in range(2):
+        assert_same_rows(backlog.trade_store_catch_up(spark, odd_dir, out_dir), expected)
+    warehouse = Warehouse(spark, out_dir)
+    assert warehouse["trade_store"].version() == 8
+    assert_same_rows(warehouse["trade_store"].read(), [tuple(row.values()) for row in store])
+    assert warehouse["delivery_archive"].read().count() == sum(row[5] for row in expected)
