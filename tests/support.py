@@ -33,7 +33,6 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_LIMITS = {
     "operators.periods.MAX_COMPARED_PERIODS": 2,
     "operators.running.MAX_WINDOW_ROWS": 3,
-    "plans.flows.documents.MAX_DOCUMENT_STEPS": 18,
     "plans.flows.route.MAX_PACKED_STEPS": 6,
     "plans.grids.resolve.MAX_CLAIM_RULES": 1,
 }
@@ -129,6 +128,24 @@ def as_if_large(spark):
         yield
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yields a list that afterwards holds the final physical plan of every query that ran inside."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+        return [listed.apply(at) for at in range(listed.size())]
+
+    earlier = {execution.executionId() for execution in executions()}
+    yield plans
+    for execution in executions():
+        if execution.executionId() > max(earlier, default=-1):
+            nodes = store.planGraph(execution.executionId()).allNodes()
+            plans.append("\n".join(nodes.apply(at).desc() for at in range(nodes.size())))
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query and return the physical plan that adaptive execution ended with."""
     result.collect()

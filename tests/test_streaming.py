@@ -1,5 +1,6 @@
 """A stream's result does not depend on how its rows arrive or where it is stopped."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -8,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.dirty_tables import TICK, dirty_tables
-from tests.support import assert_as_defined, assert_same_rows, bag, deliver
+from tests.support import assert_as_defined, assert_same_rows, bag, deliver, executed_plans
+from tradeloom.plans.store.purge import purge_store
 from tradeloom.sources import Inputs, Table, Warehouse
 from tradeloom.streaming.copies import thin_copies
 from tradeloom.streaming.monitors import stream_batch_admission, stream_feed_daily_counts
@@ -102,10 +104,31 @@ def test_first_deliveries_are_kept_whole(spark, dirty_dir, out_dir):
     assert kept.total() == keys.count() and kept <= bag(landed)
 
 
-def test_hot_trades_are_salted_and_keep_their_salts_when_others_take_over(spark, make_inputs, out_dir):
+def test_a_trade_that_turns_hot_after_an_empty_start_is_spread_over_tasks(spark, make_inputs, out_dir):
+    data_dir, trade = make_inputs(), {"src_trade_id": "T1", "src_system_cd": "TOME", "src_last_update_dt": datetime(2020, 3, 2)}
+    stream_trade_exception_match(spark, data_dir, out_dir)
+    deliver(data_dir, "landing_lake", [{**trade, "error_cd": "0"}] * 4000)
+    deliver(data_dir, "trade_exception", [{**trade, "exception_type": "NEW ISSUE ZERO", "note": "N1"}] * 2)
+    pairs = stream_trade_exception_match(spark, data_dir, out_dir)
+    assert_as_defined(pairs, data_dir, "stream_trade_exception_match")
+    per_task = [row["count"] for row in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert len(per_task) >= 4 and max(per_task) < sum(per_task) / 2
+
+
+def test_a_purge_batch_does_not_read_the_store(spark, sample_dir, out_dir):
+    inputs, warehouse = Inputs(spark, sample_dir), Warehouse(spark, out_dir)
+    purge_store(inputs, warehouse, inputs["landing_lake"].where("rss_trade_sk % 50 > 0"))
+    with executed_plans(spark) as plans:
+        purge_store(inputs, warehouse, inputs["landing_lake"].where("rss_trade_sk % 50 = 0"))
+    assert plans and not any(re.search("FileScan .*start_dt", plan) for plan in plans)
+    assert_as_defined(warehouse["trade_store"].read(), sample_dir, "superseded_trades_delete")
+
+
+def test_hot_trades_are_salted_and_keep_their_salts_when_others_take_over(spark, make_inputs, out_dir, monkeypatch):
     def renamed(table: str, trade_id: str) -> list[dict]:
         return [{**row, "src_trade_id": trade_id} for row in tables[table]]
 
+    monkeypatch.setattr("tradeloom.streaming.salting.MIN_PARTS", {"left": 1, "right": 1})
     tables = dirty_tables(seed=3)
     data_dir = make_inputs(
         landing_lake=tables["landing_lake"] + renamed("landing_lake", "T1"),
@@ -117,7 +140,7 @@ def test_hot_trades_are_salted_and_keep_their_salts_when_others_take_over(spark,
         pairs = stream_trade_exception_match(spark, data_dir, out_dir)
         assert_as_defined(pairs, data_dir, "stream_trade_exception_match")
     salts = state_layout(Warehouse(spark, out_dir), "trade_note_matches", dict)
-    assert (salts["left"].keys(), salts["right"].keys()) == ({"T1"}, {"T1", "T2"})
+    assert (salts["left"]["hot"].keys(), salts["right"]["hot"].keys()) == ({"T1"}, {"T1", "T2"})
 
 
 def test_a_note_matches_up_to_exactly_a_week_away_on_every_day_of_a_span(spark, make_inputs):

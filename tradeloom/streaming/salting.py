@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,33 +11,40 @@ from tradeloom.functions import translate_code
 from tradeloom.operators.sketches import heavy_values
 from tradeloom.session import run_together, shuffle_partitions
 
-# For the 'left' and the 'right' side, the number of parts that each of its hot values is cut into.
-Salts = dict[str, dict[str, int]]
+# Any value may turn hot after the state has been laid out, so every one is cut into at least so many parts.
+MIN_PARTS = {"left": 8, "right": 2}
+
+# For each side, the ``parts`` of an ordinary value, and the greater number of each ``hot`` value.
+Salts = dict[str, dict]
 
 
 def choose_salts(left: DataFrame, right: DataFrame, key: str) -> Salts:
-    """Cut each value that dominates the text column ``key`` into parts no larger than an average partition."""
+    """Cut each value that already dominates the text column ``key`` into parts no larger than an average partition."""
 
-    def parts(rows: DataFrame) -> dict[str, int]:
+    def salts(rows: DataFrame, least: int) -> dict:
         partitions, heavy = shuffle_partitions(rows.sparkSession), heavy_values(rows, [key]).collect()
         needed = {value.key_value: math.ceil(partitions * value.estimated_rows / value.all_rows) for value in heavy}
-        return {value: count for value, count in needed.items() if count > 1}
+        return {"parts": least, "hot": {value: count for value, count in needed.items() if count > least}}
 
-    return dict(zip(("left", "right"), run_together(left.sparkSession, lambda: parts(left), lambda: parts(right))))
+    sides = (partial(salts, rows, least) for rows, least in zip((left, right), MIN_PARTS.values()))
+    return dict(zip(MIN_PARTS, run_together(left.sparkSession, *sides)))
 
 
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: Salts) -> DataFrame:
-    """The inner join of two file streams on ``keys``, with the hot values of the first key spread out.
+    """The inner join of two file streams on ``keys``, with each value of the first key spread out.
 
-    A row of such a value goes to one of the value's parts, and the other side's rows go to all of them.
+    A row goes to one of its value's parts, and the other side's rows go to all of them.
     The row's place in its file picks the part, which spreads exact copies too and is the same in a retry.
     """
 
     def salted(rows: DataFrame, own_side: str) -> DataFrame:
         rows = rows.dropna(subset=keys)
-        for side, hot in salts.items():
-            parts = F.coalesce(translate_code(keys[0], hot), F.lit(1)) if hot else F.lit(1)
-            place, every = F.hash("_metadata.row_index"), F.explode(F.sequence(F.lit(0), parts - 1))
+        place = F.hash("_metadata.file_name", "_metadata.row_index")
+        for side, cut in salts.items():
+            parts = F.lit(cut["parts"])
+            if cut["hot"]:
+                parts = F.coalesce(translate_code(keys[0], cut["hot"]), parts)
+            every = F.explode(F.sequence(F.lit(0), parts - 1))
             rows = rows.withColumn(f"_{side}_salt", F.pmod(place, parts) if side == own_side else every)
         return rows
 

@@ -76,8 +76,8 @@ def stream_trade_exception_match(
 ) -> DataFrame:
     """Match trades with new-issue notes as either arrives, so that a note can trigger the trade's remapping.
 
-    The pairs are appended to ``trade_note_matches``. Trades that dominate either table at the first start
-    are spread over several partitions of the state.
+    The pairs are appended to ``trade_note_matches``. Every trade is spread over several partitions of the
+    state, whenever it turns hot; one that dominates either table at the first start is spread further.
     """
     inputs, warehouse, name = Inputs(spark, data_dir), Warehouse(spark, out_dir), "trade_note_matches"
     backlog = primary_trades(inputs["landing_lake"]), new_issue_notes(inputs["trade_exception"])
