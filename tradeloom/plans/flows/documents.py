@@ -1,47 +1,52 @@
-"""Flows as nested text documents: one line of JSON each, which is also valid YAML."""
+"""Flows as text documents: each is one YAML list of its steps, with a step to a line in JSON form.
+
+However long a flow is, it is written and read as a stream of lines. A whole flow on one line of JSON,
+``{"flow_id": ..., "steps": [...]}``, can be read too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.functions import named
-from tradeloom.operators.groups import by_group_size
+from tradeloom.operators.joins import drop_matching, union_all
 from tradeloom.plans.flows.gates import gates_of
 from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse, materialize
 from tradeloom.sources.schemas import FLOW_STEP, ddl
 
 STEP_FIELDS = {column: data_type for column, data_type in FLOW_STEP.items() if column != "flow_id"}
-DOCUMENT_SCHEMA = f"flow_id bigint, part bigint, steps array<struct<{ddl(STEP_FIELDS)}>>, unparsed string"
-
-MAX_DOCUMENT_STEPS = 50_000
+LINE_SCHEMA = f"{ddl(FLOW_STEP)}, steps array<struct<{ddl(STEP_FIELDS)}>>, unparsed string"
 
+DOCUMENT_START, LIST_ITEM = "---", "- "
 
-def as_documents(steps: DataFrame) -> DataFrame:
-    """One row per flow with its ``steps`` in file order.
 
-    A flow too long for one line continues over several documents, in the order of their ``part``.
-    """
-    parts = by_group_size(
-        steps,
-        ["flow_id"],
-        MAX_DOCUMENT_STEPS,
-        ordinary=lambda few: few.withColumn("part", F.expr("0L")),
-        crowded=lambda many: many.withColumn("part", F.expr(f"step_id DIV {MAX_DOCUMENT_STEPS}")),
-    )
-    in_order = f"sort_array(collect_list(struct({', '.join(STEP_FIELDS)})))"
-    return parts.groupBy("flow_id", "part").agg(*named(steps=in_order))
+def document_lines(steps: DataFrame) -> DataFrame:
+    """The lines of one document per flow, with its steps in file order. No document spans two partitions."""
+    as_json = f"to_json(struct(flow_id, {', '.join(STEP_FIELDS)}), map('ignoreNullFields', 'false'))"
+    items = steps.selectExpr("flow_id", "step_id", f"concat('{LIST_ITEM}', {as_json}) AS line")
+    starts = steps.selectExpr("flow_id", f"'{DOCUMENT_START}' AS line").distinct()
+    return union_all([starts, items]).repartition("flow_id").sortWithinPartitions("flow_id", "step_id").select("line")
 
 
 def read_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The steps of the documents in a folder, and the file and text of each document that does not parse."""
-    documents = materialize(
-        spark.read.schema(DOCUMENT_SCHEMA)
-        .json(folder, columnNameOfCorruptRecord="unparsed")
-        .selectExpr("*", "_metadata.file_path")
+    """The steps of the sound documents in a folder, and the file, flow and text of each line that does not parse."""
+    parsed = f"from_json(text, '{LINE_SCHEMA}', map('columnNameOfCorruptRecord', 'unparsed'))"
+    own_step = f"struct({', '.join(f'line.{field}' for field in STEP_FIELDS)})"
+    legible_flow = """try_cast(regexp_extract(value, '"flow_id": *(-?[0-9]+) *,') AS bigint)"""
+    lines = materialize(
+        spark.read.text(folder)
+        .where(f"trim(value) NOT IN ('', '{DOCUMENT_START}')")
+        .selectExpr("value", "_metadata.file_path", f"regexp_replace(value, '^{LIST_ITEM}', '') AS text")
+        .selectExpr("*", f"{parsed} AS line")
+        .selectExpr(
+            "file_path",
+            f"coalesce(line.flow_id, {legible_flow}) AS flow_id",
+            f"if(text = value, line.steps, array({own_step})) AS steps",
+            "if(line.unparsed IS NULL, NULL, value) AS unparsed",
+        )
     )
-    steps = documents.where("unparsed IS NULL").selectExpr("flow_id", "inline(steps)").selectExpr(*FLOW_STEP)
-    return steps, documents.where("unparsed IS NOT NULL").select("file_path", "unparsed")
+    rejects = materialize(lines.where("unparsed IS NOT NULL").drop("steps"))
+    sound = drop_matching(lines.where("unparsed IS NULL"), rejects, ["file_path", "flow_id"])
+    return sound.selectExpr("flow_id", "inline(steps)").selectExpr(*FLOW_STEP), rejects
 
 
 def gate_edges(steps: DataFrame) -> DataFrame:
@@ -59,17 +64,17 @@ def flow_file_load(
     """Read nested step documents with their schema and flatten them into the table ``flow_edges``.
 
     Without ``documents_dir``, the flows of the input are first exported as documents and those are read.
-    Documents that cannot be parsed go to the table ``flow_document_rejects`` and stop nothing.
+    A document with a line that cannot be parsed is left out, and that line goes to ``flow_document_rejects``.
     """
     warehouse = Warehouse(spark, out_dir)
     if documents_dir is None:
         documents_dir = warehouse.new_export("flow_documents")
-        as_documents(Inputs(spark, data_dir)["flow_step"]).write.json(documents_dir, ignoreNullFields=False)
+        document_lines(Inputs(spark, data_dir)["flow_step"]).write.text(documents_dir)
     steps, rejects = read_documents(spark, documents_dir)
     edges, rejected = run_together(
         spark,
         lambda: warehouse["flow_edges"].replace(gate_edges(steps)),
         lambda: warehouse["flow_document_rejects"].replace(rejects).count(),
     )
-    warehouse.report("flow_file_load", {"documents_dir": documents_dir, "unparsed_documents": rejected})
+    warehouse.report("flow_file_load", {"documents_dir": documents_dir, "unparsed_lines": rejected})
     return edges

@@ -8,23 +8,18 @@ from tradeloom.functions import named
 from tradeloom.plans.flows.tasks import current_routes, task_lists
 from tradeloom.sources import Inputs, Warehouse
 
-# Schedulers limit the size of a job, so a longer list continues in further jobs.
-MAX_JOB_TASKS = 1000
-
 
 def job_definitions(tasks: DataFrame) -> DataFrame:
-    """Per system and ``job_no``, a JSON ``definition`` with its parameter and its chain of tasks.
+    """Per system, one JSON ``definition`` with its parameter and its whole chain of tasks.
 
-    A task that does not run keeps its place in the chain and has no SQL. The first task of a later job
-    depends on the last of the job before it.
+    A task that does not run keeps its place in the chain and has no SQL.
     """
     task = "struct(task_no, step_nm AS task_key, depends_on, if(runs, sql_text, NULL) AS sql)"
     document = "struct(job_nm AS name, struct(source_system_code AS system) AS parameters, tasks)"
     return (
-        tasks.withColumn("job_no", F.expr(f"CAST((task_no - 1) DIV {MAX_JOB_TASKS} + 1 AS int)"))
-        .groupBy("source_system_code", "extract_id", "job_no")
+        tasks.groupBy("source_system_code", "extract_id")
         .agg(*named(tasks=f"sort_array(collect_list({task}))"))
-        .withColumn("job_nm", F.expr("concat_ws('-', 'load', extract_id, job_no)"))
+        .withColumn("job_nm", F.expr("concat_ws('-', 'load', extract_id)"))
         .selectExpr("* EXCEPT (tasks)", "size(tasks) AS task_count", f"to_json({document}) AS definition")
     )
 
