@@ -9,11 +9,12 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_as_defined, assert_same_rows, defined_result, rows_of, run_sql
 from tradeloom.plans.flows.documents import flow_file_load
-from tradeloom.plans.flows.execute import flow_execute, step_table
+from tradeloom.plans.flows.execute import flow_execute, flow_recover, step_table
 from tradeloom.plans.flows.export import flow_job_export
-from tradeloom.plans.flows.queries import NotReadOnly, condition_holds, read_only_query, step_session
+from tradeloom.plans.flows.queries import RefusedQuery, condition_holds, read_only_query, step_session
 from tradeloom.plans.flows.route import flow_route
-from tradeloom.plans.flows.tasks import flow_selectors, flow_task_plan
+from tradeloom.plans.flows.script import StepFailed, flow_script_run
+from tradeloom.plans.flows.tasks import flow_resume, flow_selectors, flow_task_plan
 from tradeloom.sources import Warehouse
 
 STEP_FILE = """
@@ -122,16 +123,14 @@ def test_every_system_has_a_selection_or_is_reported_as_unfinished(spark, dirty_
         assert json.loads(row.definition) == {"union": [{"method": "fqn", "value": step} for step in row.steps]}
 
 
-@pytest.mark.parametrize(("tables", "job_tasks"), [("dirty_dir", 1), ("sample_dir", 4)])
-def test_job_definitions_read_back_as_the_task_plan(spark, request, monkeypatch, tables, job_tasks):
-    monkeypatch.setattr("tradeloom.plans.flows.export.MAX_JOB_TASKS", job_tasks)
+@pytest.mark.parametrize("tables", ["dirty_dir", "sample_dir"])
+def test_job_definitions_read_back_as_the_task_plan(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     jobs, tasks = flow_job_export(spark, data_dir).collect(), []
-    assert len({job.job_nm for job in jobs}) == len(jobs) > len({job.source_system_code for job in jobs})
+    assert len({job.job_nm for job in jobs}) == len(jobs) == len({job.source_system_code for job in jobs})
     for job in jobs:
         definition = json.loads(job.definition)
-        first = (job.job_no - 1) * job_tasks + 1
-        assert [task["task_no"] for task in definition["tasks"]] == list(range(first, first + job.task_count))
+        assert [task["task_no"] for task in definition["tasks"]] == list(range(1, job.task_count + 1))
         for task in definition["tasks"]:
             fields = map(task.get, ("task_no", "task_key", "sql", "depends_on"))
             tasks.append((definition["parameters"]["system"], *fields))
@@ -142,6 +141,40 @@ def test_job_definitions_read_back_as_the_task_plan(spark, request, monkeypatch,
     assert_same_rows(tasks, planned)
 
 
+def test_a_long_task_list_is_one_job_whose_dependencies_all_resolve(spark, make_inputs):
+    names = [f"step{number}" for number in range(1002)]
+    data_dir = make_inputs(flow_step=straight_flow(dict.fromkeys(names, "SELECT 1")), etl_control=[extract("long")])
+    (job,) = flow_job_export(spark, data_dir).collect()
+    tasks = json.loads(job.definition)["tasks"]
+    assert [(task.get("depends_on"), task["task_key"]) for task in tasks] == list(pairwise([None, *names]))
+
+
+def test_a_very_long_flow_with_sparse_ids_is_one_document(spark, make_inputs, out_dir):
+    ids = range(0, 70_000 * 50_000, 50_000)
+    edges = flow_file_load(spark, make_inputs(flow_step=[{"flow_id": 1, "step_id": at} for at in ids[::-1]]), out_dir)
+    (text,) = filter(None, (path.read_text() for path in Path(out_dir).glob("flow_documents/*/part-*")))
+    start, *items = text.splitlines()
+    assert start == "---" and [json.loads(item[2:])["step_id"] for item in items] == list(ids)
+    assert edges.count() == 2 * len(ids)
+
+
+def test_exported_documents_are_yaml_with_one_flow_each(spark, sample_dir, out_dir):
+    yaml = pytest.importorskip("yaml")
+    flow_file_load(spark, sample_dir, out_dir)
+    files = Path(out_dir).glob("flow_documents/*/part-*")
+    documents = [document for path in files for document in yaml.safe_load_all(path.read_text(encoding="utf-8"))]
+    flows = run_sql(sample_dir, "SELECT list(flow_step ORDER BY step_id) FROM flow_step GROUP BY flow_id ORDER BY flow_id")
+    assert sorted(documents, key=lambda steps: steps[0]["flow_id"]) == flows[0].to_pylist()
+
+
+def test_a_broken_step_keeps_its_whole_document_out(spark, empty_dir, tmp_path):
+    # The third line is cut off on purpose.
+    lines = ["---", '- {"flow_id":1,"step_id":1}', '- {"flow_id":1,"step_', "---", '- {"flow_id":2,"step_id":3}']
+    (tmp_path / "flows.yml").write_text("\n".join(lines))
+    edges = flow_file_load(spark, empty_dir, documents_dir=str(tmp_path / "flows.yml"))
+    assert_same_rows(edges.select("flow_id", "step_id"), [(2, 3)] * 2)
+
+
 def test_a_broken_document_is_reported_and_stops_no_other(spark, empty_dir, tmp_path, out_dir):
     # The second document is cut off on purpose.
     broken = '{"flow_id": 2, "steps": [{"step_id'
@@ -151,7 +184,7 @@ def test_a_broken_document_is_reported_and_stops_no_other(spark, empty_dir, tmp_
     assert_same_rows(edges.select("step_id", "gate", "outcome"), [(7, "sql", None), (7, "next", "no")])
     warehouse = Warehouse(spark, out_dir)
     assert warehouse["flow_document_rejects"].read().first().unparsed == broken
-    assert warehouse.reports("flow_file_load")[0]["unparsed_documents"] == 1
+    assert warehouse.reports("flow_file_load")[0]["unparsed_lines"] == 1
 
 
 def test_each_task_of_the_sample_flow_returns_as_many_rows_as_in_another_engine(spark, sample_dir):
@@ -203,7 +236,7 @@ def test_a_run_binds_the_system_keeps_results_and_stops_at_a_failure(spark, make
     ],
 )
 def test_a_step_can_only_read_the_listed_tables(session, dirty_dir, tmp_path, text):
-    with pytest.raises((PySparkException, NotReadOnly)):
+    with pytest.raises((PySparkException, RefusedQuery)):
         read_only_query(session, text.format(target=tmp_path / "written", data_dir=dirty_dir), "TOME")
     assert session.catalog.tableExists("landing_lake")
     assert not (tmp_path / "written").exists()
@@ -237,3 +270,74 @@ def test_a_hand_written_file_is_decided_by_its_queries_and_run(spark, make_input
     expected = [(1, "tidy", "skipped", None), (2, "choose", "done", 3), (3, "last", "done", 2)]
     assert_same_rows(flow_execute(spark, data_dir, step_file=str(path)), expected)
     assert flow_execute(spark, data_dir, system="idle", step_file=str(path)).isEmpty()
+
+
+def test_a_step_that_names_a_catalog_table_or_a_global_view_fails(spark, make_inputs, tmp_path):
+    spark.range(1).createOrReplaceGlobalTempView("shared_view")
+    spark.range(1).write.option("path", str(tmp_path / "table")).saveAsTable("shared_table")
+    for text in ("SELECT * FROM global_temp.shared_view", "SELECT (SELECT max(id) FROM shared_table AS ref_data)"):
+        data_dir = make_inputs(flow_step=straight_flow({"peek": text}), etl_control=[extract("TOME")])
+        assert_same_rows(flow_execute(spark, data_dir), [(1, "peek", "failed", None)])
+
+
+def test_a_failed_run_is_resumed_from_its_own_log(spark, make_inputs, out_dir):
+    texts = {"first": "SELECT 1", "second": "SELECT 1 / count(*) FROM landing_lake", "third": "SELECT 3"}
+    tables = {"flow_step": straight_flow(texts), "etl_control": [extract("TOME")]}
+    data_dir = make_inputs(**tables)
+    flow_execute(spark, data_dir, out_dir)
+    assert_same_rows(flow_resume(spark, data_dir, out_dir).select("step_nm"), [("second",), ("third",)])
+    resumed = flow_execute(spark, make_inputs(**tables, landing_lake=[{}]), out_dir, resume=True)
+    assert_same_rows(resumed, [(1, "first", "kept", 1), (2, "second", "done", 1), (3, "third", "done", 1)])
+    assert flow_resume(spark, data_dir, out_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("texts", "first_states", "second_states"),
+    [
+        ("", "", ""),
+        ("skip", "skipped", "skipped"),
+        ("run skip run run", "done skipped failed not_run", "kept skipped done done"),
+        ("run run run run", "done failed not_run not_run", "kept done done done"),
+    ],
+)
+def test_a_rehearsal_fails_the_middle_task_and_writes_each_table_once(
+    spark, make_inputs, out_dir, texts, first_states, second_states
+):
+    steps = {f"s{at}": text.replace("run", "SELECT 1") for at, text in enumerate(texts.split(), 1)}
+    result = flow_recover(spark, make_inputs(flow_step=straight_flow(steps), etl_control=[extract("TOME")]), out_dir)
+    expected = [
+        (attempt, at, f"s{at}", state, 1 if state in ("done", "kept") else None)
+        for attempt, states in enumerate([first_states, second_states], 1)
+        for at, state in enumerate(states.split(), 1)
+    ]
+    assert_same_rows(result, expected)
+    for step, text in steps.items():
+        assert step_table(Warehouse(spark, out_dir), "TOME", step).exists() == (text != "skip")
+        assert len(list(Path(out_dir).glob(f"flow_results/TOME/{step}/*/commit.json"))) == (text != "skip")
+
+
+def test_a_script_sees_no_work_table_of_an_earlier_run(spark, make_inputs, out_dir):
+    def run(provider: str) -> list[tuple]:
+        control, landed = [extract("TOME") | {"src_provider": provider}], [{"src_system_cd": "TOME"}]
+        return rows_of(flow_script_run(spark, make_inputs(etl_control=control, landing_direct=landed), out_dir))
+
+    assert [step[1] for step in run("OTIS")] == ["admit", "pick", "direct", "inherit", "screen"]
+    assert run("other") == [(1, "admit", "batch", 1)]
+
+
+@pytest.mark.parametrize(
+    ("second", "culprit"),
+    [
+        ("creates: REF_DATA, next: {noconditions: {text: fin}}", "second"),
+        ("appends: absent, next: {noconditions: {text: fin}}", "second"),
+        ("next: {conditions: {bool: {text: SELECT 1 / (n - 1) > 0 FROM first, true: fin, false: fin}}}", "second"),
+        ("next: {noconditions: {text: first}}", "first"),
+    ],
+)
+def test_a_script_stops_at_the_first_failure_and_names_its_step(spark, empty_dir, tmp_path, second, culprit):
+    query = "sql: {skip: no, noconditions: {text: SELECT 1 AS n}}"
+    path = tmp_path / "script.yml"
+    path.write_text(f"- {{name: first, {query}, next: {{noconditions: {{text: second}}}}}}\n- {{name: second, {query}, {second}}}")
+    with pytest.raises(StepFailed) as failure:
+        flow_script_run(spark, empty_dir, step_file=str(path))
+    assert failure.value.step == culprit

@@ -7,19 +7,18 @@ from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
 from tradeloom.codes import PRIMARY_SYSTEM
+from tradeloom.operators.joins import flag_matching
 from tradeloom.plans.control.admission import latest_extracts, of_system
 from tradeloom.plans.flows.gates import probed_systems
-from tradeloom.plans.flows.queries import NotReadOnly, read_only_query, step_session
+from tradeloom.plans.flows.queries import STEP_ERRORS, read_only_query, step_session
 from tradeloom.plans.flows.route import route_systems
 from tradeloom.plans.flows.step_files import FILE_FLOW_ID, read_step_file, with_gates_decided
-from tradeloom.plans.flows.tasks import task_lists
+from tradeloom.plans.flows.tasks import TASK_LOG_TABLE, task_lists
 from tradeloom.sources import Inputs, Table, Warehouse, materialize
 
 log = logging.getLogger(__name__)
@@ -28,8 +27,10 @@ TASK_LOG = pa.schema(
     {
         "source_system_code": pa.string(),
         "extract_id": pa.int64(),
+        "attempt": pa.int32(),
         "task_no": pa.int32(),
         "step_nm": pa.string(),
+        "sql_text": pa.string(),
         "state": pa.string(),
         "row_count": pa.int64(),
         "started_at": pa.timestamp("us", "UTC"),
@@ -37,20 +38,25 @@ TASK_LOG = pa.schema(
         "message": pa.string(),
     }
 )
+ENTRY_KEY = ["source_system_code", "attempt", "task_no"]
+SHOWN = ["task_no", "step_nm", "state", "row_count"]
+
+# What a rehearsal runs in place of a task's query.
+FAULT = "SELECT CAST(raise_error('Rehearsed fault') AS int)"
 
 
 def step_table(warehouse: Warehouse, system: str, step: str) -> Table:
     """The table that holds the rows of a system's step."""
-    return warehouse[f"flow_results/{_folder_name(system)}/{_folder_name(step)}"]
+    return warehouse[f"flow_results/{folder_name(system)}/{folder_name(step)}"]
 
 
-def _folder_name(name: str) -> str:
+def folder_name(name: str) -> str:
     """Names come from the data, so any but a plain one is made harmless and kept apart by a digest."""
     plain = re.sub(r"[^A-Za-z0-9_]", "_", name).lstrip("_")[:64]
     return name if name and name == plain else f"{plain}-{hashlib.sha256(name.encode()).hexdigest()[:16]}"
 
 
-def _storable(rows: DataFrame) -> DataFrame:
+def storable(rows: DataFrame) -> DataFrame:
     """A query may repeat column names and use types that Parquet lacks; a table may not."""
     uses = Counter(name.lower() for name in rows.columns)
     names = [name if uses[name.lower()] == 1 else f"{name}#{place}" for place, name in enumerate(rows.columns, 1)]
@@ -62,24 +68,64 @@ def _storable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns).toDF(*names)
 
 
-def run_tasks(tasks: DataFrame, session: SparkSession, warehouse: Warehouse) -> DataFrame:
-    """Run one system's tasks in order, each as a Spark job, and return their log. A failure ends the run."""
-    entries, failed = [], False
-    for task in tasks.orderBy("task_no").toLocalIterator():
-        entry = {**task.asDict(), "state": "not_run" if failed else "skipped"}
-        if task.runs and not failed:
-            entry["started_at"] = datetime.now(UTC)
-            try:
-                rows = _storable(read_only_query(session, task.sql_text, task.source_system_code))
-                written = step_table(warehouse, task.source_system_code, task.step_nm).replace(rows)
-                entry.update(state="done", row_count=written.count())
-            except (PySparkException, Py4JJavaError, NotReadOnly) as error:
-                entry.update(state="failed", message=str(error))
-                failed = True
-            entry["ended_at"] = datetime.now(UTC)
-        log.info("Task %d, %s: %s, rows: %s", task.task_no, task.step_nm, entry["state"], entry.get("row_count"))
-        entries.append(entry)
-    return warehouse.spark.createDataFrame(pa.Table.from_pylist(entries, TASK_LOG))
+def planned_tasks(inputs: Inputs, session: SparkSession, system: str, step_file: str | None = None) -> DataFrame:
+    """One system's tasks, decided now: those of its latest extract's flow, or of the YAML file ``step_file``."""
+    probed = probed_systems(inputs, system)
+    if step_file is None:
+        latest = latest_extracts(inputs["etl_control"].where(of_system(system))).first()
+        steps = inputs["flow_step"].where(F.col("flow_id") == (latest and latest.flow_id))
+    else:
+        probed = probed.withColumn("flow_id", F.lit(FILE_FLOW_ID))
+        steps = with_gates_decided(read_step_file(inputs.spark, step_file), session, system)
+    return materialize(task_lists(materialize(route_systems(probed, steps)), steps))
+
+
+def run_tasks(
+    tasks: DataFrame, session: SparkSession, warehouse: Warehouse, system: str, resume: bool = False
+) -> DataFrame:
+    """Run one system's tasks in order, each as a Spark job, and return this attempt's log. A failure ends it.
+
+    A task is logged as soon as it ends. With ``resume``, one that the log shows as done with the same query
+    is 'kept'; without, the system's earlier log goes.
+    """
+    table, pending = warehouse[TASK_LOG_TABLE], []
+
+    def as_rows(entries: list[dict]) -> DataFrame:
+        return warehouse.spark.createDataFrame(pa.Table.from_pylist(entries, TASK_LOG)).coalesce(1)
+
+    def logged() -> DataFrame:
+        return table.read(default=as_rows([])).where(of_system(system))
+
+    if table.exists() and not resume:
+        table.upsert(as_rows([]), ENTRY_KEY, replaced=logged())
+    attempt, failed = (logged().agg(F.max("attempt")).first()[0] or 0) + 1, False
+    marked = flag_matching(tasks, logged().where("state = 'done'"), ["extract_id", "step_nm", "sql_text"], "finished")
+    for task in marked.orderBy("task_no").toLocalIterator():
+        outcome = {"state": "not_run"} if failed else _run_task(task, session, warehouse)
+        log.info("Task %d, %s: %s, rows: %s", task.task_no, task.step_nm, outcome["state"], outcome.get("row_count"))
+        failed |= outcome["state"] == "failed"
+        pending.append({**task.asDict(), **outcome, "attempt": attempt})
+        if "ended_at" in outcome:
+            table.upsert(as_rows(pending), ENTRY_KEY)
+            pending = []
+    if pending:
+        table.upsert(as_rows(pending), ENTRY_KEY)
+    return logged().where(f"attempt = {attempt}")
+
+
+def _run_task(task: Row, session: SparkSession, warehouse: Warehouse) -> dict:
+    table = step_table(warehouse, task.source_system_code, task.step_nm)
+    if not task.runs:
+        return {"state": "skipped"}
+    if task.finished and table.exists():
+        return {"state": "kept", "row_count": table.read().count()}
+    started_at = datetime.now(UTC)
+    try:
+        rows = storable(read_only_query(session, task.sql_text, task.source_system_code))
+        outcome = {"state": "done", "row_count": table.replace(rows).count()}
+    except STEP_ERRORS as error:
+        outcome = {"state": "failed", "message": str(error)}
+    return {**outcome, "started_at": started_at, "ended_at": datetime.now(UTC)}
 
 
 @job
@@ -89,22 +135,32 @@ def flow_execute(
     out_dir: str | None = None,
     system: str = PRIMARY_SYSTEM,
     step_file: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Run one system's flow: decide its path, then run each chosen query in order and keep the rows.
 
     The flow is that of the system's latest extract, or the hand-written YAML file ``step_file``.
-    Each result replaces the table ``flow_results/<system>/<step>``. Tasks after a failed one are not run.
-    The table ``flow_task_log`` holds state, rows, times and any error of each task of the system's last run.
+    Each result replaces the table ``flow_results/<system>/<step>``. Tasks after a failed one are not run,
+    and ``resume`` takes such a run up again. The table ``flow_task_log`` holds state, rows, times and any
+    error of each task, for all attempts of the system's last run.
     """
-    inputs, warehouse, session = Inputs(spark, data_dir), Warehouse(spark, out_dir), step_session(spark, data_dir)
-    probed = probed_systems(inputs, system)
-    if step_file is None:
-        latest = latest_extracts(inputs["etl_control"].where(of_system(system))).first()
-        steps = inputs["flow_step"].where(F.col("flow_id") == (latest and latest.flow_id))
-    else:
-        probed = probed.withColumn("flow_id", F.lit(FILE_FLOW_ID))
-        steps = with_gates_decided(read_step_file(spark, step_file), session, system)
-    routes = materialize(route_systems(probed, steps))
-    entries = run_tasks(task_lists(routes, steps), session, warehouse)
-    logged = warehouse["flow_task_log"].upsert(entries, ["source_system_code"], replaced=routes)
-    return logged.select("task_no", "step_nm", "state", "row_count")
+    session = step_session(spark, data_dir)
+    tasks = planned_tasks(Inputs(spark, data_dir), session, system, step_file)
+    return run_tasks(tasks, session, Warehouse(spark, out_dir), system, resume).select(*SHOWN)
+
+
+@job
+def flow_recover(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, system: str = PRIMARY_SYSTEM
+) -> DataFrame:
+    """Rehearse a recovery: let the middle task of a system's flow fail, then resume the run from its log.
+
+    The result lists both attempts. The step tables end as after one undisturbed run.
+    """
+    session, warehouse = step_session(spark, data_dir), Warehouse(spark, out_dir)
+    tasks = planned_tasks(Inputs(spark, data_dir), session, system)
+    middle = tasks.where("runs").selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY task_no)").first()[0]
+    faulty = tasks.withColumn("sql_text", F.when(F.col("task_no") == middle, FAULT).otherwise(F.col("sql_text")))
+    run_tasks(faulty, session, warehouse, system)
+    last = run_tasks(tasks, session, warehouse, system, resume=True)
+    return warehouse[TASK_LOG_TABLE].read(default=last).where(of_system(system)).select("attempt", *SHOWN)

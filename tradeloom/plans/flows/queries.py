@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.errors import AnalysisException, ParseException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.sources import Inputs
@@ -22,10 +23,16 @@ QUERYABLE_TABLES = (
 
 # The parts of Spark SQL through which a query can start a program or call Java, and so change files.
 SIDE_EFFECTS = re.compile(r'"class":"[\w.]+\.(ScriptTransformation|CallMethodViaReflection|TryReflect)"')
+# Sessions share catalog tables and global views. Unlike a session's own views, these resolve to a qualified name.
+SHARED_RELATION = re.compile(r'AliasIdentifier","name":("(?:[^"\\]|\\.)*"),"qualifier":"?\[[^\]]')
 
 
-class NotReadOnly(ValueError):
-    """A step's query could change something."""
+class RefusedQuery(ValueError):
+    """A step's query could change something, or reads what it may not."""
+
+
+# What a step's query can fail with.
+STEP_ERRORS = (PySparkException, Py4JJavaError, RefusedQuery)
 
 
 def step_session(spark: SparkSession, data_dir: str) -> SparkSession:
@@ -48,8 +55,9 @@ def read_only_query(session: SparkSession, text: str, system: str) -> DataFrame:
     # Spark carries out a command as soon as it is submitted. DESCRIBE QUERY takes a single query and runs nothing.
     session.sql(f"DESCRIBE QUERY {text}", args=arguments)
     rows = session.sql(text, args=arguments)
-    if found := SIDE_EFFECTS.search(rows._jdf.queryExecution().analyzed().toJSON()):
-        raise NotReadOnly(f"A step may not use {found.group(1)}")
+    plan = rows._jdf.queryExecution().analyzed().toJSON()
+    if found := SIDE_EFFECTS.search(plan) or SHARED_RELATION.search(plan):
+        raise RefusedQuery(f"A step may not use {found.group(1)}")
     return rows
 
 

@@ -8,7 +8,8 @@ The file is a list of steps. Each has a ``name`` and two gates, ``sql`` and ``ne
     tree:     [{treedict: {text: <query>, true: <outcome>}}, ...]
     catchall: {text: <outcome if no entry of the tree holds>}
 
-The ``sql`` gate also has the step's ``skip`` code.
+The ``sql`` gate also has the step's ``skip`` code. Where the file is run as a script, a step's rows become the
+work table that its ``creates`` names, by default that of its own name, or are added to the one in ``appends``.
 """
 
 import json
@@ -26,7 +27,7 @@ _GATE = (
     f"conditions:struct<bool:{_CONDITION},notexist:{_CONDITION},"
     f"tree:array<struct<treedict:{_CONDITION}>>,catchall:struct<text:string>>>"
 )
-FILE_SCHEMA = f"array<struct<name:string,sql:{_GATE},next:{_GATE}>>"
+FILE_SCHEMA = f"array<struct<name:string,creates:string,appends:string,sql:{_GATE},next:{_GATE}>>"
 
 # The flow that the steps of a file belong to.
 FILE_FLOW_ID = 0
@@ -50,6 +51,8 @@ def read_step_file(spark: SparkSession, path: str) -> DataFrame:
             f"{FILE_FLOW_ID}L AS flow_id",
             "step.name AS step_nm",
             "step.sql.skip AS skip_cd",
+            "coalesce(step.appends, step.creates, step.name) AS table_nm",
+            "step.appends IS NOT NULL AS appends",
             *_gate_columns("sql", is_fixed="step.sql.skip <> 'maybe' OR step.sql.conditions IS NULL"),
             *_gate_columns("next", is_fixed="step.next.conditions IS NULL"),
         )

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from tradeloom.catalog import job
 from tradeloom.functions import named
 from tradeloom.operators.joins import flag_matching, join, lookup
+from tradeloom.operators.mutations import replace_by_key
 from tradeloom.operators.running import Running, with_running
-from tradeloom.plans.control.run_log import DONE, DONE_WITH_WARNING
+from tradeloom.plans.control.run_log import DONE, DONE_WITH_WARNING, ERROR, LOG_TABLE
 from tradeloom.plans.flows.gates import IS_TASK, SKIP, named_steps, outcome_of, probed_systems
 from tradeloom.plans.flows.route import route_systems
 from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse, materialize
 
 STEP_KEY = ["flow_id", "step_nm"]
+# Where this library logs the flows that it runs.
+TASK_LOG_TABLE = "flow_task_log"
 
 
 def task_lists(routes: DataFrame, steps: DataFrame) -> DataFrame:
@@ -75,6 +78,17 @@ def remaining_tasks(tasks: DataFrame, log: DataFrame) -> DataFrame:
     return join(marked, restarts, ["source_system_code"], "left_semi", where="task_no >= restart_no")
 
 
+def current_log(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """The run log as earlier jobs left it. For an extract whose flow this library ran, that run's log counts."""
+    log = warehouse[LOG_TABLE].read(default=inputs[LOG_TABLE])
+    if not warehouse[TASK_LOG_TABLE].exists():
+        return log
+    own = warehouse[TASK_LOG_TABLE].read().selectExpr(
+        "extract_id", "step_nm", f"if(state = 'done', {DONE}, {ERROR}) AS log_type", "CAST(ended_at AS timestamp_ntz)"
+    )
+    return replace_by_key(log, own, ["extract_id"])
+
+
 def current_routes(inputs: Inputs) -> DataFrame:
     """The walks of all systems, decided now on the current tables and kept for repeated use."""
     return materialize(route_systems(probed_systems(inputs), inputs["flow_step"]))
@@ -111,10 +125,11 @@ def flow_selectors(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 @job
-def flow_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_resume(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """After a stop, list each system's tasks still to run, from the first that its log does not show finished.
 
     ``finished_before`` marks a task that did finish but must run again because an earlier one did not.
     """
     inputs = Inputs(spark, data_dir)
-    return remaining_tasks(task_lists(current_routes(inputs), inputs["flow_step"]), inputs["etl_log"])
+    log = current_log(inputs, Warehouse(spark, warehouse_dir))
+    return remaining_tasks(task_lists(current_routes(inputs), inputs["flow_step"]), log)
