@@ -1,12 +1,15 @@
 """Path and reachability operators against a breadth-first search, on graphs with long chains and loops."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from tests.support import assert_same_rows
+from tradeloom.operators import rollup
 from tradeloom.operators.paths import chain_roots, shortest_paths, visit_order
 from tradeloom.operators.reachability import reachability
+from tradeloom.sources import materialize
 
 
 def distances(links: list[tuple], start) -> dict:
@@ -58,12 +61,13 @@ def test_a_way_is_followed_to_its_end_or_until_it_would_repeat(spark):
     assert_same_rows(found, [(key, node, at) for key in starts for at, node in enumerate(way_from(key, targets), 1)])
 
 
-@pytest.mark.parametrize("block_links", [12, 1000])
-def test_reachability_is_the_same_in_one_task_and_in_blocks(spark, monkeypatch, block_links):
+@pytest.mark.parametrize(("block_links", "sizes"), [(12, [2, 5, 14, 16]), (1000, [2, 5, 14, 16, 62, 63, 64, 200])])
+def test_reachability_is_the_same_in_one_row_and_in_blocks(spark, monkeypatch, block_links, sizes):
+    monkeypatch.setattr("tradeloom.operators.reachability.MAX_PACKED_LINKS", block_links)
     monkeypatch.setattr("tradeloom.operators.reachability.MAX_BLOCK_LINKS", block_links)
     draw = random.Random(11)
     rows, expected = [], []
-    for graph, size in enumerate([2, 5, 14, 16]):
+    for graph, size in enumerate(sizes):
         nodes = ["start", *map(str, range(size))]
         links = [(node, draw.choice([*nodes, "end", None])) for node in nodes for _ in range(draw.randint(1, 2))]
         rows += [(graph, place, *link) for place, link in enumerate(links)]
@@ -73,3 +77,23 @@ def test_reachability_is_the_same_in_one_task_and_in_blocks(spark, monkeypatch,
             expected.append((graph, node, from_start.get(node), "end" in reached, node in reached))
     links = spark.createDataFrame(rows, "graph int, place int, node string, target string")
     assert_same_rows(reachability(links, ["graph"], "place", "start", "end"), expected)
+
+
+def test_an_amount_counts_once_for_each_node_above_it_despite_splits_and_loops(spark):
+    draw = random.Random(5)
+    links = [*chains(20).items(), *((draw.randrange(15, 90), draw.randrange(15, 90)) for _ in range(90)), (1, None)]
+    amounts = [(node, draw.randrange(100)) for node in [*dict(links), 999, 0] if draw.random() < 0.8]
+    expected = Counter()
+    for node, amount in amounts:
+        expected.update(dict.fromkeys([node, *distances(links, node)], amount))
+    tables = spark.createDataFrame(amounts, "node int, n bigint"), spark.createDataFrame(links * 2, "node int, target int")
+    assert_same_rows(rollup.roll_up(*tables, {"n": "sum(n)"}), list(expected.items()))
+
+
+def test_a_chain_of_thousands_is_rolled_up_without_its_pairs(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(rollup, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    links = spark.range(4999).selectExpr("id AS node", "id + 1 AS target").union(spark.sql("VALUES (0, 2), (4999, 4998)"))
+    totals = rollup.roll_up(spark.range(5000).selectExpr("id AS node", "1L AS n"), links, {"n": "sum(n)"})
+    assert_same_rows(totals, [(node, node + 1) for node in range(4998)] + [(4998, 5000), (4999, 5000)])
+    assert max(table.count() for table in written) <= 5001

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradeloom.catalog import job
 from tradeloom.codes import IS_GOOD, IS_PRIMARY
 from tradeloom.functions import named, total
-from tradeloom.operators.joins import join, keep_matching, union_all
+from tradeloom.operators.joins import keep_matching
 from tradeloom.operators.paths import shortest_paths
+from tradeloom.operators.rollup import roll_up
 from tradeloom.sources import Inputs, materialize
 
 # The units that run structured rates, and the books beneath them that are mapped like any other.
@@ -48,34 +49,24 @@ def unit_ancestors(ref_data: DataFrame) -> DataFrame:
 def revenue_by_unit(trades: DataFrame, ref_data: DataFrame) -> DataFrame:
     """Totals of the trades beneath each unit. A trade counts once per unit, however many paths lead there.
 
-    Only totals climb the tree. They are held per transit for the books that have just one, and per book
-    for the others, whose paths may meet again further up.
+    Books, transits and units are the nodes of one graph, and only the totals of books climb it.
     """
-    totals = named(book_count="sum(book_count)", row_count="sum(row_count)", revenue=total("revenue"))
-    listings = _listed(ref_data, "BOOK").select(*BOOK_KEY, "transit_number").dropna()
-    sole_transits = listings.groupBy(*BOOK_KEY).agg(
-        *named(sole_transit="if(min(transit_number) = max(transit_number), min(transit_number), NULL)")
+    books = materialize(
+        trades.dropna(subset=BOOK_KEY)
+        .groupBy(*BOOK_KEY)
+        .agg(*named(book_count="1L", row_count="count(*)", revenue=total("src_revenue_grid_amt")))
     )
-    books = trades.groupBy(*BOOK_KEY).agg(
-        *named(book_count="1L", row_count="count(*)", revenue=total("src_revenue_grid_amt"))
+    book = f"concat('book ', to_json(struct({', '.join(BOOK_KEY)})))"
+    transit, unit = "concat('transit ', transit_number)", "concat('unit ', management_id)"
+    traded = keep_matching(_listed(ref_data, "BOOK"), books, BOOK_KEY)
+    links = (
+        traded.selectExpr(f"{book} AS node", f"{transit} AS target")
+        .union(_listed(ref_data, "TRANSIT").selectExpr(transit, unit))
+        .union(_listed(ref_data, "TREE").selectExpr(unit, "concat('unit ', parent_management_id)"))
     )
-    own_book = f"if(sole_transit IS NULL, struct({', '.join(BOOK_KEY)}), NULL)"
-    holders = materialize(
-        join(books, sole_transits, BOOK_KEY)
-        .groupBy(*named(holder=f"struct(sole_transit, {own_book} AS book)"))
-        .agg(*totals)
-    )
-    transits = union_all(
-        [
-            holders.selectExpr("*", "holder.sole_transit AS transit_number"),
-            join(holders, listings.distinct(), {f"holder.book.{key}": key for key in BOOK_KEY}),
-        ]
-    )
-    owners = _listed(ref_data, "TRANSIT").select("transit_number", "management_id").dropna().distinct()
-    units = join(transits, owners, ["transit_number"]).drop("transit_number")
-    above = join(units, unit_ancestors(ref_data), ["management_id"])
-    above = above.selectExpr(*holders.columns, "ancestor_id AS management_id")
-    return units.unionByName(above).distinct().groupBy("management_id").agg(*totals)
+    totals = {"book_count": "sum(book_count)", "row_count": "sum(row_count)", "revenue": total("revenue")}
+    units = roll_up(books.selectExpr(f"{book} AS node", *totals), links, totals).where("startswith(node, 'unit ')")
+    return units.selectExpr("CAST(split_part(node, ' ', 2) AS bigint) AS management_id", *totals)
 
 
 @job
