@@ -12,6 +12,7 @@ JOBS = {name: job for name, job in all_jobs().items() if has_definition(name)}
 
 SITUATIONS = {
     "sample": ("sample_dir", nullcontext),
+    "odd": ("odd_dir", nullcontext),
     "dirty": ("dirty_dir", nullcontext),
     "empty": ("empty_dir", nullcontext),
     "large": ("dirty_dir", as_if_large),

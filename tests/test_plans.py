@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCAST, final_plan, settings
+from tests.support import NO_BROADCAST, executed_plans, final_plan, settings
 from tradeloom.catalog import all_jobs
 from tradeloom.plans.store.merge import merge_versions
 from tradeloom.plans.store.purge import without_superseded
@@ -27,21 +27,32 @@ def inputs(spark, sample_dir) -> Inputs:
     return Inputs(spark, sample_dir)
 
 
+def all_plans(spark, data_dir: str, name: str) -> list[str]:
+    """The plans of everything that a job runs, the tables that it writes on the way included."""
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}), executed_plans(spark) as plans:
+        all_jobs()[name](spark, data_dir).write.format("noop").mode("overwrite").save()
+    assert plans
+    return plans
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "flow_reachability",
         "flow_route",
         "grid_adjustment_resolve",
         "grid_conflicts",
         "grid_risk_resolve",
+        "management_revenue_rollup",
         "trade_dated_xref_match",
         "trade_identity_assign",
         "trade_rule_label",
         "trade_sales_credit",
+        "trade_stage_remap",
     ],
 )
 def test_no_job_forces_a_broadcast_pairs_all_rows_or_has_a_global_window(spark, sample_dir, name):
-    plan = final_plan(all_jobs()[name](spark, sample_dir))
+    plan = "\n".join(all_plans(spark, sample_dir, name))
     assert not re.search("Broadcast|CartesianProduct|EvalPython", plan)
     assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan)
 
@@ -66,3 +77,13 @@ def test_whole_landed_rows_are_shuffled_at_most_once(spark, inputs, limit, shuff
         staged = stage_trades(primary_trades(inputs["landing_lake"]), inputs)
         plan = spark._jvm.PythonSQLUtils.explainString(staged._jdf.queryExecution(), "formatted")
     assert len(re.findall(r"\) Exchange\nInput .*_rest#", plan)) == shuffles
+
+
+@pytest.mark.parametrize(("name", "narrow_scans"), [("trade_load_all_systems", 2), ("landing_quarantine", 1)])
+def test_whole_landed_rows_are_read_once(spark, sample_dir, name, narrow_scans):
+    scans = re.findall(r"FileScan .*landing_lake.*", "\n".join(all_plans(spark, sample_dir, name)))
+    assert sorted("src_client_nm" in scan for scan in scans) == [False] * narrow_scans + [True]
+
+
+def test_two_aggregates_are_joined_on_their_own_shuffles(spark, sample_dir):
+    assert final_plan(all_jobs()["landed_systems_not_ready"](spark, sample_dir)).count("Exchange") == 2
