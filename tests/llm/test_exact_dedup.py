@@ -22,8 +22,8 @@ def one_byte(sha256):
 def test_groups_are_those_of_equal_bytes_even_if_hashes_collide(spark, texts, content_hash):
     spaced = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
     expected = [
-        (at, spaced.index(text), spaced.count(text), spaced.index(text) == at, hashlib.sha256(text.encode()).hexdigest())
-        for at, text in enumerate(spaced)
+        (at, first, spaced.count(text), first == at, hashlib.sha256(text.encode()).hexdigest())
+        for at, (text, first) in enumerate(zip(spaced, map(spaced.index, spaced)))
     ]
     with settings(spark, NO_BROADCAST):
         assert_same_rows(duplicate_groups(documents(spark, texts), content_hash=content_hash), expected)

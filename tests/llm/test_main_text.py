@@ -16,7 +16,7 @@ from tradeloom.llm.suffix_array import pages_sharing, sort_suffixes
 BARE_TEMPLATE = (
     "<div><div>Home</div><div>News</div><div>About us</div><div>Contact</div></div>"
     "<div><h1>{title}</h1>{body}<p>Sign up today to get stories like this one every week.</p></div>"
-    "<div><div>All rights reserved by the owners of {host}, who ask you to accept their terms. Page {number}</div></div>"
+    "<div><div>All rights reserved by the owners of {host}, whose terms you accept. Page {number}</div></div>"
 )
 MARKED_PAGES = {
     None: "",
@@ -39,7 +39,8 @@ MARKED_PAGES = {
 def extracted(spark, rows: list[tuple], rules: Boilerplate = Boilerplate()) -> list[str]:
     pages = spark.createDataFrame([(at, *row) for at, row in enumerate(rows)], "page_id long, url string, html string")
     found = by_id(extract_main_text(with_clashes(pages.coalesce(2)), rules), "page_id")
-    assert [(page["url"], page["n_chars"]) for page in found] == [(row[0], len(p["text"])) for row, p in zip(rows, found)]
+    assert [page["url"] for page in found] == [url for url, _ in rows]
+    assert all(page["n_chars"] == len(page["text"]) for page in found)
     return [page["text"] for page in found]
 
 
@@ -64,11 +65,12 @@ def test_repetition_alone_removes_a_template_and_spares_republished_articles(spa
     monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", 32)
     draw, rows, expected = random.Random(1), [], []
     for host, pages in {"large.example": 150, "small.example": 8}.items():
-        quotation = prose(draw, 60)
-        articles = [[prose(draw, 6), prose(draw, 70), *[quotation] * (at % 4 == 0), prose(draw, 40)] for at in range(pages)]
+        quoted = [prose(draw, 60)]
+        articles = [[prose(draw, 6), prose(draw, 70), *quoted * (at % 4 == 0), prose(draw, 40)] for at in range(pages)]
         for number, (title, *paragraphs) in enumerate([*articles, articles[1]]):
             body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-            rows.append((f"https://{host}/{number}", BARE_TEMPLATE.format(title=title, body=body, host=host, number=number)))
+            page = BARE_TEMPLATE.format(title=title, body=body, host=host, number=number)
+            rows.append((f"https://{host}/{number}", page))
             expected.append(" ".join([title, *paragraphs]))
     assert extracted(spark, rows, Boilerplate(use_markup=use_markup)) == expected
 

@@ -56,7 +56,7 @@ def test_the_sample_corpus_is_encoded_and_counted_like_the_original(spark, piece
     expected = original(piece_model).encode([doc["text"] for doc in docs])
     encoded = by_id(encoded_documents(spark, sample_dir))
     assert [row["token_ids"] for row in encoded] == expected and all(row["round_trip"] for row in encoded)
-    counts = [(row["n_bytes"], row["n_tokens"], row["over_limit"]) for row in by_id(document_token_counts(spark, sample_dir))]
+    counts = [tuple(row.values())[1:] for row in by_id(document_token_counts(spark, sample_dir))]
     assert counts == [(len(doc["text"].encode()), len(ids), len(ids) > 4096) for doc, ids in zip(docs, expected)]
 
 
@@ -116,7 +116,7 @@ def test_the_transducer_counts_any_byte_pair_model_exactly(byte_fallback, normal
 
 
 @pytest.mark.parametrize(("chunk_chars", "look_back"), [(1, 0), (7, 0), (64, 3)])
-def test_counts_do_not_depend_on_chunks_guesses_or_a_fresh_start(piece_model, texts, monkeypatch, chunk_chars, look_back):
+def test_no_count_depends_on_chunks_guesses_or_a_fresh_start(piece_model, texts, monkeypatch, chunk_chars, look_back):
     monkeypatch.setattr("tradeloom.llm.token_counts.MAX_TRANSITIONS", 10)
     counter = TokenCounter(piece_model, chunk_chars, look_back)
     for part in (texts[1:100], texts[100:-1]):

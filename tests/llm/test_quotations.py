@@ -35,7 +35,8 @@ def test_interleaved_branching_threads_are_rebuilt_without_their_quotations(spar
         turn = thread.index((mail["depth"], mail["sent"]))
         expected.append((mail["root"], turn, mail["depth"], mail["parent"], mail["id"], mail["own"], "extra"))
     turns = build_conversations(messages(spark, [(mail["id"], mail["sent"], mail["text"]) for mail in mails]))
-    assert_same_rows(turns.select("conversation_id", "turn", "depth", "parent_id", "message_id", "text", "id"), expected)
+    shown = ["conversation_id", "turn", "depth", "parent_id", "message_id", "text", "id"]
+    assert_same_rows(turns.select(*shown), expected)
 
 
 def test_trimmed_ambiguous_and_orphaned_quotations(spark, monkeypatch):
@@ -60,7 +61,8 @@ def test_every_odd_row_gets_a_turn(spark, texts):
     others = [(901, 901, ">" * 5000 + " deep"), (None, 1, "x"), (None, None, None)]
     turns = by_id(build_conversations(messages(spark, [*rows, reply, reply, *others])), "message_id")
     assert len({(turn["conversation_id"], turn["turn"]) for turn in turns}) == len(rows) + 5
-    assert [(turn["parent_id"], turn["text"]) for turn in turns[-5:-2]] == [(len(rows) - 1, "Agreed.")] * 2 + [(None, "")]
+    agreed = (len(rows) - 1, "Agreed.")
+    assert [(turn["parent_id"], turn["text"]) for turn in turns[-5:-2]] == [agreed, agreed, (None, "")]
     assert turns[0]["text"] == ""
     assert build_conversations(messages(spark, [])).isEmpty()
 

@@ -133,7 +133,8 @@ class _BlockParser(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             element = self._open[-1]
             is_menu_item = not self._unlinked_text and element.zone != Zone.ARTICLE
-            self._blocks.append((text, element.block[0], Zone.FURNITURE if is_menu_item else element.zone, element.container))
+            zone = Zone.FURNITURE if is_menu_item else element.zone
+            self._blocks.append((text, element.block[0], zone, element.container))
             self._article_seen |= element.zone == Zone.ARTICLE
         self._parts, self._unlinked_text = [], False
 

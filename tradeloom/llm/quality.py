@@ -215,7 +215,8 @@ def _profiles(rows: DataFrame, references: Iterable[LanguageReference], rules: Q
         word_counts=f"map_from_entries(transform(array_distinct(common), word -> {uses}))",
     )
     base_failed = f"n_words < {rules.min_words} OR 100L * n_repeat_words > {rules.max_repeat_percent}L * n_words"
-    return rows.drop("text", "words", "marks", "lines", "windows", "common").withColumn("base_failed", F.expr(base_failed))
+    profiles = rows.drop("text", "words", "marks", "lines", "windows", "common")
+    return profiles.withColumn("base_failed", F.expr(base_failed))
 
 
 def _with_best_fit(profiles: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
@@ -232,9 +233,10 @@ def _with_best_fit(profiles: DataFrame, references: Sequence[LanguageReference],
 
     def weighed(fit: Column) -> Column:
         by_classes = rules.classes.used_share(fit["class_distance"], F.col("word_chars"))
-        by_words = F.when(F.size(_stated(references)) > 0, rules.words.used_share(fit["word_distance"], F.col("n_words")))
+        by_words = rules.words.used_share(fit["word_distance"], F.col("n_words"))
+        used_share = F.greatest(by_classes, F.when(F.size(_stated(references)) > 0, by_words))
         fields = ("class_distance", "word_distance", "reference_lang")
-        return F.struct(F.greatest(by_classes, by_words).alias("used_share"), *(fit[name].alias(name) for name in fields))
+        return F.struct(used_share.alias("used_share"), *(fit[name].alias(name) for name in fields))
 
     def nearest(candidates: Column) -> Column:
         return F.array_min(F.transform(F.transform(candidates, distances), weighed))

@@ -44,7 +44,7 @@ class ChatTemplate:
 def reply_links(
     messages: DataFrame, id_column: str = "message_id", sent_column: str = "sent", text_column: str = "text"
 ) -> DataFrame:
-    """The ``id`` and ``parent_id`` of each message that quotes an earlier one; ``sent`` is a number or timestamp.
+    """The ``id`` and ``parent_id`` of each message that quotes an earlier one; ``sent`` is a time as a whole number.
 
     The parent is the source of more than half of the characters at the shallowest quote level that has such a
     source. So if the parent is not in the corpus, the nearest quoted ancestor takes its place. Of sources sent
@@ -83,7 +83,8 @@ def build_conversations(
     placed = lookup(rows, lookup(links, roots, {"id": "node"}), ["id"]).selectExpr(
         "* EXCEPT (root, hops)", "coalesce(root, id) AS conversation_id", "coalesce(hops, 0) AS depth"
     )
-    numbered = with_row_numbers(materialize(placed), ["conversation_id"], ["depth", "sent", "id", "tie_break"], "number")
+    reply_order = ["depth", "sent", "id", "tie_break"]
+    numbered = with_row_numbers(materialize(placed), ["conversation_id"], reply_order, "number")
     return numbered.selectExpr("conversation_id", "number - 1 AS turn", "depth", "parent_id", "row.*")
 
 

@@ -6,18 +6,19 @@ feasible capacity is found by binary search, where a greedy pass tells whether a
 There are far too many groups to list, so the search runs on a histogram of positions. It takes a cell of
 several groups to be divisible anywhere, which can only flatter a capacity. Cells that a cut falls into are
 then counted in finer cells, until every cut lies between two groups; that capacity is the true optimum.
+The histogram grows with the shards and not with the corpus. That suits up to about a thousand shards, each
+of which may be written as any number of files.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeloom.functions import named
 from tradeloom.llm.columns import text_or_empty
 from tradeloom.operators.running import with_row_numbers
 from tradeloom.sources.scratch import materialize
@@ -117,7 +118,7 @@ def _with_spare_cuts(places: Sequence[int], bounds: Sequence[int], shards: int)
     """The greedy pass may need fewer shards than there are; each spare one takes half of the then largest."""
     edges = [0, *places, len(bounds) - 1]
     while len(edges) <= shards:
-        divisible = [(bounds[end] - bounds[start], start, end) for start, end in zip(edges, edges[1:]) if end > start + 1]
+        divisible = [(bounds[end] - bounds[start], start, end) for start, end in pairwise(edges) if end > start + 1]
         if not divisible:
             break
         size, start, end = max(divisible)
