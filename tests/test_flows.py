@@ -163,8 +163,8 @@ def test_exported_documents_are_yaml_with_one_flow_each(spark, sample_dir, out_d
     flow_file_load(spark, sample_dir, out_dir)
     files = Path(out_dir).glob("flow_documents/*/part-*")
     documents = [document for path in files for document in yaml.safe_load_all(path.read_text(encoding="utf-8"))]
-    flows = run_sql(sample_dir, "SELECT list(flow_step ORDER BY step_id) FROM flow_step GROUP BY flow_id ORDER BY flow_id")
-    assert sorted(documents, key=lambda steps: steps[0]["flow_id"]) == flows[0].to_pylist()
+    flows = "SELECT list(flow_step ORDER BY step_id) FROM flow_step GROUP BY flow_id ORDER BY flow_id"
+    assert sorted(documents, key=lambda steps: steps[0]["flow_id"]) == run_sql(sample_dir, flows)[0].to_pylist()
 
 
 def test_a_broken_step_keeps_its_whole_document_out(spark, empty_dir, tmp_path):
@@ -337,7 +337,8 @@ def test_a_script_sees_no_work_table_of_an_earlier_run(spark, make_inputs, out_d
 def test_a_script_stops_at_the_first_failure_and_names_its_step(spark, empty_dir, tmp_path, second, culprit):
     query = "sql: {skip: no, noconditions: {text: SELECT 1 AS n}}"
     path = tmp_path / "script.yml"
-    path.write_text(f"- {{name: first, {query}, next: {{noconditions: {{text: second}}}}}}\n- {{name: second, {query}, {second}}}")
+    first = "next: {noconditions: {text: second}}"
+    path.write_text(f"- {{name: first, {query}, {first}}}\n- {{name: second, {query}, {second}}}")
     with pytest.raises(StepFailed) as failure:
         flow_script_run(spark, empty_dir, step_file=str(path))
     assert failure.value.step == culprit

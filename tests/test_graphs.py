@@ -86,14 +86,15 @@ def test_an_amount_counts_once_for_each_node_above_it_despite_splits_and_loops(s
     expected = Counter()
     for node, amount in amounts:
         expected.update(dict.fromkeys([node, *distances(links, node)], amount))
-    tables = spark.createDataFrame(amounts, "node int, n bigint"), spark.createDataFrame(links * 2, "node int, target int")
+    tables = map(spark.createDataFrame, (amounts, links * 2), ("node int, n bigint", "node int, target int"))
     assert_same_rows(rollup.roll_up(*tables, {"n": "sum(n)"}), list(expected.items()))
 
 
 def test_a_chain_of_thousands_is_rolled_up_without_its_pairs(spark, monkeypatch):
     written = []
     monkeypatch.setattr(rollup, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
-    links = spark.range(4999).selectExpr("id AS node", "id + 1 AS target").union(spark.sql("VALUES (0, 2), (4999, 4998)"))
+    split_and_loop = spark.sql("VALUES (0, 2), (4999, 4998)")
+    links = spark.range(4999).selectExpr("id AS node", "id + 1 AS target").union(split_and_loop)
     totals = rollup.roll_up(spark.range(5000).selectExpr("id AS node", "1L AS n"), links, {"n": "sum(n)"})
     assert_same_rows(totals, [(node, node + 1) for node in range(4998)] + [(4998, 5000), (4999, 5000)])
     assert max(table.count() for table in written) <= 5001

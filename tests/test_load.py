@@ -121,7 +121,7 @@ def test_publishing_clears_withdrawn_rules_and_leaves_a_rejected_system_its_rows
     assert_same_rows(Warehouse(spark, out_dir)["grid_risk"].read().select("src_system_cd"), [("B",), ("C",)])
 
 
-def test_a_lake_load_needs_no_other_feed_numbers_its_whole_stage_and_counts_its_steps(spark, dirty_dir, tmp_path, out_dir):
+def test_a_lake_load_needs_no_other_feed_numbers_its_stage_and_counts_its_steps(spark, dirty_dir, tmp_path, out_dir):
     for table, rows in dirty_tables(seed=1).items():
         if table != "landing_direct":
             deliver(tmp_path, table, rows)
@@ -134,7 +134,7 @@ def test_a_lake_load_needs_no_other_feed_numbers_its_whole_stage_and_counts_its_
     assert warehouse.reports("trade_load/step_rows") == [dict(counts.collect())]
 
 
-def test_an_extract_is_closed_only_after_facts_and_store_and_a_later_one_keeps_them(spark, dirty_dir, make_inputs, out_dir):
+def test_an_extract_is_closed_last_and_a_later_one_keeps_its_facts(spark, dirty_dir, make_inputs, out_dir):
     def fail(*_):
         raise OSError("lost the cluster")
 

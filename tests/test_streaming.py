@@ -105,7 +105,8 @@ def test_first_deliveries_are_kept_whole(spark, dirty_dir, out_dir):
 
 
 def test_a_trade_that_turns_hot_after_an_empty_start_is_spread_over_tasks(spark, make_inputs, out_dir):
-    data_dir, trade = make_inputs(), {"src_trade_id": "T1", "src_system_cd": "TOME", "src_last_update_dt": datetime(2020, 3, 2)}
+    data_dir = make_inputs()
+    trade = {"src_trade_id": "T1", "src_system_cd": "TOME", "src_last_update_dt": datetime(2020, 3, 2)}
     stream_trade_exception_match(spark, data_dir, out_dir)
     deliver(data_dir, "landing_lake", [{**trade, "error_cd": "0"}] * 4000)
     deliver(data_dir, "trade_exception", [{**trade, "exception_type": "NEW ISSUE ZERO", "note": "N1"}] * 2)

@@ -31,11 +31,13 @@ def rule(grid: str, multiplier: str, product: int = 1, inherited: str = "N", **c
 
 
 def mapping(code: str, product: int, **period) -> dict:
-    return {**TOME, "xref_type": "DATED" if period else "PLAIN", "src_sys_product_id": code, "rss_product_id": product, **period}
+    kind = "DATED" if period else "PLAIN"
+    return {**TOME, "xref_type": kind, "src_sys_product_id": code, "rss_product_id": product, **period}
 
 
 def note(number: int, text: str, raised: datetime = NOON) -> dict:
-    return {**TOME, "src_trade_id": f"T{number}", "exception_type": "NEW ISSUE ZERO", "note": text, "src_last_update_dt": raised}
+    new_issue = {**TOME, "exception_type": "NEW ISSUE ZERO"}
+    return {**new_issue, "src_trade_id": f"T{number}", "note": text, "src_last_update_dt": raised}
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,7 @@ def priced_dir(tmp_path_factory) -> str:
         {"src_risk_cd": None},
         {"src_risk_cd": "NR", "src_ccy_cd": "JPY"},
     ]
-    risks = [rule("RISK", multiplier, src_risk_cd=code) for code, multiplier in {"NR": "0.5", "B": "3", "A": "2"}.items()]
+    risks = [rule("RISK", factor, src_risk_cd=code) for code, factor in {"NR": "0.5", "B": "3", "A": "2"}.items()]
     rate = {"fx_rate_id": 1, "from_currency_code": "EUR", "to_currency_code": "CAD", "error_cd": "0"}
     return write_tables(
         tmp_path_factory.mktemp("priced"),
@@ -88,8 +90,9 @@ def test_the_deepest_rules_are_inherited_with_their_ties_unless_a_direct_one_ove
         | {f"rss_product_lvl{level}_id": product for level, product in enumerate(path, 1)}
         for path in paths
     ]
-    rules = [("1", 10, "Y"), ("2", 20, "Y"), ("3", 20, "Y"), ("4", 31, "N")]
-    data_dir = make_inputs(product_tree=products, rate_grid=[rule("ADJUSTMENT", *each, cc_code="EUR") for each in rules])
+    held = [("1", 10, "Y"), ("2", 20, "Y"), ("3", 20, "Y"), ("4", 31, "N")]
+    rules = [rule("ADJUSTMENT", *each, cc_code="EUR") for each in held]
+    data_dir = make_inputs(product_tree=products, rate_grid=rules)
     resolved = grid_adjustment_resolve(spark, data_dir).select("rss_product_id", "multiplier")
     assert_same_rows(resolved, [(10, 1), (21, 1), (20, 2), (20, 3), (30, 2), (30, 3), (31, 4)])
 

@@ -24,9 +24,9 @@ COMPLETION = {"log_type": DONE, "log_code": 0, "message": "Published"}
 
 def mark_extracts(inputs: Inputs, warehouse: Warehouse, extracts: DataFrame, entry: Mapping[str, object]) -> None:
     """Replace each extract's rows in the table ``etl_log``, which starts as a copy of the input, by one ``entry``."""
-    marked = extracts.select("extract_id")
+    table, marked = warehouse[LOG_TABLE], extracts.select("extract_id")
     entries = marked.withColumns({name: F.lit(value) for name, value in entry.items()})
-    warehouse[LOG_TABLE].revise(marked, lambda log: replace_by_key(log, entries, marked.columns), initial=inputs[LOG_TABLE])
+    table.revise(marked, lambda log: replace_by_key(log, entries, marked.columns), initial=inputs[LOG_TABLE])
 
 
 def with_duration(log: DataFrame) -> DataFrame:
