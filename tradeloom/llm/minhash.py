@@ -11,6 +11,9 @@ import xxhash
 from tradeloom.llm.batches import offsets_of
 
 SKETCH = "n_shingles bigint, digest binary, halves array<bigint>"
+SHINGLE_SET = "shingles array<bigint>, parity array<bigint>"
+
+PARITY_BITS = 2048
 
 # The hash functions are applied to this many shingles at once.
 _BLOCK = 2048
@@ -51,21 +54,21 @@ class Similarity:
         hashes = np.sort(_combined(words[at : len(words) - width + 1 + at] for at in range(width)))
         return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
-    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
-        """The shingles of each text."""
+    def shingle_sets(self, texts: pa.Array) -> pa.StructArray:
+        """The shingles of each text, and its parity map: a bit is set if an odd number of shingles falls on it."""
         sets = [self.shingles(text) for text in texts.cast(pa.binary()).to_pylist()]
-        offsets = offsets_of(list(map(len, sets))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+        bits = ((each >> np.uint64(32)).view(np.int64) % PARITY_BITS for each in sets)
+        parities = [np.packbits(np.bincount(each, minlength=PARITY_BITS) % 2).view(np.uint64) for each in bits]
+        return pa.StructArray.from_arrays([_as_lists(sets), _as_lists(parities)], ["shingles", "parity"])
 
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         """The size of each text's set, a 128-bit digest of the whole set, and its half keys."""
         sets = [self.shingles(text) for text in texts.cast(pa.binary()).to_pylist()]
         minima = np.stack([self._min_hashes(each) for each in sets]).reshape(-1, self.half_key_hashes)
-        offsets = np.arange(len(sets) + 1, dtype=np.int32) * self.half_keys
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(xxhash.xxh3_128_digest(each.tobytes()) for each in sets),
-            "halves": pa.ListArray.from_arrays(offsets, _combined(minima.T).view(np.int64)),
+            "halves": _as_lists(_combined(minima.T).reshape(len(sets), -1)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -82,6 +85,11 @@ class Similarity:
         return np.array([[xxhash.xxh3_64_intdigest(b"%d" % each, self.seed) | 1] for each in functions], np.uint64)
 
 
+def _as_lists(hashes) -> pa.ListArray:
+    offsets = offsets_of(list(map(len, hashes))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))
+
+
 def _combined(columns) -> np.ndarray:
     """One hash per row of some equally long columns of hashes; their order matters."""
     total = np.zeros(1, np.uint64)

@@ -1,10 +1,12 @@
 """Near-duplicate detection: MinHash with tensored banding finds candidates, and their full shingle sets decide.
 
 Documents with equal sets are first reduced to one. The others meet in the buckets of the hash tables. A bucket
-may hold a third of the corpus, so its pairs are never listed. Instead its members are compared with a pivot,
-its most typical member, and the links found are merged into components. That settles most buckets. One that
-still spans several components loses the members that provably have no link left to find, and goes on with
-more pivots, until every two of its members are either connected or known to be unlinked.
+may hold a third of the corpus, so its pairs are never listed: each member is compared with the bucket's hub,
+its most typical member, and the links found are merged into components. That settles most buckets.
+
+In a bucket that still spans several components, a link can only involve an outsider, a member outside the main
+component. Two exact bounds rule out nearly all of these links, and the full sets decide the rest. So in the end
+every two members of a bucket are either connected or known to be unlinked.
 """
 
 from pyspark.sql import DataFrame
@@ -15,15 +17,14 @@ from tradeloom.llm.batches import batch_function
 from tradeloom.llm.columns import text_or_empty
 from tradeloom.llm.components import merge_components, relabel
 from tradeloom.llm.membership import with_ids, without_ids
-from tradeloom.llm.minhash import SKETCH, Similarity
+from tradeloom.llm.minhash import SHINGLE_SET, SKETCH, Similarity
 from tradeloom.operators.groups import spread_by
-from tradeloom.operators.joins import join, lookup
+from tradeloom.operators.joins import join, keep_matching, lookup
 from tradeloom.sources.scratch import materialize
 
-# Each round takes this many times the pivots per bucket of the round before.
-PIVOT_GROWTH = 8
-
-_MEMBER = "struct(typicality, id, n, max_overlap, component)"
+# About so many outsiders of a bucket are settled in the first round, and in each later round so many times more.
+# Their links often merge components, which spares the remaining outsiders any comparison.
+OUTSIDERS_PER_ROUND = 256
 
 
 def near_duplicate_components(
@@ -32,8 +33,8 @@ def near_duplicate_components(
     """One row per input row: its id, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. A null text, a text without
-    words and a row without an id are linked with nothing and kept. Rows that share an id count as one document
-    and share its verdict. Other columns are ignored.
+    words and a row without an id are linked with nothing and kept. Repeated rows get the same verdict, and
+    different texts under one id are one node of the graph. Other columns are ignored.
     """
     texts = docs.select(*named(id=F.col(id_column), text=text_or_empty(text_column)))
     sketch = batch_function(docs.sparkSession, similarity.sketches, SKETCH)
@@ -41,14 +42,18 @@ def near_duplicate_components(
     distinct_sets = materialize(
         sketches.where("n_shingles > 0 AND id IS NOT NULL")
         .groupBy("digest")
-        .agg(*named(id="min(id)", n="first(n_shingles)", halves="first(halves)"))
+        .agg(*named(id="min(id)", halves="first(halves)"))
     )
-    members = _bucket_members(distinct_sets)
-    shingle = batch_function(docs.sparkSession, similarity.shingle_sets, "array<bigint>")
-    candidates = with_ids(texts, texts["id"], members.select("id").distinct())
-    sets = materialize(candidates.select("id", shingle(F.col("text")).alias("shingles")))
-
-    labels = _connect(members, sets, similarity.percent)
+    sharing = _shared_halves(distinct_sets)
+    stars = _stars(sharing)
+    shingle = batch_function(docs.sparkSession, similarity.shingle_sets, SHINGLE_SET)
+    candidates = with_ids(texts, texts["id"], sharing.select("id")).distinct()
+    sets = materialize(candidates.select("id", shingle(F.col("text")).alias("found")).select("id", "found.*"))
+
+    no_labels = stars.selectExpr("spoke AS node", "hub AS root").limit(0)
+    first_pairs = stars.selectExpr("*", "spoke AS component", "hub AS other")
+    labels = merge_components(no_labels, _confirmed(first_pairs, sets, similarity.percent))
+    labels = _settle(_unsettled(sharing, stars, labels), labels, sets, similarity.percent)
     components = relabel(distinct_sets.selectExpr("digest", "id AS component"), "component", labels)
     component = "if(id IS NULL, NULL, coalesce(component, id))"
     return lookup(sketches.drop("halves"), components, ["digest"]).select(
@@ -59,66 +64,34 @@ def near_duplicate_components(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`near_duplicate_components` keeps."""
+    """The rows of ``docs``, with all their columns, that :func:`near_duplicate_components` keeps.
+
+    Rows that share an id stay or go together.
+    """
     texts = docs.select(*named(id=F.col(id_column), text=F.col(text_column)))
     dropped = near_duplicate_components(texts, similarity, "id").where("NOT kept").select("id")
     return without_ids(docs, docs[id_column], materialize(dropped.distinct()))
 
 
-def _bucket_members(distinct_sets: DataFrame) -> DataFrame:
-    """Each ``bucket`` of two or more sets, as rows with their ``id``, size ``n`` and ``typicality``.
+def _shared_halves(distinct_sets: DataFrame) -> DataFrame:
+    """The sets that share two or more ``halves`` with others, and how popular those are as their ``typicality``.
 
-    Two sets share a table key only if they share both its halves, so keys are formed from shared halves alone:
-    most documents have none. Of buckets with the same members, one is enough.
+    Two sets share a table key only if they share both its halves, so most documents need no table key at all.
     """
-    halves = distinct_sets.selectExpr("id", "n", "explode(halves) AS half")
+    halves = distinct_sets.selectExpr("id", "explode(halves) AS half")
     shared = join(halves, halves.groupBy("half").count().where("count > 1"), ["half"])
-    sharing = shared.groupBy("id", "n").agg(*named(halves="collect_set(half)", typicality="sum(count)"))
-    table_keys = "flatten(transform(halves, (a, at) -> transform(slice(halves, 1, at), b -> a ^ b)))"
-    members = spread_by(materialize(sharing.where("size(halves) > 1")), "id").selectExpr(
-        f"explode({table_keys}) AS bucket", "id", "n", "typicality"
-    )
-    roster = {"size": "count(*)", "low": "min(id)", "high": "max(id)", "mixed": "bit_xor(xxhash64(id))"}
-    buckets = members.groupBy("bucket").agg(*named(**roster)).where("low < high")
-    different = buckets.groupBy(*roster).agg(*named(bucket="min(bucket)")).select("bucket", "size")
-    return materialize(join(members, different, ["bucket"]))
-
-
-def _connect(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The labels of the components that the links inside the buckets form."""
-    labels = members.selectExpr("id AS node", "id AS root").limit(0)
-    members = members.withColumns({"component": F.col("id"), "max_overlap": F.col("n")})
-    pivots_per_bucket = 1
-    while not members.isEmpty():
-        pivots = materialize(_pivots(members, pivots_per_bucket))
-        labels = merge_components(labels, _confirmed(_pairs(members, pivots, percent), sets, percent))
-        rest = join(members, pivots.select("bucket", "pivot.id"), ["bucket", "id"], "left_anti")
-        members = _unsettled(relabel(rest, "component", labels))
-        pivots_per_bucket *= PIVOT_GROWTH
-        crowded = members.where(f"size > {pivots_per_bucket}")
-        if not crowded.isEmpty():
-            small = members.where(f"size <= {pivots_per_bucket}")
-            members = _unsettled(small.unionByName(_still_linkable(crowded, sets, percent)))
-    return labels
-
+    sharing = shared.groupBy("id").agg(*named(halves="collect_set(half)", typicality="sum(count)"))
+    return materialize(sharing.where("size(halves) > 1"))
 
-def _pivots(members: DataFrame, wanted: int) -> DataFrame:
-    """Deal each bucket into ``wanted`` lanes and take the most typical of each; an aggregate, so no bucket is hot."""
-    lane = f"if(size <= {wanted}, xxhash64(id), pmod(xxhash64(id), {wanted}))"
-    return members.groupBy("bucket", F.expr(lane)).agg(*named(pivot=f"max({_MEMBER})")).select("bucket", "pivot")
 
-
-def _pairs(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
-    """Each pivot with the members that it might link to another component; the more typical of two is the ``hub``."""
-    possible = _reaches("least(member.max_overlap, pivot.max_overlap)", "member.n + pivot.n", percent)
-    met = join(
-        members.selectExpr("bucket", f"{_MEMBER} AS member"),
-        pivots,
-        ["bucket"],
-        where=f"member.component <> pivot.component AND {possible}",
-    )
-    ends = met.selectExpr("least(member, pivot) AS spoke", "greatest(member, pivot) AS hub")
-    return ends.selectExpr("spoke.id AS spoke", "hub.id AS hub", "spoke.component", "hub.component AS other").distinct()
+def _stars(sharing: DataFrame) -> DataFrame:
+    """Each member of each bucket as a ``spoke``, with the bucket's ``hub``."""
+    table_keys = "flatten(transform(halves, (one, at) -> transform(slice(halves, 1, at), other -> one ^ other)))"
+    members = spread_by(sharing, "id").selectExpr(f"explode({table_keys}) AS bucket", "id", "typicality")
+    hubs = members.groupBy("bucket").agg(*named(hub="max(struct(typicality, id)).id", size="count(*)"))
+    spokes = members.selectExpr("bucket", "id AS spoke")
+    met = join(spokes, hubs.where("size > 1"), ["bucket"], where="spoke <> hub")
+    return materialize(met.select("spoke", "hub").distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -132,25 +105,73 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return fetched.where(linked).select("component", "other")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with the bucket's ``size`` and ``smallest`` set."""
-    members = materialize(members.drop("size", "smallest"))
-    spans = named(size="count(*)", smallest="min(n)", open="min(component) < max(component)")
-    return materialize(join(members, members.groupBy("bucket").agg(*spans).where("open").drop("open"), ["bucket"]))
+def _unsettled(sharing: DataFrame, stars: DataFrame, labels: DataFrame) -> DataFrame:
+    """The sets of each ``component`` that shares a bucket with another."""
+    apart = relabel(relabel(stars, "spoke", labels), "hub", labels).where("spoke <> hub")
+    labelled = relabel(sharing.withColumn("component", F.col("id")), "component", labels)
+    return keep_matching(labelled, apart.selectExpr("explode(array(spoke, hub)) AS component"), ["component"])
+
+
+def _settle(pending: DataFrame, labels: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The labels once all links of the outsiders among the ``pending`` sets are known."""
+    quota = OUTSIDERS_PER_ROUND
+    while not (members := _still_linkable(pending, sets, percent)).isEmpty():
+        outsiders = materialize(_outsiders(members).selectExpr("id", f"pmod(xxhash64(id), crowd) < {quota} AS due"))
+        due = outsiders.where("due")
+        pairs = _remaining_pairs(join(members, due, ["id"], "left_semi"), members, percent)
+        labels = merge_components(labels, _confirmed(pairs, members, percent))
+        if outsiders.where("NOT due").isEmpty():
+            break
+        rest = join(members, due, ["id"], "left_anti").select(*pending.columns).distinct()
+        pending, sets, quota = relabel(rest, "component", labels), members, quota * OUTSIDERS_PER_ROUND
+    return labels
 
 
-def _still_linkable(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Drop members that have too few shingles in common with all other components together to link with any.
+def _still_linkable(pending: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pending sets whose ``max_overlap``, their shingles that any other component has, allows a link.
 
-    The bound is exact and takes no pairs. It removes what would make a bucket quadratic: documents that share
-    only a popular passage, and the fringe of a large group of near copies.
+    This bound takes no pairs. It removes what would make a bucket quadratic: documents that share only a
+    popular passage, and large groups of near copies that are merely alike.
     """
-    owners = members.select("id", "component").distinct()
-    held = join(sets, owners, ["id"]).selectExpr("id", "component", "explode(shingles) AS shingle")
+    loaded = materialize(join(pending, sets.select("id", "shingles", "parity"), ["id"]))
+    if loaded.isEmpty():
+        return loaded
+    held = loaded.selectExpr("id", "component", "explode(shingles) AS shingle")
     crossing = held.groupBy("shingle").agg(*named(crosses="min(component) < max(component)")).where("crosses")
-    overlaps = join(held.drop("component"), crossing, ["shingle"], "left_semi").groupBy("id").count()
-    bounded = join(members, overlaps, ["id"]).withColumn("max_overlap", F.least("max_overlap", "count")).drop("count")
-    return bounded.where(_reaches("max_overlap", "n + greatest(smallest, max_overlap)", percent))
+    overlaps = join(held, crossing, ["shingle"], "left_semi").groupBy("id").agg(*named(max_overlap="count(*)"))
+    return materialize(join(loaded, overlaps, ["id"], where=f"100 * max_overlap >= {percent}L * size(shingles)"))
+
+
+def _outsiders(members: DataFrame) -> DataFrame:
+    """The sets outside the main component of one of their halves, with the largest ``crowd`` of outsiders in one."""
+    halves = members.selectExpr("explode(halves) AS half", "id", "component", "typicality")
+    mains = halves.groupBy("half").agg(*named(main="max(struct(typicality, component)).component"))
+    outside = join(halves, mains, ["half"], where="component <> main")
+    return join(outside, outside.groupBy("half").count(), ["half"]).groupBy("id").agg(*named(crowd="max(count)"))
+
+
+def _remaining_pairs(outsiders: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Each outsider with those sets of other components that share a table key with it and may be close enough.
+
+    A pair is found once, under the least of its shared halves. Each bit in which two parity maps differ stands
+    for a shingle that only one of the sets has.
+    """
+    fields = "struct(id, component, halves, parity, max_overlap, size(shingles) AS n)"
+    differing = "aggregate(zip_with(one.parity, other.parity, (a, b) -> bit_count(a ^ b)), 0, (sum, n) -> sum + n)"
+    shared = "array_intersect(one.halves, other.halves)"
+    conditions = [
+        "one.component <> other.component",
+        _reaches("least(one.max_overlap, other.max_overlap)", "one.n + other.n", percent),
+        f"half <= array_min({shared}) AND size({shared}) > 1",
+        _reaches(f"(one.n + other.n - {differing}) DIV 2", "one.n + other.n", percent),
+    ]
+    met = join(
+        members.selectExpr("explode(halves) AS half", f"{fields} AS one"),
+        outsiders.selectExpr("explode(halves) AS half", f"{fields} AS other"),
+        ["half"],
+        where=" AND ".join(conditions),
+    )
+    return met.selectExpr("one.id AS spoke", "other.id AS hub", "one.component", "other.component AS other")
 
 
 def _reaches(overlap: str, both_sizes: str, percent: int) -> str:
