@@ -54,3 +54,12 @@ def test_the_command_line_writes_a_row_per_document_without_python_in_any_task(s
         main([job, "--data-dir", sample_dir, "--out-dir", out_dir])
     assert plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", "\n".join(plans))
     assert spark.read.parquet(out_dir).count() == read_table(spark, sample_dir, "documents").count()
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_bytes_that_are_not_utf8_stop_no_job(spark, tmp_path, job):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT 1L AS id, concat('caf', CAST(X'E9' AS string), ' au lait') AS text, 'fr' AS other")
+    broken.toDF("doc_id", "text", "lang").write.parquet(str(tmp_path / "documents.parquet"))
+    broken.toDF("page_id", "html", "url").write.parquet(str(tmp_path / "pages.parquet"))
+    assert len(JOBS[job](spark, str(tmp_path)).collect()) == 1

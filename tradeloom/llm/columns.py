@@ -12,6 +12,11 @@ def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def readable_text(column: str | Column) -> Column:
+    """The text as Python can take it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(column))
+
+
 def single_spaced(text: Column) -> Column:
     """The text with each run of white space as one space. A lone space is not matched, which spares most copying."""
     return F.regexp_replace(text, rf"[{WHITE_SPACE}](?:[{WHITE_SPACE}]+|(?<!\x20))", " ")

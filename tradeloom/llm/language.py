@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import named
 from tradeloom.llm.batches import batch_function, bytes_of, offsets_of, slices
-from tradeloom.llm.columns import text_or_empty
+from tradeloom.llm.columns import readable_text
 from tradeloom.llm.lattice import Lattice
 from tradeloom.llm.piece_model import SPACE_MARKER, PieceModel
 from tradeloom.sources.scratch import materialize
@@ -83,7 +83,7 @@ def train_language_model(
     Of a language with more text than ``bytes_per_language``, whole documents of about that size in all are
     chosen by a hash of their text. Without any such row the model has no language and determines none.
     """
-    labelled = docs.select(*named(lang=F.col(lang_column).cast("string"), text=F.col(text_column)))
+    labelled = docs.select(*named(lang=F.col(lang_column).cast("string"), text=readable_text(text_column)))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     labelled = labelled.withColumn("lot", F.expr("shiftrightunsigned(xxhash64(text), 11) / pow(2, 53)"))
     share = f"greatest(min(lot), {bytes_per_language} / sum(octet_length(text)))"
@@ -142,7 +142,7 @@ def model_words(texts: pa.Array) -> pa.ListArray:
 
 def _prediction(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     predict = batch_function(docs.sparkSession, model.predict, "lang_pred string, score double")
-    return predict(text_or_empty(text_column))
+    return predict(readable_text(text_column))
 
 
 def _byte_pieces(vocabulary: PieceModel) -> list[bytes]:

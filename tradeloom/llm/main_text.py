@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import named
 from tradeloom.llm.batches import batch_function
-from tradeloom.llm.columns import text_or_empty
+from tradeloom.llm.columns import readable_text
 from tradeloom.llm.html_blocks import BLOCKS, Zone, page_blocks
 from tradeloom.llm.suffix_array import pages_sharing
 from tradeloom.operators.joins import lookup
@@ -72,8 +72,8 @@ def extract_main_text(
     null or has no main text gives the empty text. Pages without a host count as one host. Identical pages and
     repeated rows count as one page, and each gets its text. Other columns are ignored.
     """
-    host = F.regexp_extract(F.lower(text_or_empty(url_column)), _HOST, 1)
-    rows = pages.select(*named(id=F.col(id_column), url=F.col(url_column), host=host, html=text_or_empty(html_column)))
+    host = F.regexp_extract(F.lower(readable_text(url_column)), _HOST, 1)
+    rows = pages.select(*named(id=F.col(id_column), url=F.col(url_column), host=host, html=readable_text(html_column)))
     groups = f"ceil(greatest(count(*) / {GROUP_PAGES}, sum(octet_length(html)) / {GROUP_BYTES}))"
     large_hosts = materialize(rows.groupBy("host").agg(*named(groups=groups)).where("groups > 1"))
 

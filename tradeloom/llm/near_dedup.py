@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import named
 from tradeloom.llm.batches import batch_function
-from tradeloom.llm.columns import text_or_empty
+from tradeloom.llm.columns import readable_text
 from tradeloom.llm.components import merge_components, relabel
 from tradeloom.llm.membership import with_ids, without_ids
 from tradeloom.llm.minhash import SHINGLE_SET, SKETCH, Similarity
@@ -36,7 +36,7 @@ def near_duplicate_components(
     words and a row without an id are linked with nothing and kept. Repeated rows get the same verdict, and
     different texts under one id are one node of the graph. Other columns are ignored.
     """
-    texts = docs.select(*named(id=F.col(id_column), text=text_or_empty(text_column)))
+    texts = docs.select(*named(id=F.col(id_column), text=readable_text(text_column)))
     sketch = batch_function(docs.sparkSession, similarity.sketches, SKETCH)
     sketches = materialize(texts.select("id", sketch(F.col("text")).alias("sketch")).select("id", "sketch.*"))
     distinct_sets = materialize(

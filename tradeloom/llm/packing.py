@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tradeloom.functions import named
 from tradeloom.llm.batches import WordMemo, batch_function, id_lists, offsets_of, use_task_threads
-from tradeloom.llm.columns import text_or_empty
+from tradeloom.llm.columns import readable_text
 from tradeloom.operators.running import with_row_numbers
 from tradeloom.sources.scratch import materialize
 
@@ -63,7 +63,7 @@ def token_pieces(
     """
     cutter = _PieceCutter(Path(tokenizer_path).read_text(encoding="utf-8"), end_id, capacity)
     cut = batch_function(docs.sparkSession, cutter, "array<binary>")
-    pieces = docs.select(*named(id=F.col(id_column), pieces=cut(text_or_empty(text_column))))
+    pieces = docs.select(*named(id=F.col(id_column), pieces=cut(readable_text(text_column))))
     return pieces.selectExpr("id", "posexplode_outer(pieces) AS (piece, ids)").select(
         F.col("id").alias(id_column),
         *named(piece="piece", start=f"piece * {capacity}L", length=f"length(ids) DIV {ID_BYTES}", ids="ids"),

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers
 
 from tradeloom.llm.batches import WordMemo, batch_function, bytes_of, id_lists, offsets_of, use_task_threads
-from tradeloom.llm.columns import text_or_empty
+from tradeloom.llm.columns import readable_text
 from tradeloom.llm.piece_model import SPACE_MARKER, Algorithm, PieceKind, PieceModel
 
 # UTF-8 uses neither 0xFE nor 0xFF, so the first can stand for both and the second for a control piece.
@@ -35,7 +35,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text",
     """
     codec = PieceCodec(model, verify)
     result = batch_function(docs.sparkSession, codec.encode_and_check, "token_ids array<int>, round_trip boolean")
-    encoded = result(text_or_empty(text_column))
+    encoded = result(readable_text(text_column))
     return docs.withColumns({"token_ids": encoded["token_ids"], "round_trip": encoded["round_trip"]})
 
 

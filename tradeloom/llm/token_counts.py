@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tradeloom.llm.batches import batch_function, offsets_of
-from tradeloom.llm.columns import text_or_empty
+from tradeloom.llm.columns import readable_text
 from tradeloom.llm.piece_codec import build_normaliser
 from tradeloom.llm.piece_model import Algorithm, PieceModel
 from tradeloom.llm.transducer import START, CountingTransducer
@@ -33,7 +33,7 @@ def with_token_counts(
     A null or empty text has none. Each row is counted on its own, so no shuffle is needed.
     """
     count = batch_function(docs.sparkSession, TokenCounter(model), "bigint")
-    return docs.withColumn(count_column, count(text_or_empty(text_column)))
+    return docs.withColumn(count_column, count(readable_text(text_column)))
 
 
 class _StateMaps(NamedTuple):
