@@ -1,15 +1,17 @@
 """The tables that a load leaves: after one run, after a failure, and when later runs cover other systems."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from tests.dirty_tables import dirty_tables
-from tests.support import assert_as_defined, assert_same_rows, bag, defined_result, deliver, run_sql
+from tests.support import assert_as_defined, assert_same_rows, bag, defined_result, deliver, final_plan, run_sql
 from tradeloom.catalog import definition_sql
 from tradeloom.plans.grids.publish import GRID_TABLES, GRIDS, grid_publish
 from tradeloom.plans.load import facts, run
 from tradeloom.plans.load.run import SUMMARY, trade_load_all_systems, trade_load_lake, trade_load_one_system
+from tradeloom.plans.load.staging import system_stage
 from tradeloom.plans.load.trace import STEP_ROWS
 from tradeloom.plans.trades.stage import STAGE_ORDER
 from tradeloom.sources import Inputs, Warehouse
@@ -38,6 +40,13 @@ def test_a_load_stages_purges_and_gives_every_system_a_verdict(loaded, dirty_dir
     assert verdicts.where("(error_code <> 0) <> (message <> '')").isEmpty()
 
 
+def test_each_system_is_numbered_on_its_own_and_read_from_its_bucket_alone(loaded):
+    own = system_stage(loaded, "KESTO")
+    assert_same_rows(own, loaded["stage"].read().where("src_system_cd = 'KESTO'").select(*own.columns))
+    assert sorted(row.id for row in own.collect()) == list(range(1, own.count() + 1))
+    assert re.search(r"PartitionFilters: \[[^]]*\(key_bucket#\d+ = \d+\)", final_plan(own))
+
+
 def test_each_loaded_extract_has_only_a_placeholder_and_other_log_rows_stay(spark, loaded, dirty_dir):
     extracts = [row.extract_id for row in loaded["load_verdicts"].read().where("may_load").collect()]
     others = [row for row in bag(Inputs(spark, dirty_dir)["etl_log"]).elements() if row[0] not in extracts]
@@ -128,7 +137,7 @@ def test_a_lake_load_needs_no_other_feed_numbers_its_stage_and_counts_its_steps(
     listed, warehouse = trade_load_lake(spark, str(tmp_path), out_dir), Warehouse(spark, out_dir)
     assert_as_defined(listed.drop("id"), dirty_dir, "lake_stage")
     assert_as_defined(listed.select("id", *STAGE_ORDER), dirty_dir, "trade_identity_assign")
-    assert_as_defined(warehouse["stage"].read().drop("id", "extract_id"), dirty_dir, "stage_rows")
+    assert_as_defined(system_stage(warehouse, "TOME").drop("id", "extract_id"), dirty_dir, "stage_rows")
     counts = warehouse["load_step_rows"].read().unpivot([], list(STEP_ROWS), "step_nm", "row_count")
     assert_as_defined(counts, dirty_dir, "load_step_row_counts")
     assert warehouse.reports("trade_load/step_rows") == [dict(counts.collect())]

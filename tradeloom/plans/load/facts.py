@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.catalog import job
-from tradeloom.codes import FEED_TABLES, IS_PRIMARY, PRIMARY_SYSTEM
+from tradeloom.codes import FEED_TABLES, PRIMARY_SYSTEM
 from tradeloom.functions import AMOUNT, TOTAL
 from tradeloom.operators.mutations import replace_by_key
 from tradeloom.plans.control.admission import of_system
@@ -13,7 +13,7 @@ from tradeloom.plans.control.run_log import COMPLETION, mark_extracts
 from tradeloom.plans.dimensions.members import with_security_id
 from tradeloom.plans.grids.publish import published_rules
 from tradeloom.plans.load.run import run_load
-from tradeloom.plans.load.staging import STAGE_TABLE
+from tradeloom.plans.load.staging import system_stage
 from tradeloom.plans.revenue.credit import sales_credit
 from tradeloom.plans.store.merge import merge_into_store, merge_versions
 from tradeloom.plans.store.purge import STORED_TRADE, superseding_rows
@@ -50,7 +50,7 @@ FACT = {
 def priced_stage(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """The primary system's written stage with its keys and CAD credit, by the grids and rates that the load wrote."""
     written = inputs.with_tables(rate_grid=published_rules(warehouse), fx_rates=warehouse["fx_rates"].read())
-    staged = with_security_id(warehouse[STAGE_TABLE].read().where(IS_PRIMARY), inputs["ref_data"])
+    staged = with_security_id(system_stage(warehouse, PRIMARY_SYSTEM), inputs["ref_data"])
     staged = staged.withColumn("src_revenue_grid_amt", F.col("revenue_grid_amt_orig"))
     origin = ["src_system_cd", "error_cd", "src_provider"]
     return (

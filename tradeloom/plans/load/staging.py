@@ -4,7 +4,7 @@ The few landed columns that any rule reads are copied once into a narrow table.
 row counts all work on that. The whole rows are read only to be joined with their decisions and written.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
@@ -19,14 +19,27 @@ from tradeloom.plans.trades.rules import with_grid_info, with_overrides
 from tradeloom.plans.trades.stage import MAPPING_KEY, RULE_COLUMNS, STAGE_COLUMNS, STAGE_ORDER, stage_lookups
 from tradeloom.session import run_together
 from tradeloom.sources import Inputs, Warehouse, materialize
+from tradeloom.sources.warehouse import BUCKET
 
 STAGE_TABLE = "stage"
 STEP_ROWS_TABLE = "load_step_rows"
+# The systems grow with the data, so the stage has a folder per hash of the system and not per system.
+SYSTEM_BUCKETS = 16
 
 # The stage's columns that depend on a lookup.
 DECIDED = ["src_book_id", "src_product_id", "mapping_type", "rss_product_id", "trade_ind_category", "grid_info"]
 
 
+def system_stage(warehouse: Warehouse, system: str) -> DataFrame:
+    """One system's rows of the stage. Only the files of its bucket are opened."""
+    in_bucket = warehouse[STAGE_TABLE].read().where(F.col(BUCKET) == _bucket(F.lit(system)))
+    return in_bucket.where(F.col("src_system_cd") == system).drop(BUCKET)
+
+
+def _bucket(system: Column) -> Column:
+    return F.pmod(F.hash(system), F.lit(SYSTEM_BUCKETS))
+
+
 def admitted_keys(landed: DataFrame, extracts: DataFrame) -> DataFrame:
     """The narrow table of the landed rows that the ``extracts`` load, each with its ``extract_id``."""
     loads = extracts.selectExpr("source_system_code AS src_system_cd", "feed", "extract_id")
@@ -55,6 +68,7 @@ def write_stage(
         answers = numbered.select(*ROW_PLACE, "id", "extract_id", *DECIDED)
         whole = join(landed.drop(*DECIDED), answers, list(ROW_PLACE), hot_keys=False)
         staged = with_overrides(with_default_codes(whole)).selectExpr("id", "extract_id", *STAGE_COLUMNS)
+        staged = staged.withColumn(BUCKET, _bucket(F.col("src_system_cd")))
         return warehouse[STAGE_TABLE].upsert(staged, systems.columns, replaced=systems)
 
     def write_counts() -> None:

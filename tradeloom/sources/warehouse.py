@@ -16,6 +16,8 @@ from tradeloom.sources.scratch import fresh_folder, materialize
 log = logging.getLogger(__name__)
 
 COMMIT_FILE = "commit.json"
+# Rows whose last column has this name are stored in a folder per value, which a filter on it skips.
+BUCKET = "key_bucket"
 
 # A change takes over the rows of the write before it once it has reached this share of that write's size.
 MERGE_SHARE = 0.5
@@ -29,6 +31,10 @@ def _next_numbered(folder: Folder) -> Folder:
     return folder / f"{max(map(int, _numbered(folder)), default=0) + 1:08d}"
 
 
+def _store(rows: DataFrame, folder: Folder) -> None:
+    rows.write.parquet(folder.path, partitionBy=BUCKET if rows.columns[-1] == BUCKET else None)
+
+
 @dataclass(frozen=True)
 class _Write:
     """A numbered folder with the new ``rows`` of one write. ``keys`` is empty if it holds the whole table.
@@ -47,11 +53,11 @@ class _Write:
     @classmethod
     def begin(cls, table: Folder, rows: DataFrame, **fields) -> "_Write":
         folder = _next_numbered(table)
-        rows.write.parquet((folder / "rows").path)
+        _store(rows, folder / "rows")
         return cls(folder, rows.schema.jsonValue(), **fields)
 
     def with_part(self, name: str, rows: DataFrame) -> "_Write":
-        rows.write.parquet((self.folder / name).path)
+        _store(rows, self.folder / name)
         return replace(self, parts=[*self.parts, name])
 
     def commit(self) -> DataFrame:
@@ -60,15 +66,14 @@ class _Write:
         return self.read("rows")
 
     def rows(self) -> DataFrame:
-        return self.read("rows", "kept") if "kept" in self.parts else self.read("rows")
+        return self.read("rows").union(self.read("kept")) if "kept" in self.parts else self.read("rows")
 
     def replaced_keys(self) -> DataFrame:
         part = next((part for part in ("all_replaced", "replaced") if part in self.parts), "rows")
         return self.read(part).select(*filter(None, [*self.keys, self.since]))
 
-    def read(self, *parts: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(StructType.fromJson(self.schema))
-        return reader.parquet(*((self.folder / part).path for part in parts))
+    def read(self, part: str) -> DataFrame:
+        return self.folder.spark.read.schema(StructType.fromJson(self.schema)).parquet((self.folder / part).path)
 
 
 def _since(writes: Sequence[_Write]) -> str | None:
