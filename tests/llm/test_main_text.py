@@ -30,6 +30,10 @@ MARKED_PAGES = {
     "</section></article><aside>More</aside><div>Stray</div><footer>Foot</footer>": "Head Body link End",
     "<form><div class=sidebar-left><article><h1>Wrapped</h1><p>whole</p></article></div></form>": "Wrapped whole",
     "<body class=nav-open><div class=has-sidebar><ul><li><a>Home</a><li><a>Up</a></ul><p>Text</div>": "Text",
+    "<div class=x1>Teaser</div><div class=x2><h1>Title</h1><p>The first part is long</div><div class=x2><p>Rest</div>"
+    "<div class=x3><div><p>A reader writes</div></div>": "Title The first part is long Rest",
+    "<table><tr><td class=x1>Side<td class=x2><div><h1>Title</h1></div><section><p>The first part</section>"
+    "<ul><li>Rest</ul></table>Last words": "Title The first part Rest",
     "<nav>Only a menu</nav>": "",
     "</p></div><![bad[ x ]]><p>after stray tags": "after stray tags",
     "<div>" * 20_000 + "deep": "deep",

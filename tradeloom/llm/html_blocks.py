@@ -8,8 +8,8 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 
-BLOCKS = "array<struct<text:string, tag:string, zone:tinyint, container:int>>"
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "tag": pa.string(), "zone": pa.int8(), "container": pa.int32()}))
+_BLOCK = {"text": pa.string(), "tag": pa.string(), "zone": pa.int8(), "container": pa.int32(), "kinship": pa.int32()}
+BLOCKS = "array<struct<text:string, tag:string, zone:tinyint, container:int, kinship:int>>"
 
 # HTML elements by how they show.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -46,8 +46,12 @@ class Zone(IntEnum):
 
 
 def page_blocks(pages: pa.Array) -> pa.ListArray:
-    """The blocks of each page. Blocks that are siblings of one kind have the same ``container``."""
-    return pa.array([_BlockParser().read(html) for html in pages.to_pylist()], _BLOCKS)
+    """The blocks of each page. Blocks that are siblings of one kind have the same ``container``.
+
+    ``kinship`` counts the elements that enclose both a block and the one before it. Siblings of one kind count
+    as one element.
+    """
+    return pa.array([_BlockParser().read(html) for html in pages.to_pylist()], pa.list_(pa.struct(_BLOCK)))
 
 
 @dataclass(slots=True)
@@ -69,6 +73,7 @@ class _BlockParser(HTMLParser):
         self._open_tags = Counter()
         self._containers: dict[tuple, int] = {}
         self._elements = 0
+        self._kinship = 0
         self._parts: list[str] = []
         self._unlinked_text = False
         self._article_seen = False
@@ -99,6 +104,8 @@ class _BlockParser(HTMLParser):
             kind = None if tag in PROSE_TAGS else (tag, attributes.get("class"))
             element.block = tag, self._elements
             element.container = self._containers.setdefault((parent.block, kind), self._elements)
+            if kind and element.container != self._elements and self._kinship == len(self._open):
+                self._kinship += 1
         elif element.zone not in (parent.zone, Zone.UNSEEN):
             self._end_block()
         self._open.append(element)
@@ -112,6 +119,7 @@ class _BlockParser(HTMLParser):
                 self._end_block()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
+            self._kinship = min(self._kinship, len(self._open))
             if closed == tag:
                 break
 
@@ -134,7 +142,8 @@ class _BlockParser(HTMLParser):
             element = self._open[-1]
             is_menu_item = not self._unlinked_text and element.zone != Zone.ARTICLE
             zone = Zone.FURNITURE if is_menu_item else element.zone
-            self._blocks.append((text, element.block[0], zone, element.container))
+            self._blocks.append((text, element.block[0], zone, element.container, self._kinship))
+            self._kinship = len(self._open)
             self._article_seen |= element.zone == Zone.ARTICLE
         self._parts, self._unlinked_text = [], False
 

@@ -51,9 +51,12 @@ class Boilerplate:
 
 
 class _Block(NamedTuple):
+    number: int
     text: str
+    tag: str
     zone: int
     container: int
+    kinship: int
     words: int
     repeated: bool
     template: bool
@@ -104,6 +107,8 @@ def _extract_group(group: pa.Table, rules: Boilerplate) -> pa.Table:
     for page, main_zones, body in zip(pages, zones, bodies):
         unique = [each for each in page if ((mirrored or not each.template) if each in body else not each.repeated)]
         kept = [block for block in unique if block.zone in main_zones]
+        if Zone.ARTICLE not in main_zones:
+            kept = _around_headline(page, kept, body)
         text = " ".join(block.text for block in kept)
         results.append((text, _words(page) - _words(unique), _words(unique) - _words(kept)))
     columns = [pa.array(column).take(copy_of) for column in zip(*results)]
@@ -112,7 +117,7 @@ def _extract_group(group: pa.Table, rules: Boilerplate) -> pa.Table:
 
 def _measured_blocks(pages: pa.ListArray, rules: Boilerplate) -> list[list[_Block]]:
     """Each block's tag is a token too, so that a run of short menu items makes a long passage."""
-    texts, tags, zones, containers = pages.flatten().flatten()
+    texts, tags, *markup = pages.flatten().flatten()
     tokens = pc.split_pattern(pc.binary_join_element_wise(tags, texts, " "), " ")
     block_of = pc.list_parent_indices(tokens).to_numpy()
     page_of = pc.list_parent_indices(pages).to_numpy()[block_of]
@@ -123,7 +128,7 @@ def _measured_blocks(pages: pa.ListArray, rules: Boilerplate) -> list[list[_Bloc
         return np.bincount(block_of[sharing >= min_pages], minlength=len(lengths)) >= rules.covered_share * lengths
 
     template_pages = max(rules.template_pages, math.ceil(rules.template_share * len(pages)))
-    columns = (texts, zones, containers, lengths - 1, covered(2), covered(template_pages))
+    columns = (np.arange(len(texts)), texts, tags, *markup, lengths - 1, covered(2), covered(template_pages))
     blocks = list(map(_Block, *(column.tolist() for column in columns)))
     offsets = pages.offsets.to_pylist()
     return [blocks[start:end] for start, end in zip(offsets, offsets[1:])]
@@ -146,5 +151,20 @@ def _body(page: Sequence[_Block], main_zones: set[int]) -> set[_Block]:
     return set(max(containers.values(), key=weight, default=()))
 
 
+def _around_headline(page: Sequence[_Block], kept: list[_Block], body: set[_Block]) -> list[_Block]:
+    """Where no article is marked, the smallest element that holds both the headline and the body stands for it."""
+    headlines = sorted((block for block in kept if block.tag in ("h1", "h2")), key=lambda block: block.tag)
+    if not headlines or not body or headlines[0].number >= max(block.number for block in body):
+        return kept
+    places = [block.number - page[0].number for block in (headlines[0], *body)]
+    start, end = min(places), max(places) + 1
+    depth = min(block.kinship for block in page[start + 1 : end])
+    while start and page[start].kinship >= depth:
+        start -= 1
+    while end < len(page) and page[end].kinship >= depth:
+        end += 1
+    return [block for block in kept if start <= block.number - page[0].number < end]
+
+
 def _words(blocks: Sequence[_Block]) -> int:
     return sum(block.words for block in blocks)
