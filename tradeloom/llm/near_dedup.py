@@ -4,7 +4,7 @@ Documents with equal sets are first reduced to one. The others meet in the bucke
 may hold a third of the corpus, so its pairs are never listed: each member is compared with the bucket's hub,
 its most typical member, and the links found are merged into components. That settles most buckets.
 
-In a bucket that still spans several components, a link can only involve an outsider, a member outside the main
+In a bucket that still spans several components, a link can only involve an outsider, a member outside the largest
 component. Two exact bounds rule out nearly all of these links, and the full sets decide the rest. So in the end
 every two members of a bucket are either connected or known to be unlinked.
 """
@@ -108,7 +108,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _unsettled(sharing: DataFrame, stars: DataFrame, labels: DataFrame) -> DataFrame:
     """The sets of each ``component`` that shares a bucket with another."""
     apart = relabel(relabel(stars, "spoke", labels), "hub", labels).where("spoke <> hub")
-    labelled = relabel(sharing.withColumn("component", F.col("id")), "component", labels)
+    labelled = relabel(sharing.selectExpr("id", "halves", "id AS component"), "component", labels)
     return keep_matching(labelled, apart.selectExpr("explode(array(spoke, hub)) AS component"), ["component"])
 
 
@@ -143,11 +143,12 @@ def _still_linkable(pending: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 
 def _outsiders(members: DataFrame) -> DataFrame:
-    """The sets outside the main component of one of their halves, with the largest ``crowd`` of outsiders in one."""
-    halves = members.selectExpr("explode(halves) AS half", "id", "component", "typicality")
-    mains = halves.groupBy("half").agg(*named(main="max(struct(typicality, component)).component"))
-    outside = join(halves, mains, ["half"], where="component <> main")
-    return join(outside, outside.groupBy("half").count(), ["half"]).groupBy("id").agg(*named(crowd="max(count)"))
+    """The sets outside the largest component of one of their halves, with the largest ``crowd`` of outsiders in one."""
+    halves = members.selectExpr("explode(halves) AS half", "id", "component")
+    sizes = halves.groupBy("half", "component").count()
+    mains = sizes.groupBy("half").agg(*named(main="max(struct(count, component))", crowd="sum(count) - max(count)"))
+    outside = join(halves, mains.where("crowd > 0"), ["half"], where="component <> main.component")
+    return outside.groupBy("id").agg(*named(crowd="max(crowd)"))
 
 
 def _remaining_pairs(outsiders: DataFrame, members: DataFrame, percent: int) -> DataFrame:
