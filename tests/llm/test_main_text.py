@@ -10,7 +10,7 @@ import pytest
 from tests.llm.corpora import by_id, prose, sample_rows, with_clashes
 from tradeloom.llm.jobs import page_texts
 from tradeloom.llm.main_text import Boilerplate, extract_main_text
-from tradeloom.llm.suffix_array import pages_sharing, sort_suffixes
+from tradeloom.llm.suffix_array import Passages, sort_suffixes
 
 # Markup that gives nothing away, so that only repetition can tell the template from the article.
 BARE_TEMPLATE = (
@@ -54,12 +54,14 @@ def test_shared_passages_equal_a_plain_search(length):
     pages = [draw.choices(range(2), k=draw.randint(1, 30)) for _ in range(12)]
     passages = [[tuple(page[at : at + length]) for at in range(len(page) - length + 1)] for page in pages]
     expected = [
-        max([1, *(sum(each in other for other in passages) for each in own[max(at - length + 1, 0) : at + 1])])
+        max([0, *(sum(each in other for other in passages) for each in own[max(at - length + 1, 0) : at + 1])])
         for page, own in zip(pages, passages)
         for at in range(len(page))
     ]
     tokens = np.concatenate(pages)
-    assert pages_sharing(tokens, np.repeat(range(12), list(map(len, pages))), length).tolist() == expected
+    found = Passages(tokens, np.repeat(range(12), list(map(len, pages))), length)
+    sharing = found.pages_among(np.ones(12, bool))
+    assert sum(found.covered_by(sharing >= least).astype(int) for least in range(1, 13)).tolist() == expected
     in_order = sorted(range(len(tokens)), key=lambda at: tokens[at : at + length].tolist())
     assert sort_suffixes(tokens, length)[0].tolist() == in_order
 
@@ -79,6 +81,47 @@ def test_repetition_alone_removes_a_template_and_spares_republished_articles(spa
     assert extracted(spark, rows, Boilerplate(use_markup=use_markup)) == expected
 
 
+def test_texts_are_the_same_however_many_groups_a_host_takes(spark, monkeypatch):
+    draw, cases = random.Random(3), []
+    # Each advert is on just two of many unmarked pages, and one more on a marked and an unmarked page.
+    for advert in [prose(draw, 12) for _ in range(20)] * 2:
+        text = prose(draw, 40)
+        cases.append(("bare", f"<div><p>{text}</p></div><div>{advert}</div>", text))
+    advert, text = prose(draw, 12), prose(draw, 40)
+    cases.append(("mixed", f"<div><p>{text}</p></div><div>{advert}</div>", text))
+    for at in range(30):
+        text = prose(draw, 40)
+        cases.append(("mixed", f"<article><p>{text}</p></article><div>{advert * (at == 0)}</div>", text))
+    # One notice is on exactly four fifths of the distinct pages and one on a page less; two pages flood the host.
+    template, common = prose(draw, 12), prose(draw, 12)
+    for at in range(40):
+        kept = [prose(draw, 60), *[common] * (at < 31)]
+        page = "<article>" + "".join(f"<p>{each}</p>" for each in [*kept, *[template] * (at < 32)])
+        cases += [("marked", page, " ".join(kept))] * (50 if at in (0, 39) else 1)
+    mirrored = prose(draw, 80)
+    cases += [("mirror", f"<p>{mirrored}</p><script>track({at})</script>", mirrored) for at in range(20)]
+    cases += [("blank", page, "") for page in [None, "", "<nav>Menu</nav>"] * 5]
+    rows = [(at, f"https://{host}.example/{at}", page) for at, (host, page, _) in enumerate(cases)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+
+    def in_groups_of(size: int) -> list[dict]:
+        monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", size)
+        return by_id(extract_main_text(pages), "page_id")
+
+    whole = in_groups_of(1000)
+    assert [page["text"] for page in whole] == [text for *_, text in cases]
+    assert in_groups_of(24) == whole
+    assert in_groups_of(2) == whole
+
+
+def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
+    texts = page_texts(spark, sample_dir)
+    texts.collect()
+    plan = texts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("FlatMapCoGroupsInArrow") <= 4
+
+
 def test_markup_decides_where_nothing_repeats(spark):
     rows = [(f"http://host{at}.example" if at > 2 else None, page) for at, page in enumerate(MARKED_PAGES)]
     assert extracted(spark, rows) == list(MARKED_PAGES.values())

@@ -1,65 +1,40 @@
 """The main text of web pages: what is left once the passages that a host repeats on its pages are removed.
 
-The pages of a host are concatenated into one token stream, and a suffix array tells for each token how many
-distinct pages share a long passage around it. A block that such passages cover is boilerplate. In the body of a
-page they must be on nearly all pages, because articles also get republished and quote each other; elsewhere two
-pages suffice. Comments and rotating adverts need not repeat at all, so the markup has the last word on the rest.
-
-A large host is dealt at random into groups of bounded size, each of which shows the host's template.
+The pages of a host are concatenated into one token stream, and a suffix array tells how many distinct pages
+share each long passage. A block that such passages cover is boilerplate. In the body of a page they must be on
+nearly all pages, because articles also get republished and quote each other; elsewhere two pages suffice. Where
+the bodies themselves are mostly alike, the host mirrors one article, which is then no template. Comments and
+rotating adverts need not repeat at all, so the markup has the last word on the rest.
+
+A large host is dealt by hash into groups of bounded size, each with a suffix array of its own. Their counts are
+summed per passage and sent back, so a host's texts do not depend on how many groups it takes. Pages are parsed
+and shuffled once; every pass reads that same shuffle.
 """
 
-import math
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
 from tradeloom.llm.batches import batch_function
 from tradeloom.llm.columns import readable_text
-from tradeloom.llm.html_blocks import BLOCKS, Zone, page_blocks
-from tradeloom.llm.suffix_array import pages_sharing
-from tradeloom.operators.joins import lookup
+from tradeloom.llm.html_blocks import BLOCKS, page_blocks
+from tradeloom.llm.page_group import Boilerplate, PageGroup
+from tradeloom.operators.joins import join, lookup, union_all
 from tradeloom.sources.scratch import materialize
 
 # One suffix array covers up to about this many pages and bytes of HTML.
 GROUP_PAGES = 128
 GROUP_BYTES = 8 * 2**20
+# Copies of a page stay together unless they would fill more than this share of a group.
+FLOOD_SHARE = 0.125
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
-
-
-@dataclass(frozen=True)
-class Boilerplate:
-    """A block is repeated if shared passages of ``min_tokens`` or more cover ``covered_share`` of it.
-
-    It is part of the host's template if they are on ``template_share`` of the pages, and on ``template_pages`` at
-    least. Without ``use_markup``, repetition alone decides among the visible blocks.
-    """
-
-    min_tokens: int = 6
-    covered_share: float = 0.65
-    template_share: float = 0.8
-    template_pages: int = 5
-    use_markup: bool = True
-
-
-class _Block(NamedTuple):
-    number: int
-    text: str
-    tag: str
-    zone: int
-    container: int
-    kinship: int
-    words: int
-    repeated: bool
-    template: bool
+_GROUP = ["host", "part"]
+_LOT = "xxhash64(id, url, content)"
 
 
 def extract_main_text(
@@ -77,94 +52,76 @@ def extract_main_text(
     """
     host = F.regexp_extract(F.lower(readable_text(url_column)), _HOST, 1)
     rows = pages.select(*named(id=F.col(id_column), url=F.col(url_column), host=host, html=readable_text(html_column)))
-    groups = f"ceil(greatest(count(*) / {GROUP_PAGES}, sum(octet_length(html)) / {GROUP_BYTES}))"
-    large_hosts = materialize(rows.groupBy("host").agg(*named(groups=groups)).where("groups > 1"))
+    groups = _HostGroups(rows.withColumn("content", F.xxhash64("html")), rules)
+    counts = _host_wide_counts(groups)
+    balances = groups.ask(PageGroup.body_balance, counts, "surplus bigint")
+    mirrors = groups.of_hosts(balances.groupBy("host").agg(*named(mirrored="sum(surplus) > 0")).where("mirrored"))
+
+    def texts(group: pa.Table, told: pa.Table) -> pa.Table:
+        return PageGroup(group, told, rules).texts() if len(group) else pa.table({})
 
-    parse = batch_function(pages.sparkSession, page_blocks, BLOCKS)
-    parsed = rows.select("id", "url", "host", *named(content="xxhash64(html)", blocks=parse(F.col("html"))))
-    dealt = lookup(parsed, large_hosts, ["host"]).selectExpr(
-        "* EXCEPT (groups)", "pmod(xxhash64(id, url, content), coalesce(groups, 1)) AS part"
-    )
     result = rows.selectExpr("id", "url", "'' AS text", "0L AS n_repeated_words", "0L AS n_marked_words").schema
-    extracted = dealt.groupBy("host", "part").applyInArrow(lambda group: _extract_group(group, rules), result)
-    return extracted.select(
+    return groups.meet(union_all([counts, mirrors])).applyInArrow(texts, result).select(
         F.col("id").alias(id_column),
         F.col("url").alias(url_column),
         *("text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated_words", "n_marked_words"),
     )
 
 
-def _extract_group(group: pa.Table, rules: Boilerplate) -> pa.Table:
-    _, distinct, copy_of = np.unique(group["content"].to_numpy(), return_index=True, return_inverse=True)
-    pages = _measured_blocks(group["blocks"].take(distinct).combine_chunks(), rules)
-    zones = [_main_zones(page, rules) for page in pages]
-    bodies = list(map(_body, pages, zones))
-    # Where the bodies are mostly alike, the pages are copies of one article, which is then no template.
-    in_bodies = [block for body in bodies for block in body]
-    mirrored = 2 * _words([block for block in in_bodies if block.template]) > _words(in_bodies)
-
-    results = []
-    for page, main_zones, body in zip(pages, zones, bodies):
-        unique = [each for each in page if ((mirrored or not each.template) if each in body else not each.repeated)]
-        kept = [block for block in unique if block.zone in main_zones]
-        if Zone.ARTICLE not in main_zones:
-            kept = _around_headline(page, kept, body)
-        text = " ".join(block.text for block in kept)
-        results.append((text, _words(page) - _words(unique), _words(unique) - _words(kept)))
-    columns = [pa.array(column).take(copy_of) for column in zip(*results)]
-    return pa.table([group["id"], group["url"], *columns], ["id", "url", "text", "n_repeated_words", "n_marked_words"])
-
-
-def _measured_blocks(pages: pa.ListArray, rules: Boilerplate) -> list[list[_Block]]:
-    """Each block's tag is a token too, so that a run of short menu items makes a long passage."""
-    texts, tags, *markup = pages.flatten().flatten()
-    tokens = pc.split_pattern(pc.binary_join_element_wise(tags, texts, " "), " ")
-    block_of = pc.list_parent_indices(tokens).to_numpy()
-    page_of = pc.list_parent_indices(pages).to_numpy()[block_of]
-    sharing = pages_sharing(tokens.flatten().dictionary_encode().indices.to_numpy(), page_of, rules.min_tokens)
-    lengths = pc.list_value_length(tokens).to_numpy()
-
-    def covered(min_pages: int) -> np.ndarray:
-        return np.bincount(block_of[sharing >= min_pages], minlength=len(lengths)) >= rules.covered_share * lengths
-
-    template_pages = max(rules.template_pages, math.ceil(rules.template_share * len(pages)))
-    columns = (np.arange(len(texts)), texts, tags, *markup, lengths - 1, covered(2), covered(template_pages))
-    blocks = list(map(_Block, *(column.tolist() for column in columns)))
-    offsets = pages.offsets.to_pylist()
-    return [blocks[start:end] for start, end in zip(offsets, offsets[1:])]
-
-
-def _main_zones(page: Sequence[_Block], rules: Boilerplate) -> set[int]:
-    return {max([Zone.UNMARKED, *(block.zone for block in page)])} if rules.use_markup else set(Zone)
-
-
-def _body(page: Sequence[_Block], main_zones: set[int]) -> set[_Block]:
-    """The marked article, or else the siblings that hold the most words outside the template."""
-    containers = defaultdict(list)
-    for block in page:
-        if block.zone in main_zones:
-            containers[None if main_zones == {Zone.ARTICLE} else block.container].append(block)
-
-    def weight(blocks: Sequence[_Block]) -> tuple[int, int]:
-        return _words([block for block in blocks if not block.template]), _words(blocks)
-
-    return set(max(containers.values(), key=weight, default=()))
-
-
-def _around_headline(page: Sequence[_Block], kept: list[_Block], body: set[_Block]) -> list[_Block]:
-    """Where no article is marked, the smallest element that holds both the headline and the body stands for it."""
-    headlines = sorted((block for block in kept if block.tag in ("h1", "h2")), key=lambda block: block.tag)
-    if not headlines or not body or headlines[0].number >= max(block.number for block in body):
-        return kept
-    places = [block.number - page[0].number for block in (headlines[0], *body)]
-    start, end = min(places), max(places) + 1
-    depth = min(block.kinship for block in page[start + 1 : end])
-    while start and page[start].kinship >= depth:
-        start -= 1
-    while end < len(page) and page[end].kinship >= depth:
-        end += 1
-    return [block for block in kept if start <= block.number - page[0].number < end]
-
-
-def _words(blocks: Sequence[_Block]) -> int:
-    return sum(block.words for block in blocks)
+class _HostGroups:
+    """The parsed pages, dealt into groups by ``host`` and ``part``."""
+
+    def __init__(self, rows: DataFrame, rules: Boilerplate):
+        load = f"greatest(count(*) / {GROUP_PAGES}, sum(octet_length(html)) / {GROUP_BYTES})"
+        contents = materialize(
+            rows.groupBy("host", "content").agg(*named(copies="count(*)", load=load, first_lot=f"min({_LOT})"))
+        )
+        floods = materialize(contents.where(f"copies > 1 AND load > {FLOOD_SHARE}").drop("copies", "load"))
+        hosts = contents.groupBy("host").agg(*named(groups="ceil(sum(load))", host_pages="count(*)"))
+        self._rules = rules
+        self._large_hosts = materialize(hosts.where("groups > 1"))
+
+        parse = batch_function(rows.sparkSession, page_blocks, BLOCKS)
+        parsed = rows.withColumn("blocks", parse(F.col("html"))).drop("html")
+        self._dealt = lookup(lookup(parsed, floods, ["host", "content"]), self._large_hosts, ["host"]).selectExpr(
+            "* EXCEPT (first_lot, groups)",
+            f"pmod(if(first_lot IS NULL, content, {_LOT}), coalesce(groups, 1)) AS part",
+            f"first_lot IS NULL OR first_lot = {_LOT} AS counted",
+        )
+
+    def of_hosts(self, hosts: DataFrame | None = None) -> DataFrame:
+        """One row for each group of the large hosts, or of those among ``hosts`` and with their columns."""
+        chosen = self._large_hosts if hosts is None else join(self._large_hosts, hosts, ["host"], hot_keys=False)
+        return chosen.selectExpr("* EXCEPT (groups, host_pages)", "explode(sequence(0L, groups - 1)) AS part")
+
+    def meet(self, facts: DataFrame):
+        """Each group's pages, together with the rows of ``facts`` that name its host and part."""
+        return self._dealt.toDF(*self._dealt.columns).groupBy(*_GROUP).cogroup(facts.groupBy(*_GROUP))
+
+    def ask(self, question: Callable[[PageGroup], dict], facts: DataFrame, columns: str) -> DataFrame:
+        """The ``columns`` that each group of a large host answers with, after its host and part."""
+        rules = self._rules
+
+        def answer(group: pa.Table, told: pa.Table) -> pa.Table:
+            if group["host_pages"].null_count == len(group):
+                return pa.table({})
+            found = pa.table(question(PageGroup(group, told, rules)))
+            sender = group.select(_GROUP).take(np.zeros(len(found), np.int64))
+            return pa.table([*sender.columns, *found.columns], [*_GROUP, *found.column_names])
+
+        return self.meet(facts).applyInArrow(answer, f"host string, part bigint, {columns}")
+
+
+def _host_wide_counts(groups: _HostGroups) -> DataFrame:
+    """For each group, the ``pages`` of the whole host that have a ``passage``, where the group has only some of them.
+
+    A passage that is too rare for the template decides nothing on a page that marks its article. So rare passages
+    are only counted for hosts that have an unmarked page.
+    """
+    markup = groups.ask(PageGroup.markup, groups.of_hosts(), "unmarked boolean")
+    unmarked = groups.of_hosts(markup.where("unmarked").select("host").distinct())
+    # Both sides of the join below read this one shuffle, so the passages are listed once.
+    listed = groups.ask(PageGroup.passage_counts, unmarked, "passage bigint, pages bigint").repartition(*_GROUP)
+    totals = listed.groupBy("host", "passage").agg(*named(total="sum(pages)"))
+    shared = join(listed, totals.where("total > 1"), ["passage", "host"], where="total > pages", null_safe=True)
+    return shared.selectExpr(*_GROUP, "passage", "total AS pages")

@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 
 from tradeloom.llm.batches import offsets_of
+from tradeloom.llm.hashes import combined, word_hashes
 
 SKETCH = "n_shingles bigint, digest binary, halves array<bigint>"
 SHINGLE_SET = "shingles array<bigint>, parity array<bigint>"
@@ -17,8 +18,6 @@ PARITY_BITS = 2048
 
 # The hash functions are applied to this many shingles at once.
 _BLOCK = 2048
-# Odd multipliers of the SplitMix64 generator.
-_GOLDEN, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
 @dataclass(frozen=True)
@@ -47,11 +46,11 @@ class Similarity:
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of the distinct shingles, with A-Z in lower case. Too few words make one."""
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
+        words = word_hashes(text.lower().split())
         if not len(words):
             return words
         width = min(self.shingle_words, len(words))
-        hashes = np.sort(_combined(words[at : len(words) - width + 1 + at] for at in range(width)))
+        hashes = np.sort(combined(words[at : len(words) - width + 1 + at] for at in range(width)))
         return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
     def shingle_sets(self, texts: pa.Array) -> pa.StructArray:
@@ -68,7 +67,7 @@ class Similarity:
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array(xxhash.xxh3_128_digest(each.tobytes()) for each in sets),
-            "halves": _as_lists(_combined(minima.T).reshape(len(sets), -1)),
+            "halves": _as_lists(combined(minima.T).reshape(len(sets), -1)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
@@ -88,12 +87,3 @@ class Similarity:
 def _as_lists(hashes) -> pa.ListArray:
     offsets = offsets_of(list(map(len, hashes))).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(hashes).view(np.int64))
-
-
-def _combined(columns) -> np.ndarray:
-    """One hash per row of some equally long columns of hashes; their order matters."""
-    total = np.zeros(1, np.uint64)
-    for column in columns:
-        total = (total ^ column) * _GOLDEN
-        total ^= total >> np.uint64(32)
-    return total * _MIX

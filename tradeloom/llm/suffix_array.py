@@ -9,35 +9,47 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     The second result numbers its intervals: the runs of suffixes that have those tokens in common.
     """
     ranks, compared = tokens.astype(np.int64) + 1, 1
-    while True:
-        step = min(compared, depth - compared)
+    while step := min(compared, depth - compared):
         following = np.zeros_like(ranks)
         following[: max(len(ranks) - step, 0)] = ranks[step:]
         keys = ranks * (ranks.max(initial=0) + 1) + following
-        suffixes = np.argsort(keys, kind="stable")
-        intervals = np.cumsum(np.diff(keys[suffixes], prepend=0) != 0)
-        ranks[suffixes] = intervals
+        order = np.argsort(keys)
+        ranks[order] = np.cumsum(_changes(keys[order]))
         compared += step
-        if compared == depth:
-            return suffixes, intervals
+    intervals, suffixes = np.divmod(np.sort(ranks * len(ranks) + np.arange(len(ranks))), len(ranks))
+    return suffixes, intervals
 
 
-def pages_sharing(tokens: np.ndarray, page_of: np.ndarray, min_length: int) -> np.ndarray:
-    """For each token, the most pages that share a passage of at least ``min_length`` tokens around it.
+class Passages:
+    """The distinct runs of ``length`` tokens in some pages, numbered in the order of their suffix array.
 
-    ``page_of`` must not fall. A longer shared passage is a chain of shared ones of ``min_length``, so suffixes
-    need not be compared further.
+    ``page_of`` gives each token's page and must not fall. A longer shared passage is a chain of shared ones of
+    ``length``, so suffixes need not be compared further.
     """
-    # A token of its own ends each page, so that no shared passage runs on into the next.
-    ends = np.flatnonzero(np.diff(page_of, append=-1)) + 1
-    stream = np.insert(tokens, ends, tokens.max(initial=0) + 1 + np.arange(len(ends)))
-    suffixes, intervals = sort_suffixes(stream, min_length)
-
-    pages = np.insert(page_of, ends, page_of[ends - 1])[suffixes]
-    new_page = (np.diff(intervals, prepend=0) != 0) | (np.diff(pages, prepend=-1) != 0)
-    starting = np.empty(len(stream), np.int64)
-    starting[suffixes] = np.bincount(intervals[new_page])[intervals]
-    covering = starting.copy()
-    for back in range(1, min_length):
-        np.maximum(covering[back:], starting[:-back], out=covering[back:])
-    return np.delete(covering, ends + np.arange(len(ends)))
+
+    def __init__(self, tokens: np.ndarray, page_of: np.ndarray, length: int):
+        suffixes, intervals = sort_suffixes(tokens, length)
+        in_one_page = (page_of == np.append(page_of, [-1] * length)[length - 1 : -1])[suffixes]
+        opens = _changes(intervals[in_one_page])
+        self._tokens, self._length = len(tokens), length
+        self._starts = suffixes[in_one_page]
+        self._numbers = np.cumsum(opens) - 1
+        self._pages = page_of[self._starts]
+        self._first_on_page = opens | _changes(self._pages)
+        self.first_starts = self._starts[opens]
+
+    def pages_among(self, chosen: np.ndarray) -> np.ndarray:
+        """For each passage, how many pages have it, of those that are true in ``chosen``."""
+        return np.bincount(self._numbers[self._first_on_page & chosen[self._pages]], minlength=len(self.first_starts))
+
+    def covered_by(self, chosen: np.ndarray) -> np.ndarray:
+        """For each token, whether it lies in one of the passages that are true in ``chosen``."""
+        starts = self._starts[chosen[self._numbers]]
+        covered = np.zeros(self._tokens, bool)
+        for offset in range(self._length):
+            covered[starts + offset] = True
+        return covered
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    return np.diff(values, prepend=-1) != 0
