@@ -3,6 +3,7 @@
 import html
 import random
 import re
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -53,15 +54,14 @@ def test_shared_passages_equal_a_plain_search(length):
     draw = random.Random(length)
     pages = [draw.choices(range(2), k=draw.randint(1, 30)) for _ in range(12)]
     passages = [[tuple(page[at : at + length]) for at in range(len(page) - length + 1)] for page in pages]
-    expected = [
-        max([0, *(sum(each in other for other in passages) for each in own[max(at - length + 1, 0) : at + 1])])
-        for page, own in zip(pages, passages)
-        for at in range(len(page))
-    ]
+    expected = {
+        start + at: sum(passage in other for other in passages)
+        for start, own in zip(accumulate(map(len, pages), initial=0), passages)
+        for at, passage in enumerate(own)
+    }
     tokens = np.concatenate(pages)
     found = Passages(tokens, np.repeat(range(12), list(map(len, pages))), length)
-    sharing = found.pages_among(np.ones(12, bool))
-    assert sum(found.covered_by(sharing >= least).astype(int) for least in range(1, 13)).tolist() == expected
+    assert dict(zip(found.starts, found.pages_among(np.ones(12, bool))[found.numbers])) == expected
     in_order = sorted(range(len(tokens)), key=lambda at: tokens[at : at + length].tolist())
     assert sort_suffixes(tokens, length)[0].tolist() == in_order
 
@@ -114,12 +114,13 @@ def test_texts_are_the_same_however_many_groups_a_host_takes(spark, monkeypatch)
     assert in_groups_of(2) == whole
 
 
-def test_pages_are_parsed_and_shuffled_once(spark, sample_dir):
+def test_pages_are_parsed_once_and_their_passages_listed_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", 16)
     texts = page_texts(spark, sample_dir)
     texts.collect()
     plan = texts._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("ArrowEvalPython") == 1
-    assert plan.count("FlatMapCoGroupsInArrow") <= 4
+    assert len(re.findall("- Exchange .*REPARTITION_BY_COL", plan)) == 1
 
 
 def test_markup_decides_where_nothing_repeats(spark):

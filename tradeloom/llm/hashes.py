@@ -18,6 +18,7 @@ def combined(columns: Iterable[np.ndarray]) -> np.ndarray:
     """One hash per row of some equally long columns of hashes; their order matters."""
     total = np.zeros(1, np.uint64)
     for column in columns:
-        total = (total ^ column) * _GOLDEN
+        total = total ^ column
+        total *= _GOLDEN
         total ^= total >> np.uint64(32)
     return total * _MIX

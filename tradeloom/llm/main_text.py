@@ -113,15 +113,14 @@ class _HostGroups:
 
 
 def _host_wide_counts(groups: _HostGroups) -> DataFrame:
-    """For each group, the ``pages`` of the whole host that have a ``passage``, where the group has only some of them.
+    """For each group, the ``total`` of the host's pages that have each ``passage`` that it lists, if it is repeated.
 
     A passage that is too rare for the template decides nothing on a page that marks its article. So rare passages
     are only counted for hosts that have an unmarked page.
     """
     markup = groups.ask(PageGroup.markup, groups.of_hosts(), "unmarked boolean")
     unmarked = groups.of_hosts(markup.where("unmarked").select("host").distinct())
-    # Both sides of the join below read this one shuffle, so the passages are listed once.
+    # Both sides of the join read this shuffle whole and unfiltered, so Spark lists the passages only once.
     listed = groups.ask(PageGroup.passage_counts, unmarked, "passage bigint, pages bigint").repartition(*_GROUP)
     totals = listed.groupBy("host", "passage").agg(*named(total="sum(pages)"))
-    shared = join(listed, totals.where("total > 1"), ["passage", "host"], where="total > pages", null_safe=True)
-    return shared.selectExpr(*_GROUP, "passage", "total AS pages")
+    return join(listed, totals.where("total > 1"), ["passage", "host"], null_safe=True)

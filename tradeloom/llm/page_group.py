@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 from tradeloom.llm.hashes import combined, word_hashes
 from tradeloom.llm.html_blocks import Zone
-from tradeloom.llm.suffix_array import Passages
+from tradeloom.llm.suffix_array import Passages, starts_passage
 
 # A group lists a passage as a candidate for the template even if it is this many times too rare there.
 CANDIDATE_MARGIN = 12
@@ -80,7 +80,7 @@ class PageGroup:
         pages = self._passages.pages_among(self._counted)
         frequent = CANDIDATE_MARGIN * pages >= self._rules.template_share * self._counted.sum()
         listed = frequent | (self._passages.pages_among(~self._counted) > 0) | (len(self._told) > 0)
-        return {"passage": self._hashes[listed], "pages": pages[listed]}
+        return {"passage": self._hashes(self._passages.first_starts[listed]), "pages": pages[listed]}
 
     def body_balance(self) -> dict:
         """The ``surplus`` of template words over other words in the bodies of the counted pages."""
@@ -112,34 +112,43 @@ class PageGroup:
         return pc.list_parent_indices(self._block_tokens).to_numpy()
 
     @cached_property
-    def _passages(self) -> Passages:
-        page_of = pc.list_parent_indices(self._parsed).to_numpy()[self._block_of]
-        return Passages(self._stream.indices.to_numpy(), page_of, self._rules.min_tokens)
+    def _page_of(self) -> np.ndarray:
+        return pc.list_parent_indices(self._parsed).to_numpy()[self._block_of]
 
     @cached_property
-    def _hashes(self) -> np.ndarray:
-        """The name of each passage that all groups agree on."""
-        tokens = word_hashes(self._stream.dictionary.cast(pa.binary()).to_pylist())[self._stream.indices.to_numpy()]
-        starts = self._passages.first_starts
-        return combined(tokens[starts + offset] for offset in range(self._rules.min_tokens)).view(np.int64)
+    def _passages(self) -> Passages:
+        return Passages(self._stream.indices.to_numpy(), self._page_of, self._rules.min_tokens)
+
+    def _hashes(self, starts: np.ndarray) -> np.ndarray:
+        """The names, which all groups agree on, of the passages that begin at ``starts``."""
+        words = self._stream.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        tokens = word_hashes(words).take(self._stream.indices.to_numpy())
+        return combined(tokens[offset:].take(starts) for offset in range(self._rules.min_tokens)).view(np.int64)
+
+    def _sharing(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where passages begin, and how many pages of the host have each."""
+        if self._is_whole_host:
+            return self._passages.starts, self._passages.pages_among(self._counted)[self._passages.numbers]
+        starts = np.flatnonzero(starts_passage(self._page_of, self._rules.min_tokens))
+        told_at = pc.index_in(pa.array(self._hashes(starts)), value_set=self._told["passage"].combine_chunks())
+        found = told_at.is_valid().to_numpy(zero_copy_only=False)
+        return starts[found], self._told["total"].take(told_at.drop_null()).to_numpy()
 
     @cached_property
     def _pages(self) -> list[_Page]:
-        rules, sharing, host_pages = self._rules, self._passages.pages_among(self._counted), len(self._parsed)
-        if not self._is_whole_host:
-            told_at = pc.index_in(self._hashes, value_set=self._told["passage"].combine_chunks())
-            sharing = np.maximum(sharing, self._told["pages"].take(told_at).fill_null(0).to_numpy())
-            host_pages = self._rows["host_pages"][0].as_py()
+        rules, (starts, sharing) = self._rules, self._sharing()
+        host_pages = self._rows["host_pages"][0].as_py() or len(self._parsed)
         lengths = pc.list_value_length(self._block_tokens).to_numpy()
 
         def covered(min_pages: int) -> np.ndarray:
-            tokens = self._passages.covered_by(sharing >= min_pages)
+            tokens = np.zeros(len(self._block_of), bool)
+            tokens[starts[sharing >= min_pages, None] + np.arange(rules.min_tokens)] = True
             return np.bincount(self._block_of[tokens], minlength=len(lengths)) >= rules.covered_share * lengths
 
         texts, *markup = self._parsed.flatten().flatten()
         template_pages = max(rules.template_pages, math.ceil(rules.template_share * host_pages))
         columns = (np.arange(len(texts)), texts, *markup, lengths - 1, covered(2), covered(template_pages))
-        blocks = list(map(_Block, *(column.tolist() for column in columns)))
+        blocks = list(map(_Block, *(np.asarray(column).tolist() for column in columns)))
         return [_page(blocks[start:end], rules) for start, end in pairwise(self._parsed.offsets.to_pylist())]
 
 

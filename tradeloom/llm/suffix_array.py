@@ -29,26 +29,22 @@ class Passages:
 
     def __init__(self, tokens: np.ndarray, page_of: np.ndarray, length: int):
         suffixes, intervals = sort_suffixes(tokens, length)
-        in_one_page = (page_of == np.append(page_of, [-1] * length)[length - 1 : -1])[suffixes]
-        opens = _changes(intervals[in_one_page])
-        self._tokens, self._length = len(tokens), length
-        self._starts = suffixes[in_one_page]
-        self._numbers = np.cumsum(opens) - 1
-        self._pages = page_of[self._starts]
+        whole = starts_passage(page_of, length)[suffixes]
+        opens = _changes(intervals[whole])
+        self.starts = suffixes[whole]
+        self.first_starts = self.starts[opens]
+        self.numbers = np.cumsum(opens) - 1
+        self._pages = page_of[self.starts]
         self._first_on_page = opens | _changes(self._pages)
-        self.first_starts = self._starts[opens]
 
     def pages_among(self, chosen: np.ndarray) -> np.ndarray:
         """For each passage, how many pages have it, of those that are true in ``chosen``."""
-        return np.bincount(self._numbers[self._first_on_page & chosen[self._pages]], minlength=len(self.first_starts))
-
-    def covered_by(self, chosen: np.ndarray) -> np.ndarray:
-        """For each token, whether it lies in one of the passages that are true in ``chosen``."""
-        starts = self._starts[chosen[self._numbers]]
-        covered = np.zeros(self._tokens, bool)
-        for offset in range(self._length):
-            covered[starts + offset] = True
-        return covered
+        return np.bincount(self.numbers[self._first_on_page & chosen[self._pages]], minlength=len(self.first_starts))
+
+
+def starts_passage(page_of: np.ndarray, length: int) -> np.ndarray:
+    """For each token, whether the ``length`` tokens from it on are in one page."""
+    return page_of == np.append(page_of, [-1] * length)[length - 1 : -1]
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
