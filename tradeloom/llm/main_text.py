@@ -116,7 +116,7 @@ def _host_wide_counts(groups: _HostGroups) -> DataFrame:
     """For each group, the ``total`` of the host's pages that have each ``passage`` that it lists, if it is repeated.
 
     A passage that is too rare for the template decides nothing on a page that marks its article. So rare passages
-    are only counted for hosts that have an unmarked page.
+    are only counted for hosts that have an unmarked page; in the others, their words count as removed by markup.
     """
     markup = groups.ask(PageGroup.markup, groups.of_hosts(), "unmarked boolean")
     unmarked = groups.of_hosts(markup.where("unmarked").select("host").distinct())

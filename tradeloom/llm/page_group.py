@@ -168,9 +168,7 @@ def _page(blocks: list[_Block], rules: Boilerplate) -> _Page:
 
 def _main_text(page: _Page, mirrored: bool) -> tuple[str, int, int]:
     def is_repeat(block: _Block) -> bool:
-        if block in page.body:
-            return block.template and not mirrored
-        return block.repeated if block.zone in page.main_zones else block.template
+        return (block.template and not mirrored) if block in page.body else block.repeated
 
     unique = [block for block in page.blocks if not is_repeat(block)]
     kept = [block for block in unique if block.zone in page.main_zones]
