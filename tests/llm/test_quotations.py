@@ -55,6 +55,37 @@ def test_trimmed_ambiguous_and_orphaned_quotations(spark, monkeypatch):
     assert_same_rows(reply_links(messages(spark, rows)), [(2, 1), (3, 1), (8, 7)])
 
 
+def test_the_message_that_holds_most_of_a_quotation_beats_later_ones_that_share_passages(spark):
+    first, second = "This mail is meant for its addressee alone.", "Please delete it if it reached you by mistake."
+    rows = [
+        (1, 10, f"Lunch? {first} {second}"),
+        (2, 20, f"The printer is broken. {first} {second}"),
+        (3, 30, f"> Lunch? {first} {second}\nYes."),
+        (4, 40, first),
+        (5, 50, second),
+        (6, 60, "Lunch?"),
+        (7, 70, f"> Lunch? {first} {second}\nEach sentence has a later writer by now."),
+        (8, 80, f"> {first} {second}\nTwo messages hold all of this."),
+    ]
+    assert_same_rows(reply_links(messages(spark, rows)), [(3, 1), (7, 1), (8, 2)])
+
+
+def test_links_equal_a_comparison_with_every_earlier_message(spark):
+    draw, rows, expected = random.Random(2), [], []
+    pool = [f"Sentence {'x' * number}." for number in range(12)]
+    mails = [(at, draw.randrange(60), [draw.sample(pool, draw.randint(0, 6)) for _ in range(3)]) for at in range(150)]
+    for at, sent, levels in mails:
+        rows.append((at, sent, "\n".join(">" * level + " ".join(each) for level, each in enumerate(levels))))
+        for quotation in levels[1:]:
+            chars = {sentence: sum(map(str.isalpha, sentence)) for sentence in quotation}
+            scores = [(sum(chars.get(each, 0) for each in own), time, other) for other, time, (own, *_) in mails]
+            held, _, source = max((score for score in scores if score[1] < sent), default=(0, 0, 0))
+            if 2 * held > sum(chars.values()):
+                expected.append((at, source))
+                break
+    assert_same_rows(reply_links(messages(spark, rows + rows[:20])), expected)
+
+
 def test_every_odd_row_gets_a_turn(spark, texts):
     rows = [(at, at, text) for at, text in enumerate(texts)]
     reply = (900, 900, f"{quoted(texts[-1], 70)}\nAgreed.")

@@ -2,7 +2,7 @@
 
 A line's quote level is its number of leading ``>`` marks. Each level of a message is cut into sentences, which
 are hashed without case, spacing and punctuation, so a quotation matches however it was wrapped or trimmed. A
-quoted sentence comes from the latest earlier message that has it as its own text.
+quotation comes from the earlier message whose own text holds the most of it.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions import named, with_computed
 from tradeloom.llm.columns import text_or_empty
-from tradeloom.operators.joins import lookup
+from tradeloom.operators.joins import join, lookup, union_all
 from tradeloom.operators.paths import chain_roots
 from tradeloom.operators.running import Running, with_row_numbers, with_running
 from tradeloom.sources.scratch import materialize
@@ -22,6 +22,7 @@ ATTRIBUTION = r"(?m)^.*\b(?:wrote|writes|a écrit ?|schrieb[^:\n]{0,200}|escribi
 _QUOTE_MARKS = r"^[ \t>]*>"
 _SENTENCE_END = r"(?<=[.!?])\s|[。\n]"
 _ADDED = ("conversation_id", "turn", "depth", "parent_id")
+_QUOTATION = ["id", "sent", "level"]
 
 
 @dataclass(frozen=True)
@@ -46,19 +47,27 @@ def reply_links(
 ) -> DataFrame:
     """The ``id`` and ``parent_id`` of each message that quotes an earlier one; ``sent`` is a time as a whole number.
 
-    The parent is the source of more than half of the characters at the shallowest quote level that has such a
-    source. So if the parent is not in the corpus, the nearest quoted ancestor takes its place. Of sources sent
-    at the same time, the greatest id counts. Messages without an id or a time take no part.
+    A quote level's source is the earlier message whose own sentences make up the most of its characters, and more
+    than half. Of equal ones the latest counts, and then the greatest id. The parent is the source of the shallowest
+    level that has one, so if it is not in the corpus, the nearest quoted ancestor takes its place. Messages
+    without an id or a time take no part.
+
+    The latest writers of the quoted sentences are scored first. A sentence's other writers are scored only if one
+    of them could still win, so a common disclaimer does not pair every reply with every message that carries it.
     """
     passages = materialize(_passages(messages, id_column, sent_column, text_column))
-    latest_source = Running(F.max, "if(level = 0, struct(sent, id), NULL)", "before")
-    quoted = with_running(passages, ["passage"], F.col("sent"), {"source": latest_source}).where("level > 0")
-    votes = quoted.groupBy("id", "level", F.col("source.id").alias("source")).agg(*named(chars="sum(chars)"))
+    written = passages.where("level = 0").selectExpr("passage", "struct(sent, id) AS source")
+    quoted = materialize(_quoted_passages(passages))
+    leads = quoted.where("2 * reach > all_chars")
+    likely = materialize(_best_sources(leads.withColumnRenamed("latest", "source"), quoted, written))
+    undecided = lookup(leads.where("writers > 1"), likely, _QUOTATION).where(
+        "best IS NULL OR reach > best.held OR (reach = best.held AND latest > best.source)"
+    )
+    rivals = join(undecided.select(*_QUOTATION, "passage"), written, ["passage"], where="source.sent < sent")
     return (
-        votes.withColumn("all_chars", F.sum("chars").over(Window.partitionBy("id", "level")))
-        .where("source <> id AND 2 * chars > all_chars")
+        union_all([likely, _best_sources(rivals, quoted, written)])
         .groupBy("id")
-        .agg(*named(parent_id="min_by(source, level)"))
+        .agg(*named(parent_id="max_by(best.source.id, struct(-level, best))"))
     )
 
 
@@ -102,6 +111,35 @@ def chat_transcripts(
     return parts.agg(*named(n_turns="count(*)", chat=F.array_join(ordered["rendered"], "")))
 
 
+def _quoted_passages(passages: DataFrame) -> DataFrame:
+    """The quoted sentences that have earlier ``writers``, with the ``latest`` one and ``all_chars`` of their level.
+
+    ``reach`` is the most characters that a source can hold if it has none of the quotation's rarer sentences.
+    """
+    earlier = {
+        "latest": Running(F.max, "if(level = 0, struct(sent, id), NULL)", "before"),
+        "writers": Running(F.sum, "if(level = 0, 1L, NULL)", "before"),
+    }
+    quoted = with_running(passages, ["passage"], F.col("sent"), earlier).where("level > 0")
+    quotation = Window.partitionBy(*_QUOTATION)
+    commonest_first = quotation.orderBy(F.desc_nulls_last("writers"), "passage")
+    sums = {"all_chars": F.sum("chars").over(quotation), "reach": F.sum("chars").over(commonest_first)}
+    return quoted.withColumns(sums).where("writers > 0")
+
+
+def _best_sources(candidates: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """Each quotation's ``best`` candidate, as the characters ``held`` and the ``source``, if it holds over half."""
+    pairs = candidates.where("source.id <> id").select(*_QUOTATION, "source").distinct()
+    shared = join(join(pairs, quoted, _QUOTATION), written, ["passage", "source"], "left_semi")
+    return (
+        shared.groupBy(*_QUOTATION, "all_chars", "source")
+        .agg(*named(held="sum(chars)"))
+        .where("2 * held > all_chars")
+        .groupBy(*_QUOTATION)
+        .agg(*named(best="max(struct(held, source))"))
+    )
+
+
 def _time(column: str) -> Column:
     return F.col(column).cast("bigint")
 
