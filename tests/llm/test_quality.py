@@ -74,6 +74,21 @@ def test_references_of_a_trusted_corpus_judge_one_that_is_all_junk(spark, clean)
     assert not any(row["kept"] for row in by_id(quality_report(documents(spark, junk(random.Random(4))), rules)))
 
 
+def test_each_of_hundreds_of_languages_is_judged_by_its_own_words(spark):
+    # The languages and their words are made up for the test.
+    draw, rows = random.Random(5), []
+
+    def words(count: int) -> list[str]:
+        return ["".join(draw.choices("ghijklmnopqrstuvwxyz", k=6)) for _ in range(count)]
+
+    for number in range(300):
+        common = words(24)
+        rows += [(" ".join(draw.sample(common * 2 + words(12), 60)), f"l{number}", True) for _ in range(10)]
+        rows.append((" ".join(words(60)), f"l{number}", False))
+    texts, langs, kept = map(list, zip(*rows))
+    assert [row["kept"] for row in by_id(quality_report(documents(spark, texts, langs=langs)))] == kept
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(a), F.lit(b)) for a, b in pairs)).first()

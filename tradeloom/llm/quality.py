@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions import named, with_computed
 from tradeloom.llm.columns import WHITE_SPACE, text_or_empty, words_of
 from tradeloom.llm.membership import without_ids
+from tradeloom.operators.joins import keep_matching
 from tradeloom.sources.scratch import materialize
 
 # Classes of the characters in words. Two more follow them: all other marks, and the plain letters.
@@ -32,8 +33,7 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
 COMMON_WORDS = 24
-# Only so many languages, each with at least so many distinct documents, get a reference.
-MAX_LANGUAGES = 256
+# Every language with at least so many distinct documents gets a reference.
 MIN_REFERENCE_DOCUMENTS = 10
 
 _REFERENCES = "array<struct<lang:string, words:array<string>, word_shares:array<double>, class_shares:array<double>>>"
@@ -175,17 +175,21 @@ def _learn(rows: DataFrame, rules: QualityRules) -> tuple[list[LanguageReference
 
 
 def _common_words(rows: DataFrame) -> Mapping[str | None, LanguageReference]:
-    """Each task ranks its own counts first, so a language's window holds ``COMMON_WORDS`` rows per task."""
+    """Each task ranks its own counts first, so a language's window holds ``COMMON_WORDS`` rows per task.
+
+    Labels on too few documents ever to get a reference are left out, so stray ones are not collected.
+    """
     counts = rows.select("lang", F.explode(words_of(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     languages = (
         counts.withColumn("rank", rank)
         .where(f"rank <= {COMMON_WORDS}")
         .groupBy("lang")
-        .agg(*named(words="sort_array(collect_list(word))", uses="sum(count)"))
-        .orderBy(F.desc("uses"), "lang")
+        .agg(*named(words="sort_array(collect_list(word))"))
     )
-    return {row.lang: LanguageReference(row.lang, row.words) for row in languages.take(MAX_LANGUAGES)}
+    populous = rows.groupBy("lang").count().where(f"count >= {MIN_REFERENCE_DOCUMENTS}")
+    found = keep_matching(languages, populous, ["lang"], null_safe=True).collect()
+    return {row.lang: LanguageReference(row.lang, row.words) for row in found}
 
 
 def _with_rest(shares: Sequence[float]) -> list[float]:
@@ -234,14 +238,15 @@ def _with_best_fit(profiles: DataFrame, references: Sequence[LanguageReference],
     def weighed(fit: Column) -> Column:
         by_classes = rules.classes.used_share(fit["class_distance"], F.col("word_chars"))
         by_words = rules.words.used_share(fit["word_distance"], F.col("n_words"))
-        used_share = F.greatest(by_classes, F.when(F.size(_stated(references)) > 0, by_words))
+        used_share = F.greatest(by_classes, F.when(F.size("own_reference") > 0, by_words))
         fields = ("class_distance", "word_distance", "reference_lang")
         return F.struct(used_share.alias("used_share"), *(fit[name].alias(name) for name in fields))
 
     def nearest(candidates: Column) -> Column:
         return F.array_min(F.transform(F.transform(candidates, distances), weighed))
 
-    profiles = with_computed(profiles, stated=nearest(_stated(references)))
+    profiles = with_computed(profiles, own_reference=_stated(references))
+    profiles = with_computed(profiles, stated=nearest(F.col("own_reference")))
     best = F.when(F.expr("stated.used_share <= 1"), F.col("stated")).otherwise(nearest(_as_array(references)))
     return with_computed(profiles, fit=best)
 
