@@ -89,6 +89,17 @@ def test_each_of_hundreds_of_languages_is_judged_by_its_own_words(spark):
     assert [row["kept"] for row in by_id(quality_report(documents(spark, texts, langs=langs)))] == kept
 
 
+def test_prose_drowned_in_long_numbers_goes_and_prose_with_a_phone_number_stays(spark, clean):
+    # The numbers and hex strings are made up for the test.
+    draw = random.Random(6)
+    blobs = [["".join(draw.choices(digits, k=256)) for _ in range(6)] for digits in ("0123456789", "0123456789abcdef")]
+    bad = [(" ".join([prose(draw, 150), *each]), "en") for each in blobs]
+    good = [*clean, (f"{prose(draw, 150)} Call 02025550143.", "en")]
+    texts, langs = map(list, zip(*good, *bad))
+    verdicts = [row["kept"] for row in by_id(quality_report(documents(spark, texts, langs=langs)))]
+    assert verdicts == [True] * len(good) + [False] * len(bad)
+
+
 def test_the_distance_is_that_of_jensen_and_shannon(spark):
     pairs = [([0.5, 0.5], [0.5, 0.5]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     distances = spark.range(1).select(*(jensen_shannon_distance(F.lit(a), F.lit(b)) for a, b in pairs)).first()

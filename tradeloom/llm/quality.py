@@ -31,6 +31,8 @@ CHARACTER_CLASSES = {
 PLAIN_LETTERS = r"a-z\p{Ll}\p{Lm}\p{Lo}\p{M}"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
+# Phone numbers have up to 15 digits, and card numbers up to 19.
+MAX_NUMBER_LENGTH = 19
 
 COMMON_WORDS = 24
 # Every language with at least so many distinct documents gets a reference.
@@ -268,9 +270,11 @@ def _word_shares(listed: Column) -> Column:
 def _marks(text: str) -> Column:
     """What is left of a text without white space and plain letters: a few percent, and so cheap to classify.
 
-    Only the first digit of a number is a mark, since sound prose quotes long phone and account numbers.
+    Sound prose quotes phone and account numbers, so only the first digit of such a number is a mark. In a run of
+    digits and hex letters beyond ``MAX_NUMBER_LENGTH``, every digit is one.
     """
-    return F.regexp_replace(text, rf"[{WHITE_SPACE}{PLAIN_LETTERS}]+|(?<=\p{{N}})[\p{{N}}a-f]+", "")
+    blob, number = rf"(\p{{N}}[\p{{N}}a-f]{{{MAX_NUMBER_LENGTH},}})", r"(\p{N})[\p{N}a-f]*"
+    return F.translate(F.regexp_replace(text, f"[{WHITE_SPACE}{PLAIN_LETTERS}]+|{blob}|{number}", "$1$2"), "abcdef", "")
 
 
 def _class_counts(word_chars: Column, marks: Column) -> list[Column]:
