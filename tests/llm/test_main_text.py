@@ -114,6 +114,22 @@ def test_texts_are_the_same_however_many_groups_a_host_takes(spark, monkeypatch)
     assert in_groups_of(2) == whole
 
 
+@pytest.mark.parametrize("group_pages", [1000, 24])
+def test_each_layout_of_a_host_has_its_own_template(spark, monkeypatch, group_pages):
+    monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", group_pages)
+    draw, cases = random.Random(4), []
+    news, recipes, mirrored = prose(draw, 12), prose(draw, 12), prose(draw, 80)
+    for layout, notice, pages in [("news", news, 40), ("recipe", recipes, 12)]:
+        for at in range(pages):
+            # One recipe quotes the notice of the news, which is no template there.
+            kept = [prose(draw, 60), *[news] * ((layout, at) == ("recipe", 0))]
+            body = "".join(f"<p>{each}</p>" for each in [*kept, notice])
+            cases.append((f"<div class='{layout} post-{at}'><article>{body}</article></div>", " ".join(kept)))
+    cases += [(f"<article><p>{mirrored}</p></article><script>track({at})</script>", mirrored) for at in range(8)]
+    rows = [(f"https://mixed.example/{at}", page) for at, (page, _) in enumerate(cases)]
+    assert extracted(spark, rows) == [text for _, text in cases]
+
+
 def test_pages_are_parsed_once_and_their_passages_listed_once(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", 16)
     texts = page_texts(spark, sample_dir)

@@ -7,9 +7,17 @@ from enum import IntEnum
 from html.parser import HTMLParser
 
 import pyarrow as pa
-
-_BLOCK = {"text": pa.string(), "tag": pa.string(), "zone": pa.int8(), "container": pa.int32(), "kinship": pa.int32()}
-BLOCKS = "array<struct<text:string, tag:string, zone:tinyint, container:int, kinship:int>>"
+import xxhash
+
+_BLOCK = {
+    "text": pa.string(),
+    "tag": pa.string(),
+    "zone": pa.int8(),
+    "container": pa.int32(),
+    "kinship": pa.int32(),
+    "layout": pa.int64(),
+}
+BLOCKS = "array<struct<text:string, tag:string, zone:tinyint, container:int, kinship:int, layout:bigint>>"
 
 # HTML elements by how they show.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -20,6 +28,7 @@ BLOCK_TAGS = PROSE_TAGS | ITEM_TAGS | frozenset(
     "address article aside body caption center details dialog div dl fieldset figcaption figure footer form "
     "header hgroup hr main menu nav ol section summary table ul".split()
 )
+LAYOUT_TAGS = frozenset("article aside div footer form header main nav section table".split())
 
 # Tags, ARIA roles and words of class names that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select textarea".split())
@@ -31,6 +40,7 @@ FURNITURE_WORDS = frozenset(
 )
 # Class names such as "has-sidebar" describe an element instead of naming it.
 _DESCRIBING = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
+_NUMBERING = re.compile(r"[-_]\d+")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -49,7 +59,7 @@ def page_blocks(pages: pa.Array) -> pa.ListArray:
     """The blocks of each page. Blocks that are siblings of one kind have the same ``container``.
 
     ``kinship`` counts the elements that enclose both a block and the one before it. Siblings of one kind count
-    as one element.
+    as one element. ``layout`` is a hash of the page's skeleton: the kinds of elements around its article.
     """
     return pa.array([_BlockParser().read(html) for html in pages.to_pylist()], pa.list_(pa.struct(_BLOCK)))
 
@@ -77,6 +87,7 @@ class _BlockParser(HTMLParser):
         self._parts: list[str] = []
         self._unlinked_text = False
         self._article_seen = False
+        self._skeleton: set[str] = set()
         self._blocks: list[tuple] = []
 
     def read(self, html: str) -> list[tuple]:
@@ -84,7 +95,8 @@ class _BlockParser(HTMLParser):
         self.feed(html.replace("<![", "<! ["))
         self.close()
         self._end_block()
-        return self._blocks
+        layout = xxhash.xxh3_64_intdigest("\n".join(sorted(self._skeleton)).encode()) >> 1
+        return [(*block, layout) for block in self._blocks]
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCK_TAGS:
@@ -99,6 +111,9 @@ class _BlockParser(HTMLParser):
             return
         attributes, parent = dict(attrs), self._open[-1]
         element = _Element(tag, _zone(tag, attributes, parent.zone), parent.block, parent.container)
+        if tag in LAYOUT_TAGS and parent.zone != Zone.ARTICLE and not self._open_tags["article"]:
+            names = _NUMBERING.sub("", _DESCRIBING.sub("", attributes.get("class") or ""))
+            self._skeleton.add(" ".join([parent.tag, tag, *sorted(names.split())]))
         if tag in BLOCK_TAGS:
             self._elements += 1
             kind = None if tag in PROSE_TAGS else (tag, attributes.get("class"))

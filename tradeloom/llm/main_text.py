@@ -2,9 +2,10 @@
 
 The pages of a host are concatenated into one token stream, and a suffix array tells how many distinct pages
 share each long passage. A block that such passages cover is boilerplate. In the body of a page they must be on
-nearly all pages, because articles also get republished and quote each other; elsewhere two pages suffice. Where
-the bodies themselves are mostly alike, the host mirrors one article, which is then no template. Comments and
-rotating adverts need not repeat at all, so the markup has the last word on the rest.
+nearly all pages of the host, or on nearly all of those with the same layout, because articles also get republished
+and quote each other; elsewhere two pages suffice. Where the bodies themselves are mostly alike, the host or layout
+mirrors one article, which is then no template. Comments and rotating adverts need not repeat at all, so the markup
+has the last word on the rest.
 
 A large host is dealt by hash into groups of bounded size, each with a suffix array of its own. Their counts are
 summed per passage and sent back, so a host's texts do not depend on how many groups it takes. Pages are parsed
@@ -15,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions import named
@@ -54,8 +55,9 @@ def extract_main_text(
     rows = pages.select(*named(id=F.col(id_column), url=F.col(url_column), host=host, html=readable_text(html_column)))
     groups = _HostGroups(rows.withColumn("content", F.xxhash64("html")), rules)
     counts = _host_wide_counts(groups)
-    balances = groups.ask(PageGroup.body_balance, counts, "surplus bigint")
-    mirrors = groups.of_hosts(balances.groupBy("host").agg(*named(mirrored="sum(surplus) > 0")).where("mirrored"))
+    balances = groups.ask(PageGroup.body_balance, counts, "layout bigint, surplus bigint")
+    mirrored = F.sum("surplus").over(Window.partitionBy("host", "layout")) > 0
+    mirrors = balances.withColumn("mirrored", mirrored).where("mirrored").drop("surplus")
 
     def texts(group: pa.Table, told: pa.Table) -> pa.Table:
         return PageGroup(group, told, rules).texts() if len(group) else pa.table({})

@@ -1,6 +1,5 @@
 """What one task does with a group of a host's pages, whose size Spark has bounded beforehand."""
 
-import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -24,8 +23,9 @@ CANDIDATE_MARGIN = 12
 class Boilerplate:
     """A block is repeated if shared passages of ``min_tokens`` or more cover ``covered_share`` of it.
 
-    It is part of the host's template if they are on ``template_share`` of the pages, and on ``template_pages`` at
-    least. Without ``use_markup``, repetition alone decides among the visible blocks.
+    It is part of a template if they are on ``template_share`` of the host's pages, or of those with its page's
+    layout, and on ``template_pages`` at least. Without ``use_markup``, repetition alone decides among the visible
+    blocks.
     """
 
     min_tokens: int = 6
@@ -42,9 +42,11 @@ class _Block(NamedTuple):
     zone: int
     container: int
     kinship: int
+    layout: int
     words: int
     repeated: bool
     template: bool
+    layout_template: bool
 
 
 class _Page(NamedTuple):
@@ -75,24 +77,40 @@ class PageGroup:
     def passage_counts(self) -> dict:
         """The hash of each ``passage`` that must be counted over the whole host, and its ``pages`` here.
 
-        These are all passages if the group was told of an unmarked page. Otherwise only the template matters.
+        These are all passages if the group was told of an unmarked page. Otherwise only the templates matter.
+        Within a layout a passage is counted under a hash of its own, and the layout's hash counts its pages.
         """
-        pages = self._passages.pages_among(self._counted)
-        frequent = CANDIDATE_MARGIN * pages >= self._rules.template_share * self._counted.sum()
-        listed = frequent | (self._passages.pages_among(~self._counted) > 0) | (len(self._told) > 0)
-        return {"passage": self._hashes(self._passages.first_starts[listed]), "pages": pages[listed]}
+        share, counted = self._rules.template_share, self._counted
+
+        def candidates(passages: Passages, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pages = passages.pages_among(counted)
+            listed = (CANDIDATE_MARGIN * pages >= share * among) | (passages.pages_among(~counted) > 0)
+            return passages.first_starts[listed], pages[listed]
+
+        layouts, layout_of, sizes = self._layouts
+        starts, pages = candidates(self._passages, counted.sum() * (len(self._told) == 0))
+        within = self._layout_passages
+        starts_within, pages_within = candidates(within, sizes[layout_of][self._page_of[within.first_starts]])
+        hashes = [self._hashes(starts), self._within_layout(self._hashes(starts_within), starts_within), layouts]
+        return {"passage": np.concatenate(hashes), "pages": np.concatenate([pages, pages_within, sizes])}
 
     def body_balance(self) -> dict:
-        """The ``surplus`` of template words over other words in the bodies of the counted pages."""
-        blocks = [block for page in compress(self._pages, self._counted) for block in page.body]
-        return {"surplus": [2 * _words(block for block in blocks if block.template) - _words(blocks)]}
+        """Each ``layout``'s ``surplus`` of template words over others in the counted bodies; null is the whole host."""
+        surplus = dict.fromkeys([None, *self._layouts[0].tolist()], 0)
+        for page in compress(self._pages, self._counted):
+            for block in page.body:
+                surplus[None] += block.words if block.template else -block.words
+                surplus[block.layout] += block.words if block.layout_template else -block.words
+        return {"layout": pa.array(list(surplus), pa.int64()), "surplus": list(surplus.values())}
 
     def texts(self) -> pa.Table:
         """Each row's id, address and main text, and its words that went as repeats and by the markup."""
         if self._is_whole_host:
-            mirrored = self.body_balance()["surplus"][0] > 0
+            balance = pa.table(self.body_balance())
+            mirrors = balance.filter(pc.greater(balance["surplus"], 0))
         else:
-            mirrored = bool(pc.any(self._told["mirrored"]).as_py())
+            mirrors = self._told.filter(self._told["mirrored"])
+        mirrored = set(mirrors["layout"].to_pylist())
         found = zip(*(_main_text(page, mirrored) for page in self._pages))
         columns = [self._rows["id"], self._rows["url"], *(pa.array(column).take(self._copy_of) for column in found)]
         return pa.table(columns, ["id", "url", "text", "n_repeated_words", "n_marked_words"])
@@ -119,35 +137,71 @@ class PageGroup:
     def _passages(self) -> Passages:
         return Passages(self._stream.indices.to_numpy(), self._page_of, self._rules.min_tokens)
 
+    @cached_property
+    def _layouts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct layouts, which of them each page has, and the counted pages of each."""
+        of_pages = np.zeros(len(self._parsed), np.int64)
+        of_pages[pc.list_parent_indices(self._parsed).to_numpy()] = self._parsed.flatten().field("layout").to_numpy()
+        layouts, layout_of = np.unique(of_pages, return_inverse=True)
+        return layouts, layout_of, np.bincount(layout_of[self._counted], minlength=len(layouts))
+
+    @cached_property
+    def _layout_passages(self) -> Passages:
+        """The passages when no two layouts have a token in common."""
+        layouts, layout_of, _ = self._layouts
+        if len(layouts) == 1:
+            return self._passages
+        tokens = layout_of[self._page_of] * len(self._stream.dictionary) + self._stream.indices.to_numpy()
+        return Passages(tokens, self._page_of, self._rules.min_tokens)
+
+    def _within_layout(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        layouts, layout_of, _ = self._layouts
+        return hashes ^ layouts[layout_of][self._page_of[starts]]
+
     def _hashes(self, starts: np.ndarray) -> np.ndarray:
         """The names, which all groups agree on, of the passages that begin at ``starts``."""
         words = self._stream.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         tokens = word_hashes(words).take(self._stream.indices.to_numpy())
         return combined(tokens[offset:].take(starts) for offset in range(self._rules.min_tokens)).view(np.int64)
 
-    def _sharing(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where passages begin, and how many pages of the host have each."""
-        if self._is_whole_host:
-            return self._passages.starts, self._passages.pages_among(self._counted)[self._passages.numbers]
+    def _told_totals(self, hashes: np.ndarray) -> np.ndarray:
+        told_at = pc.index_in(pa.array(hashes), value_set=self._told["passage"].combine_chunks())
+        return self._told["total"].take(told_at).fill_null(0).to_numpy()
+
+    def _sharing(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where passages begin, and how many pages of the host, and of the same layout, have each."""
         starts = np.flatnonzero(starts_passage(self._page_of, self._rules.min_tokens))
-        told_at = pc.index_in(pa.array(self._hashes(starts)), value_set=self._told["passage"].combine_chunks())
-        found = told_at.is_valid().to_numpy(zero_copy_only=False)
-        return starts[found], self._told["total"].take(told_at.drop_null()).to_numpy()
+
+        def counted_here(passages: Passages) -> np.ndarray:
+            pages = np.zeros(len(self._page_of), np.int64)
+            pages[passages.starts] = passages.pages_among(self._counted)[passages.numbers]
+            return pages[starts]
+
+        if self._is_whole_host:
+            return starts, counted_here(self._passages), counted_here(self._layout_passages)
+        hashes = self._hashes(starts)
+        return starts, self._told_totals(hashes), self._told_totals(self._within_layout(hashes, starts))
 
     @cached_property
     def _pages(self) -> list[_Page]:
-        rules, (starts, sharing) = self._rules, self._sharing()
+        rules, (starts, in_host, in_layout) = self._rules, self._sharing()
+        layouts, layout_of, sizes = self._layouts
         host_pages = self._rows["host_pages"][0].as_py() or len(self._parsed)
+        layout_pages = (sizes if self._is_whole_host else self._told_totals(layouts))[layout_of]
         lengths = pc.list_value_length(self._block_tokens).to_numpy()
 
-        def covered(min_pages: int) -> np.ndarray:
+        def covered(shared: np.ndarray) -> np.ndarray:
             tokens = np.zeros(len(self._block_of), bool)
-            tokens[starts[sharing >= min_pages, None] + np.arange(rules.min_tokens)] = True
+            tokens[starts[shared, None] + np.arange(rules.min_tokens)] = True
             return np.bincount(self._block_of[tokens], minlength=len(lengths)) >= rules.covered_share * lengths
 
+        def most_of(pages: np.ndarray | int) -> np.ndarray:
+            return np.maximum(rules.template_pages, np.ceil(rules.template_share * pages))
+
         texts, *markup = self._parsed.flatten().flatten()
-        template_pages = max(rules.template_pages, math.ceil(rules.template_share * host_pages))
-        columns = (np.arange(len(texts)), texts, *markup, lengths - 1, covered(2), covered(template_pages))
+        most_of_layout = most_of(layout_pages)[self._page_of[starts]]
+        repeats = (in_host > 1, in_host >= most_of(host_pages), in_layout >= most_of_layout)
+        columns = (np.arange(len(texts)), texts, *markup, lengths - 1, *map(covered, repeats))
         blocks = list(map(_Block, *(np.asarray(column).tolist() for column in columns)))
         return [_page(blocks[start:end], rules) for start, end in pairwise(self._parsed.offsets.to_pylist())]
 
@@ -166,9 +220,11 @@ def _page(blocks: list[_Block], rules: Boilerplate) -> _Page:
     return _Page(blocks, main_zones, set(max(containers.values(), key=weight, default=())))
 
 
-def _main_text(page: _Page, mirrored: bool) -> tuple[str, int, int]:
+def _main_text(page: _Page, mirrored: set[int | None]) -> tuple[str, int, int]:
     def is_repeat(block: _Block) -> bool:
-        return (block.template and not mirrored) if block in page.body else block.repeated
+        if block not in page.body:
+            return block.repeated
+        return (block.template and None not in mirrored) or (block.layout_template and block.layout not in mirrored)
 
     unique = [block for block in page.blocks if not is_repeat(block)]
     kept = [block for block in unique if block.zone in page.main_zones]
