@@ -130,6 +130,18 @@ def test_each_layout_of_a_host_has_its_own_template(spark, monkeypatch, group_pa
     assert extracted(spark, rows) == [text for _, text in cases]
 
 
+def test_rare_repeats_around_marked_articles_give_the_same_rows_in_groups_of_any_size(spark, monkeypatch):
+    draw = random.Random(5)
+    adverts = [prose(draw, 12) for _ in range(50)] * 2
+    bodies = [f"<article><p>{prose(draw, 40)}</p></article><div>{advert}</div>" for advert in adverts]
+    rows = [(at, f"https://marked.example/{at}", body) for at, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    whole = by_id(extract_main_text(pages), "page_id")
+    monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", 50)
+    assert by_id(extract_main_text(pages), "page_id") == whole
+    assert [page["n_removed_words"] for page in whole] == [len(advert.split()) for advert in adverts]
+
+
 def test_pages_are_parsed_once_and_their_passages_listed_once(spark, sample_dir, monkeypatch):
     monkeypatch.setattr("tradeloom.llm.main_text.GROUP_PAGES", 16)
     texts = page_texts(spark, sample_dir)

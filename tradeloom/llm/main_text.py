@@ -45,7 +45,7 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
 ) -> DataFrame:
-    """One row per page: its id and address, ``text``, ``n_chars``, and the words removed as repeats and by markup.
+    """One row per page: its id and address, ``text``, ``n_chars``, and ``n_removed_words`` of its visible text.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one. A page that is
     null or has no main text gives the empty text. Pages without a host count as one host. Identical pages and
@@ -62,11 +62,11 @@ def extract_main_text(
     def texts(group: pa.Table, told: pa.Table) -> pa.Table:
         return PageGroup(group, told, rules).texts() if len(group) else pa.table({})
 
-    result = rows.selectExpr("id", "url", "'' AS text", "0L AS n_repeated_words", "0L AS n_marked_words").schema
+    result = rows.selectExpr("id", "url", "'' AS text", "0L AS n_removed_words").schema
     return groups.meet(union_all([counts, mirrors])).applyInArrow(texts, result).select(
         F.col("id").alias(id_column),
         F.col("url").alias(url_column),
-        *("text", F.length("text").cast("bigint").alias("n_chars"), "n_repeated_words", "n_marked_words"),
+        *("text", F.length("text").cast("bigint").alias("n_chars"), "n_removed_words"),
     )
 
 
@@ -118,7 +118,7 @@ def _host_wide_counts(groups: _HostGroups) -> DataFrame:
     """For each group, the ``total`` of the host's pages that have each ``passage`` that it lists, if it is repeated.
 
     A passage that is too rare for the template decides nothing on a page that marks its article. So rare passages
-    are only counted for hosts that have an unmarked page; in the others, their words count as removed by markup.
+    are only counted for hosts that have an unmarked page.
     """
     markup = groups.ask(PageGroup.markup, groups.of_hosts(), "unmarked boolean")
     unmarked = groups.of_hosts(markup.where("unmarked").select("host").distinct())

@@ -104,7 +104,7 @@ class PageGroup:
         return {"layout": pa.array(list(surplus), pa.int64()), "surplus": list(surplus.values())}
 
     def texts(self) -> pa.Table:
-        """Each row's id, address and main text, and its words that went as repeats and by the markup."""
+        """Each row's id, address and main text, and how many of its words were removed."""
         if self._is_whole_host:
             balance = pa.table(self.body_balance())
             mirrors = balance.filter(pc.greater(balance["surplus"], 0))
@@ -113,7 +113,7 @@ class PageGroup:
         mirrored = set(mirrors["layout"].to_pylist())
         found = zip(*(_main_text(page, mirrored) for page in self._pages))
         columns = [self._rows["id"], self._rows["url"], *(pa.array(column).take(self._copy_of) for column in found)]
-        return pa.table(columns, ["id", "url", "text", "n_repeated_words", "n_marked_words"])
+        return pa.table(columns, ["id", "url", "text", "n_removed_words"])
 
     @cached_property
     def _block_tokens(self) -> pa.ListArray:
@@ -220,17 +220,16 @@ def _page(blocks: list[_Block], rules: Boilerplate) -> _Page:
     return _Page(blocks, main_zones, set(max(containers.values(), key=weight, default=())))
 
 
-def _main_text(page: _Page, mirrored: set[int | None]) -> tuple[str, int, int]:
+def _main_text(page: _Page, mirrored: set[int | None]) -> tuple[str, int]:
     def is_repeat(block: _Block) -> bool:
         if block not in page.body:
             return block.repeated
         return (block.template and None not in mirrored) or (block.layout_template and block.layout not in mirrored)
 
-    unique = [block for block in page.blocks if not is_repeat(block)]
-    kept = [block for block in unique if block.zone in page.main_zones]
+    kept = [block for block in page.blocks if block.zone in page.main_zones and not is_repeat(block)]
     if Zone.ARTICLE not in page.main_zones:
         kept = _around_headline(page.blocks, kept, page.body)
-    return " ".join(block.text for block in kept), _words(page.blocks) - _words(unique), _words(unique) - _words(kept)
+    return " ".join(block.text for block in kept), _words(page.blocks) - _words(kept)
 
 
 def _around_headline(page: Sequence[_Block], kept: list[_Block], body: set[_Block]) -> list[_Block]:
