@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import NO_BROADCAST, executed_plans, final_plan, settings
+from tests.support import NO_BROADCAST, assert_as_defined, executed_plans, final_plan, settings
 from tradeloom.catalog import all_jobs
 from tradeloom.plans.store.merge import merge_versions
 from tradeloom.plans.store.purge import without_superseded
@@ -57,6 +57,13 @@ def test_no_job_forces_a_broadcast_pairs_all_rows_or_has_a_global_window(spark,
     assert not re.search(r"windowspecdefinition\(\S+ (ASC|DESC)", plan)
 
 
+@pytest.mark.parametrize("name", ["management_closure", "management_revenue_rollup"])
+def test_a_hierarchy_stays_off_the_driver_however_small_its_files_are(spark, dirty_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), executed_plans(spark) as plans:
+        assert_as_defined(all_jobs()[name](spark, dirty_dir), dirty_dir, name)
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_filters_and_columns_reach_the_scan(spark, sample_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         plan = final_plan(trade_overrides(spark, sample_dir))
