@@ -1,11 +1,14 @@
 """What the plans look like when nothing is small enough to broadcast."""
 
 import re
+from datetime import date, timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests.support import NO_BROADCAST, assert_as_defined, executed_plans, final_plan, settings
 from tradeloom.catalog import all_jobs
+from tradeloom.plans.revenue.multipliers import RISK_CASE, adjustment_schedules, risk_schedules
 from tradeloom.plans.store.merge import merge_versions
 from tradeloom.plans.store.purge import without_superseded
 from tradeloom.plans.trades.normalise import primary_trades
@@ -77,6 +80,28 @@ def test_the_purge_is_one_join_and_the_merge_none(inputs):
     assert len(JOIN.findall(final_plan(merge_versions(store, landed)))) == 0
 
 
+def test_the_merge_shuffles_and_sorts_its_versions_once(inputs):
+    plan = final_plan(merge_versions(inputs["trade_store"], inputs["landing_lake"]))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
+@pytest.mark.parametrize(("grid", "schedules"), [("RISK", risk_schedules), ("ADJUSTMENT", adjustment_schedules)])
+def test_the_many_periods_of_a_product_that_is_not_traded_add_no_step(spark, make_inputs, grid, schedules):
+    """The rules and the trade are made up for the test."""
+    codes = {"src_system_cd": "TOME", "grid_nm": grid, "with_children": "N", "src_risk_cd": "A", "cc_code": "CAD"}
+    rule = {**codes, "start_dt": date(2020, 1, 1), "end_dt": date(2021, 1, 1), "multiplier": Decimal(2)}
+    untraded = [{**rule, "rss_product_id": 2, "end_dt": rule["end_dt"] + timedelta(days)} for days in range(100)]
+    trades = spark.sql("VALUES (1L, 'A', 'CAD', 'E')").toDF(*RISK_CASE)
+
+    def steps(further_rules: list[dict]) -> tuple[int, int]:
+        data_dir = make_inputs(rate_grid=[{**rule, "rss_product_id": 1}, *further_rules])
+        with executed_plans(spark) as plans:
+            assert [row.rss_product_id for row in schedules(trades, Inputs(spark, data_dir)).collect()] == [1]
+        return len(plans), "\n".join(plans).count("Exchange")
+
+    assert steps(untraded) == steps([])
+
+
 @pytest.mark.parametrize(("limit", "shuffles"), [("4k", 1), ("10m", 0)])
 def test_whole_landed_rows_are_shuffled_at_most_once(spark, inputs, limit, shuffles):
     """Under the lower limit the short channel list still fits a broadcast, and the mapping rules do not."""

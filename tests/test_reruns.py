@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,25 @@ def test_the_next_delivery_builds_on_the_written_store(spark, dirty_dir, make_in
     assert_as_defined(result, make_inputs(landing_lake=landed, trade_store=store), job.__name__)
 
 
+@pytest.mark.parametrize(("trades", "parts", "written"), [(1, {"rows", "replaced"}, 2), (3000, {"rows"}, 6000)])
+def test_a_delivery_is_written_once_as_a_change_or_with_the_store(spark, make_inputs, out_dir, trades, parts, written):
+    """The trades are made up for the test."""
+
+    def delivery(count: int, moment: datetime) -> str:
+        version = {"src_system_cd": "TOME", "error_cd": "0", "src_last_update_dt": moment}
+        return make_inputs(landing_lake=[{**version, "rss_trade_sk": trade} for trade in range(count)])
+
+    booked, amended = datetime(2020, 1, 1), datetime(2020, 2, 1)
+    trade_store_merge(spark, delivery(3000, booked), out_dir)
+    store = trade_store_merge(spark, delivery(trades, amended), out_dir)
+    expected = [(trade, booked, amended if trade < trades else None) for trade in range(3000)]
+    expected += [(trade, amended, None) for trade in range(trades)]
+    assert_same_rows(store.select("rss_trade_id", "start_dt", "end_dt"), expected)
+    latest = max(Path(out_dir, "trade_store").iterdir())
+    assert {part.name for part in latest.iterdir() if part.is_dir()} == parts
+    assert spark.read.parquet(str(latest / "rows")).count() == written
+
+
 def test_archived_and_kept_rows_together_are_the_store(spark, dirty_dir, out_dir):
     warehouse = Warehouse(spark, out_dir)
     for _ in range(2):
